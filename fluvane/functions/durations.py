@@ -52,8 +52,10 @@ def wait_after_code(text: Column, code: Column) -> Column:
 
 def wait_in_sentence(text: Column) -> Column:
     """The first hours with the next minutes, else the first minutes; hours alone are no wait."""
-    forms = rf"(?>.*?{_HOURS_STEM}).*?{_MINUTES_STEM}|.*?{_MINUTES_STEM}"
-    return _read(text, F.lit(forms), "$1:$2$3")
+    # The atomic skip keeps the match linear. Java leaves its group set on failure, so it is unused.
+    to_first_hours = rf"(?>.*?(?={_HOURS_STEM}))"
+    forms = rf"{to_first_hours}{_HOURS_STEM}.*?{_MINUTES_STEM}|.*?{_MINUTES_STEM}"
+    return _read(text, F.lit(forms), "$2:$3$4")
 
 
 def wait_in_tile(text: Column) -> Column:
