@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fluvane.functions.logic import bind
 from fluvane.functions.numbers import finite_number
 
 _EPOCH = date(1970, 1, 1)
@@ -72,7 +73,10 @@ def source_date(text: Column) -> Column:
     Numbers are UTC epochs in seconds, milliseconds or nanoseconds. Other text begins with
     year-month-day, day/month/year or, where only that makes a real date, month/day/year.
     """
-    return F.coalesce(*_written_dates(text).values(), _epoch_date(finite_number(text)))
+    return bind(
+        text,
+        lambda it: F.coalesce(*_written_dates(it).values(), bind(finite_number(it), _epoch_date)),
+    )
 
 
 def source_date_form(text: Column) -> Column:

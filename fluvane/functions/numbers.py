@@ -11,13 +11,13 @@ _RELIABLE_DECIMALS = 9
 
 def finite_number(text: Column) -> Column:
     """Decimal text as a double; null for anything else, `NaN` and overflows included."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    number = _decimal(text)
     return F.when(F.abs(number) < float("inf"), number)
 
 
 def whole_count(text: Column) -> Column:
     """Decimal text truncated toward zero. Blanks and masked counts such as `<5` are 0."""
-    return F.coalesce(text.try_cast("bigint"), finite_number(text).try_cast("bigint"), F.lit(0))
+    return F.coalesce(_decimal(text).try_cast("bigint"), F.lit(0))
 
 
 def plain_count(text: Column) -> Column:
@@ -56,3 +56,8 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """The nearest value from `low` to `high`; null gives `low`."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def _decimal(text: Column) -> Column:
+    # A bare cast would accept forms such as `1d`, and is slow on the text that it refuses.
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

@@ -38,7 +38,7 @@ def trimmed(text: Column) -> Column:
 
 def squeezed(text: Column) -> Column:
     """The trimmed text with every run of white space turned into one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(text, r"(?U)\s{2,}|[^\S ]", " "))
 
 
 def display_name(code: Column, names: Mapping[str, str]) -> Column:
@@ -62,8 +62,12 @@ def text_after(text: Column, marker: Column) -> Column:
 
 def text_before_any(text: Column, markers: Column) -> Column:
     """The text up to the first of an array of markers, or all of it if none occurs."""
-    places = F.filter(F.transform(markers, lambda marker: F.instr(text, marker)), lambda at: at > 0)
-    return F.coalesce(F.left(text, F.array_min(places) - 1), text)
+
+    def cut(whole: Column) -> Column:
+        places = F.array_remove(F.transform(markers, lambda marker: F.instr(whole, marker)), 0)
+        return F.coalesce(F.left(whole, F.array_min(places) - 1), whole)
+
+    return bind(text, cut)
 
 
 def literal_pattern(text: Column) -> Column:

@@ -1,13 +1,13 @@
 """Declared data tests: how often each fails, and on which rows.
 
-A null fails only `NotNull`. Tests that judge single rows share one pass over the table; a test
-that judges values reads and groups just its own column.
+A null fails only `NotNull`. Tests of single rows share one pass over the table; a test of distinct
+values reads and groups just its own column.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import ClassVar
@@ -162,9 +162,8 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def verdict(results: DataFrame) -> str:
-    """The worst status among the results of `run_checks`: `error`, `warn` or `pass`."""
-    (statuses,) = results.agg(F.collect_set("status")).first()
+def worst(statuses: Collection[str]) -> str:
+    """The gravest of the statuses: `error`, `warn` or `pass`."""
     return next((status for status in (ERROR, WARN) if status in statuses), PASS)
 
 

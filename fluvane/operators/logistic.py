@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fluvane.functions.logic import bind
 
 _MAX_STEPS = 200
-_TOLERANCE = 1e-9
+
+# Near the answer each step squares the error, so after a step this small none is left.
+_TOLERANCE = 1e-7
 
 
 def sigmoid(log_odds: Column) -> Column:
@@ -26,7 +28,11 @@ def logistic_trend(points: Column) -> Column:
     that would move some point's log-odds by d is shortened by the factor ln(1 + d) / d, which
     never lowers the likelihood (Bach 2010, "Self-concordant analysis for logistic regression").
     """
-    start = _fit(F.lit(0.0), F.lit(0.0), F.lit(float("inf")))
+    successes, trials = (
+        F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
+        for counts in (points.successes, points.trials)
+    )
+    start = _fit(F.log(F.try_divide(successes, trials - successes)), F.lit(0.0), F.lit(1.0))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(_MAX_STEPS)),
         start,

@@ -28,19 +28,17 @@ def with_previous(
     most 2 ** chunk_bits neighbouring ids, and rows find their predecessor within the chunk. Only
     the first and last row of each chunk then meet in one window, to link the chunks.
     """
-    chunk = F.struct(*period, F.shiftright(row_id, chunk_bits))
-    in_chunk = Window.partitionBy(*series, "_chunk").orderBy(row_id)
-    chunked = rows.withColumn("_chunk", chunk).withColumns(
+    in_chunk = Window.partitionBy(*series, *period, "_chunk").orderBy(row_id)
+    chunked = rows.withColumn("_chunk", F.shiftright(row_id, chunk_bits)).withColumns(
         {
             "_inner": F.lag(value).over(in_chunk),
             "_first": F.lag(row_id).over(in_chunk).isNull(),
             "_last": F.lead(row_id).over(in_chunk).isNull(),
         }
     )
-    is_edge = F.col("_first") | F.col("_last")
-    among_edges = Window.partitionBy(*series, F.when(~is_edge, F.col("_chunk"))).orderBy(
-        *(F.asc_nulls_last(column) for column in period), row_id
-    )
+    # The inner rows are done; they only pass through the second window, spread by their chunk.
+    apart = F.when(~(F.col("_first") | F.col("_last")), F.hash(*period, "_chunk"))
+    among_edges = Window.partitionBy(*series, apart).orderBy(*map(F.asc_nulls_last, period), row_id)
     previous = F.when(F.col("_first"), F.lag(value).over(among_edges)).otherwise(F.col("_inner"))
     return chunked.select(*rows.columns, previous.alias(name))
 

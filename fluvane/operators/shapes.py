@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,14 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.to(StructType.fromDDL(schema))
 
 
-def summary_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A job's few report lines as a DataFrame of literals, which needs no Python worker."""
-    lines = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(lines))
+def ddl_of(rows: DataFrame) -> str:
+    """The columns and their types, as a schema is declared."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
+def summary_frame(spark: SparkSession, lines: Iterable[tuple], schema: str) -> DataFrame:
+    """A job's few report lines as a DataFrame, passed as one literal so no Python worker starts."""
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, line)) for line in lines], default=datetime.isoformat)
+    parsed = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

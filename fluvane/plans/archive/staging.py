@@ -75,7 +75,7 @@ def pediatric_cases(cases_by_age: DataFrame, settings: Settings = DEFAULTS) -> D
     reports = cases_by_age.where(
         filled(*group) & F.col("age_group").isin(*PEDIATRIC_AGE_GROUPS)
     ).select(*group, "gender", *LOAD_ORDER, "case_count", _is_home_unit(settings).alias("at_home"))
-    by_day = Window.partitionBy("age_group", "phu_id").orderBy("day_number")
+    by_day = Window.partitionBy("age_group", "phu_id").orderBy(F.unix_date("reported_date"))
     week_total = F.sum("daily_cases").over(by_day.rangeBetween(-6, 0))
     return (
         newest_per_key(reports, [*group, "gender"], LOAD_ORDER)
@@ -83,7 +83,6 @@ def pediatric_cases(cases_by_age: DataFrame, settings: Settings = DEFAULTS) -> D
         .agg(
             F.coalesce(F.sum("case_count"), F.lit(0)).alias("daily_cases"),
             F.bool_or("at_home").alias("is_home_region"),
-            F.unix_date("reported_date").alias("day_number"),
         )
         .select(
             *group,

@@ -113,11 +113,12 @@ def date_forms(pages: DataFrame) -> DataFrame:
         .where(filled("field"))
         .groupBy("dataset", "field", F.try_element_at("record", F.col("field")).alias("text"))
         .count()
-        .groupBy("dataset", "field", source_date_form(text).alias("form"))
+        .withColumns({"form": source_date_form(text), "date": source_date(text)})
+        .groupBy("dataset", "field", "form")
         .agg(
             F.sum("count").alias("records"),
-            F.min(source_date(text)).alias("earliest"),
-            F.max(source_date(text)).alias("latest"),
+            F.min("date").alias("earliest"),
+            F.max("date").alias("latest"),
         )
     )
 

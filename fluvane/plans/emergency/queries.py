@@ -9,6 +9,11 @@ from fluvane.sources.tables import read_table
 from fluvane.sources.warehouse import Warehouse
 
 
+def stg_ed_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging model of the wait readings."""
+    return marts.staging(_readings(spark, data_dir))
+
+
 def ed_wait_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored reading with its severity band."""
     return marts.wait_history(_readings(spark, data_dir))

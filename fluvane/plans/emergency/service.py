@@ -18,11 +18,17 @@ from fluvane.schemas import LONGEST_PLAUSIBLE_WAIT
 from fluvane.settings import DEFAULTS, Settings
 
 SCRAPE_HOURS = 3
+SLOTS_PER_DAY = 24 // SCRAPE_HOURS
 
 # A percentile's rank is off by at most the number of readings divided by this.
 _PERCENTILE_ACCURACY = 1000
 
 
+def slot_of_day(moment: str) -> Column:
+    """Which of the day's scraping slots a time falls in, from 0."""
+    return F.floor(F.hour(moment) / SCRAPE_HOURS).cast("int")
+
+
 def plausible_readings(raw: DataFrame) -> DataFrame:
     """The readings of a named hospital whose wait is neither negative nor a placeholder."""
     is_plausible = F.col("wait_total_minutes").between(0, LONGEST_PLAUSIBLE_WAIT)

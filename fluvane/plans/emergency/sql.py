@@ -2,6 +2,10 @@
 
 from fluvane.sources.sql import SEVERITY, first_by
 
+STG_ED_WAIT_TIMES = f"""
+SELECT * EXCLUDE (source_file, raw_json), {SEVERITY} AS wait_severity FROM ed_wait_times
+"""
+
 ED_WAIT_HISTORY = f"""
 SELECT id, scraped_at, source_updated, hospital_name, region, wait_hours, wait_minutes,
        wait_total_minutes, {SEVERITY} AS wait_severity

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluvane.functions.logic import filled
-from fluvane.plans.forecasts.models import forecast_panel, lagged_means, weekday_flags
+from fluvane.plans.forecasts.models import forecast_panel, lagged_mean, weekday_flags
 from fluvane.plans.units.reports import daily_reports, leading_signals
 
 HORIZON_DAYS = 14
@@ -26,32 +26,27 @@ def forecast_beds(metrics: DataFrame, first_day: date) -> DataFrame:
     Only reports dated before `first_day` are learnt from. The unit's last count before it and the
     counts that really followed, if any did, are given for comparison.
     """
-    day, beds, usual = F.col("day"), F.col("occupied_beds"), F.col("usual_beds")
-    reports = daily_reports(metrics, "occupied_beds", "positivity", "search_interest")
-    counts = reports.where(filled("occupied_beds")).select(
-        "phu_id", F.col("report_date").alias("day"), beds
-    )
-    past = counts.where(day < first_day)
-    # Units differ tenfold in size, so beds are modelled as a share of the unit's usual number.
-    units = past.groupBy("phu_id").agg(
-        F.greatest(F.avg(beds), F.lit(1.0)).alias("usual_beds"),
-        F.max_by(beds, day).alias("baseline_beds"),
-    )
-    known = past.join(units, "phu_id").withColumns(
-        {"y": beds / usual, "age_days": F.datediff(F.lit(first_day), day)}
-    )
-    last_day = first_day + timedelta(days=HORIZON_DAYS - 1)
-    coming = units.withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))).join(
-        counts, ["phu_id", "day"], "left"
-    )
-
+    day, usual, unit = F.col("day"), F.col("usual_beds"), Window.partitionBy("phu_id")
+    known_beds = F.when(day < first_day, F.col("occupied_beds"))
+    known_day = F.when(known_beds.isNotNull(), day)
     signals = {
-        f"{name}_{lags[0]}": (value, lags)
+        f"{name}_{lags[0]}": lagged_mean(value, lags)
         for name, value in leading_signals().items()
         for lags in _SIGNAL_LAGS
     }
-    panel = known.unionByName(coming, allowMissingColumns=True).join(
-        lagged_means(reports, signals), ["phu_id", "day"], "left"
+    panel = (
+        _reported_and_coming_days(metrics, first_day)
+        .withColumns(
+            {
+                **signals,
+                "usual_beds": F.greatest(F.avg(known_beds).over(unit), F.lit(1.0)),
+                "baseline_beds": F.max_by(known_beds, known_day).over(unit),
+                "age_days": F.datediff(F.lit(first_day), known_day),
+            }
+        )
+        # Units differ tenfold in size, so beds are modelled as a share of the unit's usual number.
+        .withColumn("y", known_beds / usual)
+        .where(filled("baseline_beds") & (filled("y") | (day >= first_day)))
     )
     features = {**weekday_flags(day), **{name: F.col(name) for name in signals}}
     return forecast_panel(panel, "phu_id", features, _LEVEL_HALF_LIFE_DAYS, _RIDGE).select(
@@ -59,5 +54,21 @@ def forecast_beds(metrics: DataFrame, first_day: date) -> DataFrame:
         day.alias("forecast_date"),
         F.greatest(F.col("prediction") * usual, F.lit(0.0)).alias("forecast_beds"),
         "baseline_beds",
-        beds.alias("actual_beds"),
+        F.col("occupied_beds").alias("actual_beds"),
+    )
+
+
+def _reported_and_coming_days(metrics: DataFrame, first_day: date) -> DataFrame:
+    last_day = first_day + timedelta(days=HORIZON_DAYS - 1)
+    coming = (
+        metrics.where(filled("phu_id"))
+        .select("phu_id")
+        .distinct()
+        .withColumn("report_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    )
+    return (
+        daily_reports(metrics, "occupied_beds", "positivity", "search_interest")
+        .where(F.col("report_date") <= last_day)
+        .join(coming, ["phu_id", "report_date"], "full")
+        .withColumnRenamed("report_date", "day")
     )

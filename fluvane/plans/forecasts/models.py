@@ -22,22 +22,29 @@ def weekday_flags(day: Column) -> dict[str, Column]:
     return {f"weekday_{n}": (F.dayofweek(day) == n).cast("double") for n in range(2, 8)}
 
 
-def lagged_means(reports: DataFrame, features: Mapping[str, tuple[Column, range]]) -> DataFrame:
-    """Per unit and `day`, each feature's mean over the reports that lie its range of days back.
+def lagged_mean(value: Column, lags: range) -> Column:
+    """The mean over the unit's reports that lie the given range of days before the row's `day`."""
+    by_day = Window.partitionBy("phu_id").orderBy(F.unix_date("day"))
+    return F.avg(value).over(by_day.rangeBetween(-lags[-1], -lags[0]))
 
-    Every report is sent forward to the days that it informs, which gives rows to future days and
-    to days without a report of their own.
-    """
-    lags = sorted({lag for _, span in features.values() for lag in span})
-    lag = F.col("lag")
+
+def lagged_means(reports: DataFrame, features: Mapping[str, tuple[Column, range]]) -> DataFrame:
+    """The `lagged_mean` of each feature per unit and `day`, for days without a report too."""
+    longest_lag = max(lags[-1] for _, lags in features.values())
+    next_report = F.lead("report_date").over(Window.partitionBy("phu_id").orderBy("report_date"))
+    days_to_fill = F.least(F.datediff(next_report, "report_date") - 1, F.lit(longest_lag))
+    is_report = F.col("days_on") == 0
     return (
-        reports.withColumn("lag", F.explode(F.lit(lags)))
-        .groupBy("phu_id", F.date_add("report_date", lag).alias("day"))
-        .agg(
+        reports.withColumn("days_to_fill", days_to_fill)
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), "days_to_fill")))
+        .withColumn("day", F.date_add("report_date", "days_on"))
+        .select(
+            "phu_id",
+            "day",
             *(
-                F.avg(F.when(lag.between(span[0], span[-1]), value)).alias(name)
-                for name, (value, span) in features.items()
-            )
+                lagged_mean(F.when(is_report, value), lags).alias(name)
+                for name, (value, lags) in features.items()
+            ),
         )
     )
 
@@ -54,7 +61,7 @@ def fit_predictor(
     """Fit a generalised linear model to the labelled examples, and return its linear predictor.
 
     A null feature counts as 0. The model learns a correction to `prior`, which is also the answer
-    when the labels do not differ. The examples are read several times, so materialize them first.
+    when the labels do not differ.
     """
     inputs = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     prior = F.lit(0.0) if prior is None else prior
@@ -63,10 +70,15 @@ def fit_predictor(
         label.cast("double").alias("label"),
         prior.alias("prior"),
     )
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return prior
-    model = GeneralizedLinearRegression(family=family, regParam=ridge, offsetCol="prior").fit(training)
+    learner = GeneralizedLinearRegression(family=family, regParam=ridge, offsetCol="prior")
+    training.persist()
+    try:
+        lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            return prior
+        model = learner.fit(training)
+    finally:
+        training.unpersist()
     terms = (value * float(weight) for value, weight in zip(inputs, model.coefficients))
     return sum(terms, prior + model.intercept)
 

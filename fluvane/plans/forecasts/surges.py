@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluvane.functions.bands import CRITICAL_WAIT
-from fluvane.functions.dates import day_of, slot_of
+from fluvane.functions.dates import day_of
 from fluvane.operators.joins import lookup
 from fluvane.operators.logistic import sigmoid
-from fluvane.plans.emergency.service import SCRAPE_HOURS, wait_totals
+from fluvane.plans.emergency.service import SLOTS_PER_DAY, plausible_readings, slot_of_day
 from fluvane.plans.forecasts.models import fit_predictor, lagged_means, weekday_flags
 from fluvane.plans.forecasts.waits import log_wait
 from fluvane.plans.units.reports import daily_reports, leading_signals
@@ -74,30 +74,32 @@ def surge_warnings(
 
 
 def _hospital_days(readings: DataFrame) -> DataFrame:
-    """How far waits stood above the critical limit, from each slot's peak so repeats do not count."""
-    excess = log_wait(F.col("peak_wait")) - log_wait(F.lit(CRITICAL_WAIT))
-    slot = slot_of(F.col("scraped_at"), SCRAPE_HOURS)
+    """How far waits stood above the critical limit, by each slot's peak so repeats do not count."""
+    wait = F.col("wait_total_minutes")
+    slots = range(SLOTS_PER_DAY)
+    slot_peaks = (F.max(F.when(slot_of_day("scraped_at") == slot, wait)) for slot in slots)
+
+    def excess(minutes: Column) -> Column:
+        return log_wait(minutes) - log_wait(F.lit(CRITICAL_WAIT))
 
     def over_days(aggregate: Column, first: int, last: int) -> Column:
-        by_day = Window.partitionBy("hospital_code").orderBy("day_number")
+        by_day = Window.partitionBy("hospital_code").orderBy(F.unix_date("day"))
         return aggregate.over(by_day.rangeBetween(first, last))
 
+    peak = F.array_max("peaks")
+    total = F.aggregate("peaks", F.lit(0.0), lambda so_far, minutes: so_far + excess(minutes))
     return (
-        wait_totals(readings, day_of("scraped_at").alias("day"), slot)
-        .groupBy("hospital_code", "day")
-        .agg(
-            F.unix_date("day").alias("day_number"),
-            F.avg(excess).alias("day_mean"),
-            F.max(excess).alias("day_peak"),
-            (F.max("peak_wait") > CRITICAL_WAIT).alias("is_critical"),
-        )
+        plausible_readings(readings)
+        .groupBy("hospital_code", day_of("scraped_at").alias("day"))
+        .agg(F.array_compact(F.array(*slot_peaks)).alias("peaks"))
+        .withColumn("day_mean", total / F.size("peaks"))
         .select(
             "hospital_code",
             "day",
             "day_mean",
-            over_days(F.avg("day_peak"), -6, 0).alias("week_peak"),
+            over_days(F.avg(excess(peak)), -6, 0).alias("week_peak"),
             over_days(F.avg("day_mean"), -6, 0).alias("week_mean"),
             over_days(F.avg("day_mean"), -27, 0).alias("month_mean"),
-            over_days(F.max("is_critical"), LEAD_DAYS, LEAD_DAYS).alias("was_critical"),
+            over_days(F.max(peak > CRITICAL_WAIT), LEAD_DAYS, LEAD_DAYS).alias("was_critical"),
         )
     )

@@ -20,7 +20,6 @@ from fluvane.settings import DEFAULTS, Settings
 
 _LIVE_SPAN = timedelta(hours=24)
 _SEARCH_DAYS = 7
-_RIDGE = 1e-3
 
 # Where neighbours are looked for, nearest first, and the column that places a hospital there.
 _AREAS = {"city": "city", "unit": "phu_id"}
@@ -36,7 +35,9 @@ def estimate_untracked(
     with its own network hidden. `basis` names the nearest evidence there was.
     """
     known = materialize(_current_state(hospitals, readings, metrics, settings))
-    usual_level, usual_interest = known.agg(F.avg("level"), F.avg("search_interest")).first()
+    live, usual_level, usual_interest = known.agg(
+        F.count("level"), F.avg("level"), F.avg("search_interest")
+    ).first()
     surplus = F.col("level") - F.lit(usual_level)
     examples = known
     for area, column in _AREAS.items():
@@ -48,7 +49,8 @@ def estimate_untracked(
         *(F.col(f"{area}_surplus") / (F.col(f"{area}_neighbours") + 1) for area in _AREAS),
         (F.col("search_interest") - F.lit(usual_interest)) / 100,
     ]
-    level = F.lit(usual_level) + fit_predictor(examples, features, surplus, ridge=_RIDGE)
+    # The fewer hospitals there are to learn from, the closer the estimate stays to their mean.
+    level = F.lit(usual_level) + fit_predictor(examples, features, surplus, ridge=1 / (live + 1))
     basis = F.coalesce(
         F.when(level.isNull(), "none"),
         *(F.when(F.col(f"{area}_neighbours") > 0, area) for area in _AREAS),

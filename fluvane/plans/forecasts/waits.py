@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluvane.functions.dates import day_of, instant, seconds_between
-from fluvane.functions.numbers import clamp, quotient
+from fluvane.functions.dates import day_of, instant
+from fluvane.functions.numbers import clamp
 from fluvane.operators.joins import lookup
-from fluvane.plans.emergency.service import SCRAPE_HOURS, plausible_readings, wait_totals
+from fluvane.plans.emergency.service import SLOTS_PER_DAY, plausible_readings, slot_of_day
 from fluvane.plans.forecasts.models import forecast_panel, lagged_means, weekday_flags
-from fluvane.plans.units.reports import daily_reports
+from fluvane.plans.units.reports import daily_reports, leading_signals
 from fluvane.schemas import LONGEST_PLAUSIBLE_WAIT
 
 HORIZON_HOURS = 48
 
-_BASELINE_DAYS = 7
+_KEY = ("hospital_code", "forecast_at")
+_BASELINE_SPAN = timedelta(days=7)
 _LEVEL_HALF_LIFE_DAYS = 4
 _RIDGE = 1e-4
 
@@ -41,7 +42,7 @@ def minutes_from_log(value: Column) -> Column:
 
 def seasonal_naive(readings: DataFrame, start: datetime) -> DataFrame:
     """The forecast to beat: the hospital's mean wait the last time it was read at that time of day."""
-    slots = range(24 // SCRAPE_HOURS)
+    slots = range(SLOTS_PER_DAY)
 
     def last_seen(slot: int) -> Column:
         day = F.when(F.col("slot") == slot, F.col("day"))
@@ -50,12 +51,13 @@ def seasonal_naive(readings: DataFrame, start: datetime) -> DataFrame:
     return (
         plausible_readings(readings)
         .where(F.col("scraped_at") < instant(start))
-        .groupBy("hospital_code", day_of("scraped_at").alias("day"), _slot("scraped_at").alias("slot"))
+        .withColumns({"day": day_of("scraped_at"), "slot": slot_of_day("scraped_at")})
+        .groupBy("hospital_code", "day", "slot")
         .agg(F.avg("wait_total_minutes").alias("mean"))
         .groupBy("hospital_code")
         .agg(F.array(*map(last_seen, slots)).alias("by_slot"))
         .select("*", F.posexplode(_hours_from(start)).alias("ahead", "forecast_at"))
-        .withColumn("repeated", F.get("by_slot", _slot("forecast_at")))
+        .withColumn("repeated", F.get("by_slot", slot_of_day("forecast_at")))
         .select("hospital_code", (F.col("ahead") + 1).alias("step"), "forecast_at", "repeated.*")
     )
 
@@ -67,68 +69,79 @@ def learned_forecast(
 
     Only data from before `cutoff`, a full hour, is learnt from. Hospitals read in the week before
     it get a forecast, beside that week's mean and the waits that really followed, if any did.
+    The daily cycle is taken out first, so the rest of the model needs one row per hospital and day.
     """
-    scraped = F.col("scraped_at")
-    hour_start = F.timestamp_add("HOUR", F.hour(scraped), day_of("scraped_at").cast("timestamp_ntz"))
-    hourly = wait_totals(readings, hour_start.alias("at")).where(
-        F.col("at") < instant(cutoff + timedelta(hours=HORIZON_HOURS))
+    scraped, wait = F.col("scraped_at"), F.col("wait_total_minutes")
+    units = hospitals.select("hospital_code", "phu_id")
+    past = plausible_readings(readings).where(scraped < instant(cutoff))
+    cycle = F.lit(_daily_cycle(past, units))
+
+    known_days = (
+        past.groupBy("hospital_code", day_of("scraped_at").alias("day"))
+        .agg(F.avg(log_wait(wait) - F.get(cycle, F.hour(scraped))).alias("y"))
+        .withColumn("age_days", F.datediff(F.lit(cutoff.date()), "day"))
     )
-    timeline = _with_hours_to_predict(hourly, cutoff).join(
-        hospitals.select("hospital_code", "phu_id"), "hospital_code"
+    coming_days = (
+        past.where(scraped >= instant(cutoff - _BASELINE_SPAN))
+        .groupBy("hospital_code")
+        .agg(F.avg(wait).alias("baseline_minutes"))
+        .withColumn("day", F.explode(F.array_distinct(_hours_from(cutoff).cast("array<date>"))))
     )
+    days = known_days.unionByName(coming_days, allowMissingColumns=True)
 
     reports = daily_reports(metrics, "search_interest").where(F.col("report_date") < cutoff.date())
-    searches = {f"search_{lags[0]}": (F.col("search_interest") / 100, lags) for lags in _SEARCH_LAGS}
+    interest = leading_signals()["searches"]
+    searches = {f"searches_{lags[0]}": (interest, lags) for lags in _SEARCH_LAGS}
     panel = lookup(
-        timeline.withColumn("day", day_of("at")), lagged_means(reports, searches), ["phu_id", "day"]
+        days.join(units, "hospital_code"), lagged_means(reports, searches), ["phu_id", "day"]
     )
-    features = {
-        **_daily_cycle(F.hour("at")),
-        **weekday_flags(F.col("day")),
-        **{name: F.col(name) for name in searches},
-    }
-    return forecast_panel(panel, "hospital_code", features, _LEVEL_HALF_LIFE_DAYS, _RIDGE).select(
-        "hospital_code",
-        F.col("at").alias("forecast_at"),
-        minutes_from_log(F.col("prediction")).alias("forecast_minutes"),
-        "baseline_minutes",
-        "actual_minutes",
+    features = {**weekday_flags(F.col("day")), **{name: F.col(name) for name in searches}}
+    forecast = minutes_from_log(F.col("prediction") + F.get(cycle, F.hour("forecast_at")))
+    return (
+        forecast_panel(panel, "hospital_code", features, _LEVEL_HALF_LIFE_DAYS, _RIDGE)
+        .withColumn("forecast_at", F.explode(_hours_from(cutoff)))
+        .where(day_of("forecast_at") == F.col("day"))
+        .select(*_KEY, forecast.alias("forecast_minutes"), "baseline_minutes")
+        .join(_actual_waits(readings, cutoff), list(_KEY), "left")
     )
 
 
-def _with_hours_to_predict(hourly: DataFrame, cutoff: datetime) -> DataFrame:
-    """The past hours with their `y`, and the coming hours of recently read hospitals."""
-    at, mean = F.col("at"), F.col("total_wait") / F.col("readings")
-    past = hourly.where(at < instant(cutoff)).withColumn(
-        "age_days", seconds_between(at, instant(cutoff)) / timedelta(days=1).total_seconds()
-    )
-    actual = hourly.where(at >= instant(cutoff)).select(
-        "hospital_code", "at", mean.alias("actual_minutes")
+def _daily_cycle(readings: DataFrame, hospitals: DataFrame) -> list[float]:
+    """What each hour of the day adds to `log_wait` at the listed hospitals.
+
+    Two harmonics are fitted to the 24 hourly means, which also covers the hours between scrapes.
+    """
+    hourly = (
+        readings.groupBy("hospital_code", F.hour("scraped_at").alias("hour"))
+        .agg(F.count("*").alias("n"), F.sum(log_wait(F.col("wait_total_minutes"))).alias("total"))
+        .join(hospitals, "hospital_code", "left_semi")
+        .groupBy("hour")
+        .agg(F.sum("n"), F.sum("total") / F.sum("n"))
+        .collect()
     )
-    coming = (
-        past.where(F.col("age_days") <= _BASELINE_DAYS)
-        .groupBy("hospital_code")
-        .agg((F.sum("total_wait") / F.sum("readings")).alias("baseline_minutes"))
-        .withColumn("at", F.explode(_hours_from(cutoff)))
-        .join(actual, ["hospital_code", "at"], "left")
+    angles = np.arange(24) * (2 * np.pi / 24)
+    waves = np.column_stack([wave(n * angles) for n in (1, 2) for wave in (np.sin, np.cos)])
+    if len(hourly) <= waves.shape[1]:
+        return [0.0] * 24
+    hours, counts, means = map(np.array, zip(*hourly))
+    weights = np.sqrt(counts)
+    design = np.column_stack([np.ones(len(hours)), waves[hours]]) * weights[:, None]
+    amplitudes = np.linalg.lstsq(design, means * weights)[0][1:]
+    return (waves @ amplitudes).tolist()
+
+
+def _actual_waits(readings: DataFrame, start: datetime) -> DataFrame:
+    scraped = F.col("scraped_at")
+    end = start + timedelta(hours=HORIZON_HOURS)
+    hour = F.timestamp_add("HOUR", F.hour(scraped), day_of("scraped_at").cast("timestamp_ntz"))
+    return (
+        plausible_readings(readings)
+        .where((scraped >= instant(start)) & (scraped < instant(end)))
+        .groupBy("hospital_code", hour.alias("forecast_at"))
+        .agg(F.avg("wait_total_minutes").alias("actual_minutes"))
     )
-    known = past.select("hospital_code", "at", "age_days", log_wait(mean).alias("y"))
-    return known.unionByName(coming, allowMissingColumns=True)
 
 
 def _hours_from(start: datetime) -> Column:
     hour = timedelta(hours=1)
     return F.sequence(instant(start), instant(start + (HORIZON_HOURS - 1) * hour), F.lit(hour))
-
-
-def _slot(moment: str) -> Column:
-    return quotient(F.hour(moment), SCRAPE_HOURS).cast("int")
-
-
-def _daily_cycle(hour: Column) -> dict[str, Column]:
-    """Two harmonics of the day, which also cover the hours between three-hourly scrapes."""
-    return {
-        f"{wave.__name__}_{cycles}": wave(hour * (2 * math.pi * cycles / 24))
-        for cycles in (1, 2)
-        for wave in (F.sin, F.cos)
-    }

@@ -83,11 +83,11 @@ def append_raw(table: Table, rows: DataFrame, now: datetime, serial: Column | No
     return append_with_ids(table, rows.withColumn("ingested_at", instant(now)), serial)
 
 
-def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, key: str) -> int:
+def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, *key: str) -> int:
     """Keep input that a job cannot use in the `rejects` layer, once; return how much was new."""
     table = warehouse.table("rejects", name)
     if table.exists:
-        rows = rows.join(table.read().select(key), key, "left_anti")
+        rows = rows.join(table.read().select(*key), list(key), "left_anti")
     rejected = table.append(rows)["rows"]
     if rejected:
         log.warning("set %d rows aside in %s", rejected, table.path)
@@ -106,8 +106,8 @@ def run_logged(
         report = LoadReport(dataset, FAILED, error=f"{type(error).__name__}: {error}")
     entry = (
         uuid.uuid4().hex,
-        str(started_at),
-        str(utc_now()),
+        started_at,
+        utc_now(),
         dataset,
         report.records_fetched,
         report.records_inserted,

@@ -1,4 +1,4 @@
-"""Removing superseded rows from the raw tables."""
+"""Keeping the raw tables in shape: creating them, removing superseded rows, merging small files."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from fluvane.operators.newest import newest_per_key
 from fluvane.plans.operations.build import build_marts
-from fluvane.schemas import LOAD_ORDER, NATURAL_KEYS
+from fluvane.schemas import LOAD_ORDER, NATURAL_KEYS, RAW
 from fluvane.session import side_by_side
 from fluvane.settings import DEFAULTS, Settings
+from fluvane.sources.tables import has_table, table_path
 from fluvane.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,18 +30,41 @@ class Deduplication:
     survivors: DataFrame
 
 
+def create_raw_tables(warehouse: Warehouse, data_dir: str | None = None) -> None:
+    """Create the raw tables that are absent, from the stored tables in `data_dir` or else empty."""
+    for name in RAW:
+        table = warehouse.raw(name)
+        if table.exists:
+            continue
+        if data_dir and has_table(warehouse.spark, data_dir, name):
+            table.adopt(table_path(data_dir, name))
+        else:
+            table.append(table.read())
+
+
+def compact(warehouse: Warehouse, name: str) -> int:
+    """Rewrite a raw table that many small appends have spread over many folders; return its size."""
+    table = warehouse.raw(name)
+    return table.replace(table.read())["rows"]
+
+
 def deduplicate(warehouse: Warehouse, name: str) -> Deduplication:
     """Keep the newest row per natural key. The table changes only if every row is accounted for."""
     table = warehouse.raw(name)
     stored = table.read()
-    rows_before = stored.count()
+    rows_before, highest_id = stored.agg(F.count("*"), F.max("id")).first()
 
     def adds_up(written: dict) -> bool:
         return written["rows"] + written["copies_removed"] == rows_before
 
-    cleaned = newest_per_key(stored, NATURAL_KEYS[name], LOAD_ORDER, copies_removed=F.count("*") - 1)
-    removed = {"copies_removed": F.coalesce(F.sum("copies_removed"), F.lit(0))}
-    written = table.replace(cleaned, removed, only_if=adds_up)
+    other_copies = F.count("*") - 1
+    cleaned = newest_per_key(stored, NATURAL_KEYS[name], LOAD_ORDER, copies_removed=other_copies)
+    notes = {
+        "copies_removed": F.coalesce(F.sum("copies_removed"), F.lit(0)),
+        # So that later loads never give out the id of a removed row again.
+        "last_id": table.notes.get("last_id", highest_id),
+    }
+    written = table.replace(cleaned, notes, only_if=adds_up)
     if not adds_up(written):
         raise RuntimeError(f"{name} has {rows_before} rows, but cleaning it gave {written}")
     log.info("%s: %d rows before, %d after", name, rows_before, written["rows"])

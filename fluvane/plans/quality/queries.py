@@ -17,13 +17,13 @@ def check_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the data tests on the four raw tables."""
     tables = read_tables(spark, data_dir, *suites.TESTED_TABLES)
     tested = suites.raw_suites(tables, read_table(spark, data_dir, "hospitals"))
-    return suites.all_results(tested).drop("severity", "rows_tested")
+    return suites.run_suites(*tested).results.drop("severity", "rows_tested")
 
 
 def check_staging_wastewater(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the data tests on the home province's recent measurements."""
     suite = suites.wastewater_suite(read_table(spark, data_dir, "wastewater_surveillance"))
-    return suite.results().select(*_STAGING_RESULTS)
+    return suites.run_suites(suite).results.select(*_STAGING_RESULTS)
 
 
 def check_staging_ed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,16 @@ def check_staging_ed(spark: SparkSession, data_dir: str) -> DataFrame:
     suite = suites.readings_suite(
         read_table(spark, data_dir, "ed_wait_times"), read_table(spark, data_dir, "hospitals")
     )
-    return suite.results().select(*_STAGING_RESULTS)
+    return suites.run_suites(suite).results.select(*_STAGING_RESULTS)
+
+
+def staging_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of every row behind a failing test of the two staging models."""
+    measurements, readings, hospitals = read_tables(
+        spark, data_dir, "wastewater_surveillance", "ed_wait_times", "hospitals"
+    ).values()
+    tested = suites.wastewater_suite(measurements), suites.readings_suite(readings, hospitals)
+    return stack(suite.failing_ids() for suite in tested)
 
 
 def check_column_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

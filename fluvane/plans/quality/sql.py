@@ -3,6 +3,7 @@
 from fluvane.sources.sql import SEVERITY
 
 _LISTED = "SELECT hospital_code FROM hospitals"
+_VIRUSES = "'COVID-19', 'Influenza A', 'Influenza B', 'RSV'"
 _WASTEWATER, _READINGS = "wastewater_surveillance", "ed_wait_times"
 
 
@@ -69,7 +70,7 @@ SELECT * EXCLUDE (table_name, failing_rows) FROM (
     UNION ALL {_range("epi_year", 2020, 2030)}
     UNION ALL {_range("epi_week", 1, 53)}
     UNION ALL {_range("viral_load_avg", 0, 1000, "warn")}
-    UNION ALL {_values("staging", "virus_name", "'COVID-19', 'Influenza A', 'Influenza B', 'RSV'")}
+    UNION ALL {_values("staging", "virus_name", _VIRUSES)}
     UNION ALL {_recency("week_start", "2025-12-14", "warn")}
 )
 """
@@ -88,6 +89,62 @@ SELECT * EXCLUDE (table_name, failing_rows) FROM (
 """
 
 
+def _failing(table: str, test: str, **conditions: str) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, '{column}' AS column_name, '{test}' AS test, id
+        FROM {table} WHERE {column} {condition}"""
+        for column, condition in conditions.items()
+    )
+
+
+def _failing_shared(table: str, required: str, dated_by: str, since: str) -> str:
+    repeated = f"IN (SELECT id FROM {table} GROUP BY id HAVING count(*) > 1)"
+    stale = f"= (SELECT max({dated_by}) FROM {table}) AND {dated_by} < '{since}'"
+    return f"""
+    {_failing(table, "not_null", **dict.fromkeys(required.split(), "IS NULL"))}
+    UNION ALL {_failing(table, "unique", id=repeated)}
+    UNION ALL {_failing(table, "recency", **{dated_by: stale})}"""
+
+
+_FAILING_ROWS = (
+    _failing_shared(
+        "staging_wastewater",
+        "id epi_year epi_week virus_name viral_load_avg location",
+        "week_start",
+        "2025-12-14",
+    ),
+    _failing(
+        "staging_wastewater",
+        "accepted_range",
+        epi_year="NOT BETWEEN 2020 AND 2030",
+        epi_week="NOT BETWEEN 1 AND 53",
+        viral_load_avg="NOT BETWEEN 0 AND 1000",
+    ),
+    _failing("staging_wastewater", "accepted_values", virus_name=f"NOT IN ({_VIRUSES})"),
+    _failing_shared(
+        "staging_ed_wait_times",
+        "id hospital_code hospital_name wait_total_minutes",
+        "scraped_at",
+        "2025-12-27 18:00:00",
+    ),
+    _failing("staging_ed_wait_times", "accepted_range", wait_total_minutes="NOT BETWEEN 0 AND 720"),
+    _failing(
+        "staging_ed_wait_times",
+        "accepted_values",
+        hospital_code=f"IS NOT NULL AND hospital_code NOT IN ({_LISTED})",
+    ),
+)
+
+STAGING_FAILING_ROWS = f"""
+WITH staging_wastewater AS (
+    FROM wastewater_surveillance WHERE province = 'Lakemark' AND epi_year >= 2024
+),
+staging_ed_wait_times AS (FROM ed_wait_times)
+{" UNION ALL ".join(_FAILING_ROWS)}
+"""
+
+
 def _widths(table: str, **widths: int) -> str:
     return " UNION ALL ".join(
         f"""

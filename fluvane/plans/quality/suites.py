@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from fluvane.functions.bands import WAIT_SEVERITIES
 from fluvane.operators.checks import (
+    ERROR,
+    PASS,
     WARN,
     AcceptedRange,
     AcceptedValues,
@@ -20,14 +23,17 @@ from fluvane.operators.checks import (
     Recency,
     Unique,
     run_checks,
+    worst,
 )
-from fluvane.operators.shapes import stack
+from fluvane.operators.shapes import ddl_of, stack, summary_frame
 from fluvane.plans.emergency import marts as emergency
 from fluvane.plans.wastewater import marts as wastewater
 from fluvane.plans.wastewater.signals import PLAUSIBLE_WEEKS, PLAUSIBLE_YEARS
 from fluvane.schemas import LONGEST_PLAUSIBLE_WAIT, VIRUS_NAMES
 from fluvane.settings import DEFAULTS, Settings
 
+log = logging.getLogger(__name__)
+
 TESTED_TABLES = ("wastewater_surveillance", "ed_wait_times", "school_cases", "outbreaks")
 
 _ID_CHECKS = (Unique("id"), NotNull("id"))
@@ -49,10 +55,50 @@ class Suite:
         by_name = {(check.column, check.test): check for check in self.checks}
         return by_name[column, test].failing_rows(self.rows)
 
+    def failing_ids(self) -> DataFrame:
+        """One row per test and `id` of a row that fails it."""
+        return stack(
+            check.failing_rows(self.rows).select(
+                F.lit(self.name).alias("table_name"),
+                F.lit(check.column).alias("column_name"),
+                F.lit(check.test).alias("test"),
+                "id",
+            )
+            for check in self.checks
+        )
+
+
+@dataclass(frozen=True)
+class CheckReport:
+    """One line per test, and the gravest status among them. Only errors fail a run."""
+
+    results: DataFrame
+    verdict: str
+
+    @property
+    def passed(self) -> bool:
+        return self.verdict != ERROR
 
-def all_results(suites: Sequence[Suite]) -> DataFrame:
-    """The results of several suites in one frame."""
-    return stack(suite.results() for suite in suites)
+
+def run_suites(*suites: Suite) -> CheckReport:
+    """Run the suites together and log the verdict. A failing test never hides the others."""
+    results = stack(suite.results() for suite in suites)
+    lines = results.collect()
+    verdict = worst({line.status for line in lines})
+    level = logging.INFO if verdict == PASS else logging.WARNING
+    log.log(level, "data tests of %s: %s", ", ".join(suite.name for suite in suites), verdict)
+    return CheckReport(summary_frame(results.sparkSession, lines, ddl_of(results)), verdict)
+
+
+def every_suite(
+    tables: Mapping[str, DataFrame], hospitals: DataFrame, settings: Settings = DEFAULTS
+) -> list[Suite]:
+    """The suites of the raw tables and of the staging models built from them."""
+    return [
+        *raw_suites(tables, hospitals, settings),
+        wastewater_suite(tables["wastewater_surveillance"], settings),
+        readings_suite(tables["ed_wait_times"], hospitals, settings),
+    ]
 
 
 def raw_suites(

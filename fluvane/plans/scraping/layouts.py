@@ -1,13 +1,14 @@
 """How each page layout shows its waits.
 
-A reader takes a page's HTML and the array of its network's hospitals that use the layout. It
-returns an array of readings, in which null stands for a hospital without one. To support a new
-layout, write a reader and add it to `READERS`; a new network needs only rows in the hospital list.
+A reader takes a page and the array of its network's hospitals that use the layout. It returns an
+array of readings, in which null stands for a hospital without one. To support a new layout, write
+a reader and add it to `READERS`; a new network needs only rows in the hospital list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,81 +20,116 @@ from fluvane.functions.markup import page_text, text_blocks
 from fluvane.functions.numbers import quotient
 from fluvane.functions.text import non_empty, text_after, text_before_any
 
+# What a reading holds besides its wait, with a null for where a layout does not tell.
 _LISTED_FIELDS = ("hospital_code", "hospital_name", "city", "region")
 _FIELDS = {
-    **dict.fromkeys((*_LISTED_FIELDS, "found_in", "source_updated"), "string"),
-    **dict.fromkeys(("patients_total", "patients_waiting"), "int"),
+    **dict.fromkeys((*_LISTED_FIELDS, "found_in", "source_updated"), "string(NULL)"),
+    **dict.fromkeys(("patients_total", "patients_waiting"), "int(NULL)"),
 }
 
 # A card is the block with the hospital's name and the three after it.
 _BLOCKS_PER_CARD = 4
 
-_FLAT_OBJECT = r"\{[^{}]*+\}"
+# Braces with no other brace inside. Style rules have them too, but unlike a field, no quote.
+_FLAT_OBJECT = r'\{[^{}"]*+"[^{}]*+\}'
 _EMBEDDED_OBJECT = "struct<hospital:variant,wait:variant,patients:variant>"
 _FEED_PAYLOAD = """struct<updated:string, hospitals:array<struct<
     name:string, wait_minutes:variant, patients_total:variant, patients_waiting:variant>>>"""
 
 
-def read_coded(html: Column, hospitals: Column) -> Column:
-    """The hospital's code, directly followed by hours and minutes."""
-    return bind(
-        page_text(html),
-        lambda text: _each(hospitals, lambda it: durations.wait_after_code(text, it.hospital_code)),
+class Page:
+    """A column of HTML, and the lower-case views of it in which readers search."""
+
+    def __init__(self, html: Column) -> None:
+        self.html = html
+
+    @cached_property
+    def text(self) -> Column:
+        return F.lower(page_text(self.html))
+
+    @cached_property
+    def blocks(self) -> Column:
+        return F.transform(text_blocks(self.html), F.lower)
+
+
+def roster_entry() -> Column:
+    """A row of the hospital list as readers get it, with the lower-case terms to search for."""
+    name = F.lower("hospital_name")
+    return F.struct(
+        *_LISTED_FIELDS,
+        "layout",
+        F.lower("hospital_code").alias("code"),
+        name.alias("full_name"),
+        F.replace(name, F.lit(" hospital"), F.lit("")).alias("short_name"),
+        F.lower(non_empty(F.col("city"))).alias("town"),
+    )
+
+
+def search_terms(hospital: Column) -> Column:
+    """The terms of which a page must hold one for the hospital to affect its readings."""
+    layout = hospital.layout
+    return F.array_distinct(
+        F.when(layout == "coded", F.array(hospital.code))
+        .when(layout == "prose", F.array(hospital.full_name))
+        .when(layout == "rendered", F.array(hospital.full_name, hospital.town))
+        .when(layout != "api", F.array(hospital.full_name, hospital.short_name))
     )
 
 
-def read_prose(html: Column, hospitals: Column) -> Column:
+def read_coded(page: Page, hospitals: Column) -> Column:
+    """The hospital's code, directly followed by hours and minutes."""
+    return _each(page.text, hospitals, lambda text, it: durations.wait_after_code(text, it.code))
+
+
+def read_prose(page: Page, hospitals: Column) -> Column:
     """A sentence per hospital. It ends at the next name, so no time is taken from a neighbour."""
 
-    def wait(text: Column, names: Column, hospital: Column) -> Column:
-        rest = text_after(text, _name(hospital))
-        return durations.wait_in_sentence(_up_to(rest, F.array_remove(names, _name(hospital))))
+    def wait(seen: Column, hospital: Column) -> Column:
+        others = F.array_remove(seen.markers, hospital.full_name)
+        passage = text_before_any(text_after(seen.text, hospital.full_name), others)
+        return durations.wait_in_sentence(passage)
 
-    return _by_passage(html, hospitals, F.transform(hospitals, _name), wait)
+    return _each(_text_and_markers(page, hospitals.full_name), hospitals, wait)
 
 
-def read_rendered(html: Column, hospitals: Column) -> Column:
+def read_rendered(page: Page, hospitals: Column) -> Column:
     """Tiles that are headed by a hospital's name or only by its city."""
 
-    def wait(text: Column, headings: Column, hospital: Column) -> Column:
-        rest = F.coalesce(text_after(text, _name(hospital)), text_after(text, _city(hospital)))
-        return durations.wait_in_tile(_up_to(rest, headings))
+    def wait(seen: Column, hospital: Column) -> Column:
+        is_named = seen.text.contains(hospital.full_name)
+        heading = F.when(is_named, hospital.full_name).otherwise(hospital.town)
+        return durations.wait_in_tile(text_before_any(text_after(seen.text, heading), seen.markers))
 
-    headings = F.concat(F.transform(hospitals, _name), F.transform(hospitals, _city))
-    return _by_passage(html, hospitals, headings, wait)
+    headings = F.concat(hospitals.full_name, hospitals.town)
+    return _each(_text_and_markers(page, headings), hospitals, wait)
 
 
-def read_cards(html: Column, hospitals: Column) -> Column:
+def read_cards(page: Page, hospitals: Column) -> Column:
     """A heading with the short name, and the time a few blocks further on."""
 
-    def cards(blocks: Column, name: Column) -> Column:
-        return F.transform(
-            blocks,
-            lambda block, place: F.when(
-                block.contains(name), F.array_join(F.slice(blocks, place + 1, _BLOCKS_PER_CARD), " ")
-            ),
-        )
-
     def wait(blocks: Column, hospital: Column) -> Column:
-        return _first_wait(bind(_short_name(hospital), lambda name: cards(blocks, name)))
+        def card(block: Column, place: Column) -> Column:
+            text = F.array_join(F.slice(blocks, place + 1, _BLOCKS_PER_CARD), " ")
+            return F.when(block.contains(hospital.short_name), text)
 
-    return _by_block(html, hospitals, wait)
+        return _first_wait(F.transform(blocks, card))
 
+    return _each(page.blocks, hospitals, wait)
 
-def read_inline(html: Column, hospitals: Column) -> Column:
-    """The full or short name and the time in one block."""
 
-    def naming(blocks: Column, names: Column) -> Column:
-        return F.filter(blocks, lambda block: F.exists(names, lambda name: block.contains(name)))
+def read_inline(page: Page, hospitals: Column) -> Column:
+    """The full or short name and the time in one block."""
 
     def wait(blocks: Column, hospital: Column) -> Column:
-        names = F.array(_name(hospital), _short_name(hospital))
-        return _first_wait(bind(names, lambda both: naming(blocks, both)))
+        def names_it(block: Column) -> Column:
+            return block.contains(hospital.short_name) | block.contains(hospital.full_name)
+
+        return _first_wait(F.filter(blocks, names_it))
 
-    return _by_block(html, hospitals, wait)
+    return _each(page.blocks, hospitals, wait)
 
 
-def read_embedded(html: Column, hospitals: Column) -> Column:
+def read_embedded(page: Page, hospitals: Column) -> Column:
     """JSON objects in the page's scripts, followed by its inline text as the fallback."""
 
     def reading(found: Column) -> Column:
@@ -104,22 +140,18 @@ def read_embedded(html: Column, hospitals: Column) -> Column:
             patients_total=json_count(found.patients),
         )
 
-    spans = F.regexp_extract_all(html, F.lit(_FLAT_OBJECT), 0)
-    # Style rules are in braces too; without a quote they cannot have a field.
-    objects = F.transform(
-        F.filter(spans, lambda span: span.contains('"')),
-        lambda span: parse_json(span, _EMBEDDED_OBJECT),
-    )
-    return F.concat(F.transform(objects, reading), read_inline(html, hospitals))
+    spans = F.regexp_extract_all(page.html, F.lit(_FLAT_OBJECT), 0)
+    objects = F.transform(spans, lambda span: parse_json(span, _EMBEDDED_OBJECT))
+    return F.concat(F.transform(objects, reading), read_inline(page, hospitals))
 
 
-def read_feed(html: Column, _hospitals: Column) -> Column:
+def read_feed(page: Page, _hospitals: Column) -> Column:
     """No markup but a JSON list. It names its own hospitals, and one without a wait counts too."""
 
     def reading(payload: Column, entry: Column) -> Column:
         total = json_count(entry.wait_minutes)
         return _reading(
-            durations.wait(quotient(total, 60).cast("int"), total % 60),
+            bind(total, lambda it: durations.wait(quotient(it, 60).cast("int"), it % 60)),
             hospital_name=entry["name"],
             found_in=F.lit("feed"),
             source_updated=payload.updated,
@@ -128,13 +160,13 @@ def read_feed(html: Column, _hospitals: Column) -> Column:
         )
 
     return bind(
-        parse_json(html, _FEED_PAYLOAD),
+        parse_json(page.html, _FEED_PAYLOAD),
         lambda payload: F.transform(payload.hospitals, lambda entry: reading(payload, entry)),
     )
 
 
 # In order of precedence, should two layouts on one page give the same hospital.
-READERS: dict[str, Callable[[Column, Column], Column]] = {
+READERS: dict[str, Callable[[Page, Column], Column]] = {
     "coded": read_coded,
     "prose": read_prose,
     "cards": read_cards,
@@ -145,85 +177,39 @@ READERS: dict[str, Callable[[Column, Column], Column]] = {
 }
 
 
-def search_phrases(hospital: Column) -> Column:
-    """Phrases of which `searchable_text` must hold one for the hospital to affect a page."""
-    layout = hospital.layout
-    return F.array_distinct(
-        F.when(layout == "coded", F.array(F.lower(hospital.hospital_code)))
-        .when(layout == "prose", F.array(_name(hospital)))
-        .when(layout == "rendered", F.array(_name(hospital), _city(hospital)))
-        .when(layout != "api", F.array(_name(hospital), _short_name(hospital)))
-    )
-
-
-def searchable_text(html: Column) -> Column:
-    """Every text of the page in which a reader looks for hospitals."""
-    return F.concat_ws("\n", F.lower(page_text(html)), _lowered_blocks(html))
-
-
-def _name(hospital: Column) -> Column:
-    return F.lower(hospital.hospital_name)
-
-
-def _short_name(hospital: Column) -> Column:
-    return F.replace(_name(hospital), F.lit(" hospital"), F.lit(""))
-
-
-def _city(hospital: Column) -> Column:
-    return F.lower(non_empty(hospital.city))
-
-
-def _lowered_blocks(html: Column) -> Column:
-    return F.transform(text_blocks(html), F.lower)
-
-
-def _up_to(text: Column, markers: Column) -> Column:
-    return bind(text, lambda bound: text_before_any(bound, markers))
-
-
 def _first_wait(texts: Column) -> Column:
     """The first duration above zero among the texts; a zero is a clock that is switched off."""
     waits = F.transform(texts, durations.duration)
     return F.get(F.filter(waits, lambda wait: wait.wait_total_minutes > 0), 0)
 
 
-def _by_passage(
-    html: Column,
-    hospitals: Column,
-    markers: Column,
-    wait: Callable[[Column, Column, Column], Column],
-) -> Column:
-    """Apply `wait` to the lowered page text, the markers that occur in it, and each hospital."""
+def _text_and_markers(page: Page, markers: Column) -> Column:
+    """The page's `text`, and those of the `markers` that occur in it."""
 
-    def read(text: Column) -> Column:
+    def pair(text: Column) -> Column:
         present = F.filter(F.array_distinct(markers), lambda marker: text.contains(marker))
-        return bind(present, lambda found: _each(hospitals, lambda it: wait(text, found, it)))
-
-    return bind(F.lower(page_text(html)), read)
+        return F.struct(text.alias("text"), present.alias("markers"))
 
+    return bind(page.text, pair)
 
-def _by_block(html: Column, hospitals: Column, wait: Callable[[Column, Column], Column]) -> Column:
-    """Apply `wait` to the page's lowered blocks and each hospital."""
-    return bind(_lowered_blocks(html), lambda blocks: _each(hospitals, lambda it: wait(blocks, it)))
 
+def _each(view: Column, hospitals: Column, wait: Callable[[Column, Column], Column]) -> Column:
+    """Work out a view of the page once, and find each hospital's wait in it."""
 
-def _each(hospitals: Column, wait: Callable[[Column], Column]) -> Column:
-    def reading(hospital: Column) -> Column:
+    def reading(seen: Column, hospital: Column) -> Column:
         listed = {name: hospital[name] for name in _LISTED_FIELDS}
-        return _reading(wait(hospital), found_in=F.lit("text"), **listed)
+        return _reading(wait(seen, hospital), found_in=F.lit("text"), **listed)
 
-    return F.transform(hospitals, reading)
+    return bind(view, lambda seen: F.transform(hospitals, lambda it: reading(seen, it)))
 
 
 def _reading(wait: Column, **known: Column) -> Column:
-    """A reading with null for the fields that the layout lacks; null without a name or a wait."""
+    """A reading from the fields that are known; null without a name or a wait."""
     fields = [
-        known.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in _FIELDS.items()
+        known[name].alias(name) if name in known else F.expr(f"{null} AS {name}")
+        for name, null in _FIELDS.items()
     ]
+    is_named = known["hospital_name"].isNotNull()
     return bind(
-        wait,
-        lambda found: F.when(
-            found.isNotNull() & known["hospital_name"].isNotNull(),
-            F.struct(*fields, found.alias("wait")),
-        ),
+        wait, lambda it: F.when(is_named & it.isNotNull(), F.struct(*fields, it.alias("wait")))
     )

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluvane.functions.dates import instant
 from fluvane.functions.documents import to_json_object
 from fluvane.functions.logic import filled
 from fluvane.operators.newest import overall
@@ -64,7 +65,7 @@ def _load(
     to_readings: Callable[[DataFrame], DataFrame],
     settings: Settings,
 ) -> LoadReport:
-    """Parse once, then write the readings, the pages without any, and `ops.network_health`."""
+    """Parse once, then write the readings, the pages without any, and the tally per network."""
     table = warehouse.raw(TABLE)
     parsed = parsing.parse(_not_loaded(pages, table), hospitals, layout)
     if not warehouse.dry_run:
@@ -76,13 +77,13 @@ def _load(
         }
     )
     barren = parsed.where(F.col("outcome") != parsing.GOOD).drop("readings", "page_updated")
-    health = warehouse.table("ops", "network_health")
+    outcomes = parsing.outcomes_by_network(parsed).withColumn("loaded_at", instant(settings.now))
     inserted, rejected, _ = side_by_side(
         warehouse.spark,
         [
             lambda: append_raw(table, readings, settings.now),
             lambda: set_aside(warehouse, "wait_pages", barren, "page_id"),
-            lambda: health.replace(parsing.network_health(parsed, pages)),
+            lambda: warehouse.table("ops", "network_loads").append(outcomes),
         ],
     )
     return LoadReport(

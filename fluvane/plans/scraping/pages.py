@@ -7,6 +7,7 @@ that the HTML itself is not shuffled for it.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from fluvane.functions.markup import last_updated, page_text, text_blocks
 from fluvane.functions.text import squeezed
 from fluvane.operators.joins import lookup
 from fluvane.operators.newest import first_per_key, overall
-from fluvane.plans.scraping.layouts import READERS
+from fluvane.plans.scraping.layouts import READERS, Page
 from fluvane.plans.scraping.rosters import LONGEST_ROSTER, with_rosters
 
 GOOD, EMPTY, FAILED = "good", "empty", "failed"
@@ -64,11 +65,10 @@ def parse(
     """
     if layout:
         hospitals = hospitals.where(F.col("layout") == layout)
-    found = F.concat(*map(_read_layout, [layout] if layout else READERS))
     is_good = F.size("readings") > 0
     return (
         with_rosters(pages, hospitals, "inner" if layout else "left", longest_roster)
-        .withColumn("readings", F.filter(found, lambda reading: reading.isNotNull()))
+        .withColumn("readings", _page_readings(*([layout] if layout else READERS)))
         .select(
             "page_id",
             "network",
@@ -120,32 +120,37 @@ def identify(named: DataFrame, hospitals: DataFrame) -> DataFrame:
     )
 
 
-def network_health(
-    parsed: DataFrame, pages: DataFrame, patience: timedelta = timedelta(hours=6)
-) -> DataFrame:
-    """Pages by outcome and readings per network.
-
-    A network is broken if its last good page is more than `patience` older than the newest fetch.
-    """
+def outcomes_by_network(parsed: DataFrame) -> DataFrame:
+    """Each network's pages by outcome, its readings, and the time of its last good page."""
     outcome = F.col("outcome")
-    is_recent = F.col("last_good_at") >= overall(pages, F.max("fetched_at")) - F.lit(patience)
-    return (
-        parsed.groupBy("network")
-        .agg(
-            F.count("*").alias("pages"),
-            *(F.count_if(outcome == kind).alias(f"{kind}_pages") for kind in (FAILED, GOOD, EMPTY)),
-            F.sum(F.size("readings")).alias("readings"),
-            F.max(F.when(outcome == GOOD, F.col("fetched_at"))).alias("last_good_at"),
-        )
-        .withColumn("is_broken", ~is_true(is_recent))
+    return parsed.groupBy("network").agg(
+        F.count("*").alias("pages"),
+        *(F.count_if(outcome == kind).alias(f"{kind}_pages") for kind in (FAILED, GOOD, EMPTY)),
+        F.sum(F.size(F.array_distinct("readings.hospital_name"))).alias("readings"),
+        F.max(F.when(outcome == GOOD, F.col("fetched_at"))).alias("last_good_at"),
     )
 
 
+def breakage(
+    pages: DataFrame, hospitals: DataFrame, patience: timedelta = timedelta(hours=6)
+) -> DataFrame:
+    """Which networks have given no reading within `patience` of the newest fetch of all."""
+    is_recent = F.col("last_good_at") >= overall(pages, F.max("fetched_at")) - F.lit(patience)
+    return outcomes_by_network(parse(pages, hospitals)).withColumn("is_broken", ~is_true(is_recent))
+
+
 def _was_served() -> Column:
     return (F.col("http_status") == 200) & F.col("html").isNotNull()
 
 
-def _read_layout(layout: str) -> Column:
-    hospitals = F.filter("hospitals", lambda hospital: hospital.layout == layout)
-    applies = _was_served() & F.array_contains("layouts", layout)
-    return F.coalesce(F.when(applies, READERS[layout](F.col("html"), hospitals)), F.array())
+@cache
+def _page_readings(*layouts: str) -> Column:
+    """What the layouts' readers find in a page. The expression is slow to build, so it is kept."""
+    page, was_served = Page(F.col("html")), _was_served()
+
+    def read(layout: str) -> Column:
+        hospitals = F.filter("hospitals", lambda hospital: hospital.layout == layout)
+        applies = was_served & F.array_contains("layouts", layout)
+        return F.coalesce(F.when(applies, READERS[layout](page, hospitals)), F.array())
+
+    return F.filter(F.concat(*map(read, layouts)), lambda reading: reading.isNotNull())

@@ -51,8 +51,7 @@ def parse_embedded_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scraper_breakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per network, how many pages were refused or gave nothing, and whether it looks broken."""
-    fetched, hospitals = _inputs(spark, data_dir)
-    return pages.network_health(pages.parse(fetched, hospitals), fetched).drop("readings")
+    return pages.breakage(*_inputs(spark, data_dir)).drop("readings")
 
 
 def ingest_ed_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:

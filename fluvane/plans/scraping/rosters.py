@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fluvane.operators.joins import lookup
 from fluvane.operators.mentions import candidate_mentions
-from fluvane.plans.scraping.layouts import search_phrases, searchable_text
+from fluvane.plans.scraping.layouts import Page, roster_entry, search_terms
 
 LONGEST_ROSTER = 200
 
@@ -21,8 +21,7 @@ def with_rosters(
     pages: DataFrame, hospitals: DataFrame, how: str, longest_roster: int = LONGEST_ROSTER
 ) -> DataFrame:
     """Join each page with its network's `layouts` and with an array of `hospitals`."""
-    hospital = F.struct("hospital_code", "hospital_name", "layout", "city", "region")
-    members = hospitals.select("network", "layout", hospital.alias("hospital"))
+    members = hospitals.select("network", "layout", roster_entry().alias("hospital"))
     large = (
         members.groupBy("network").count().where(F.col("count") > longest_roster).select("network")
     )
@@ -49,10 +48,12 @@ def _rosters(members: DataFrame) -> DataFrame:
 
 
 def _mentioned(pages: DataFrame, members: DataFrame) -> DataFrame:
-    phrases = members.withColumn("phrase", F.explode(search_phrases(F.col("hospital"))))
-    found = candidate_mentions(pages, searchable_text(F.col("html")), phrases, "network", "page_id")
+    phrases = members.withColumn("phrase", F.explode(search_terms(F.col("hospital"))))
+    page = Page(F.col("html"))
+    every_view = F.concat_ws("\n", page.text, page.blocks)
     return (
-        found.join(phrases, ["network", "phrase"])
+        candidate_mentions(pages, every_view, phrases, "network", "page_id")
+        .join(phrases, ["network", "phrase"])
         .groupBy("page_id")
         .agg(F.sort_array(F.collect_set("hospital")).alias("mentioned"))
     )

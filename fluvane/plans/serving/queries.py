@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluvane.operators.shapes import add_missing_columns, stack
-from fluvane.plans.serving import sync, weekly
+from fluvane.plans.serving import exports, sync, weekly
 from fluvane.plans.wastewater.loads import latest_download
 from fluvane.settings import DEFAULTS
 from fluvane.sources.tables import read_table
@@ -50,14 +50,25 @@ def sync_ed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_ed_status_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current emergency status as JSON, and return each hospital's object."""
-    export = sync.export_ed_status(Warehouse.working_copy(spark, data_dir, "ed_wait_times"))
+    export = exports.export_ed_status(Warehouse.working_copy(spark, data_dir, "ed_wait_times"))
     name = F.from_json("payload", "hospital_name string").hospital_name
     return export.read().select(name.alias("hospital_name"), "payload")
 
 
+def export_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the five serving tables, export them as JSON, and return every exported object."""
+    warehouse = Warehouse.working_copy(spark, data_dir, *sync.SOURCE_TABLES)
+    sync.sync_tables(warehouse)
+    sync.sync_history(warehouse)
+    return stack(
+        export.read().select(F.lit(name).alias("table_name"), "payload")
+        for name, export in exports.export_dashboard(warehouse).items()
+    )
+
+
 def refresh_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly cycle on the latest download, and return the trends that it publishes."""
     warehouse = Warehouse.working_copy(spark, data_dir, "wastewater_surveillance")
     download = latest_download(read_table(spark, data_dir, "wastewater_feed"))
     weekly.refresh_dashboard(warehouse, download)
-    return warehouse.table("serving", "viral_trends").read().drop("prev_week_avg", "synced_at")
+    return warehouse.table("serving", weekly.TRENDS_TABLE).read().drop("prev_week_avg", "synced_at")

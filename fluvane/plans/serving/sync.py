@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.functions.dates import instant
-from fluvane.functions.documents import to_json_object
 from fluvane.functions.logic import filled
 from fluvane.operators.newest import newest_per_key
 from fluvane.plans.emergency import marts as emergency
@@ -84,16 +83,3 @@ def sync_history(warehouse: Warehouse, settings: Settings = DEFAULTS) -> int:
     )
     added = emergency.with_severity(missing).withColumn("synced_at", now)
     return history.replace(kept.unionByName(added))["rows"]
-
-
-def export_json(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
-    """Replace an export with the rows as JSON objects, one per line, in order across its files."""
-    export = warehouse.table("export", name)
-    export.replace(rows.select(to_json_object(F.struct("*")).alias("payload")), file_format="text")
-    return export
-
-
-def export_ed_status(warehouse: Warehouse) -> Table:
-    """Export the current emergency status, longest wait first."""
-    status = ed_status(warehouse.raw("ed_wait_times").read())
-    return export_json(warehouse, "ed_status", emergency.longest_wait_first(status).drop("id"))

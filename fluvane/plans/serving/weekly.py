@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.functions.logic import filled
-from fluvane.operators.checks import PASS
 from fluvane.plans.loading import LoadReport
 from fluvane.plans.operations.upkeep import deduplicate
-from fluvane.plans.quality.suites import wastewater_suite
+from fluvane.plans.quality.suites import run_suites, wastewater_suite
 from fluvane.plans.serving.sync import publish
 from fluvane.plans.wastewater import loads, marts
 from fluvane.plans.wastewater.signals import PLAUSIBLE_WEEKS
@@ -19,7 +16,7 @@ from fluvane.session import side_by_side
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+TRENDS_TABLE = "weekly_trends"
 
 
 def dashboard_trends(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,13 +43,11 @@ def refresh_dashboard(
     raw = warehouse.raw(loads.TABLE).read()
 
     def record_checks() -> None:
-        results = wastewater_suite(raw, settings).results()
-        notes = {"failing": F.count_if(F.col("status") != PASS)}
-        if failing := warehouse.table("ops", "wastewater_checks").replace(results, notes)["failing"]:
-            log.warning("%d wastewater tests did not pass", failing)
+        checks = run_suites(wastewater_suite(raw, settings))
+        warehouse.table("ops", "wastewater_checks").replace(checks.results)
 
     def publish_trends() -> None:
-        publish(warehouse, "viral_trends", dashboard_trends(raw, settings), settings)
+        publish(warehouse, TRENDS_TABLE, dashboard_trends(raw, settings), settings)
 
     side_by_side(warehouse.spark, [record_checks, publish_trends])
     return report

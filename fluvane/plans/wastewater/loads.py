@@ -48,16 +48,18 @@ def load_first(
 
 
 def load_new_weeks(
-    warehouse: Warehouse, download: DataFrame, settings: Settings = DEFAULTS
+    warehouse: Warehouse, download: DataFrame, settings: Settings = DEFAULTS, home_only: bool = True
 ) -> LoadReport:
-    """Append the home province's weeks that are later than any stored one.
+    """Append the weeks that are later than any stored one, by default for the home province.
 
     The mark is read from the table itself and the append is atomic, so the load can be repeated.
     """
     week = F.struct(*WEEK)
     mark = overall(warehouse.raw(TABLE).read().where(filled(*WEEK)), F.max(week))
-    is_new = filled(*WEEK) & F.coalesce(week > mark, F.lit(True))
-    return _append(warehouse, download, is_new & (F.col("province") == settings.province), settings)
+    wanted = filled(*WEEK) & F.coalesce(week > mark, F.lit(True))
+    if home_only:
+        wanted &= F.col("province") == settings.province
+    return _append(warehouse, download, wanted, settings)
 
 
 def merge_revisions(
@@ -128,7 +130,8 @@ def download_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def set_malformed_aside(warehouse: Warehouse, lines: DataFrame) -> int:
     """Keep the lines that cannot be split into the feed's fields."""
-    return set_aside(warehouse, "wastewater_feed", feed.malformed_lines(lines), "line_id")
+    malformed = feed.malformed_lines(lines)
+    return set_aside(warehouse, "wastewater_feed", malformed, "fetched_at", "line_id")
 
 
 def _append(

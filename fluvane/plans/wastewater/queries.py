@@ -29,6 +29,11 @@ _MEASUREMENT = (
 )
 
 
+def stg_wastewater(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging model of the home province's recent measurements."""
+    return marts.staging(_stored(spark, data_dir))
+
+
 def fct_wastewater_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home province's measurements by site, virus and week."""
     return marts.weekly_fact(_stored(spark, data_dir))
@@ -54,6 +59,11 @@ def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.season_summary(_stored(spark, data_dir))
 
 
+def season_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The autumn season by week, virus and site, for when the sites are too many to list."""
+    return marts.season_sites(_stored(spark, data_dir))
+
+
 def trend_chart_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of the trend chart: recent weeks as rows, viruses as columns."""
     return marts.trend_chart(_stored(spark, data_dir))

@@ -4,6 +4,13 @@ from fluvane.sources.sql import FEED, HAS_KEY, first_by, rounded, sunday
 
 KEY = "epi_year, epi_week, virus_code, location"
 
+STG_WASTEWATER = """
+SELECT id, epi_year, epi_week, week_start, virus_code, virus_name, location, site, city, province,
+       viral_load_avg, viral_load_min, viral_load_max, population_coverage, ingested_at
+FROM wastewater_surveillance
+WHERE province = 'Lakemark' AND epi_year >= 2024
+"""
+
 FCT_WASTEWATER_WEEKLY = """
 SELECT epi_year, epi_week, week_start, virus_code, virus_name, location, site, city, province,
        viral_load_avg, viral_load_min, viral_load_max, population_coverage, ingested_at
@@ -69,6 +76,14 @@ WHERE province = 'Lakemark' AND epi_year = 2025 AND epi_week >= 35
 GROUP BY epi_week, virus_name
 """
 
+SEASON_SITES = """
+SELECT epi_week, virus_name, location, count(viral_load_avg) AS loads,
+       sum(viral_load_avg) AS total_load, max(viral_load_avg) AS max_load
+FROM wastewater_surveillance
+WHERE province = 'Lakemark' AND epi_year = 2025 AND epi_week >= 35
+GROUP BY ALL
+"""
+
 
 def _mean_of(virus: str) -> str:
     return rounded(f"avg(viral_load_avg) FILTER (virus_name = '{virus}')", 2)

@@ -26,6 +26,7 @@ def build_session(app_name: str = "fluvane", master: str | None = None) -> Spark
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -67,7 +67,9 @@ def measurements(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not have the feed's number of fields, blank ones included."""
-    return _split(lines).where(_is_malformed()).drop("fields")
+    # Most lines are plainly right: they have no quotes and one comma fewer than fields.
+    is_plain = F.col("line").rlike(rf'\A(?:[^,"]*+,){{{len(HEADER) - 1}}}[^,"]*+\z')
+    return _split(lines.where(~is_plain)).where(_is_malformed()).drop("fields")
 
 
 def _split(lines: DataFrame) -> DataFrame:

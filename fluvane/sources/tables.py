@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fluvane.schemas import DELIVERED, STORED
+from fluvane.sources.files import Files
 
 _SCHEMAS = DELIVERED | STORED
 
@@ -13,6 +14,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Files(spark, data_dir).exists(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -28,6 +33,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: objec
 
     `options` go to Spark's file source, for example `maxFilesPerTrigger`.
     """
-    # The file source refuses a path that is a single file, but takes a glob that matches one.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(_SCHEMAS[name]).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(_SCHEMAS[name]).options(**options)
+    return reader.parquet(as_glob(table_path(data_dir, name)))
+
+
+def as_glob(path: str) -> str:
+    """A glob for just this path. A file stream refuses a single file unless it is named so."""
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/{{{name}}}"

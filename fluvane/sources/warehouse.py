@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fluvane.functions.logic import all_of, any_of, is_true
-from fluvane.operators.shapes import conform, stack
+from fluvane.operators.shapes import conform, ddl_of, stack
 from fluvane.schemas import RAW
 from fluvane.session import scratch_folder
 from fluvane.sources.files import Files
-from fluvane.sources.tables import table_path
+from fluvane.sources.tables import as_glob, table_path
 
 Notes = Mapping[str, object]
 Periods = list[list[int]]
@@ -81,7 +81,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self.path = path
-        self._dry_run = dry_run
+        self.dry_run = dry_run
         self._files = Files(spark, path)
         newest = self._files.last_matching(f"{path}/{_VERSIONS}")
         stored = json.loads(self._files.read_text(f"{newest}/version.json")) if newest else {}
@@ -128,8 +128,7 @@ class Table:
         """The adopted rows and every append, as a stream. Rewrites are not followed."""
         patterns = [f"{self.path}/{_VERSIONS}/appended"]
         if "adopted" in self.notes:
-            parent, _, name = self.notes["adopted"].rpartition("/")
-            patterns.append(f"{parent}/{{{name}}}")
+            patterns.append(as_glob(self.notes["adopted"]))
         reader = self.spark.readStream.schema(self.schema).options(**options)
         return stack(reader.parquet(pattern) for pattern in patterns)
 
@@ -175,7 +174,8 @@ class Table:
             raise ValueError(f"{self.path} is divided by {self._period_columns}, not {columns}")
         self._period_columns = list(columns)
         kept = [_without(folder, periods) for folder in self._folders]
-        clustered = rows.hint("rebalance", *columns).sortWithinPartitions(*columns)
+        # Sorted files let a later read of a few periods skip the row groups and pages of the rest.
+        clustered = rows.sortWithinPartitions(*columns)
         live = [folder for folder in kept if folder.serves(None)]
         return self._write(clustered, "rewritten", live, periods, notes, only_if)
 
@@ -207,7 +207,7 @@ class Table:
         return reader.load([self._locate(folder) for folder in folders])
 
     def _begin(self) -> str | None:
-        if self._dry_run:
+        if self.dry_run:
             return None
         pending = f"{self.path}/pending-{uuid.uuid4().hex}"
         self._files.make_temporary(pending)
@@ -235,7 +235,7 @@ class Table:
         figures |= observation.get
         if only_if is None or only_if(figures):
             self._format = file_format
-            self._written_schema = ", ".join(f"`{name}` {dtype}" for name, dtype in rows.dtypes)
+            self._written_schema = ddl_of(rows)
             written = _Folder(f"{self.version + 1:08d}/{kind}", holds)
             kept_notes = {name: figures[name] for name in notes or () if figures[name] is not None}
             self._publish(pending, [*kept, written], kept_notes)

@@ -41,7 +41,7 @@ def banded_history(
     )
 
     def newest(rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, ["hospital_code", "scraped_at"], LOAD_ORDER)
+        return newest_per_key(rows, ["scraped_at", "hospital_code"], LOAD_ORDER)
 
     def apply(batch: DataFrame, notes: Notes) -> None:
         merge_batch(table, batch, ["scrape_day"], newest, notes)

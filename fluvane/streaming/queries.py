@@ -2,72 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fluvane.sources.tables import stream_table
 from fluvane.sources.warehouse import Warehouse
-from fluvane.streaming import emergency, monitors, wastewater
-from fluvane.streaming.refresh import Refresh
-
-_MEASUREMENTS, _READINGS = "wastewater_surveillance", "ed_wait_times"
+from fluvane.streaming import jobs
 
 
 def stream_wastewater_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest value of every measurement, from downloads as they land."""
-    landed = _caught_up(spark, data_dir, wastewater.landed_measurements, "wastewater_feed")
-    return landed.drop("line_id")
+    return _caught_up(spark, data_dir, "wastewater_ingest").drop("line_id")
 
 
 def stream_wastewater_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly fact table with the newest version of each stored measurement."""
-    return _caught_up(spark, data_dir, wastewater.weekly_fact, _MEASUREMENTS).drop("id")
+    return _caught_up(spark, data_dir, "wastewater_fact").drop("id")
 
 
 def stream_viral_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-over-week viral trends that late rows correct."""
-    return _caught_up(spark, data_dir, wastewater.viral_trends, _MEASUREMENTS)
+    return _caught_up(spark, data_dir, "viral_trends")
 
 
 def stream_sites_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running estimate of how many sites report each virus and week."""
-    return _caught_up(spark, data_dir, wastewater.sites_reporting, _MEASUREMENTS)
+    return _caught_up(spark, data_dir, "sites_reporting")
 
 
 def stream_ed_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of wait readings, each once and with its severity band."""
-    history = _caught_up(spark, data_dir, emergency.banded_history, _READINGS)
-    return history.drop("ingested_at", "scrape_day")
+    return _caught_up(spark, data_dir, "ed_severity").drop("ingested_at", "scrape_day")
 
 
 def stream_ed_history_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct wait readings of the last 24 hours."""
-    return _caught_up(spark, data_dir, emergency.rolling_history, _READINGS)
+    return _caught_up(spark, data_dir, "ed_history_24h")
 
 
 def stream_ed_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each hospital's latest wait."""
-    return _caught_up(spark, data_dir, emergency.current_board, _READINGS)
+    return _caught_up(spark, data_dir, "ed_current")
 
 
 def stream_ed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a hospital was silent for more than six hours."""
-    return _caught_up(spark, data_dir, emergency.outages, _READINGS)
+    return _caught_up(spark, data_dir, "ed_outages")
 
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each surveillance dataset arrived per day, and how much of it was late."""
-    return _caught_up(spark, data_dir, monitors.arrivals, _MEASUREMENTS, _READINGS)
+    return _caught_up(spark, data_dir, "freshness_monitor")
 
 
 def stream_positivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a unit's moving positivity rose above 17%."""
-    return _caught_up(spark, data_dir, monitors.positivity_alerts, "unit_metrics")
+    return _caught_up(spark, data_dir, "positivity_alerts")
 
 
-def _caught_up(
-    spark: SparkSession, data_dir: str, job: Callable[..., Refresh], *tables: str
-) -> DataFrame:
-    streams = (stream_table(spark, data_dir, table) for table in tables)
-    return job(Warehouse.working_copy(spark), *streams).catch_up()
+def _caught_up(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    open_stream = partial(stream_table, spark, data_dir)
+    return jobs.define(job, Warehouse.working_copy(spark), open_stream).catch_up()

@@ -3,6 +3,8 @@
 import math
 from contextlib import contextmanager
 from datetime import date, datetime
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fluvane.registry import QUERIES
 from fluvane.schemas import DELIVERED, RAW, STORED
 
 TABLES = DELIVERED | STORED
@@ -66,6 +69,12 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def statement_of(name):
+    """The SQL that states the named query's result; None if SQL cannot state it."""
+    module = QUERIES[name].__module__.replace(".queries", ".sql")
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
+
+
 def run_sql(data_dir, statement):
     """The result of DuckDB SQL over a data folder's tables, as an Arrow table."""
     with duckdb.connect() as database:
