@@ -46,7 +46,12 @@ def last_updated(html: Column) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Decode named, decimal and hexadecimal entities once; unknown names stay as they are."""
-    decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
+
+    def decode(names: Column) -> Column:
+        pieces = F.split(text, "(?=&)")
+        return F.array_join(F.transform(pieces, lambda it: _decode_leading_entity(it, names)), "")
+
+    decoded = bind(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), decode)
     return F.when(text.contains("&"), decoded).otherwise(text)
 
 
@@ -62,9 +67,8 @@ def _is_not_blank(text: Column) -> Column:
     return text.rlike(r"(?U)\S")
 
 
-def _decode_leading_entity(piece: Column) -> Column:
+def _decode_leading_entity(piece: Column, names: Column) -> Column:
     def decode(entity: Column) -> Column:
-        names = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
         character = F.when(entity.startswith("#"), bind(_code_point(entity), _character)).when(
             entity != "", F.try_element_at(names, entity)
         )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,11 +62,11 @@ def latest_per_hospital(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return with_severity(latest).withColumn("age_minutes", age)
 
 
-def recent_readings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def recent_readings(raw: DataFrame, columns: Sequence[str], now: datetime) -> DataFrame:
     """The last 24 hours, with one row per hospital name and stamp: the copy that came first."""
     key = ("hospital_name", "scraped_at")
-    is_recent = F.col("scraped_at") >= instant(settings.now - HISTORY_SPAN)
-    copies = raw.where(filled("hospital_name") & is_recent).select(*key, *WAIT_COLUMNS, "id")
+    is_recent = F.col("scraped_at") >= instant(now - HISTORY_SPAN)
+    copies = raw.where(filled("hospital_name") & is_recent).select(*key, *columns, "id")
     return first_per_key(copies, key, ["id"]).drop("id")
 
 
@@ -73,7 +74,7 @@ def history_series(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One chart line per hospital. A line holds one point per distinct stamp of a single day."""
     points = F.sort_array(F.collect_list(F.struct("scraped_at", "wait_total_minutes")))
     return (
-        recent_readings(raw, settings)
+        recent_readings(raw, ["wait_total_minutes"], settings.now)
         .groupBy("hospital_name")
         .agg(
             _chart_label(F.col("hospital_name"), settings).alias("label"),

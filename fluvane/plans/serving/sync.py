@@ -76,10 +76,10 @@ def sync_history(warehouse: Warehouse, settings: Settings = DEFAULTS) -> int:
     A reading that has been shown never changes, even if a corrected copy is loaded later.
     """
     history, now = history_table(warehouse), instant(settings.now)
-    kept = history.read().where(F.col("scraped_at") >= instant(settings.now - emergency.HISTORY_SPAN))
+    horizon = instant(settings.now - emergency.HISTORY_SPAN)
+    kept = history.read().where(F.col("scraped_at") >= horizon)
     loaded = warehouse.raw("ed_wait_times").read().where(F.col("ingested_at") <= now)
-    missing = emergency.recent_readings(loaded, settings).join(
-        kept, ["hospital_name", "scraped_at"], "left_anti"
-    )
+    recent = emergency.recent_readings(loaded, emergency.WAIT_COLUMNS, settings.now)
+    missing = recent.join(kept, ["hospital_name", "scraped_at"], "left_anti")
     added = emergency.with_severity(missing).withColumn("synced_at", now)
     return history.replace(kept.unionByName(added))["rows"]

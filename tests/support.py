@@ -6,6 +6,7 @@ from datetime import date, datetime
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from fluvane.registry import QUERIES
 from fluvane.schemas import DELIVERED, RAW, STORED
+from fluvane.sources.files import Files
 
 TABLES = DELIVERED | STORED
 
@@ -116,6 +118,29 @@ def configured(spark, settings):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class Stopped(BaseException):
+    """Stands for the process being killed, so no handler for ordinary errors sees it."""
+
+
+@contextmanager
+def failing_publish(table, error=Stopped):
+    """Make every write of tables with this text in their path fail just before it is published."""
+    publish = Files.keep_temporary
+
+    def interrupted(files, path, target):
+        if table in target:
+            raise error("stopped by the test")
+        publish(files, path, target)
+
+    with patch.object(Files, "keep_temporary", interrupted):
+        yield
+
+
+def fill_raw(warehouse, name, rows, **shared):
+    """Give a raw table its first rows."""
+    warehouse.raw(name).append(frame(warehouse.spark, name, stored(rows, **shared)))
+
+
 def final_plan(rows):
     """Run a DataFrame and return the physical plan that was used, as text."""
     rows.collect()
