@@ -48,7 +48,8 @@ class Run:
 
     @cached_property
     def settings(self) -> Settings:
-        configured = Settings.from_toml(self.options.settings) if self.options.settings else DEFAULTS
+        path = self.options.settings
+        configured = Settings.from_toml(path) if path else DEFAULTS
         return replace(configured, now=self.options.now or utc_now())
 
     @cached_property
@@ -158,8 +159,8 @@ def _weekly(run: Run) -> None:
 
 def _dedupe(run: Run) -> None:
     """Keep only the newest row per natural key in the raw tables."""
-    for outcome in upkeep.deduplicate_all(run.warehouse, run.settings):
-        print(f"{outcome.table_name}: {outcome.rows_before} rows before, {outcome.rows_after} after")
+    for done in upkeep.deduplicate_all(run.warehouse, run.settings):
+        print(f"{done.table_name}: {done.rows_before} rows before, {done.rows_after} after")
 
 
 def _compact(run: Run) -> None:

@@ -94,7 +94,7 @@ def load_school_cases(
 def load_outbreaks(
     warehouse: Warehouse, pages: DataFrame, settings: Settings = DEFAULTS, schools_only: bool = True
 ) -> LoadReport:
-    """Load the outbreak records, by default those of schools and daycares, unless they are loaded."""
+    """Load the outbreaks, by default those of schools and daycares, unless they are loaded."""
 
     def wanted(records: DataFrame) -> DataFrame:
         rows = outbreaks(records)

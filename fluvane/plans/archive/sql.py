@@ -146,8 +146,8 @@ STAGE_SCHOOL_OUTBREAKS = f"""
 SELECT id AS raw_id, outbreak_id, date_outbreak_began, date_outbreak_declared_over, outbreak_status,
        coalesce(date_outbreak_declared_over, DATE '2025-12-28') - date_outbreak_began
            AS duration_days,
-       institution_name, institution_city, institution_type, coalesce(total_cases, 0) AS total_cases,
-       phu_id, phu_name, {_IS_HOME} AS is_home_region
+       institution_name, institution_city, institution_type,
+       coalesce(total_cases, 0) AS total_cases, phu_id, phu_name, {_IS_HOME} AS is_home_region
 FROM outbreaks
 WHERE outbreak_id IS NOT NULL AND date_outbreak_began IS NOT NULL AND {_IS_SCHOOL}
 """

@@ -1,4 +1,4 @@
-"""The cleaned tables of the staging layer. Each is replaced as a whole, so reruns double nothing."""
+"""The cleaned tables of the staging layer. Each is replaced whole, so reruns double nothing."""
 
 from __future__ import annotations
 

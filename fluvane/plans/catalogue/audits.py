@@ -72,7 +72,7 @@ def preview(pages: DataFrame, records_shown: int = 5) -> DataFrame:
 
 
 def field_drift(pages: DataFrame) -> DataFrame:
-    """Per dataset and field that occurs: how often it is there, blank or undeclared, and its types."""
+    """How often each field of a dataset is present, blank or undeclared, and its declared types."""
     used, key = _with_declared_fields(pages), ["dataset", "field"]
     is_declared = is_true(F.array_contains("fields.id", F.col("field")))
     occurrences = (

@@ -23,7 +23,8 @@ LEFT JOIN (
 """
 
 CATALOGUE_SEARCH = """
-SELECT search, name, coalesce(title, '') AS title, coalesce(len(resources), 0)::INT AS resource_count,
+SELECT search, name, coalesce(title, '') AS title,
+       coalesce(len(resources), 0)::INT AS resource_count,
        coalesce([file.id FOR file IN resources[1:3]], []) AS first_resource_ids
 FROM (
     SELECT *, unnest(['school cases', 'outbreak', 'respiratory', 'influenza children']) AS search
@@ -42,8 +43,8 @@ SELECT c.dataset, c.resource_id, count(*) AS replies, count(*) FILTER (NOT c.usa
        count(r.page_id) AS pages_used, coalesce(sum(len(r.items)), 0)::BIGINT AS records_fetched,
        max(coalesce((r.reply ->> '$.result.total')::BIGINT, 0)) FILTER (r.usable)
            AS records_expected,
-       CASE WHEN pages_used = 0 THEN 'FAILED' WHEN records_fetched >= records_expected THEN 'SUCCESS'
-            ELSE 'PARTIAL' END AS status
+       CASE WHEN pages_used = 0 THEN 'FAILED'
+            WHEN records_fetched >= records_expected THEN 'SUCCESS' ELSE 'PARTIAL' END AS status
 FROM checked_replies c LEFT JOIN replies r ON r.page_id = c.page_id
 GROUP BY c.dataset, c.resource_id
 """

@@ -84,7 +84,11 @@ def fit_predictor(
 
 
 def forecast_panel(
-    panel: DataFrame, place: str, features: Mapping[str, Column], half_life_days: float, ridge: float
+    panel: DataFrame,
+    place: str,
+    features: Mapping[str, Column],
+    half_life_days: float,
+    ridge: float,
 ) -> DataFrame:
     """Continue many series at once; return the rows to predict with their `prediction`.
 

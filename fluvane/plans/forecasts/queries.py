@@ -36,7 +36,7 @@ def forecast_ed_waits_48h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_bed_demand_14d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned forecast of each unit's occupied beds for the last 14 days, and the real counts."""
+    """The learned forecast of each unit's beds for the last 14 days, and the real counts."""
     first_day = DEFAULTS.today - timedelta(days=beds.HORIZON_DAYS)
     return beds.forecast_beds(read_table(spark, data_dir, "unit_metrics"), first_day)
 

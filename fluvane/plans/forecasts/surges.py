@@ -44,7 +44,8 @@ def surge_warnings(
         daily_reports(metrics, "positivity", "search_interest"),
         {f"{span}_{name}": (signals[name], spans[span]) for name in signals for span in spans},
     )
-    listed = _hospital_days(readings).join(hospitals.select("hospital_code", "phu_id"), "hospital_code")
+    units = hospitals.select("hospital_code", "phu_id")
+    listed = _hospital_days(readings).join(units, "hospital_code")
     examples = materialize(lookup(listed, lagged, ["phu_id", "day"]))
 
     week_peak = F.col("week_peak")

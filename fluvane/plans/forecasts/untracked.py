@@ -56,6 +56,7 @@ def estimate_untracked(
         *(F.when(F.col(f"{area}_neighbours") > 0, area) for area in _AREAS),
         F.when(filled("search_interest"), "searches").otherwise("all_hospitals"),
     )
+    neighbour_counts = [f"{area}_neighbours" for area in _AREAS]
     return (
         examples.where(~filled("level"))
         .select(
@@ -64,10 +65,11 @@ def estimate_untracked(
             "network",
             *_AREAS.values(),
             basis.alias("basis"),
-            *(F.coalesce(f"{area}_neighbours", F.lit(0)).alias(f"{area}_neighbours") for area in _AREAS),
+            *neighbour_counts,
             "search_interest",
             F.when(level.isNotNull(), minutes_from_log(level)).alias("estimated_minutes"),
         )
+        .fillna(0, neighbour_counts)
         .withColumn("estimated_severity", wait_severity(F.col("estimated_minutes"), unknown=None))
     )
 

@@ -41,12 +41,13 @@ def minutes_from_log(value: Column) -> Column:
 
 
 def seasonal_naive(readings: DataFrame, start: datetime) -> DataFrame:
-    """The forecast to beat: the hospital's mean wait the last time it was read at that time of day."""
+    """The forecast to beat: the hospital's mean wait when it was last read at that time of day."""
     slots = range(SLOTS_PER_DAY)
 
     def last_seen(slot: int) -> Column:
         day = F.when(F.col("slot") == slot, F.col("day"))
-        return F.struct(F.max(day).alias("based_on"), F.max_by("mean", day).alias("forecast_minutes"))
+        mean = F.max_by("mean", day)
+        return F.struct(F.max(day).alias("based_on"), mean.alias("forecast_minutes"))
 
     return (
         plausible_readings(readings)

@@ -80,12 +80,13 @@ def run_history(run_log: DataFrame) -> DataFrame:
 
 
 def run_health(run_log: DataFrame) -> DataFrame:
-    """Success rate, duration and last error per dataset and week. A run logged twice counts once."""
+    """Success rate, duration and last error per dataset and week, counting each run once."""
     has_failed = F.col("status") == FAILED
     seconds = seconds_between(F.col("started_at"), F.col("completed_at"))
     failure_order = F.when(has_failed, F.struct("started_at", "id"))
+    entries = run_log.drop("api_url", "records_fetched")
     return (
-        newest_per_key(run_log.drop("api_url", "records_fetched"), ["run_id", "dataset_name"], ["id"])
+        newest_per_key(entries, ["run_id", "dataset_name"], ["id"])
         .where(filled("started_at"))
         .groupBy("dataset_name", monday_of(day_of("started_at")).alias("week_start"))
         .agg(

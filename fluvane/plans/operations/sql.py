@@ -85,7 +85,9 @@ _HISTORICAL_SIZES = _sizes(
     education_outbreaks=archive.EDUCATION_OUTBREAKS,
     outbreak_summary=archive.OUTBREAK_SUMMARY,
 )
-_OPS_SIZES = _sizes("ops", data_freshness=DATA_FRESHNESS, ingestion_run_history=INGESTION_RUN_HISTORY)
+_OPS_SIZES = _sizes(
+    "ops", data_freshness=DATA_FRESHNESS, ingestion_run_history=INGESTION_RUN_HISTORY
+)
 
 BUILD_ALL_MARTS = f"{_SURVEILLANCE_SIZES} UNION ALL {_HISTORICAL_SIZES} UNION ALL {_OPS_SIZES}"
 

@@ -43,7 +43,7 @@ def create_raw_tables(warehouse: Warehouse, data_dir: str | None = None) -> None
 
 
 def compact(warehouse: Warehouse, name: str) -> int:
-    """Rewrite a raw table that many small appends have spread over many folders; return its size."""
+    """Rewrite a raw table that small appends have spread over many folders; return its size."""
     table = warehouse.raw(name)
     return table.replace(table.read())["rows"]
 

@@ -193,7 +193,8 @@ WITH breaches AS (
            unnest([CASE WHEN wait_total_minutes > 720 THEN 'wait' END,
                    CASE WHEN hospital_code IS NOT NULL AND hospital_code NOT IN ({_LISTED})
                         THEN 'hospital' END,
-                   CASE WHEN wait_total_minutes IS NULL OR hospital_code IS NULL THEN 'missing' END])
+                   CASE WHEN wait_total_minutes IS NULL OR hospital_code IS NULL
+                        THEN 'missing' END])
     FROM ed_wait_times
 )
 SELECT table_name, id, list(rule ORDER BY rule) AS broken_rules

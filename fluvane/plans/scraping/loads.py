@@ -49,7 +49,7 @@ def load_networks(
     settings: Settings = DEFAULTS,
     layout: str | None = None,
 ) -> LoadReport:
-    """Load the networks of one layout, or all; hospitals need not be listed if a page names them."""
+    """Load the networks of one layout, or all; JSON may name hospitals that are not listed."""
 
     def identified(parsed: DataFrame) -> DataFrame:
         return parsing.identify(parsing.readings_by_name(parsed), hospitals)

@@ -1,4 +1,4 @@
-"""Publishing marts to the `serving` layer. The dashboard sees a table's old rows or its new ones."""
+"""Publishing marts to the `serving` layer. A reader sees a table's old rows or its new ones."""
 
 from __future__ import annotations
 
@@ -37,6 +37,7 @@ def served_rows(
     measurements: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
 ) -> dict[str, DataFrame]:
     """What each of the four serving tables should hold now."""
+    trends = wastewater.viral_trends(measurements, settings)
     # Filtering after the comparison lets the chart's first week keep its change.
     is_charted = (F.col("epi_year") == settings.season_year) & (
         F.col("epi_week") >= settings.chart_first_week
@@ -45,7 +46,7 @@ def served_rows(
     return {
         "current_week": wastewater.current_week(measurements, settings).where(is_named),
         "ed_current": ed_status(readings),
-        "viral_trends": wastewater.viral_trends(measurements, settings).where(is_named & is_charted),
+        "viral_trends": trends.where(is_named & is_charted),
         "data_freshness": data_freshness(dict(zip(SOURCE_TABLES, (measurements, readings)))),
     }
 

@@ -22,7 +22,8 @@ TRENDS_TABLE = "weekly_trends"
 def dashboard_trends(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Trends of real weeks and named viruses, from the chart's first week into the new year."""
     year, week = F.col("epi_year"), F.col("epi_week")
-    usable = marts.staging(raw, settings).where(week.between(*PLAUSIBLE_WEEKS) & filled("virus_name"))
+    is_usable = week.between(*PLAUSIBLE_WEEKS) & filled("virus_name")
+    usable = marts.staging(raw, settings).where(is_usable)
     means = marts.weekly_means(usable, F.count_distinct("location").alias("sites_reporting"))
     is_charted = (year > settings.season_year) | (
         (year == settings.season_year) & (week >= settings.chart_first_week)

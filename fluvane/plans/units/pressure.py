@@ -19,7 +19,7 @@ from fluvane.plans.wastewater.signals import weekly_city_influenza
 
 
 def bed_gap(metrics: DataFrame) -> DataFrame:
-    """Monthly occupancy per unit, and the beds it would have needed daily to stay at the safe level."""
+    """Monthly occupancy per unit, and the extra beds that would bring it to the safe level."""
     occupied, staffed, days = F.sum("occupied_beds"), F.sum("staffed_beds"), F.count("*")
     # In whole numbers, so that a unit exactly at the limit needs no bed.
     shortfall = F.greatest(100 * occupied - SAFE_OCCUPANCY * staffed, F.lit(0))

@@ -26,8 +26,10 @@ WHERE concat_ws(' ', *COLUMNS(*)) ILIKE '%Wrenmoor%'
 
 POSITIVITY_TRENDS = f"""
 WITH {unit_days("phu_name")}
-SELECT phu_name, report_date, tests AS test_volume, positives AS case_count, rate AS positivity_rate,
-       avg(rate) OVER (PARTITION BY phu_name ORDER BY report_date ROWS 6 PRECEDING) AS moving_avg_7d,
+SELECT phu_name, report_date, tests AS test_volume, positives AS case_count,
+       rate AS positivity_rate,
+       avg(rate) OVER (PARTITION BY phu_name ORDER BY report_date ROWS 6 PRECEDING)
+           AS moving_avg_7d,
        contains(phu_name, 'Wrenmoor') AS is_home_region
 FROM unit_days
 """
@@ -103,7 +105,9 @@ FROM reported LEFT JOIN waits USING (phu_id, week_start) LEFT JOIN loads USING (
 
 WASTEWATER_ED_LEAD_LAG = f"""
 WITH {_PLACED_WAITS},
-waits AS (SELECT city, {sunday("scraped_at")} AS week, avg(wait) AS y FROM placed_waits GROUP BY ALL),
+waits AS (
+    SELECT city, {sunday("scraped_at")} AS week, avg(wait) AS y FROM placed_waits GROUP BY ALL
+),
 loads AS (
     SELECT city, {sunday("week_start")} AS week, avg(viral_load_avg) AS x
     FROM wastewater_surveillance

@@ -43,7 +43,8 @@ SELECT epi_year, epi_week, virus_name, sites_reporting, {rounded("mean", 2)} AS
 FROM (
     SELECT epi_year, epi_week, virus_name, count(DISTINCT location) AS sites_reporting,
            avg(viral_load_avg) AS mean,
-           lag(mean) OVER (PARTITION BY virus_name ORDER BY epi_year, epi_week NULLS LAST) AS previous
+           lag(mean) OVER (PARTITION BY virus_name ORDER BY epi_year, epi_week NULLS LAST)
+               AS previous
     FROM {rows}
     WHERE province = 'Lakemark' AND epi_year >= 2024 AND {condition}
     GROUP BY epi_year, epi_week, virus_name
@@ -232,7 +233,8 @@ paired AS (
 )
 SELECT {KEY}, loads[1] AS viral_load_avg, loads[2] AS viral_load_min, loads[3] AS viral_load_max,
        CASE WHEN stored_loads IS NULL THEN 'inserted' WHEN new_loads IS NULL THEN 'kept'
-            WHEN stored_loads IS DISTINCT FROM new_loads THEN 'updated' ELSE 'unchanged' END AS action
+            WHEN stored_loads IS DISTINCT FROM new_loads THEN 'updated'
+            ELSE 'unchanged' END AS action
 FROM paired
 """
 

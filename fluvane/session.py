@@ -17,18 +17,23 @@ T = TypeVar("T")
 
 _CONCURRENT_JOBS = 8
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split the partitions of hot join keys, even where that costs a further shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build or a set of streams cycles through more plans than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression makes large plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "fluvane", master: str | None = None) -> SparkSession:
-    """A session with adaptive skew handling on. Cluster sizing is left to `spark-submit`."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-    )
+    """A session that suits the jobs; any other works too. Sizing is left to `spark-submit`."""
+    builder = SparkSession.builder.appName(app_name).config(map=_SESSION_SETTINGS)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -7,7 +7,7 @@ The library never runs this SQL. The tests run it over the same tables and compa
 FEED = r"""
 split_lines AS (
     SELECT line_id, fetched_at,
-           [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+           [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
     FROM wastewater_feed
 ),
@@ -25,7 +25,8 @@ measurements AS (
                 THEN try_cast(f[8] AS DATE) END AS week_start,
            f[9] AS virus_code,
            CASE f[9] WHEN 'covN2' THEN 'COVID-19' WHEN 'fluA' THEN 'Influenza A'
-                     WHEN 'fluB' THEN 'Influenza B' WHEN 'rsv' THEN 'RSV' ELSE f[9] END AS virus_name,
+                     WHEN 'fluB' THEN 'Influenza B' WHEN 'rsv' THEN 'RSV'
+                     ELSE f[9] END AS virus_name,
            number[10] AS viral_load_avg, number[11] AS viral_load_min, number[12] AS viral_load_max,
            number[13] AS population_coverage
     FROM numeric_lines

@@ -142,7 +142,7 @@ class Table:
         self._publish(self._begin(), [_Folder(source)], {"adopted": source})
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> dict:
-        """Add rows, creating the table if it is absent. No rows leave an existing table as it is."""
+        """Add rows, creating the table if it is absent. Without rows, no version is added."""
         return self._write(
             rows,
             "appended",

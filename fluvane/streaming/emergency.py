@@ -59,7 +59,8 @@ def rolling_history(
         seen_until = F.lit(table.notes.get("seen_until")).cast("timestamp_ntz")
         (newest,) = batch.agg(F.greatest(F.max("scraped_at"), seen_until)).first()
         if newest is not None:
-            is_kept = filled("hospital_name") & (F.col("scraped_at") >= instant(newest - HISTORY_SPAN))
+            horizon = instant(newest - HISTORY_SPAN)
+            is_kept = filled("hospital_name") & (F.col("scraped_at") >= horizon)
             history = batch.unionByName(table.read()).where(is_kept).distinct()
             table.replace(history, {**notes, "seen_until": str(newest)})
 

@@ -39,7 +39,7 @@ class Refresh:
 
     def _start(self, **trigger: object) -> StreamingQuery:
         if self.table.dry_run:
-            raise ValueError("a stream has no dry run: its checkpoint would pass over unwritten rows")
+            raise ValueError("a stream has no dry run: its checkpoint would skip unwritten rows")
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.table.path}/checkpoint")

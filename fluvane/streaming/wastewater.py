@@ -106,13 +106,11 @@ def sites_reporting(
     group = ("province", *WEEK, "virus_code")
     # The sketch would skip an empty name, but not its hash.
     site = F.when(filled("location"), F.xxhash64("location"))
+    sites = F.theta_sketch_estimate(F.theta_sketch_agg(site, _SKETCH_BITS))
     counts = (
         measurements.where(filled(*group))
         .groupBy(*group)
-        .agg(
-            F.count("*").alias("measurements"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(site, _SKETCH_BITS)).alias("sites_reporting"),
-        )
+        .agg(F.count("*").alias("measurements"), sites.alias("sites_reporting"))
     )
     return Refresh(counts, table, table.replace, target_lag, "complete")
 

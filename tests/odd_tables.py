@@ -74,7 +74,8 @@ def odd_tables(seed):
         }
 
     def load():
-        return pick([None, 0.0, -2.5, 1.005, 0.125, 15.0, 1000.0, round(generator.uniform(0, 99), 5)])
+        ordinary = round(generator.uniform(0, 99), 5)
+        return pick([None, 0.0, -2.5, 1.005, 0.125, 15.0, 1000.0, ordinary])
 
     def measurement():
         code, name = pick([*VIRUSES, (None, None)])
@@ -142,7 +143,8 @@ def odd_tables(seed):
 
     def resource():
         kind = pick(["CSV", "csv", "CSV ", "Json", "GeoJSON", "", None])
-        return maybe({"id": maybe(f"r{generator.randrange(99)}"), "format": kind, "name": maybe("n")})
+        resource_id = maybe(f"r{generator.randrange(99)}")
+        return maybe({"id": resource_id, "format": kind, "name": maybe("n")})
 
     def unit_report(number):
         return {
@@ -208,7 +210,7 @@ def odd_tables(seed):
     reports = [unit_report(number) for number in range(500)]
     return {
         "hospitals": [
-            ("corvale", "Corvale Memorial Hospital", "North Health", "coded", "Corvale", "", "9001"),
+            ("corvale", "Corvale Hospital", "North Health", "coded", "Corvale", "", "9001"),
             ("aldermoss", "Aldermoss Hospital", "North Health", "coded", "Corvale", None, "10001"),
             ("st._ann's", "St. Ann's", "South Health", "prose", None, None, None),
             ("silent", "Silent Hospital", "South Health", "prose", "Île-Verte", None, "9001"),

@@ -96,7 +96,8 @@ def _coded(html, hospital, _all):
 
 def _passage(text, start, ends):
     rest = text.partition(start.lower())[2]
-    return rest[: min((rest.find(end.lower()) for end in ends if end.lower() in rest), default=None)]
+    places = [rest.find(end.lower()) for end in ends if end.lower() in rest]
+    return rest[: min(places, default=None)]
 
 
 def _hours_then_minutes(passage):
@@ -174,7 +175,8 @@ def _feed(html):
                     "hospital_name": entry["name"],
                     "source_updated": payload.get("updated"),
                     **_wait(*((None, None) if total is None else divmod(total, 60))),
-                    **{key: count(entry.get(key)) for key in ("patients_total", "patients_waiting")},
+                    "patients_total": count(entry.get("patients_total")),
+                    "patients_waiting": count(entry.get("patients_waiting")),
                 }
             )
     return found

@@ -48,7 +48,9 @@ def test_failures_give_a_non_zero_exit_code(run, tmp_path, capsys):
 def test_settings_reach_marts_and_streams_and_results_can_be_saved(spark, run, tmp_path):
     (tmp_path / "home.toml").write_text('trend_first_year = 2025\ntowns = ["Ashby"]\n')
     settings, output = ("--settings", str(tmp_path / "home.toml")), str(tmp_path / "years")
-    statement = "SELECT epi_year FROM surveillance_viral_trends UNION SELECT epi_year FROM live_viral_trends"
+    statement = """
+        SELECT epi_year FROM surveillance_viral_trends
+        UNION SELECT epi_year FROM live_viral_trends"""
     assert run("init") == 0
     assert run("build", "viral_trends", *settings) == 0
     assert run("stream", "viral_trends", "--once", *settings) == 0

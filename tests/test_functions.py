@@ -50,8 +50,8 @@ def test_source_dates(check):
     same_day += ["1631664000", "1631750399999", "1631664000000000000"]
     cases = dict.fromkeys(same_day, date(2021, 9, 15))
     cases |= {"3/4/2021": date(2021, 4, 3), "20210915": date(1970, 8, 22), "-1": date(1969, 12, 31)}
-    cases |= dict.fromkeys(["", None, "n/a", "2021-02-30", "0000-01-01", "1e12", "1e999", "2021-09"])
-    check(dates.source_date, cases)
+    invalid = ["", None, "n/a", "2021-02-30", "0000-01-01", "1e12", "1e999", "2021-09"]
+    check(dates.source_date, cases | dict.fromkeys(invalid))
 
 
 def test_source_date_forms(check):
@@ -168,6 +168,5 @@ def test_json_must_be_valid_as_a_whole_but_may_have_odd_parts(check):
 
 def test_quoting_numbers_leaves_strings_alone(check):
     source = '{"a1": 3.10, "b": "x\\" 7", "c": [-1e3, true]}'
-    check(
-        documents.quote_numbers, {source: json.dumps({"a1": "3.10", "b": 'x" 7', "c": ["-1e3", True]})}
-    )
+    quoted = json.dumps({"a1": "3.10", "b": 'x" 7', "c": ["-1e3", True]})
+    check(documents.quote_numbers, {source: quoted})

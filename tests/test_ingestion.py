@@ -43,7 +43,7 @@ def pages(spark, *content):
 def test_school_cases_load_once_from_the_last_usable_reply(spark, warehouse):
     record = {"school": "A", "confirmed_student_cases": "2", "confirmed_staff_cases": "1.5"}
     refused = json.dumps({"success": False, "error": "Busy"})
-    landed = replies(spark, "school_cases", reply({"school": "stale"}), reply(record), refused, None)
+    landed = replies(spark, "school_cases", reply({"school": "old"}), reply(record), refused, None)
     with pytest.raises(Stopped), failing_publish("raw/"):
         archive.load_school_cases(warehouse, landed)
     assert not warehouse.raw("school_cases").has_rows()
@@ -67,11 +67,12 @@ def test_the_school_filter_on_outbreaks_can_be_switched_off(spark, warehouse, sc
     assert values(warehouse.raw("outbreaks").read(), "outbreak_id") == kept
 
 
-def test_coded_pages_are_loaded_with_a_warning_for_those_that_give_nothing(spark, warehouse, caplog):
+def test_coded_pages_load_with_a_warning_for_those_that_give_nothing(spark, warehouse, caplog):
     html = """<p>Last Updated: Dec 28, 9:00 AM</p>
         <b>aldermoss</b>01 Hour(s) and 48 Minute(s) <b>corvale</b>04 Hour(s) and 04 Minute(s)"""
     fetched = pages(spark, ("Home", 200, html), ("Home", 200, "<p>redesigned</p>"))
-    hospitals = frame(spark, "hospitals", [(it, it, "Home", "coded") for it in ("aldermoss", "corvale")])
+    listed = [(code, code, "Home", "coded") for code in ("aldermoss", "corvale")]
+    hospitals = frame(spark, "hospitals", listed)
     report = scraping.load_coded_pages(warehouse, fetched, hospitals)
     assert (report.records_inserted, report.records_rejected) == (2, 1)
     assert "set 1 rows aside" in caplog.text
@@ -107,7 +108,8 @@ def test_failing_networks_spare_the_rest_and_a_new_network_needs_only_a_listing(
 
 
 def test_a_region_snapshot_replaces_the_one_before(spark, warehouse):
-    metrics = frame(spark, "unit_metrics", [(1, "n/a", "9001", "WRENMOOR"), (2, "Wren", "moor", "B")])
+    records = [(1, "n/a", "9001", "WRENMOOR"), (2, "Wren", "moor", "B")]
+    metrics = frame(spark, "unit_metrics", records)
     for term, found in (("Wrenmoor", [1]), ("2", [2]), ("nowhere", [])):
         assert reports.snapshot_region(warehouse, metrics, term).records_inserted == len(found)
         assert values(warehouse.table(*reports.REGION_TABLE).read(), "record_id") == found

@@ -64,7 +64,7 @@ def inputs(spark, data_dir):
 
 
 def error_ratio(rows, forecast, baseline, actual):
-    known = np.array([row for row in values(rows, forecast, baseline, actual) if row[2] is not None])
+    known = np.array(values(rows.dropna(subset=actual), forecast, baseline, actual))
     return np.abs(known[:, 0] - known[:, 2]).mean() / np.abs(known[:, 1] - known[:, 2]).mean()
 
 
@@ -107,7 +107,8 @@ def test_surge_warnings(spark, request, tables):
     assert_matches_sql(rows.drop("probability"), data_dir, SURGE_FRAME)
     assert all(0 <= chance <= 1 for chance in values(rows, "probability"))
     if tables == "medium_dir":
-        surging, calm = (values(rows.where(it), "probability") for it in ("was_critical", "!was_critical"))
+        surging = values(rows.where("was_critical"), "probability")
+        calm = values(rows.where("NOT was_critical"), "probability")
         assert np.greater.outer(surging, calm).mean() > 0.95
 
 
@@ -190,7 +191,8 @@ def assert_most_likely(fit, points):
     start = fit["start_positivity"] / 100
     log_odds = math.log(start / (1 - start)) + math.log(fit["weekly_odds_ratio"]) / 7 * t
     expected = tests / (1 + np.exp(-log_odds))
-    assert [expected.sum(), expected @ t] == pytest.approx([positives.sum(), positives @ t], rel=1e-9)
+    assert expected.sum() == pytest.approx(positives.sum(), rel=1e-9)
+    assert expected @ t == pytest.approx(positives @ t, rel=1e-9)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
@@ -200,7 +202,8 @@ def test_growth_fits_are_the_most_likely(spark, request, tables):
     kept = f"WITH {unit_days()} FROM unit_days WHERE tests > 0 AND positives <= tests"
     for row in run_sql(data_dir, kept).to_pylist():
         date = row["report_date"]
-        months[row["phu_id"], date.replace(day=1)].append((date.day - 1, row["tests"], row["positives"]))
+        point = (date.day - 1, row["tests"], row["positives"])
+        months[row["phu_id"], date.replace(day=1)].append(point)
     fitted = {key: it for key, it in months.items() if sum(0 < k < n for _, n, k in it) >= 2}
 
     fits = dicts(positivity.growth_fit(read_table(spark, data_dir, "unit_metrics")))
@@ -216,7 +219,8 @@ def test_growth_fits_converge_on_extreme_counts(spark):
     units = {
         "leap": [(0, most, 1), (1, most, most - 1)],
         "lopsided": [(0, 2, 1), (15, most, 1), (30, 3, 3)],
-        "all but separated": [(n, most, 0) for n in range(9)] + [(9, 2, 1), (10, 2, 1), (11, most, most)],
+        "all but separated": [(n, most, 0) for n in range(9)]
+        + [(9, 2, 1), (10, 2, 1), (11, most, most)],
     }
     days = [(unit, *point) for unit, points in units.items() for point in points]
     reports = [

@@ -52,7 +52,8 @@ def _scrambled_page(generator, hospitals):
             }
             for _ in range(generator.randrange(5))
         ]
-        payload = json.dumps({"updated": "noon", "hospitals": entries + generator.choice([[], [3]])})
+        entries += generator.choice([[], [3]])
+        payload = json.dumps({"updated": "noon", "hospitals": entries})
         return generator.choice([payload, payload, payload, payload[:-2], payload + "}"])
     ending = generator.choice(["", "", "<!-- 3 hours", "<script>4 min", "<a href='5 min"])
     return "".join(scrap() + generator.choice(["", " "]) for _ in range(40)) + ending

@@ -36,7 +36,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, skewed):
 def test_a_hot_series_finds_its_previous_values_in_many_tasks(spark, skewed):
     rows = skewed.withColumn("week", F.lit(1))
     with configured(spark, AS_IF_LARGE):
-        linked = with_previous(rows, "id", "previous", series=["key"], period=["week"], chunk_bits=10)
+        linked = with_previous(
+            rows, "id", "previous", series=["key"], period=["week"], chunk_bits=10
+        )
         tasks = linked.withColumn("task", F.spark_partition_id()).groupBy("task")
         sizes = values(tasks.agg(F.count("previous").alias("rows")), "rows")
     assert max(sizes) < 90_000 / 10
@@ -71,6 +73,6 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir, name, pushed
         ("positivity_growth_fit", "ln(", 1),
     ],
 )
-def test_costly_expressions_are_not_repeated_by_the_optimizer(spark, small_dir, name, costly, times):
+def test_the_optimizer_repeats_no_costly_expression(spark, small_dir, name, costly, times):
     plan = QUERIES[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(costly) == times

@@ -37,7 +37,7 @@ def exported(table):
 def filled(warehouse):
     measurement = {"province": "Lakemark", "epi_year": 2025, "epi_week": 50, "virus_name": "RSV"}
     fill_raw(warehouse, "wastewater_surveillance", [measurement])
-    fill_raw(warehouse, "ed_wait_times", [{"hospital_name": "Ann's", "scraped_at": at("2025-12-27")}])
+    fill_raw(warehouse, "ed_wait_times", [{"hospital_name": "Ann's"}], scraped_at=at("2025-12-27"))
     return warehouse
 
 
@@ -99,7 +99,9 @@ def test_the_dashboard_export_holds_the_served_rows(spark, odd_dir):
     named = [row for row in stated("viral_trends") if row["virus_name"]]
     charted = [row for row in named if row["epi_year"] == 2025 and (row["epi_week"] or 0) >= 48]
     assert same(found["viral_trends"], charted)
-    assert same(found["current_week"], [it for it in stated("current_week_summary") if it["virus_name"]])
-    assert same(found["ed_current"], [json.loads(it["payload"]) for it in stated("export_ed_status_json")])
+    viruses = [row for row in stated("current_week_summary") if row["virus_name"]]
+    assert same(found["current_week"], viruses)
+    hospitals = [json.loads(row["payload"]) for row in stated("export_ed_status_json")]
+    assert same(found["ed_current"], hospitals)
     assert len(found["ed_history"]) == len(stated("sync_ed_history"))
     assert [row["total_records"] for row in found["data_freshness"]] == [1200, 2000]

@@ -44,7 +44,7 @@ def stopping_after_its_write(job):
 
 
 @pytest.mark.parametrize("name", jobs.NAMES)
-def test_shuffled_batches_and_stops_give_the_batch_answer(spark, warehouse, odd_dir, tmp_path, name):
+def test_any_order_and_stops_give_the_batch_answer(spark, warehouse, odd_dir, tmp_path, name):
     landing = tmp_path / "landing"
     restart = partial(jobs.define, name, warehouse, partial(stream_table, spark, str(landing)))
 

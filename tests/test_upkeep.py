@@ -39,7 +39,8 @@ def test_staged_and_rejected_rows_make_up_the_input_even_after_a_rerun(adopted):
         staged = staging.stage_school_cases(adopted).read()
     rejected = values(adopted.table("rejects", "school_cases_clean").read(), "id")
     assert rejected
-    assert sorted(values(staged, "raw_id") + rejected) == values(adopted.raw("school_cases").read(), "id")
+    everything = values(adopted.raw("school_cases").read(), "id")
+    assert sorted(values(staged, "raw_id") + rejected) == everything
     assert len(set(values(staged, "id"))) == staged.count()
     assert None not in values(staged, "processed_at")
 
@@ -58,7 +59,8 @@ def test_deduplication_survives_a_stop_refreshes_marts_and_is_final(adopted, odd
         upkeep.deduplicate_all(adopted)
     assert adopted.raw("school_cases").read().count() == len(table_rows(odd_dir, "school_cases"))
 
-    removed = {it.table_name: it.rows_before - it.rows_after for it in upkeep.deduplicate_all(adopted)}
+    outcomes = upkeep.deduplicate_all(adopted)
+    removed = {it.table_name: it.rows_before - it.rows_after for it in outcomes}
     assert removed["school_cases"] > 0 == removed["outbreaks"] == removed["wastewater_surveillance"]
     for name in removed:
         assert_whole_rows_of(adopted.raw(name).read(), odd_dir, name)
@@ -72,13 +74,9 @@ def test_migration_changes_only_places_and_only_once(adopted, odd_dir):
     once = adopted.raw("ed_wait_times").read()
     migration.migrate(adopted)
     assert_same_rows(dicts(adopted.raw("ed_wait_times").read()), dicts(once))
-    assert_whole_rows_of(
-        once.drop("network", "city").join(
-            read_table(adopted.spark, odd_dir, "ed_wait_times").select("id", "network", "city"), "id"
-        ),
-        odd_dir,
-        "ed_wait_times",
-    )
+    old_places = read_table(adopted.spark, odd_dir, "ed_wait_times").select("id", "network", "city")
+    undone = once.drop("network", "city").join(old_places, "id")
+    assert_whole_rows_of(undone, odd_dir, "ed_wait_times")
 
 
 def test_migration_takes_files_from_before_the_place_columns(spark, warehouse):
