@@ -59,12 +59,34 @@ class _Folder:
     holds: Periods | None = None
     outdated: Periods = field(default_factory=list)
 
-    def serves(self, periods: Periods | None) -> bool:
+    def serves(self, periods: Periods | None = None) -> bool:
+        """Whether the folder may have current rows, of one of the periods if any are given."""
         if self.holds is None:
             return True
         current = [period for period in self.holds if period not in self.outdated]
         return any(periods is None or period in periods for period in current)
 
+    def without(self, periods: Periods) -> _Folder:
+        newly = [it for it in periods if it not in self.outdated and self.serves([it])]
+        return replace(self, outdated=self.outdated + newly)
+
+
+@dataclass(frozen=True)
+class _Version:
+    """The content of a `version.json`."""
+
+    number: int = 0
+    schema: str | None = None
+    file_format: str = "parquet"
+    period_columns: list[str] = field(default_factory=list)
+    folders: list[_Folder] = field(default_factory=list)
+    notes: dict[str, object] = field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, text: str) -> _Version:
+        stored = json.loads(text)
+        return cls(**stored | {"folders": [_Folder(**folder) for folder in stored["folders"]]})
+
 
 class Table:
     """One table, as it stood when it was opened or last written through this object.
@@ -82,47 +104,50 @@ class Table:
         self.spark = spark
         self.path = path
         self.dry_run = dry_run
-        self._files = Files(spark, path)
-        newest = self._files.last_matching(f"{path}/{_VERSIONS}")
-        stored = json.loads(self._files.read_text(f"{newest}/version.json")) if newest else {}
-        self.version: int = stored.get("version", 0)
-        self.notes: dict[str, object] = stored.get("notes", {})
         self._declared_schema = schema
-        self._written_schema = stored.get("schema")
-        self._format = stored.get("format", "parquet")
-        self._period_columns = stored.get("period_columns", [])
-        self._folders = [_Folder(**folder) for folder in stored.get("folders", [])]
+        self._files = Files(spark, path)
+        self._current = _Version()
+        if newest := self._files.last_matching(f"{path}/{_VERSIONS}"):
+            self._current = _Version.from_json(self._files.read_text(f"{newest}/version.json"))
+
+    @property
+    def version(self) -> int:
+        return self._current.number
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def notes(self) -> Notes:
+        return self._current.notes
+
     @property
     def schema(self) -> str:
         if not (self._declared_schema or self.exists):
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._declared_schema or self._written_schema
+        return self._declared_schema or self._current.schema
 
     @property
     def folders(self) -> list[str]:
         """Where the table's files lie. A table that is replaced as a whole has one folder."""
-        return [self._locate(folder) for folder in self._folders]
+        return [self._locate(folder) for folder in self._current.folders]
+
+    def has_rows(self) -> bool:
+        return self.exists and not self.read().isEmpty()
 
     def read(self) -> DataFrame:
         """The table's rows. Later writes do not affect the DataFrame."""
-        return self._read(self._folders)
+        return self._read(self._current.folders)
 
     def read_periods(self, columns: Sequence[str], periods: Periods) -> DataFrame:
         """The rows of some days or weeks, from only the folders that may hold them."""
-        folders = [folder for folder in self._folders if folder.serves(periods)]
+        folders = [folder for folder in self._current.folders if folder.serves(periods)]
         return self._read(folders).where(in_periods(columns, periods))
 
     def read_written(self) -> DataFrame:
         """The rows that jobs have written, as opposed to adopted ones."""
-        return self._read([folder for folder in self._folders if not self._is_adopted(folder)])
-
-    def has_rows(self) -> bool:
-        return self.exists and not self.read().isEmpty()
+        return self._read([it for it in self._current.folders if not self._is_adopted(it)])
 
     def read_stream(self, **options: object) -> DataFrame:
         """The adopted rows and every append, as a stream. Rewrites are not followed."""
@@ -134,22 +159,23 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Start a new table from existing Parquet files, which are neither copied nor changed."""
+        elsewhere = Files(self.spark, path)
         if self.exists:
             raise FileExistsError(self.path)
-        if not self._files.exists(path):
+        if not elsewhere.exists(path):
             raise FileNotFoundError(path)
-        source = self._files.qualified(path)
-        self._publish(self._begin(), [_Folder(source)], {"adopted": source})
+        if not self.dry_run:
+            source = elsewhere.qualified(path)
+            first = _Version(1, self.schema, folders=[_Folder(source)], notes={"adopted": source})
+            self._publish(self._new_pending_folder(), first)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> dict:
         """Add rows, creating the table if it is absent. Without rows, no version is added."""
-        return self._write(
-            rows,
-            "appended",
-            self._folders,
-            notes=notes,
-            only_if=lambda written: written["rows"] > 0 or not self.exists,
-        )
+
+        def changes_table(written: dict) -> bool:
+            return written["rows"] > 0 or not self.exists
+
+        return self._write(rows, _Folder("appended"), self._current, notes, changes_table)
 
     def replace(
         self,
@@ -159,7 +185,8 @@ class Table:
         file_format: str = "parquet",
     ) -> dict:
         """Make the rows the table's whole content. They may be computed from the table itself."""
-        return self._write(rows, "rewritten", [], None, notes, only_if, file_format)
+        emptied = replace(self._current, folders=[], file_format=file_format)
+        return self._write(rows, _Folder("rewritten"), emptied, notes, only_if)
 
     def replace_periods(
         self,
@@ -170,20 +197,25 @@ class Table:
         only_if: Callable[[dict], bool] | None = None,
     ) -> dict:
         """Make the rows the content of some days or weeks, and write nothing of the others."""
-        if self._period_columns not in ([], list(columns)):
-            raise ValueError(f"{self.path} is divided by {self._period_columns}, not {columns}")
-        self._period_columns = list(columns)
-        kept = [_without(folder, periods) for folder in self._folders]
+        if self._current.period_columns not in ([], list(columns)):
+            raise ValueError(f"{self.path} is divided by {self._current.period_columns}")
+        remainders = (folder.without(periods) for folder in self._current.folders)
+        kept = [folder for folder in remainders if folder.serves()]
+        rest = replace(self._current, folders=kept, period_columns=list(columns))
         # Sorted files let a later read of a few periods skip the row groups and pages of the rest.
         clustered = rows.sortWithinPartitions(*columns)
-        live = [folder for folder in kept if folder.serves(None)]
-        return self._write(clustered, "rewritten", live, periods, notes, only_if)
+        return self._write(clustered, _Folder("rewritten", periods), rest, notes, only_if)
 
     def unused_folders(self) -> list[str]:
         """Data of older versions, for a retention policy to expire. Jobs never delete it."""
-        used = {self._files.qualified(f"{self.path}/{folder.path}") for folder in self._folders}
+        used = {folder.path for folder in self._current.folders}
         written = self._files.matching(f"{self.path}/{_VERSIONS}/{{appended,rewritten}}")
-        return [path for path in written if path not in used]
+
+        def is_unused(path: str) -> bool:
+            *_, version, kind = path.split("/")
+            return int(version) < self.version and f"{version}/{kind}" not in used
+
+        return list(filter(is_unused, written))
 
     def _is_adopted(self, folder: _Folder) -> bool:
         return folder.path == self.notes.get("adopted")
@@ -192,80 +224,59 @@ class Table:
         return folder.path if self._is_adopted(folder) else f"{self.path}/{folder.path}"
 
     def _read(self, folders: list[_Folder]) -> DataFrame:
+        def current_rows(folder: _Folder) -> DataFrame:
+            is_outdated = is_true(in_periods(self._current.period_columns, folder.outdated))
+            return self._scan([folder]).where(~is_outdated)
+
         whole = self._scan([folder for folder in folders if not folder.outdated])
-        partial = (
-            self._scan([folder]).where(~is_true(in_periods(self._period_columns, folder.outdated)))
-            for folder in folders
-            if folder.outdated
-        )
-        return stack([whole, *partial])
+        return stack([whole, *(current_rows(folder) for folder in folders if folder.outdated)])
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         if not folders:
             return conform(self.spark.range(0).limit(0).select(), self.schema)
-        reader = self.spark.read.schema(self.schema).format(self._format)
+        reader = self.spark.read.schema(self.schema).format(self._current.file_format)
         return reader.load([self._locate(folder) for folder in folders])
 
-    def _begin(self) -> str | None:
-        if self.dry_run:
-            return None
-        pending = f"{self.path}/pending-{uuid.uuid4().hex}"
-        self._files.make_temporary(pending)
-        return pending
-
     def _write(
         self,
         rows: DataFrame,
-        kind: str,
-        kept: list[_Folder],
-        holds: Periods | None = None,
-        notes: Notes | None = None,
-        only_if: Callable[[dict], bool] | None = None,
-        file_format: str = "parquet",
+        folder: _Folder,
+        base: _Version,
+        notes: Notes | None,
+        only_if: Callable[[dict], bool] | None,
     ) -> dict:
-        figures = {"rows": F.count("*"), **(notes or {})}
-        measures = [note.alias(name) for name, note in figures.items() if isinstance(note, Column)]
+        """Write the rows to a new folder, and publish `base` with that folder added."""
+        notes = notes or {}
+        measures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
         observation = Observation()
-        writer = rows.observe(observation, *measures).write
-        pending = self._begin()
-        if pending:
-            writer.format(file_format).save(f"{pending}/{kind}")
-        else:
+        writer = rows.observe(observation, F.count("*").alias("rows"), *measures).write
+        if self.dry_run:
             writer.format("noop").mode("append").save()
-        figures |= observation.get
-        if only_if is None or only_if(figures):
-            self._format = file_format
-            self._written_schema = ddl_of(rows)
-            written = _Folder(f"{self.version + 1:08d}/{kind}", holds)
-            kept_notes = {name: figures[name] for name in notes or () if figures[name] is not None}
-            self._publish(pending, [*kept, written], kept_notes)
-        elif pending:
+            return {**notes, **observation.get}
+
+        pending = self._new_pending_folder()
+        writer.format(base.file_format).save(f"{pending}/{folder.path}")
+        figures = {**notes, **observation.get}
+        if only_if and not only_if(figures):
             self._files.discard_temporary(pending)
+            return figures
+
+        number = base.number + 1
+        folders = [*base.folders, replace(folder, path=f"{number:08d}/{folder.path}")]
+        known = base.notes | {name: figures[name] for name in notes if figures[name] is not None}
+        version = replace(base, number=number, schema=ddl_of(rows), folders=folders, notes=known)
+        self._publish(pending, version)
         return figures
 
-    def _publish(self, pending: str | None, folders: list[_Folder], notes: Notes) -> None:
-        if not pending:
-            return
-        state = {
-            "version": self.version + 1,
-            "schema": self._written_schema or self.schema,
-            "format": self._format,
-            "period_columns": self._period_columns,
-            "folders": [asdict(folder) for folder in folders],
-            "notes": {**self.notes, **notes},
-        }
-        self._files.write_text(f"{pending}/version.json", json.dumps(state))
-        self._files.keep_temporary(pending, f"{self.path}/{state['version']:08d}")
-        self.version, self.notes, self._folders = state["version"], state["notes"], folders
-
-
-def _without(folder: _Folder, periods: Periods) -> _Folder:
-    newly = [
-        period
-        for period in periods
-        if period not in folder.outdated and (folder.holds is None or period in folder.holds)
-    ]
-    return replace(folder, outdated=folder.outdated + newly)
+    def _new_pending_folder(self) -> str:
+        pending = f"{self.path}/pending-{uuid.uuid4().hex}"
+        self._files.make_temporary(pending)
+        return pending
+
+    def _publish(self, pending: str, version: _Version) -> None:
+        self._files.write_text(f"{pending}/version.json", json.dumps(asdict(version)))
+        self._files.keep_temporary(pending, f"{self.path}/{version.number:08d}")
+        self._current = version
 
 
 class Warehouse:

@@ -72,7 +72,8 @@ def test_the_second_of_two_writers_is_refused(rows, reopen):
 
 
 def test_replacing_periods_writes_only_those(rows, reopen):
-    reopen().append(rows((2024, 1, "old year"), (2025, 1, "a"), (2025, 2, "b"), (None, 1, "undated")))
+    untouched = (2024, 1, "old year"), (None, 1, "undated")
+    reopen().append(rows(*untouched, (2025, 1, "a"), (2025, 2, "b")))
     reopen().replace_periods(rows((2025, 2, "b2"), (2025, 3, "c")), WEEK, [[2025, 2], [2025, 3]])
     written = reopen().replace_periods(rows((2025, 3, "c2")), WEEK, [[2025, 1], [2025, 3]])
     assert written["rows"] == 1
@@ -86,6 +87,13 @@ def test_replacing_periods_writes_only_those(rows, reopen):
         reopen().replace_periods(rows(), ["year"], [[2025]])
 
 
+def test_newer_data_is_never_listed_as_unused(rows, reopen):
+    earlier = reopen()
+    earlier.append(rows((2025, 1, "a")))
+    reopen().append(rows((2025, 2, "b")))
+    assert earlier.unused_folders() == []
+
+
 def test_adopted_files_are_read_in_place_and_never_changed(warehouse, rows, tmp_path):
     source = tmp_path / "stored"
     rows((2025, 1, "a")).drop("value").write.parquet(str(source))
