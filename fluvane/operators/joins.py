@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluvane.functions.logic import filled
+from fluvane.operators.newest import overall
+
+# Shards land on tasks by hash, so several small ones balance better than one large one.
+_SHARDS_PER_TASK = 8
 
 
 def lookup(
@@ -28,6 +32,41 @@ def lookup(
     )
 
 
+def shards_for(facts: DataFrame, key: str) -> Column:
+    """Into how many shards a row's key should be split: 1, unless it outweighs a whole task.
+
+    This counts the facts by key. Fewer keys than there are tasks can each hold more than a task's
+    share of the rows, which bounds what is collected.
+    """
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task_loads = F.col("count") * tasks / overall(facts, F.count("*"))
+    hot = (
+        facts.groupBy(F.xxhash64(key).alias("key_hash"))
+        .count()
+        .where(task_loads > 1)
+        .select("key_hash", F.ceil(task_loads * _SHARDS_PER_TASK))
+        .collect()
+    )
+    if not hot:
+        return F.lit(1)
+    key_hashes, shards = (F.lit(list(column)).cast("array<bigint>") for column in zip(*hot))
+    return F.coalesce(F.map_from_arrays(key_hashes, shards)[F.xxhash64(key)], F.lit(1))
+
+
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, shards: Column, row_id: str, how: str = "left"
+) -> DataFrame:
+    """A `lookup` that splits hot keys into `shards_for` them, repeating only their dimension rows.
+
+    Use it where costly work follows the join. Adaptive execution goes by bytes, and leaves whole
+    a partition that is small on disk yet takes far longer than the others.
+    """
+    salt = F.pmod(F.xxhash64(row_id, F.spark_partition_id()), shards)
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), shards - 1))
+    salted = facts.withColumn("_salt", salt), dimension.withColumn("_salt", every_salt)
+    return lookup(*salted, [key, "_salt"], how).drop("_salt")
+
+
 def values_as_of(asked: DataFrame, values: DataFrame, key: str, day: str) -> DataFrame:
     """For each distinct (key, day) asked, the key's latest values dated on or before that day.
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluvane.functions.logic import bind
+from fluvane.functions.logic import filled
 from fluvane.operators.joins import lookup
 from fluvane.operators.newest import first_per_key
+from fluvane.session import materialize
 
-_ANCHOR_LENGTH = 8
+# A phrase's anchor has the greatest of these lengths that fits. Texts are cut once per length used.
+_ANCHOR_LENGTHS = (8, 4, 2, 1, 0)
 
 
 def candidate_mentions(
@@ -17,29 +19,34 @@ def candidate_mentions(
 ) -> DataFrame:
     """Triples (group, row_id, phrase) that cover every phrase in the text of a row of its group.
 
-    Each `phrase` is filed under its anchor: the run of eight characters in it that the fewest
+    Each `phrase` is filed under its anchor: the short run of characters in it that the fewest
     phrases of the group share. A text can hold the phrase only if it holds the anchor, so an
     equi-join on anchors finds all mentions and few others. The caller checks the candidates.
     """
-    distinct = phrases.select(group, "phrase").where(F.col("phrase").isNotNull()).distinct()
-    length = F.least(F.length("phrase"), F.lit(_ANCHOR_LENGTH))
-    options = distinct.withColumn("anchor", F.explode(_runs(F.col("phrase"), length)))
-    sharers = options.groupBy(group, "anchor").agg(F.count("*").alias("sharers"))
-    anchors = first_per_key(
-        lookup(options, sharers, [group, "anchor"], "inner"),
-        [group, "phrase"],
-        ["sharers", "anchor"],
-    )
-    lengths = distinct.groupBy(group).agg(F.collect_set(length).alias("lengths"))
-    text_runs = bind(text, lambda it: F.flatten(F.transform("lengths", lambda n: _runs(it, n))))
+    # Written out, the anchors have a known size, by which Spark decides whether to broadcast them.
+    anchors = materialize(_anchors(phrases.select(group, "phrase"), group))
+    lengths = anchors.groupBy(group).agg(F.collect_set(F.length("run")).alias("lengths"))
+    key = F.xxhash64(group, "run").alias("key")
     return (
         lookup(rows, lengths, [group], "inner")
-        .select(group, row_id, F.explode(text_runs).alias("anchor"))
-        .join(anchors, [group, "anchor"])
+        .select(group, row_id, "lengths", text.alias("text"))
+        .withColumn("length", F.explode_outer("lengths"))
+        .withColumn("run", F.explode(_runs(F.col("text"), F.col("length"))))
+        .select(row_id, key)
+        .join(anchors.select(group, "phrase", key), "key")
         .select(group, row_id, "phrase")
     )
 
 
+def _anchors(phrases: DataFrame, group: str) -> DataFrame:
+    length = F.coalesce(*(F.when(F.length("phrase") >= size, size) for size in _ANCHOR_LENGTHS))
+    distinct = phrases.where(filled("phrase")).distinct()
+    options = distinct.withColumn("run", F.explode(_runs(F.col("phrase"), length)))
+    sharers = options.groupBy(group, "run").agg(F.count("*").alias("sharers"))
+    rated = lookup(options, sharers, [group, "run"], "inner")
+    return first_per_key(rated, [group, "phrase"], ["sharers", "run"]).drop("sharers")
+
+
 def _runs(text: Column, length: Column) -> Column:
     """The distinct substrings of the given length."""
     return F.array_distinct(F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", length)))

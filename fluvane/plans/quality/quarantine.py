@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.functions.logic import any_of, filled, is_true
-from fluvane.operators.joins import lookup
+from fluvane.operators.joins import salted_lookup, shards_for
 from fluvane.plans.wastewater.signals import PLAUSIBLE_WEEKS
 from fluvane.schemas import LONGEST_PLAUSIBLE_WAIT
 from fluvane.session import side_by_side
@@ -50,7 +50,8 @@ def split_readings(raw: DataFrame, hospitals: DataFrame) -> tuple[DataFrame, Dat
         "hospital": filled("hospital_code") & ~filled("is_listed"),
         "missing": ~filled("wait_total_minutes", "hospital_code"),
     }
-    valid, quarantined = split(lookup(raw, listed, ["hospital_code"]), breaches)
+    flagged = salted_lookup(raw, listed, "hospital_code", shards_for(raw, "hospital_code"), "id")
+    valid, quarantined = split(flagged, breaches)
     return valid.select(*raw.columns), quarantined.select(*raw.columns, "broken_rules")
 
 

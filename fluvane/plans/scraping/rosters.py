@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluvane.operators.joins import lookup
+from fluvane.operators.joins import lookup, salted_lookup, shards_for
 from fluvane.operators.mentions import candidate_mentions
 from fluvane.plans.scraping.layouts import Page, roster_entry, search_terms
+from fluvane.session import side_by_side
 
 LONGEST_ROSTER = 200
 
@@ -25,16 +26,22 @@ def with_rosters(
     large = (
         members.groupBy("network").count().where(F.col("count") > longest_roster).select("network")
     )
-    if large.isEmpty():
-        return lookup(pages, _rosters(members), ["network"], how)
+    all_ordinary, shards = side_by_side(
+        pages.sparkSession, [large.isEmpty, lambda: shards_for(pages, "network")]
+    )
+
+    def joined_with(listed: DataFrame) -> DataFrame:
+        return salted_lookup(pages, _rosters(listed), "network", shards, "page_id", how)
+
+    if all_ordinary:
+        return joined_with(members)
 
     indexed = lookup(members, large, ["network"], "left_semi")
-    listed = lookup(members, large, ["network"], "left_anti").unionByName(
-        indexed.drop("hospital"), allowMissingColumns=True
-    )
+    ordinary = lookup(members, large, ["network"], "left_anti")
+    # A large network keeps its layouts, but its roster is left empty and filled page by page.
+    rostered = joined_with(ordinary.unionByName(indexed.drop("hospital"), allowMissingColumns=True))
     return (
-        lookup(pages, _rosters(listed), ["network"], how)
-        .transform(lookup, _mentioned(pages, indexed), ["page_id"])
+        lookup(rostered, _mentioned(pages, indexed), ["network", "page_id"])
         .withColumn("hospitals", F.coalesce("mentioned", "hospitals"))
         .drop("mentioned")
     )
@@ -54,6 +61,6 @@ def _mentioned(pages: DataFrame, members: DataFrame) -> DataFrame:
     return (
         candidate_mentions(pages, every_view, phrases, "network", "page_id")
         .join(phrases, ["network", "phrase"])
-        .groupBy("page_id")
+        .groupBy("network", "page_id")
         .agg(F.sort_array(F.collect_set("hospital")).alias("mentioned"))
     )

@@ -1,11 +1,12 @@
 """What keeps the jobs viable on large, skewed data, as far as plans and tasks show it."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from fluvane.operators.joins import lookup
+from fluvane.operators.joins import lookup, salted_lookup, shards_for
 from fluvane.operators.ordering import with_previous
 from fluvane.registry import QUERIES
 from tests.support import configured, final_plan, values
@@ -33,6 +34,18 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, skewed):
         assert "skew=true" in final_plan(lookup(skewed, dimension, ["key"]))
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_salting_evens_out_tasks_that_spark_would_not_split(spark, skewed, hot_key):
+    facts = skewed.replace(-1, hot_key, "key")
+    dimension = facts.groupBy("key").agg(F.max("id").alias("last_id"))
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = salted_lookup(facts, dimension, "key", shards_for(facts, "key"), "id")
+        found = values(joined, "id", "last_id", F.spark_partition_id())
+    plain = facts.join(dimension, "key", "left")
+    assert [row[:2] for row in found] == values(plain, "id", "last_id")
+    assert max(Counter(task for *_, task in found).values()) < 90_000 / 10
+
+
 def test_a_hot_series_finds_its_previous_values_in_many_tasks(spark, skewed):
     rows = skewed.withColumn("week", F.lit(1))
     with configured(spark, AS_IF_LARGE):
