@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fluvane.functions.bands import CRITICAL_WAIT
 from fluvane.functions.dates import day_of, instant, month_of, slot_of
 from fluvane.functions.logic import filled, is_true
+from fluvane.operators.presence import periods_present
 from fluvane.schemas import LONGEST_PLAUSIBLE_WAIT
 from fluvane.settings import DEFAULTS, Settings
 
@@ -84,13 +85,11 @@ def scrape_uptime(
     """Per listed hospital, the share of scraping slots since its first that brought a wait."""
     slot = slot_of(F.col("scraped_at"), SCRAPE_HOURS)
     last_slot = slot_of(instant(settings.now - timedelta.resolution), SCRAPE_HOURS)
-    slots = (
-        raw.where(filled("wait_total_minutes") & (F.col("scraped_at") < instant(settings.now)))
-        .groupBy("hospital_code")
-        .agg(
-            F.count_distinct(slot).alias("slots_present"),
-            (last_slot - F.min(slot) + 1).alias("slots_expected"),
-        )
+    has_wait = filled("wait_total_minutes") & (F.col("scraped_at") < instant(settings.now))
+    slots = periods_present(raw.where(has_wait), ["hospital_code"], slot).select(
+        "hospital_code",
+        F.col("present").alias("slots_present"),
+        (last_slot - F.col("first") + 1).alias("slots_expected"),
     )
     return (
         hospitals.select("hospital_code")

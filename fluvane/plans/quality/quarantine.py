@@ -1,4 +1,8 @@
-"""Separating stored rows that break a quality rule from those that can be trusted."""
+"""Separating stored rows that break a quality rule from those that can be trusted.
+
+Each table is read once and written to the `screened` layer, into the folders `verdict=valid` and
+`verdict=quarantined`. Both halves appear together, and the raw table stays as it is.
+"""
 
 from __future__ import annotations
 
@@ -8,62 +12,73 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluvane.functions.logic import any_of, filled, is_true
+from fluvane.functions.logic import filled
 from fluvane.operators.joins import salted_lookup, shards_for
-from fluvane.plans.wastewater.signals import PLAUSIBLE_WEEKS
-from fluvane.schemas import LONGEST_PLAUSIBLE_WAIT
+from fluvane.schemas import LONGEST_PLAUSIBLE_WAIT, PLAUSIBLE_WEEKS
 from fluvane.session import side_by_side
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources.warehouse import Warehouse
 
 TABLES = ("wastewater_surveillance", "ed_wait_times")
 
+_VALID, _QUARANTINED = "valid", "quarantined"
+
 
-def split(rows: DataFrame, breaches: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The rows that break no rule, and the others with their `broken_rules` by name.
+def screen(rows: DataFrame, breaches: Mapping[str, Column]) -> DataFrame:
+    """Add each row's `broken_rules`, by name and null if there are none, and its `verdict`.
 
     `breaches` tells for each rule when it is broken; a condition that is null is no breach.
     """
-    is_broken = is_true(any_of(breaches.values()))
-    names = F.array_compact(F.array(*(F.when(breaches[name], name) for name in sorted(breaches))))
-    return rows.where(~is_broken), rows.where(is_broken).withColumn("broken_rules", names)
+    names = F.concat_ws(",", *(F.when(breaches[name], name) for name in sorted(breaches)))
+    return rows.withColumn("broken_rules", F.when(names != "", F.split(names, ","))).withColumn(
+        "verdict", F.when(filled("broken_rules"), _QUARANTINED).otherwise(_VALID)
+    )
 
 
-def split_measurements(
-    raw: DataFrame, settings: Settings = DEFAULTS
-) -> tuple[DataFrame, DataFrame]:
-    """Valid and quarantined wastewater measurements."""
+def screen_measurements(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Wastewater measurements with their verdict."""
     breaches = {
         "province": F.col("province") != settings.province,
         "load": F.col("viral_load_avg") < 0,
         "week": ~F.col("epi_week").between(*PLAUSIBLE_WEEKS),
         "missing": ~filled("viral_load_avg", "epi_week"),
     }
-    return split(raw, breaches)
+    return screen(raw, breaches)
 
 
-def split_readings(raw: DataFrame, hospitals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid and quarantined wait readings."""
+def screen_readings(raw: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Wait readings with their verdict."""
     listed = hospitals.select("hospital_code", F.lit(True).alias("is_listed"))
+    flagged = salted_lookup(raw, listed, "hospital_code", shards_for(raw, "hospital_code"), "id")
     breaches = {
         "wait": F.col("wait_total_minutes") > LONGEST_PLAUSIBLE_WAIT,
         "hospital": filled("hospital_code") & ~filled("is_listed"),
         "missing": ~filled("wait_total_minutes", "hospital_code"),
     }
-    flagged = salted_lookup(raw, listed, "hospital_code", shards_for(raw, "hospital_code"), "id")
-    valid, quarantined = split(flagged, breaches)
-    return valid.select(*raw.columns), quarantined.select(*raw.columns, "broken_rules")
+    return screen(flagged, breaches).select(*raw.columns, "broken_rules", "verdict")
 
 
 def quarantine(warehouse: Warehouse, hospitals: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Write both surveillance tables to the layers `valid` and `quarantine`; raw stays as it is."""
+    """Write the valid and the quarantined rows of both surveillance tables."""
     measurements, readings = (warehouse.raw(name).read() for name in TABLES)
-    splits = (split_measurements(measurements, settings), split_readings(readings, hospitals))
-    side_by_side(
-        warehouse.spark,
-        (
-            partial(warehouse.table(layer, name).replace, rows)
-            for name, halves in zip(TABLES, splits)
-            for layer, rows in zip(("valid", "quarantine"), halves)
-        ),
+    screened = screen_measurements(measurements, settings), screen_readings(readings, hospitals)
+    writes = (
+        partial(warehouse.table("screened", name).replace, rows, partition_by=["verdict"])
+        for name, rows in zip(TABLES, screened)
     )
+    side_by_side(warehouse.spark, writes)
+
+
+def valid_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows of a screened table that break no rule."""
+    return _half(warehouse, name, _VALID).drop("broken_rules")
+
+
+def quarantined_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    """The other rows, whole and with their `broken_rules`."""
+    return _half(warehouse, name, _QUARANTINED)
+
+
+def _half(warehouse: Warehouse, name: str, verdict: str) -> DataFrame:
+    rows = warehouse.table("screened", name).read()
+    return rows.where(F.col("verdict") == verdict).drop("verdict")

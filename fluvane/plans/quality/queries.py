@@ -62,8 +62,8 @@ def quarantine_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.working_copy(spark, data_dir, *quarantine.TABLES)
     quarantine.quarantine(warehouse, read_table(spark, data_dir, "hospitals"))
     return stack(
-        warehouse.table("quarantine", name)
-        .read()
-        .select(F.lit(name).alias("table_name"), "id", "broken_rules")
+        quarantine.quarantined_rows(warehouse, name).select(
+            F.lit(name).alias("table_name"), "id", "broken_rules"
+        )
         for name in quarantine.TABLES
     )

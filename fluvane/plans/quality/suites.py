@@ -28,8 +28,7 @@ from fluvane.operators.checks import (
 from fluvane.operators.shapes import ddl_of, stack, summary_frame
 from fluvane.plans.emergency import marts as emergency
 from fluvane.plans.wastewater import marts as wastewater
-from fluvane.plans.wastewater.signals import PLAUSIBLE_WEEKS, PLAUSIBLE_YEARS
-from fluvane.schemas import LONGEST_PLAUSIBLE_WAIT, VIRUS_NAMES
+from fluvane.schemas import LONGEST_PLAUSIBLE_WAIT, PLAUSIBLE_WEEKS, PLAUSIBLE_YEARS, VIRUS_NAMES
 from fluvane.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)

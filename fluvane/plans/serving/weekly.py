@@ -11,7 +11,7 @@ from fluvane.plans.operations.upkeep import deduplicate
 from fluvane.plans.quality.suites import run_suites, wastewater_suite
 from fluvane.plans.serving.sync import publish
 from fluvane.plans.wastewater import loads, marts
-from fluvane.plans.wastewater.signals import PLAUSIBLE_WEEKS
+from fluvane.schemas import PLAUSIBLE_WEEKS
 from fluvane.session import side_by_side
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources.warehouse import Warehouse

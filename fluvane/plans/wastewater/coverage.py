@@ -1,10 +1,9 @@
-"""How complete the wastewater series are, by site and by week.
-
-A site's weeks are gathered into a set. The calendar bounds its size, however often rows repeat.
-"""
+"""How complete the wastewater series are, by site and by week."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,16 +11,26 @@ from fluvane.functions.dates import sunday_of
 from fluvane.functions.logic import filled
 from fluvane.functions.numbers import quotient
 from fluvane.operators.newest import overall
+from fluvane.operators.presence import periods_present
+
+# Weeks are numbered from here.
+_A_SUNDAY = date(1970, 1, 4)
 
 
 def completeness(raw: DataFrame, target: float = 0.95) -> DataFrame:
     """Per site and virus, the share of weeks with a load, from its first to everyone's latest."""
     measured = _measured_weeks(raw, "location", "virus_code")
-    last_week = overall(measured, F.max("week"))
+    week_number = quotient(F.datediff("week", F.lit(_A_SUNDAY)), 7)
+    first = F.col("first")
     return (
-        measured.groupBy("location", "virus_code")
-        .agg(F.min("week").alias("first_week"), F.count_distinct("week").alias("weeks_present"))
-        .withColumn("weeks_expected", quotient(F.datediff(last_week, "first_week"), 7) + 1)
+        periods_present(measured, ["location", "virus_code"], week_number)
+        .select(
+            "location",
+            "virus_code",
+            F.date_add(F.lit(_A_SUNDAY), (7 * first).cast("int")).alias("first_week"),
+            F.col("present").alias("weeks_present"),
+            (overall(measured, F.max(week_number)) - first + 1).alias("weeks_expected"),
+        )
         .withColumn("completeness", F.col("weeks_present") / F.col("weeks_expected"))
         .withColumn("meets_target", F.col("completeness") >= target)
     )
@@ -31,7 +40,8 @@ def site_coverage(raw: DataFrame) -> DataFrame:
     """Per province and week, how many sites were open and how many of them reported.
 
     A site is open from its first week through its last. Open sites are a running total of
-    openings and closings, so no row is made per site and silent week.
+    openings and closings, so no row is made per site and silent week. A site's weeks are gathered
+    into a set, whose size the calendar bounds however often rows repeat.
     """
     week = F.col("week")
     changes = (

@@ -79,5 +79,7 @@ LOAD_ORDER = ("ingested_at", "id")
 # The feed's measure codes and their display names.
 VIRUS_NAMES = {"covN2": "COVID-19", "fluA": "Influenza A", "fluB": "Influenza B", "rsv": "RSV"}
 
-# Waits beyond twelve hours are display errors or placeholders.
+# Values beyond these limits are typing errors or placeholders. Waits are in minutes.
+PLAUSIBLE_YEARS = (2020, 2030)
+PLAUSIBLE_WEEKS = (1, 53)
 LONGEST_PLAUSIBLE_WAIT = 720

@@ -183,10 +183,11 @@ class Table:
         notes: Notes | None = None,
         only_if: Callable[[dict], bool] | None = None,
         file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
     ) -> dict:
         """Make the rows the table's whole content. They may be computed from the table itself."""
         emptied = replace(self._current, folders=[], file_format=file_format)
-        return self._write(rows, _Folder("rewritten"), emptied, notes, only_if)
+        return self._write(rows, _Folder("rewritten"), emptied, notes, only_if, partition_by)
 
     def replace_periods(
         self,
@@ -244,6 +245,7 @@ class Table:
         base: _Version,
         notes: Notes | None,
         only_if: Callable[[dict], bool] | None,
+        partition_by: Sequence[str] = (),
     ) -> dict:
         """Write the rows to a new folder, and publish `base` with that folder added."""
         notes = notes or {}
@@ -255,7 +257,7 @@ class Table:
             return {**notes, **observation.get}
 
         pending = self._new_pending_folder()
-        writer.format(base.file_format).save(f"{pending}/{folder.path}")
+        writer.format(base.file_format).partitionBy(*partition_by).save(f"{pending}/{folder.path}")
         figures = {**notes, **observation.get}
         if only_if and not only_if(figures):
             self._files.discard_temporary(pending)

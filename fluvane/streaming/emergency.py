@@ -24,7 +24,8 @@ _BANDED = f"""
     hospital_code string, scraped_at timestamp_ntz, id bigint, hospital_name string, {_WAIT},
     ingested_at timestamp_ntz, scrape_day int"""
 _RECENT = f"hospital_name string, scraped_at timestamp_ntz, {_WAIT}"
-_BOARD = f"hospital_code string, {_RECENT}, readings_seen bigint"
+_BOARD = f"""
+    hospital_code string, {_RECENT}, ingested_at timestamp_ntz, id bigint, readings_seen bigint"""
 _SPELLS = "hospital_code string, first_at timestamp_ntz, last_at timestamp_ntz"
 _OUTAGES = """
     hospital_code string, silent_from timestamp_ntz, resumed_at timestamp_ntz,
@@ -72,12 +73,16 @@ def current_board(
 ) -> Refresh:
     """Each hospital's latest known wait. A reading that arrives late never turns it back."""
     table = warehouse.table("live", "ed_current", _BOARD)
-    usable = readings.where(filled("hospital_code", "wait_total_minutes")).select(
-        "hospital_code", "hospital_name", "wait_total_minutes", *READING_ORDER
-    )
-    latest = newest_per_key(usable, ["hospital_code"], READING_ORDER, readings_seen=F.count("*"))
-    board = conform(with_severity(latest), _BOARD)
-    return Refresh(board, table, table.replace, target_lag, "complete")
+    usable = with_severity(readings.where(filled("hospital_code", "wait_total_minutes")))
+
+    def apply(batch: DataFrame, notes: Notes) -> None:
+        if not batch.isEmpty():
+            both, seen = batch.unionByName(table.read()), F.sum("readings_seen")
+            board = newest_per_key(both, ["hospital_code"], READING_ORDER, readings_seen=seen)
+            table.replace(board, notes)
+
+    stream = conform(usable.withColumn("readings_seen", F.lit(1)), _BOARD)
+    return Refresh(stream, table, apply, target_lag)
 
 
 def outages(

@@ -45,7 +45,7 @@ def arrivals(
         F.max("data_date").alias("latest_data_date"),
         F.max("ingested_at").alias("latest_ingestion"),
     )
-    return Refresh(daily, table, table.replace, target_lag, "complete")
+    return Refresh(daily, table, table.replace, target_lag, is_aggregate=True)
 
 
 def positivity_alerts(

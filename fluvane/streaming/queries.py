@@ -43,7 +43,7 @@ def stream_ed_history_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ed_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each hospital's latest wait."""
-    return _caught_up(spark, data_dir, "ed_current")
+    return _caught_up(spark, data_dir, "ed_current").drop("ingested_at", "id")
 
 
 def stream_ed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fluvane.session import configured
 from fluvane.sources.warehouse import Notes, Table, periods_of
 
 _MILLISECOND = timedelta(milliseconds=1)
 
+# Totals per day or week are few however large the input, and every store costs files per batch.
+_STATE_STORES = "4"
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -20,13 +24,16 @@ class Refresh:
 
     `apply` must pass the notes it is given to its write of `table`, and make that write last. The
     notes hold the batch's number, so a batch that Spark replays after a stop is recognised.
+
+    A stream that `is_aggregate` keeps running totals per day or week in the state store, and each
+    of its batches holds all of them.
     """
 
     stream: DataFrame
     table: Table
     apply: Callable[[DataFrame, Notes], object]
     target_lag: timedelta
-    output_mode: str = "append"
+    is_aggregate: bool = False
 
     def start(self) -> StreamingQuery:
         """Keep running. Batches start twice per target lag, leaving half of it for their work."""
@@ -40,13 +47,16 @@ class Refresh:
     def _start(self, **trigger: object) -> StreamingQuery:
         if self.table.dry_run:
             raise ValueError("a stream has no dry run: its checkpoint would skip unwritten rows")
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.table.path}/checkpoint")
+        writer = (
+            self.stream.writeStream.option("checkpointLocation", f"{self.table.path}/checkpoint")
             .foreachBatch(self._apply_once)
             .trigger(**trigger)
-            .start()
         )
+        if not self.is_aggregate:
+            return writer.start()
+        # A query copies the session's settings as it starts, and sizes its state store by this one.
+        with configured(self.stream.sparkSession, {"spark.sql.shuffle.partitions": _STATE_STORES}):
+            return writer.outputMode("complete").start()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.notes.get("batch_id", -1):

@@ -92,7 +92,7 @@ def viral_trends(
     def apply(means: DataFrame, notes: Notes) -> None:
         table.replace(marts.week_over_week(means), notes)
 
-    return Refresh(marts.weekly_means(recent), table, apply, target_lag, "complete")
+    return Refresh(marts.weekly_means(recent), table, apply, target_lag, is_aggregate=True)
 
 
 def sites_reporting(
@@ -112,7 +112,7 @@ def sites_reporting(
         .groupBy(*group)
         .agg(F.count("*").alias("measurements"), sites.alias("sites_reporting"))
     )
-    return Refresh(counts, table, table.replace, target_lag, "complete")
+    return Refresh(counts, table, table.replace, target_lag, is_aggregate=True)
 
 
 def _keyed_at_home(rows: DataFrame, settings: Settings) -> DataFrame:

@@ -105,19 +105,6 @@ def assert_matches_sql(rows, data_dir, statement, ordered=False):
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), ordered)
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 class Stopped(BaseException):
     """Stands for the process being killed, so no handler for ordinary errors sees it."""
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fluvane.functions import bands, dates, documents, durations, markup, numbers, text
-from tests.support import at, configured, dicts, frame
+from fluvane.session import configured
+from tests.support import at, dicts, frame
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

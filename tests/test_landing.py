@@ -2,9 +2,10 @@
 
 from itertools import groupby
 
+from fluvane.session import configured
 from fluvane.sources import landing
 from fluvane.sources.tables import read_table
-from tests.support import at, configured, table_rows, values
+from tests.support import at, table_rows, values
 
 
 def save(path, content):

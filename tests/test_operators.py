@@ -12,8 +12,10 @@ from fluvane.operators.joins import lookup, values_as_of
 from fluvane.operators.mentions import candidate_mentions
 from fluvane.operators.newest import first_per_key, newest_per_key
 from fluvane.operators.ordering import with_position, with_previous
+from fluvane.operators.presence import periods_present
 from fluvane.operators.shapes import conform, summary_frame
-from tests.support import at, configured, frame, values
+from fluvane.session import configured
+from tests.support import at, frame, values
 
 
 def test_one_row_per_key_with_nulls_as_a_key_and_a_value(spark):
@@ -80,6 +82,13 @@ def test_as_of_takes_the_latest_value_up_to_the_day(spark):
     assert values(found) == [("a", 2, "early"), ("a", 4, "early"), ("a", 99, None)]
 
 
+def test_distinct_periods_are_counted_across_word_limits(spark):
+    periods = [-65, -64, -1, 0, 0, 63, 63, 64, 127, 128, 2**40]
+    rows = frame(spark, "key string, period bigint", [("a", it) for it in periods] + [(None, 5)])
+    found = periods_present(rows, ["key"], F.col("period"))
+    assert values(found, "key", "first", "present") == [("a", -65, len(set(periods))), (None, 5, 1)]
+
+
 def test_snapshots_are_compared_with_nulls_equal(spark):
     old = frame(spark, "key int, value int", [(1, 1), (2, None), (3, None), (4, 4)])
     new = frame(spark, "key int, value int", [(2, None), (3, 3), (4, 4), (5, None)])

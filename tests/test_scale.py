@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fluvane.operators.joins import lookup, salted_lookup, shards_for
 from fluvane.operators.ordering import with_previous
 from fluvane.registry import QUERIES
-from tests.support import configured, final_plan, values
+from fluvane.session import configured
+from tests.support import final_plan, values
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

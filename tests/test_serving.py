@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 
 from fluvane.plans.serving import exports, queries, sync
+from fluvane.session import configured
 from fluvane.settings import DEFAULTS
 from fluvane.sources.warehouse import Warehouse
 from tests.support import (
     Stopped,
     at,
-    configured,
     failing_publish,
     fill_raw,
     run_sql,

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, batch sizes and stops."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fluvane.sources.tables import stream_table
 from fluvane.streaming import emergency, jobs, sql, wastewater
-from fluvane.streaming.refresh import Refresh
 from tests.support import (
     TABLES,
     assert_matches_sql,
@@ -40,7 +40,7 @@ def stopping_after_its_write(job):
         job.apply(batch, notes)
         raise OSError("stopped by the test")
 
-    return Refresh(job.stream, job.table, apply, job.target_lag, job.output_mode)
+    return replace(job, apply=apply)
 
 
 @pytest.mark.parametrize("name", jobs.NAMES)

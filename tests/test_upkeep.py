@@ -102,10 +102,9 @@ def test_built_marts_hold_what_their_queries_return(adopted, odd_dir):
 def test_valid_and_quarantined_rows_are_the_input_whole(spark, adopted, odd_dir):
     quarantine.quarantine(adopted, read_table(spark, odd_dir, "hospitals"))
     for name in quarantine.TABLES:
-        valid, held = (adopted.table(layer, name).read() for layer in ("valid", "quarantine"))
-        assert_same_rows(
-            dicts(valid) + dicts(held.drop("broken_rules")), dicts(adopted.raw(name).read())
-        )
+        valid = dicts(quarantine.valid_rows(adopted, name))
+        held = dicts(quarantine.quarantined_rows(adopted, name).drop("broken_rules"))
+        assert_same_rows(valid + held, dicts(adopted.raw(name).read()))
 
 
 @pytest.mark.parametrize(("wait", "verdict"), [(5, "pass"), (999, "warn"), (None, "error")])

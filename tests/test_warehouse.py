@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fluvane.session import materialize, scratch_folder, side_by_side
+from fluvane.session import configured, materialize, scratch_folder, side_by_side
 from fluvane.sources.files import Files
 from fluvane.sources.warehouse import Warehouse
-from tests.support import Stopped, configured, failing_publish, frame, values
+from tests.support import Stopped, failing_publish, frame, values
 
 SCHEMA = "year int, week int, value string"
 WEEK = ("year", "week")
