@@ -103,8 +103,7 @@ def _ingest(run: Run) -> bool:
     """Load one dataset, or the four regular ones, into the raw tables."""
     outcomes = ingestion.run_loads(run.warehouse, run.data_dir, run.options.dataset, run.settings)
     for report in outcomes:
-        counts = f"{report.records_fetched} fetched, {report.records_inserted} inserted"
-        print(f"{report.dataset}: {report.status}, {report.error or counts}")
+        print(report)
     return all(report.status != FAILED for report in outcomes)
 
 
@@ -228,6 +227,7 @@ def _query(run: Run) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options. A command's help text is its function's docstring."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", help="folder of delivered tables, each <name>.parquet")
     shared.add_argument("--warehouse", help="folder of the tables that jobs write")
@@ -277,6 +277,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -36,6 +36,7 @@ _OUTBREAK_FIELDS = {
 
 
 def is_school_or_daycare(institution_type: Column) -> Column:
+    """Whether the type names a place for children; false for null."""
     return contains_any(institution_type, SCHOOL_WORDS)
 
 

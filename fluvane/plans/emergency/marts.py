@@ -45,6 +45,7 @@ def latest_readings(raw: DataFrame) -> DataFrame:
 
 
 def longest_wait_first(readings: DataFrame) -> DataFrame:
+    """The readings in the order of the status board, unknown waits last."""
     return readings.orderBy(F.desc_nulls_last("wait_total_minutes"), "id")
 
 

@@ -35,22 +35,7 @@ def estimate_untracked(
     with its own network hidden. `basis` names the nearest evidence there was.
     """
     known = materialize(_current_state(hospitals, readings, metrics, settings))
-    live, usual_level, usual_interest = known.agg(
-        F.count("level"), F.avg("level"), F.avg("search_interest")
-    ).first()
-    surplus = F.col("level") - F.lit(usual_level)
-    examples = known
-    for area, column in _AREAS.items():
-        examples = lookup(examples, _neighbours(known, surplus, area, column), [column, "network"])
-    examples = materialize(examples)
-
-    features = [
-        # Dividing by one more than their number trusts a lone neighbour only halfway.
-        *(F.col(f"{area}_surplus") / (F.col(f"{area}_neighbours") + 1) for area in _AREAS),
-        (F.col("search_interest") - F.lit(usual_interest)) / 100,
-    ]
-    # The fewer hospitals there are to learn from, the closer the estimate stays to their mean.
-    level = F.lit(usual_level) + fit_predictor(examples, features, surplus, ridge=1 / (live + 1))
+    examples, level = _fit_levels(known)
     basis = F.coalesce(
         F.when(level.isNull(), "none"),
         *(F.when(F.col(f"{area}_neighbours") > 0, area) for area in _AREAS),
@@ -74,6 +59,27 @@ def estimate_untracked(
     )
 
 
+def _fit_levels(known: DataFrame) -> tuple[DataFrame, Column]:
+    """The hospitals with what their neighbours show, and the level that this suggests for each."""
+    usual = known.agg(F.count("level"), F.avg("level"), F.avg("search_interest"))
+    live, usual_level, usual_interest = usual.first()
+    surplus = F.col("level") - F.lit(usual_level)
+    examples = known
+    for area, column in _AREAS.items():
+        neighbours = _neighbours(known, surplus, area, column)
+        examples = lookup(examples, neighbours, [column, "network"])
+    examples = materialize(examples)
+
+    features = [
+        # Dividing by one more than their number trusts a lone neighbour only halfway.
+        *(F.col(f"{area}_surplus") / (F.col(f"{area}_neighbours") + 1) for area in _AREAS),
+        (F.col("search_interest") - F.lit(usual_interest)) / 100,
+    ]
+    # The fewer hospitals there are to learn from, the closer the estimate stays to their mean.
+    expected_surplus = fit_predictor(examples, features, surplus, ridge=1 / (live + 1))
+    return examples, F.lit(usual_level) + expected_surplus
+
+
 def _current_state(
     hospitals: DataFrame, readings: DataFrame, metrics: DataFrame, settings: Settings
 ) -> DataFrame:

@@ -42,6 +42,13 @@ class LoadReport:
     def __post_init__(self) -> None:
         log.info("%s", self)
 
+    def __str__(self) -> str:
+        counts = (
+            f"{self.records_fetched} fetched, {self.records_inserted} inserted, "
+            f"{self.records_updated} updated, {self.records_rejected} set aside"
+        )
+        return f"{self.dataset}: {self.status}, {self.error or counts}"
+
     @classmethod
     def skipped(cls, dataset: str) -> LoadReport:
         return cls(dataset, SKIPPED)

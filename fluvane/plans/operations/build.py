@@ -22,6 +22,8 @@ SOURCE_TABLES = (*reports.DATASETS, "ingestion_log")
 
 @dataclass(frozen=True)
 class Mart:
+    """Where a mart is written, and how its rows are made."""
+
     layer: str
     name: str
     rows: Callable[[], DataFrame]

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluvane.functions.logic import filled
 from fluvane.operators.newest import newest_per_key
 from fluvane.plans.operations.build import build_marts
-from fluvane.schemas import LOAD_ORDER, NATURAL_KEYS, RAW
+from fluvane.schemas import LOAD_ORDER, NATURAL_KEYS, RAW, WEEK
 from fluvane.session import side_by_side
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources.tables import has_table, table_path
-from fluvane.sources.warehouse import Warehouse
+from fluvane.sources.warehouse import Warehouse, periods_of
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +62,7 @@ def deduplicate(warehouse: Warehouse, name: str) -> Deduplication:
     cleaned = newest_per_key(stored, NATURAL_KEYS[name], LOAD_ORDER, copies_removed=other_copies)
     notes = {
         "copies_removed": F.coalesce(F.sum("copies_removed"), F.lit(0)),
+        "clean_until_id": highest_id,
         # So that later loads never give out the id of a removed row again.
         "last_id": table.notes.get("last_id", highest_id),
     }
@@ -73,6 +75,19 @@ def deduplicate(warehouse: Warehouse, name: str) -> Deduplication:
     return Deduplication(name, rows_before, written["rows"], survivors)
 
 
+def deduplicate_new_weeks(warehouse: Warehouse) -> None:
+    """Clean the wastewater weeks that have had rows added since the table was last cleaned."""
+    name = "wastewater_surveillance"
+    table = warehouse.raw(name)
+    if "clean_until_id" not in table.notes:
+        deduplicate(warehouse, name)
+        return
+    added = table.read().where((F.col("id") > table.notes["clean_until_id"]) & filled(*WEEK))
+    if weeks := periods_of(added, WEEK):
+        cleaned = newest_per_key(table.read_periods(WEEK, weeks), NATURAL_KEYS[name], LOAD_ORDER)
+        table.replace_periods(cleaned, WEEK, weeks, {"clean_until_id": table.notes["last_id"]})
+
+
 def deduplicate_all(warehouse: Warehouse, settings: Settings = DEFAULTS) -> list[Deduplication]:
     """Clean every raw table that has a natural key, and refresh the wastewater marts from it."""
     jobs = (partial(deduplicate, warehouse, name) for name in NATURAL_KEYS)

@@ -1,8 +1,8 @@
 """Appending the readings of fetched pages to the raw readings table.
 
-Readings remember their page, and a page that has readings in the table is not read again. A load
-can therefore be repeated, and pages that gave nothing get another chance once their hospitals are
-listed.
+Readings remember their page. A load does not read a page again that it has taken readings from,
+and adds no reading that another load took. Loads can therefore be repeated and mixed, and pages
+that gave nothing get another chance once their hospitals are listed.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from fluvane.functions.documents import to_json_object
 from fluvane.functions.logic import filled
 from fluvane.operators.newest import overall
 from fluvane.plans.emergency.marts import WAIT_COLUMNS
-from fluvane.plans.loading import LoadReport, append_raw, set_aside
+from fluvane.plans.loading import LoadReport, append_raw, counted, set_aside
 from fluvane.plans.scraping import pages as parsing
 from fluvane.session import materialize, side_by_side
 from fluvane.settings import DEFAULTS, Settings
@@ -66,35 +66,42 @@ def _load(
     settings: Settings,
 ) -> LoadReport:
     """Parse once, then write the readings, the pages without any, and the tally per network."""
-    table = warehouse.raw(TABLE)
-    parsed = parsing.parse(_not_loaded(pages, table), hospitals, layout)
+    table, tag = warehouse.raw(TABLE), f"{layout or 'multi_network'}_ed_"
+    earlier = _earlier_readings(table, pages)
+    if earlier is not None:
+        own = earlier.where(F.col("source_file").startswith(tag))
+        pages = pages.join(own, "page_id", "left_anti")
+    parsed = parsing.parse(pages, hospitals, layout)
     if not warehouse.dry_run:
         parsed = materialize(parsed)
-    readings = to_readings(parsed).withColumns(
-        {
-            "source_file": F.lit(f"{layout or 'multi_network'}_ed_{settings.now:%Y%m%d_%H%M%S}"),
-            "raw_json": to_json_object(F.struct(*_SOURCE_FIELDS)),
-        }
-    )
+
+    readings, fetched = counted(to_readings(parsed))
+    if earlier is not None:
+        readings = readings.join(earlier, ["page_id", "hospital_name"], "left_anti")
+    lineage = {
+        "source_file": F.lit(f"{tag}{settings.now:%Y%m%d_%H%M%S}"),
+        "raw_json": to_json_object(F.struct(*_SOURCE_FIELDS)),
+    }
     barren = parsed.where(F.col("outcome") != parsing.GOOD).drop("readings", "page_updated")
     outcomes = parsing.outcomes_by_network(parsed).withColumn("loaded_at", instant(settings.now))
     inserted, rejected, _ = side_by_side(
         warehouse.spark,
         [
-            lambda: append_raw(table, readings, settings.now),
+            lambda: append_raw(table, readings.withColumns(lineage), settings.now),
             lambda: set_aside(warehouse, "wait_pages", barren, "page_id"),
             lambda: warehouse.table("ops", "network_loads").append(outcomes),
         ],
     )
     return LoadReport(
-        TABLE, records_fetched=inserted, records_inserted=inserted, records_rejected=rejected
+        TABLE, records_fetched=fetched(), records_inserted=inserted, records_rejected=rejected
     )
 
 
-def _not_loaded(pages: DataFrame, table: Table) -> DataFrame:
+def _earlier_readings(table: Table, pages: DataFrame) -> DataFrame | None:
+    """The stored readings that may stem from these pages; None if there are none, as is usual."""
     if not table.exists:
-        return pages
+        return None
     # Readings carry their page's fetch time, so the older part of the table need not be read.
     could_match = F.col("scraped_at") >= overall(pages, F.min("fetched_at"))
-    loaded = table.read().where(filled("page_id") & could_match).select("page_id")
-    return pages if loaded.isEmpty() else pages.join(loaded, "page_id", "left_anti")
+    earlier = table.read().where(filled("page_id") & could_match)
+    return None if earlier.isEmpty() else earlier.select("page_id", "hospital_name", "source_file")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fluvane.functions.logic import filled
 from fluvane.plans.loading import LoadReport
-from fluvane.plans.operations.upkeep import deduplicate
+from fluvane.plans.operations.upkeep import deduplicate_new_weeks
 from fluvane.plans.quality.suites import run_suites, wastewater_suite
 from fluvane.plans.serving.sync import publish
 from fluvane.plans.wastewater import loads, marts
@@ -40,7 +40,7 @@ def refresh_dashboard(
     again. Failing tests are recorded in `ops.wastewater_checks` and do not hold the trends back.
     """
     report = loads.load_new_weeks(warehouse, download, settings)
-    deduplicate(warehouse, loads.TABLE)
+    deduplicate_new_weeks(warehouse)
     raw = warehouse.raw(loads.TABLE).read()
 
     def record_checks() -> None:

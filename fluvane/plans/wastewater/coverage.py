@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluvane.functions.dates import sunday_of
@@ -40,20 +40,45 @@ def site_coverage(raw: DataFrame) -> DataFrame:
     """Per province and week, how many sites were open and how many of them reported.
 
     A site is open from its first week through its last. Open sites are a running total of
-    openings and closings, so no row is made per site and silent week. A site's weeks are gathered
-    into a set, whose size the calendar bounds however often rows repeat.
+    openings and closings, so no row is made per site and silent week.
+    """
+    in_order = Window.partitionBy("province").orderBy("week")
+    days_to_next = F.coalesce(F.datediff(F.lead("week").over(in_order), "week"), F.lit(7))
+
+    def unless_silent(count: str) -> Column:
+        return F.when(F.col("days_on") == 0, F.col(count)).otherwise(0)
+
+    return (
+        _weekly_site_changes(raw)
+        .withColumns(
+            {
+                "staying_open": F.sum(F.col("opening") - F.col("closing")).over(in_order),
+                "this_and_silent_weeks": F.sequence(F.lit(0), days_to_next - 7, F.lit(7)),
+            }
+        )
+        .withColumn("days_on", F.explode("this_and_silent_weeks"))
+        .select(
+            "province",
+            F.date_add("week", "days_on").alias("week_start"),
+            (F.col("staying_open") + unless_silent("closing")).alias("sites_open"),
+            unless_silent("reporting").alias("sites_reporting"),
+        )
+        .where(F.col("sites_open") > 0)
+        .withColumn("coverage", F.col("sites_reporting") / F.col("sites_open"))
+    )
+
+
+def _weekly_site_changes(raw: DataFrame) -> DataFrame:
+    """Per province and week, the sites `reporting`, and those `opening` or `closing` with it.
+
+    The calendar bounds a site's set of weeks, however often its rows repeat.
     """
     week = F.col("week")
-    changes = (
+    return (
         _measured_weeks(raw, "province", "location")
         .groupBy("province", "location")
         .agg(F.collect_set(week).alias("weeks"))
-        .select(
-            "province",
-            F.array_min("weeks").alias("first_week"),
-            F.array_max("weeks").alias("last_week"),
-            "weeks",
-        )
+        .withColumns({"first_week": F.array_min("weeks"), "last_week": F.array_max("weeks")})
         .withColumn("week", F.explode("weeks"))
         .groupBy("province", week)
         .agg(
@@ -62,28 +87,6 @@ def site_coverage(raw: DataFrame) -> DataFrame:
             F.count_if(week == F.col("last_week")).alias("closing"),
         )
     )
-    in_order = Window.partitionBy("province").orderBy(week)
-    days_to_next = F.coalesce(F.datediff(F.lead(week).over(in_order), week), F.lit(7))
-    is_reported = F.col("days_on") == 0
-    return (
-        changes.withColumns(
-            {
-                "staying_open": F.sum(F.col("opening") - F.col("closing")).over(in_order),
-                "days": F.sequence(F.lit(0), days_to_next - 7, F.lit(7)),
-            }
-        )
-        .withColumn("days_on", F.explode("days"))
-        .select(
-            "province",
-            F.date_add(week, F.col("days_on")).alias("week_start"),
-            (F.col("staying_open") + F.when(is_reported, F.col("closing")).otherwise(0)).alias(
-                "sites_open"
-            ),
-            F.when(is_reported, F.col("reporting")).otherwise(0).alias("sites_reporting"),
-        )
-        .where(F.col("sites_open") > 0)
-        .withColumn("coverage", F.col("sites_reporting") / F.col("sites_open"))
-    )
 
 
 def _measured_weeks(raw: DataFrame, *keys: str) -> DataFrame:

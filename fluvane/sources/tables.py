@@ -11,10 +11,12 @@ _SCHEMAS = DELIVERED | STORED
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the named table."""
     return Files(spark, data_dir).exists(table_path(data_dir, name))
 
 

@@ -107,6 +107,18 @@ def test_failing_networks_spare_the_rest_and_a_new_network_needs_only_a_listing(
     assert values(stored, "hospital_code", "wait_total_minutes") == [("a", 60), ("b", 5)]
 
 
+def test_a_page_with_two_layouts_gives_each_reading_once_across_loads(spark, warehouse):
+    fetched = pages(spark, ("Home", 200, "<p>c01 Hour(s) and 00 Minute(s)<p>Ashby: 5 min"))
+    hospitals = frame(
+        spark, "hospitals", [("c", "Corvale", "Home", "coded"), ("a", "Ashby", "Home", "inline")]
+    )
+    in_turn = scraping.load_coded_pages, scraping.load_networks, scraping.load_networks
+    outcomes = [load(warehouse, fetched, hospitals) for load in in_turn]
+    counts = [(report.records_fetched, report.records_inserted) for report in outcomes]
+    assert counts == [(1, 1), (2, 1), (0, 0)]
+    assert values(warehouse.raw("ed_wait_times").read(), "wait_total_minutes") == [5, 60]
+
+
 def test_a_region_snapshot_replaces_the_one_before(spark, warehouse):
     records = [(1, "n/a", "9001", "WRENMOOR"), (2, "Wren", "moor", "B")]
     metrics = frame(spark, "unit_metrics", records)

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from fluvane.plans.operations import upkeep
 from fluvane.plans.serving import weekly
 from fluvane.plans.wastewater import loads, queries, refresh, sql
 from fluvane.sources.feed import HEADER
@@ -151,3 +152,13 @@ def test_the_weekly_cycle_resumes_and_publishes_despite_failing_tests(spark, fil
     assert values(trends, "epi_week", "week_over_week_pct") == [(50, None), (51, 100.0), (52, 50.0)]
     failed = filled.table("ops", "wastewater_checks").read().where("status = 'error'")
     assert values(failed, "column_name", "test") == [("epi_week", "accepted_range")]
+
+
+def test_after_the_first_cleaning_only_weeks_with_new_rows_are_cleaned(spark, filled):
+    upkeep.deduplicate_new_weeks(filled)
+    loads.load_new_weeks(filled, download(spark, line(52, 99), line(52, 30)))
+    for _ in range(2):
+        upkeep.deduplicate_new_weeks(filled)
+    table = filled.raw(loads.TABLE)
+    assert loads_by_week(filled) == [(50, 10.0), (51, 20.0), (52, 30.0)]
+    assert (table.version, values(spark.read.parquet(table.folders[-1]), "epi_week")) == (4, [52])
