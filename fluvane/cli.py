@@ -15,7 +15,7 @@ from fluvane.plans.archive import staging
 from fluvane.plans.catalogue import packages
 from fluvane.plans.emergency import migration
 from fluvane.plans.loading import FAILED
-from fluvane.plans.operations import build, ingestion, reports, upkeep
+from fluvane.plans.operations import analyses, build, ingestion, reports, upkeep
 from fluvane.plans.quality import quarantine, suites
 from fluvane.plans.serving import exports, sync, weekly
 from fluvane.plans.wastewater.loads import latest_download
@@ -119,6 +119,12 @@ def _build(run: Run) -> None:
     run.show(build.build_marts(run.warehouse, run.options.names, run.settings))
 
 
+def _analyse(run: Run) -> None:
+    """Write the named analyses, service-level reports and forecasts, or all of them."""
+    delivered = run.read("hospitals"), run.read("unit_metrics")
+    run.show(analyses.build_analyses(run.warehouse, *delivered, run.options.names, run.settings))
+
+
 def _refresh(run: Run) -> None:
     """Bring the weekly virus mart up to date, recomputing only the weeks that have changed."""
     weeks = refresh_weekly_mart(run.warehouse, run.read("wastewater_surveillance"), run.settings)
@@ -255,6 +261,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", _ingest).add_argument("dataset", nargs="?", default="all", choices=datasets)
     command("stage", _stage)
     command("build", _build).add_argument("names", nargs="*", metavar="mart")
+    command("analyse", _analyse).add_argument("names", nargs="*", metavar="table")
     command("refresh", _refresh)
     command("check", _check)
     command("quarantine", _quarantine)

@@ -49,8 +49,7 @@ def predict_ed_surge_72h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_untracked_ed_busyness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely wait at each hospital that has no live wait clock."""
-    readings, hospitals, metrics = _inputs(spark, data_dir)
-    return untracked.estimate_untracked(hospitals, readings, metrics)
+    return untracked.estimate_untracked(*_inputs(spark, data_dir))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -26,7 +26,7 @@ _AREAS = {"city": "city", "unit": "phu_id"}
 
 
 def estimate_untracked(
-    hospitals: DataFrame, readings: DataFrame, metrics: DataFrame, settings: Settings = DEFAULTS
+    readings: DataFrame, hospitals: DataFrame, metrics: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The likely mean wait of the last 24 hours at each hospital that showed none in that time.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,21 +18,15 @@ from fluvane.sources.warehouse import Warehouse
 
 SOURCE_TABLES = (*reports.DATASETS, "ingestion_log")
 
+# By layer and name, a function that makes a table's rows. Only those that are built get called.
+Layers = dict[str, dict[str, Callable[[], DataFrame]]]
 
-@dataclass(frozen=True)
-class Mart:
-    """Where a mart is written, and how its rows are made."""
 
-    layer: str
-    name: str
-    rows: Callable[[], DataFrame]
-
-
-def define_marts(raw: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> list[Mart]:
-    """Every mart over the given raw tables. Nothing is planned until its `rows` are asked for."""
+def define_marts(raw: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> Layers:
+    """Every mart over the given raw tables."""
     measurements, readings = raw["wastewater_surveillance"], raw["ed_wait_times"]
     cases, outbreaks = raw["school_cases"], raw["outbreaks"]
-    layers = {
+    return {
         "surveillance": {
             "fct_wastewater_weekly": lambda: wastewater.weekly_fact(measurements, settings),
             "current_week_summary": lambda: wastewater.current_week(measurements, settings),
@@ -57,21 +50,25 @@ def define_marts(raw: Mapping[str, DataFrame], settings: Settings = DEFAULTS) ->
             "ingestion_run_history": lambda: reports.run_history(raw["ingestion_log"]),
         },
     }
-    return [Mart(layer, *mart) for layer, marts in layers.items() for mart in marts.items()]
 
 
 def build_marts(
     warehouse: Warehouse, names: Collection[str] = (), settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace the named marts, or all, from one snapshot of the raw tables; list what was built."""
-    marts = define_marts({name: warehouse.raw(name).read() for name in SOURCE_TABLES}, settings)
-    if unknown := set(names) - {mart.name for mart in marts}:
-        raise ValueError(f"unknown marts: {', '.join(sorted(unknown))}")
+    raw = {name: warehouse.raw(name).read() for name in SOURCE_TABLES}
+    return write_layers(warehouse, define_marts(raw, settings), names)
+
+
+def write_layers(warehouse: Warehouse, layers: Layers, names: Collection[str] = ()) -> DataFrame:
+    """Write the named tables, or all, side by side, and list them with their sizes."""
+    defined = [(layer, name) for layer, tables in layers.items() for name in tables]
+    if unknown := set(names) - {name for _, name in defined}:
+        raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
 
-    def build(mart: Mart) -> tuple[str, str, int]:
-        written = warehouse.table(mart.layer, mart.name).replace(mart.rows())
-        return mart.name, mart.layer, written["rows"]
+    def write(layer: str, name: str) -> tuple[str, str, int]:
+        return name, layer, warehouse.table(layer, name).replace(layers[layer][name]())["rows"]
 
-    wanted = (mart for mart in marts if not names or mart.name in names)
-    built = side_by_side(warehouse.spark, (partial(build, mart) for mart in wanted))
+    jobs = (partial(write, layer, name) for layer, name in defined if not names or name in names)
+    built = side_by_side(warehouse.spark, jobs)
     return summary_frame(warehouse.spark, built, "mart string, layer string, row_count bigint")

@@ -4,7 +4,7 @@ import pytest
 
 from fluvane import cli
 from fluvane.registry import QUERIES
-from tests.support import at, failing_publish, values
+from tests.support import assert_matches_sql, at, day, failing_publish, statement_of, values
 
 
 @pytest.fixture
@@ -34,6 +34,19 @@ def test_upkeep_of_adopted_tables(run, capsys):
     assert capsys.readouterr().out.strip().endswith("raw/outbreaks/00000002/rewritten")
 
 
+def test_analyses_are_written_and_forecasts_look_ahead_from_now(run, warehouse, small_dir):
+    assert run("init") == run("analyse", "--now", "2025-12-28") == 0
+    written = [(layer, name) for layer, name in warehouse.contents() if layer != "raw"]
+    assert len(written) == 24
+    for layer, name in written:
+        if name in QUERIES and statement_of(name):
+            assert_matches_sql(warehouse.table(layer, name).read(), small_dir, statement_of(name))
+    hours = values(warehouse.table("forecast", "ed_waits_48h").read(), "forecast_at")
+    assert (hours[0], hours[-1]) == (at("2025-12-28"), at("2025-12-29 23:00"))
+    days = values(warehouse.table("forecast", "bed_demand_14d").read(), "forecast_date")
+    assert (days[0], days[-1]) == (day("2025-12-28"), day("2026-01-10"))
+
+
 def test_failures_give_a_non_zero_exit_code(run, tmp_path, capsys):
     assert run("init") == 0
     assert run("ingest", "ed_wait_times", "--data", str(tmp_path / "absent")) == 1

@@ -167,7 +167,7 @@ def test_hidden_networks_are_estimated_better_than_by_the_overall_mean(spark, da
     )
     shown = actual.join(hidden, "hospital_code", "left_anti")
     estimates = untracked.estimate_untracked(
-        hospitals, readings.join(hidden, "hospital_code", "left_anti"), metrics
+        readings.join(hidden, "hospital_code", "left_anti"), hospitals, metrics
     )
     not_shown = hospitals.join(shown, "hospital_code", "left_anti")
     assert values(estimates, "hospital_code") == values(not_shown, "hospital_code")
@@ -180,7 +180,7 @@ def test_hidden_networks_are_estimated_better_than_by_the_overall_mean(spark, da
 
 def test_without_any_live_hospital_nothing_is_estimated(spark, small_dir):
     readings, hospitals, metrics = inputs(spark, small_dir)
-    estimates = untracked.estimate_untracked(hospitals, readings.limit(0), metrics)
+    estimates = untracked.estimate_untracked(readings.limit(0), hospitals, metrics)
     found = values(estimates, "basis", "estimated_minutes", "estimated_severity")
     assert found == [("none", None, None)] * hospitals.count()
 
