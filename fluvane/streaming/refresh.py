@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -15,7 +16,10 @@ from fluvane.sources.warehouse import Notes, Table, periods_of
 _MILLISECOND = timedelta(milliseconds=1)
 
 # Totals per day or week are few however large the input, and every store costs files per batch.
-_STATE_STORES = "4"
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
+
+# Two streams that start at once must not restore each other's changed setting.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -54,8 +58,8 @@ class Refresh:
         )
         if not self.is_aggregate:
             return writer.start()
-        # A query copies the session's settings as it starts, and sizes its state store by this one.
-        with configured(self.stream.sparkSession, {"spark.sql.shuffle.partitions": _STATE_STORES}):
+        # A query copies the session's settings as it starts, so the change need last no longer.
+        with _STARTING, configured(self.stream.sparkSession, _FEW_STATE_STORES):
             return writer.outputMode("complete").start()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:

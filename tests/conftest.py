@@ -8,14 +8,11 @@ from fluvane.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
     """A session whose zone has daylight saving, to show that no result depends on the zone."""
-    # The tests run thousands of tiny jobs, on which the optimizing JIT compiler only costs time.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", _QUICK_JVM)
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "3g")

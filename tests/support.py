@@ -96,9 +96,13 @@ def assert_same_rows(actual, expected, ordered=False):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(rows, data_dir, statement, ordered=False):
+def assert_matches_sql(rows, data_dir, statement):
     """Compare a DataFrame's columns, types and rows with those of a SQL statement."""
-    actual, expected = rows.toArrow(), run_sql(data_dir, statement)
+    assert_same_table(rows.toArrow(), run_sql(data_dir, statement))
+
+
+def assert_same_table(actual, expected, ordered=False):
+    """Compare the columns, types and rows of two Arrow tables."""
     assert actual.schema.names == expected.schema.names
     for found, wanted in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(found.type) or found.type == wanted.type, found.name

@@ -1,9 +1,12 @@
 """Every query that SQL can state against that SQL: on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from fluvane.registry import QUERIES
-from tests.support import assert_matches_sql, statement_of
+from tests.support import assert_same_table, run_sql, statement_of
 
 STATED = [name for name in QUERIES if statement_of(name)]
 
@@ -20,15 +23,31 @@ SORTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of every selected case. Small jobs mostly wait, so several run at once."""
+    cases = [it.callspec.params for it in request.session.items if it.module is request.module]
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in map(itemgetter("name", "tables"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    rows = QUERIES[name](spark, data_dir)
-    assert_matches_sql(rows, data_dir, statement_of(name), ordered=name in SORTED)
+def test_query_matches_its_sql(results, request, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), statement_of(name))
+    assert_same_table(results[name, tables].result(), expected, ordered=name in SORTED)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_other_queries_take_empty_tables(spark, empty_dir, name):
+def test_other_queries_take_empty_tables(results, name, tables):
     fixed_lines = {"run_all_ingestions": 8, "export_dashboard_json": 2}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_lines.get(name, 0)
+    assert len(results[name, tables].result()) == fixed_lines.get(name, 0)
