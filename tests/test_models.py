@@ -142,6 +142,21 @@ def test_later_data_and_repeats_do_not_change_a_surge_warning(spark, small_dir):
     assert_same_figures(first, second, "hospital_code", "probability")
 
 
+def test_models_do_without_tests_and_searches(spark, small_dir):
+    readings, hospitals, metrics = inputs(spark, small_dir)
+    blind = metrics.withColumns(
+        {"total_tests": F.lit("n/a"), "search_interest": F.lit(None).cast("int")}
+    )
+    hours = waits.learned_forecast(readings, hospitals, blind, at("2025-12-26"))
+    assert error_ratio(hours, "forecast_minutes", "baseline_minutes", "actual_minutes") < 0.9
+    days = beds.forecast_beds(blind, day("2025-12-14"))
+    assert all(0 < count < math.inf for count in values(days, "forecast_beds"))
+    warnings = surges.surge_warnings(readings, hospitals, blind, day("2025-12-18"))
+    surging = values(warnings.where("was_critical"), "probability")
+    calm = values(warnings.where("NOT was_critical"), "probability")
+    assert np.greater.outer(surging, calm).mean() > 0.85
+
+
 def test_forecasts_from_a_single_observation_repeat_it(spark):
     hospitals = frame(spark, "hospitals", [("a", "A", "North", "coded")])
     reading = {"hospital_code": "a", "scraped_at": at("2025-12-25"), "wait_total_minutes": 240}
