@@ -4,6 +4,7 @@ import pytest
 
 from fluvane import cli
 from fluvane.registry import QUERIES
+from fluvane.sources.feed import HEADER
 from tests.support import assert_matches_sql, at, day, failing_publish, statement_of, values
 
 
@@ -26,6 +27,18 @@ def test_from_an_empty_warehouse_to_the_dashboard(run, warehouse, capsys):
     assert set(synced) == {at("2025-12-28 22:00")}
 
 
+def test_a_fetched_file_is_landed_and_loaded(run, warehouse, tmp_path):
+    folder = tmp_path / "fetched" / "20260114T110000"
+    folder.mkdir(parents=True)
+    measurement = "North,Plant,Corvale,Lakemark,Borealia,2026,1,2026-01-04,rsv,7.5,,,1200,71"
+    (folder / "weekly.csv").write_text(f"{','.join(HEADER)}\n{measurement}\n")
+    data = "--data", str(tmp_path / "data")
+    assert run("land", "wastewater_feed", str(folder.parent), *data) == 0
+    assert run("ingest", "wastewater_surveillance", *data) == 0
+    loaded = warehouse.raw("wastewater_surveillance").read()
+    assert values(loaded, "source_file", "viral_load_avg") == [("wastewater_20260114_110000", 7.5)]
+
+
 def test_upkeep_of_adopted_tables(run, capsys):
     for command in ("init", "dedupe", "migrate", "quarantine", "compact outbreaks", "tables"):
         assert run(*command.split()) == 0
