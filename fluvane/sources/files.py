@@ -39,11 +39,18 @@ class Files:
         finally:
             stream.close()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of everything in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
