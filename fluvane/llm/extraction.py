@@ -83,8 +83,8 @@ def _extract(htmls: pa.Array, winners: pa.Array) -> tuple:
     texts, agreed = [], []
     for html, paths in zip(htmls.to_pylist(), winners.to_pylist()):
         page = Page.read(html)
-        ranked = [container.path for container in page.containers()]
-        elected = [path for path in ranked if path in (paths or ())]
-        texts.append(page.text_at((elected or ranked)[0]) if ranked else "")
+        ranked = page.containers()
+        elected = [container for container in ranked if container.path in (paths or ())]
+        texts.append(page.text_of((elected or ranked)[0]) if ranked else "")
         agreed.append(bool(elected))
     return texts, agreed

@@ -68,7 +68,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*")
 
 # A container outscores its best child only if the child has less than this share of its text.
 _DECAY = 0.7
-_ARTICLE_BONUS, _NAME_BONUS = 3.0, 1.5
+_ARTICLE_BONUS, _TITLE_BONUS, _NAME_BONUS = 3.0, 1.8, 1.25
+# A list or box that has more than this share of its text in links is a menu.
+_MENU_SHARE = 0.8
 
 
 class _Traits(NamedTuple):
@@ -98,7 +100,7 @@ def _traits(tag: str, attribute_text: str) -> _Traits:
     )
     named_content = tag == "main" or not words.isdisjoint(_CONTENT_WORDS)
     # Numbers differ from page to page, as in post-123, so paths leave them out.
-    general = sorted({_NUMBER.sub("", name) for name in classes or [identifier]})
+    general = sorted({_NUMBER.sub("", name) for name in classes or [identifier]} - {""})
     return _Traits(
         step=".".join([tag, *general]),
         dropped=hidden or tag in _NEVER_CONTENT,
@@ -124,6 +126,7 @@ class Element:
     in_article: bool = False
     in_header: bool = False
     has_title: bool = False
+    shows_title: bool = False
     dropped: bool = False
     characters: int = 0
     linked: int = 0
@@ -132,7 +135,7 @@ class Element:
 
     @property
     def score(self) -> float:
-        return self.content * self.traits.bonus
+        return self.content * self.traits.bonus * (_TITLE_BONUS if self.shows_title else 1.0)
 
 
 @dataclass
@@ -158,10 +161,14 @@ class Page:
         ]
         return sorted(holders, key=lambda element: -element.score)
 
-    def text_at(self, path: int) -> str:
-        """The blocks of all containers with this path, without clutter, an empty line between."""
+    def text_of(self, chosen: Element) -> str:
+        """A container's blocks without clutter, an empty line between them.
+
+        If it has a class, the others with its path are further parts of the same article.
+        """
+        namesakes = [element for element in self.elements if element.path == chosen.path]
         blocks, parts = [], []
-        for container in (element for element in self.elements if element.path == path):
+        for container in namesakes if chosen.traits.step != chosen.tag else [chosen]:
             for piece in (*self.pieces[container.first : container.end], None):
                 if piece is None:
                     blocks.append(" ".join("".join(parts).split()))
@@ -172,7 +179,9 @@ class Page:
 
     def _mark_clutter(self) -> None:
         for element in reversed(self.elements[1:]):
-            parent = element.parent
+            parent, traits = element.parent, element.traits
+            if traits.dropped or (traits.suspect and not element.has_title):
+                continue
             parent.characters += element.characters
             parent.linked += element.linked
             parent.links += element.links
@@ -180,12 +189,12 @@ class Page:
         root = self.elements[0]
         for element in self.elements[1:]:
             traits, parent = element.traits, element.parent
-            # Whatever its name, what holds the title and most of the page is a frame around it.
+            # Whatever its name, what holds the title and most of the text is a frame around it.
             frame = element.has_title and 2 * element.characters > root.characters
             menu = (
                 element.tag in ("div", "ol", "section", "table", "td", "ul")
                 and element.links > 1
-                and element.linked > 0.8 * element.characters
+                and element.linked > _MENU_SHARE * element.characters
                 and not element.has_title
             )
             header = traits.header and not frame
@@ -206,6 +215,8 @@ class Page:
         for element in reversed(self.elements[1:]):
             nested = element.tag in _CONTAINERS and element.tag != "section"
             element.parent.content += element.content * (_DECAY if nested else 1.0)
+            is_title = element.tag == "h1" and element.content > 0
+            element.parent.shows_title |= element.shows_title or is_title
 
 
 def _is_shown(element: Element) -> bool:
