@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.llm.common.frames import join_skewed
 from fluvane.llm.common.scratch import Keep
+from fluvane.llm.common.workers import ship_package
+
+_BATCHES_AT_ONCE = 100
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
@@ -14,15 +22,41 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
 
     A component's root is its smallest node. Large-star and small-star steps (Kiveris et al., 2014)
     alternate until every component is a star, which takes about log n of them even for a chain.
+    Between steps each task joins up the edges that it holds, which saves most of the steps.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = keep(edges.where("node != root").distinct())
+    edges = keep(_contracted(edges))
     while not _is_star_forest(edges):
-        edges = keep(_large_star(keep(_small_star(edges))))
+        edges = keep(_contracted(_large_star(keep(_small_star(edges)))))
     return edges
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Replace the edges in each bounded stretch of a partition by stars with the same components."""
+
+    def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in batched(batches, _BATCHES_AT_ONCE):
+            ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(stretch)])
+            yield pa.record_batch(list(_stars(ends)), names=["node", "root"])
+
+    ship_package(edges.sparkSession)
+    return edges.hint("rebalance", "root").mapInArrow(contract_edges, "node long, root long")
+
+
+def _stars(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node of some edges but the roots, and its root."""
+    nodes, ends = np.unique(ends.ravel(), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(0), ends.min(0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    leaves = roots != np.arange(len(nodes))
+    return nodes[leaves], nodes[roots[leaves]]
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether each node points to one other at most, and none that points is pointed to."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, points)")
@@ -45,8 +79,4 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Let each edge skip its target, if that points on to a smaller node."""
     ends = edges.selectExpr("stack(2, node, root, root, root) AS (root, least)")
     smallest = ends.groupBy("root").agg(F.min("least").alias("least"), F.count("*").alias("edges"))
-    return (
-        join_skewed(edges, smallest, "root", "edges")
-        .select("node", F.col("least").alias("root"))
-        .distinct()
-    )
+    return join_skewed(edges, smallest, "root", "edges").select("node", F.col("least").alias("root"))
