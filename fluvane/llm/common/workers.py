@@ -20,7 +20,7 @@ from fluvane.session import scratch_folder
 from fluvane.sources.files import Files
 
 # Work arrays are many times the size of their text; at this size they stay in the CPU's caches.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _ARCHIVE = f"fluvane-{fluvane.__version__}.zip"
 
