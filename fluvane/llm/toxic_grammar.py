@@ -28,7 +28,7 @@ class Role(IntEnum):
 
 
 # The grammar's function words and verbs in English, German, French and Spanish.
-ROLE_WORDS = {
+_ROLE_WORDS = {
     Role.VIOLENCE: "kill murder stab strangle shoot hurt töten umbringen erschießen erwürgen"
     " tuer étrangler poignarder matar mataré matarte apuñalar",
     Role.INTENT: "will i'll we'll gonna going shall should werde werden vais allons voy vamos",
@@ -40,6 +40,7 @@ ROLE_WORDS = {
     Role.QUOTE: '"',
     Role.END: ".",
 }
+ROLE_OF_WORD = {word: role for role, words in _ROLE_WORDS.items() for word in words.split()}
 
 _SCOPE_WORDS = 3
 _NEGATED, _REPORTED = 0.15, 0.3
@@ -94,29 +95,36 @@ def insult() -> Transducer:
     return Transducer(0.0, arc, lambda force: force or 1.0)
 
 
+class _Menace(NamedTuple):
+    """The threat transducer's state."""
+
+    intent_left: int = 0
+    last_violence: float = 0.0
+    force: float = 0.0
+    insulted: bool = False
+
+
 def threat() -> Transducer:
     """Matches violence soon after a declared intent or, more weakly, just before its target."""
 
-    def arc(state: tuple[int, float, float], token: Token) -> Arc:
-        intent_left, undeclared, force = state
-        violent = token.force if token.role is Role.VIOLENCE else 0.0
-        if intent_left and violent:
-            return Arc((0, 0.0, max(force, violent * _THREAT)), token._replace(attack=True))
-        if undeclared and token.role is Role.TARGET:
-            return Arc((0, 0.0, max(force, undeclared * _UNDECLARED)), token._replace(attack=True))
-        intent_left = _SCOPE_WORDS if token.role is Role.INTENT else max(intent_left - 1, 0)
-        return Arc((intent_left, violent, force), token)
-
-    def with_insults(state: tuple, token: Token) -> Arc:
-        step = arc(state[0], token)
-        return step._replace(state=(step.state, state[1] or token.attack))
-
-    def final(state: tuple) -> float:
-        (_, _, force), insulted = state
+    def arc(state: _Menace, token: Token) -> Arc:
+        violence = token.force if token.role is Role.VIOLENCE else 0.0
+        force = violence * _THREAT if state.intent_left else 0.0
+        if token.role is Role.TARGET:
+            force = state.last_violence * _UNDECLARED
+        after = _Menace(
+            _SCOPE_WORDS if token.role is Role.INTENT else max(state.intent_left - 1, 0),
+            violence,
+            max(state.force, force),
+            state.insulted or token.attack,
+        )
+        return Arc(after, token._replace(attack=token.attack or force > 0))
+
+    def final(state: _Menace) -> float:
         # A weak threat must not soften an insult in the same clause.
-        return max(force, 1.0) if insulted or not force else force
+        return max(state.force, 1.0) if state.insulted else state.force
 
-    return Transducer(((0, 0.0, 0.0), False), with_insults, final)
+    return Transducer(_Menace(), arc, final)
 
 
 def target() -> Transducer:

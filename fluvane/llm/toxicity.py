@@ -6,52 +6,42 @@ from labelled texts, so the scores follow the labels in any language.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluvane.llm.common.frames import boxed, join_skewed, unboxed
-from fluvane.llm.common.scratch import Keep, scratch_tables
-from fluvane.llm.common.words import LOWER_CASE, Words
-from fluvane.llm.common.workers import map_texts, per_text
-from fluvane.llm.toxic_grammar import ROLE_WORDS, Role, clause_grammar
+from fluvane.llm.common.frames import boxed, unboxed
+from fluvane.llm.common.scratch import scratch_tables
+from fluvane.llm.common.workers import per_text
+from fluvane.llm.toxic_grammar import ROLE_OF_WORD, Role, clause_grammar
+from fluvane.llm.toxic_lexicon import clause_words, learn_insults, terms_of
 
-# An insult is a word, or a stem of one of these lengths with a star for any ending.
-_STEM_LENGTHS = (4, 5, 6)
-_MIN_TEXTS, _MIN_PRECISION = 3, 0.8
-_MIN_VOTES, _MIN_COMPANIONS = 2, 6
-
-_TYPOGRAPHY = str.maketrans("“”„«»’‘…¡¿–—\xa0", '"""""' + "''...   ")
-_TYPOGRAPHIC = re.compile(f"[{''.join(map(chr, _TYPOGRAPHY))}]")
-_PUNCTUATION = bytes(
-    ord(".") if chr(byte) in ".!?;\n" else byte if byte > 127 or re.match("[\\w'\"]", chr(byte)) else 32
-    for byte in LOWER_CASE
-)
-_ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
-
-_EVIDENCE_STEPS = 8
-_TRAINING_SLICE_BYTES = 4 << 20
+_STEPS_PER_DOUBLING = 8
+# Each distinct word of a slice is looked up once, which pays more in larger ones.
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The insults, and the evidence (the sum of a text's clause weights) that scores one half."""
+    """The weight of each insulting term, and the evidence that scores one half."""
 
-    insults: frozenset[str] = frozenset()
+    insults: Mapping[str, float] = field(default_factory=dict)
     threshold: float = 1.0
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, str, float]]:
-        """For each clause that the grammar accepts: its text's number, its words, its weight."""
-        words = _words(texts)
-        vocabulary = words.vocabulary.view(pa.large_string())
-        roles = self._roles(vocabulary)[words.codes]
-        edges = np.union1d(np.flatnonzero(roles == Role.END) + 1, words.bounds)
+        """For each clause that the grammar accepts: its text's number, its words, its weight.
+
+        That is the weight of its path through the grammar times that of its surest attacking word.
+        """
+        words = clause_words(texts)
+        roles, sureness = self._read(words.vocabulary)
+        roles = roles[words.codes]
+        edges = np.sort(np.append(np.flatnonzero(roles == Role.END) + 1, words.bounds))
         # Only a clause with one of these two roles can be accepted.
         suspects = np.flatnonzero((roles == Role.INSULT) | (roles == Role.VIOLENCE))
         clauses = np.unique(np.searchsorted(edges, suspects, "right"))
@@ -59,63 +49,59 @@ class ToxicityModel:
         owners = np.searchsorted(words.bounds, firsts, "right") - 1
         for owner, first, end in zip(owners.tolist(), firsts, ends):
             if weight := clause_grammar().weight(roles[first:end].tolist()):
-                yield owner, " ".join(vocabulary.take(words.codes[first:end]).to_pylist()), weight
+                codes = words.codes[first:end]
+                clause = " ".join(words.vocabulary.take(codes).to_pylist()).removesuffix(" .")
+                yield owner, clause, weight * float(sureness[codes].max())
 
-    def _roles(self, vocabulary: pa.Array) -> np.ndarray:
-        known = pc.index_in(vocabulary, pa.array(_ROLE_OF, vocabulary.type)).fill_null(-1)
-        roles = np.array([*_ROLE_OF.values(), Role.WORD], np.uint8)[known.to_numpy()]
-        insults = pa.array(self.insults, vocabulary.type)
-        for terms in _terms(vocabulary):
-            roles[pc.is_in(terms, insults).to_numpy(zero_copy_only=False)] = Role.INSULT
-        return roles
+    def _read(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's role, and how surely it is an attack. The grammar's words are no insults."""
+        roles = _looked_up(vocabulary, ROLE_OF_WORD).astype(np.uint8)
+        weights = np.max([_looked_up(terms, self.insults) for terms in terms_of(vocabulary)], 0)
+        sureness = np.where(roles == Role.WORD, weights, roles == Role.VIOLENCE)
+        roles[(roles == Role.WORD) & (weights > 0)] = Role.INSULT
+        return roles, sureness
 
 
 def fit_toxicity(
-    labelled: DataFrame, *, known_insults: Iterable[str] = (), max_insults: int = 10_000
+    labelled: DataFrame, prior: ToxicityModel = ToxicityModel(), max_insults: int = 10_000
 ) -> ToxicityModel:
     """Learn from `text` and `toxic` (1 or 0). Rows with a null are left out; equal ones count once.
 
-    A word or stem is a candidate if several texts have it and nearly all of them are toxic. Each
-    toxic text then votes for its most telling candidate. Insults are the candidates that win
-    votes, or that appear beside many different winners; so the harmless words of one toxic text
-    and its near copies are not learnt. The strongest `max_insults` join the `known_insults`.
-
-    The threshold is the one that makes the fewest errors on these texts. Unless both labels
-    occur, nothing is learnt and one plain insult or a threat reaches it.
+    The strongest `max_insults` that are learnt join those of the `prior`, and the threshold is the
+    one that makes the fewest errors on these texts. Unless both labels occur, the prior is returned.
     """
-    model = ToxicityModel(frozenset(known_insults))
-    rows = labelled.select(_text().alias("text"), (F.col("toxic") == 1).alias("toxic")).dropna()
+    text, toxic = F.make_valid_utf8("text").alias("text"), (F.col("toxic") == 1).alias("toxic")
     with scratch_tables(labelled.sparkSession) as keep:
-        texts = keep(rows.distinct())
+        texts = keep(labelled.select(text, toxic).dropna().distinct())
         counts = dict(texts.groupBy("toxic").count().collect())
         if len(counts) < 2:
-            return model
-        learnt = _learn_insults(texts, counts[True] / sum(counts.values()), keep)
+            return prior
+        learnt = learn_insults(texts, counts[True] / sum(counts.values()), keep)
         strongest = learnt.orderBy(F.desc("strength"), "term").take(max_insults)
-        model = replace(model, insults=model.insults | {row.term for row in strongest})
+        model = ToxicityModel({**prior.insults, **{row.term: row.weight for row in strongest}})
         return replace(model, threshold=_best_threshold(score_toxicity(texts, model)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxic_clauses`, `evidence`, `score` and `predicted` for every whole `text`.
 
-    Clauses end at `.`, `!`, `?`, `;` and line ends. `toxic_clauses` lists those that the grammar
-    matches, with their weights, and `evidence` is the sum. `score` runs from 0 towards 1, and
-    `predicted` is 1 from a half on. Every row is returned, without a shuffle; a null or empty text
-    scores 0.
+    Clauses end at `.`, `!`, `?`, `;` and line ends. `toxic_clauses` lists the distinct ones that
+    the grammar matches, with their weights, and `evidence` is the sum. `score` runs from 0 towards
+    1, and `predicted` is 1 from a half on. Every row is returned, without a shuffle; a null or
+    empty text scores 0.
     """
 
     def match_clauses(texts: pa.Array) -> tuple:
-        clauses = [[] for _ in range(len(texts))]
-        for owner, *match in model.matches(texts):
-            clauses[owner].append(tuple(match))
-        return clauses, [sum(weight for _, weight in matched) for matched in clauses]
+        matched = [{} for _ in range(len(texts))]
+        for owner, clause, weight in model.matches(texts):
+            matched[owner][clause] = weight
+        return [list(own.items()) for own in matched], [sum(own.values()) for own in matched]
 
     fields = "clauses array<struct<words: string, weight: double>>, evidence double"
-    found = per_text(match_clauses, fields, F.col("text"))
+    found = per_text(match_clauses, fields, F.col("text"), max_bytes=_SLICE_BYTES)
     score = found["evidence"] / (found["evidence"] + model.threshold)
     return unboxed(
-        boxed(docs, text=_text()),
+        boxed(docs, text=F.make_valid_utf8("text")),
         toxic_clauses=found["clauses"],
         evidence=found["evidence"],
         score=score,
@@ -123,99 +109,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _text() -> Column:
-    return F.make_valid_utf8("text")
-
-
-def _words(texts: pa.Array) -> Words:
-    """Words in lower case, with `"` for each quotation mark and `.` for each end of a clause."""
-    spaced = [
-        _TYPOGRAPHIC.sub(lambda mark: mark[0].translate(_TYPOGRAPHY), (text or "").lower())
-        .encode()
-        .translate(_PUNCTUATION)
-        .replace(b".", b" . ")
-        .replace(b'"', b' " ')
-        for text in texts.to_pylist()
-    ]
-    words = Words.of(pa.array(spaced, pa.large_binary()), LOWER_CASE)
-    bare = pc.utf8_trim(words.vocabulary.view(pa.large_string()), "'")
-    return replace(words, vocabulary=bare.view(pa.large_binary()))
-
-
-def _terms(vocabulary: pa.Array) -> list[pa.Array]:
-    """Each word itself, and its stem of each length: null if the word is shorter."""
-    lengths = pc.utf8_length(vocabulary)
-    stems = (
-        pc.if_else(
-            pc.greater_equal(lengths, length),
-            pc.utf8_replace_slice(vocabulary, length, np.iinfo(np.int32).max, "*"),
-            None,
-        )
-        for length in _STEM_LENGTHS
-    )
-    return [vocabulary, *stems]
-
-
-def _terms_by_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms of some texts, and every pair of a text's number and a term's."""
-    words = _words(texts)
-    terms = pa.concat_arrays(_terms(words.vocabulary.view(pa.large_string()))).dictionary_encode()
-    numbers = terms.indices.fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
-    pairs = []
-    for kind in numbers:
-        ordered = np.sort((words.owners << 32 | kind[words.codes])[kind[words.codes] >= 0])
-        pairs.append(ordered[np.diff(ordered, prepend=-1) > 0])
-    pairs = np.concatenate(pairs)
-    return terms.dictionary.cast(pa.string()), pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _count_terms(batch: pa.RecordBatch) -> tuple:
-    terms, text_numbers, term_numbers = _terms_by_text(batch["text"])
-    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text_numbers]
-    counts = (np.bincount(some, minlength=len(terms)) for some in (term_numbers, term_numbers[toxic]))
-    return terms, *counts
-
-
-def _list_terms(batch: pa.RecordBatch) -> tuple:
-    terms, text_numbers, term_numbers = _terms_by_text(batch["text"])
-    return batch["voter"].take(text_numbers), terms.take(term_numbers)
-
-
-def _learn_insults(texts: DataFrame, toxic_share: float, keep: Keep) -> DataFrame:
-    """The `term` and `strength` of the insults, as `fit_toxicity` tells."""
-    toxic, having = F.sum("toxic"), F.sum("texts")
-    # The log-likelihood ratio of a term that makes nearly every text toxic to one that tells nothing.
-    certainty = 0.99
-    strength = toxic * np.log(certainty / toxic_share)
-    strength += (having - toxic) * np.log((1 - certainty) / (1 - toxic_share))
-    candidates = keep(
-        map_texts(texts, _count_terms, "term string, texts long, toxic long", _TRAINING_SLICE_BYTES)
-        .groupBy("term")
-        .agg(toxic.alias("toxic"), (toxic / having).alias("precision"), strength.alias("strength"))
-        .where(f"toxic >= {_MIN_TEXTS} AND precision >= {_MIN_PRECISION} AND strength > 0")
-        .where(~F.col("term").isin(*_grammar_terms()))
-        .drop("precision")
-    )
-    voters = texts.where("toxic").select(F.xxhash64("text").alias("voter"), "text")
-    ballots = keep(map_texts(voters, _list_terms, "voter long, term string"))
-    ballots = keep(join_skewed(ballots, candidates, "term", "toxic"))
-    # Of equally strong terms the narrowest wins: a word before a stem, a long stem before a short.
-    choice = F.struct("strength", ~F.col("term").endswith("*"), F.length("term"), "term")
-    winners = ballots.groupBy("voter").agg(F.max(choice)["term"].alias("winner"))
-    return (
-        ballots.join(winners, "voter")
-        .groupBy("term", "strength")
-        .agg(
-            F.count_if(F.col("term") == F.col("winner")).alias("votes"),
-            F.count_distinct("winner").alias("companions"),
-        )
-        .where(f"votes >= {_MIN_VOTES} OR companions >= {_MIN_COMPANIONS}")
-    )
-
-
-def _grammar_terms() -> list[str]:
-    """The words that have another role, and their stems: these never become insults."""
-    return pa.concat_arrays(_terms(pa.array(list(_ROLE_OF)))).drop_null().unique().to_pylist()
+def _looked_up(keys: pa.Array, table: Mapping[str, float]) -> np.ndarray:
+    """Each key's value; 0 if it has none."""
+    places = pc.index_in(keys, pa.array(list(table), keys.type)).fill_null(-1)
+    return np.array([*table.values(), 0])[places.to_numpy()]
 
 
 def _best_threshold(scored: DataFrame) -> float:
@@ -223,12 +120,12 @@ def _best_threshold(scored: DataFrame) -> float:
 
     Evidence is counted on a logarithmic grid, which has a few hundred steps at most.
     """
-    step = F.floor(F.log2("evidence") * _EVIDENCE_STEPS + 0.5).alias("step")
-    gain = F.sum(F.when(F.col("toxic"), 1).otherwise(-1))
-    gains = dict(scored.where("evidence > 0").groupBy(step).agg(gain).collect())
+    step = F.floor(F.log2("evidence") * _STEPS_PER_DOUBLING + 0.5)
+    gains = dict(scored.groupBy(step).agg(F.sum(F.when(F.col("toxic"), 1).otherwise(-1))).collect())
+    gains.pop(None, None)
 
     def merit(cut: int) -> tuple[int, int]:
         return sum(gain for step, gain in gains.items() if step >= cut), -abs(cut)
 
     best = max(sorted({0, *gains, *(step + 1 for step in gains)}), key=merit)
-    return 2 ** ((best - 0.5) / _EVIDENCE_STEPS)
+    return 2 ** ((best - 0.5) / _STEPS_PER_DOUBLING)
