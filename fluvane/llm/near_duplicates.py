@@ -6,7 +6,9 @@ its members are never paired with each other wholesale:
 1. Equal texts collapse into one node.
 2. Each member is compared with the bucket's pivot, which joins most groups.
 3. Where a bucket still spans several components, the shingles that each member has in common with
-   other components bound its similarity to any of them. Only pairs within that bound are compared.
+   other components bound its similarity to any of them. That settles most members in linear time.
+4. The few outsiders that are left meet the rest of their bucket as short bitmaps, which bound the
+   difference between two sets. Only pairs within that bound are compared.
 
 So every pair in a bucket is either compared, already connected, or proven to be too different.
 """
@@ -40,6 +42,7 @@ from fluvane.session import materialize
 
 _SHINGLES_AT_ONCE = 256
 _BUCKET_MEMBERS_PER_TASK = 256
+_BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -176,6 +179,13 @@ def _hashed_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A set folded into bits by exclusive or. Two differ in no more bits than their sets differ."""
+    bits = 64 * _BITMAP_WORDS
+    parities = np.bincount((shingles % np.uint64(bits)).astype(np.intp), minlength=bits) % 2
+    return np.packbits(parities).view(np.int64)
+
+
 def _exact_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
     words = text.translate(LOWER_CASE).split()
     return set(zip(*(words[offset:] for offset in range(shingle_words)))) or {tuple(words)}
@@ -245,7 +255,7 @@ class _Linker:
         return self.keep(found.select("bucket", "node", "root"))
 
     def _reaches(self, undecided: DataFrame) -> DataFrame:
-        """`(node, size, reach)`: no set of another component is linked with it if larger than that.
+        """Each node's `size`, `bitmap`, and `reach`: the largest outside set that it may link with.
 
         A link needs t / (1 + t) of the two sizes together as common shingles, and a node has no
         more in common with any one outsider than with all of them. A hash collision only adds to
@@ -254,11 +264,12 @@ class _Linker:
         shingle_words = self.shingle_words
 
         def hash_shingles(texts: pa.Array) -> tuple:
-            return ([hashes.view(np.int64) for hashes in _hashed_sets(texts, shingle_words)],)
+            sets = _hashed_sets(texts, shingle_words)
+            return [hashes.view(np.int64) for hashes in sets], list(map(_bitmap, sets))
 
-        hashed = per_text(hash_shingles, "shingles array<long>", F.col("text"))["shingles"]
+        hashed = per_text(hash_shingles, "shingles array<long>, bitmap array<long>", F.col("text"))
         nodes = undecided.select("node", "root").distinct().join(self.texts, "node")
-        sets = self.keep(nodes.select("node", "root", hashed.alias("shingles")))
+        sets = self.keep(nodes.withColumn("set", hashed).select("node", "root", "set.*"))
         shingles = sets.select(
             "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
         )
@@ -274,10 +285,11 @@ class _Linker:
             .groupBy("node", "size")
             .agg(reach.alias("reach"))
             .where(F.col("reach") * below >= F.col("size").cast("long") * above)
+            .join(sets.select("node", "bitmap"), "node")
         )
 
     def _possible_pairs(self, undecided: DataFrame) -> DataFrame:
-        """The pairs of a bucket that lie in different components and within each other's reach.
+        """The pairs of a bucket that lie in different components and may be similar enough.
 
         Members of the bucket's largest component are paired with outsiders only. A large bucket
         is dealt out over many tasks, and only its outsiders are copied to all of them.
@@ -299,10 +311,14 @@ class _Linker:
         every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
         outsiders = placed.where("root != largest").withColumn("part", every_part).alias("a")
         anyone = placed.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).alias("b")
+        above, below = self.threshold.as_integer_ratio()
+        words = (f"bit_count(a.bitmap[{it}] ^ b.bitmap[{it}])" for it in range(_BITMAP_WORDS))
+        least_difference = " + ".join(words)
         return (
             outsiders.join(anyone, ["bucket", "part"])
             .where("a.root < b.root OR b.root = b.largest")
             .where("a.size <= b.reach AND b.size <= a.reach")
+            .where(f"({least_difference}) * {below + above}L <= (a.size + b.size) * {below - above}L")
             .selectExpr("a.node", "b.node AS other")
         )
 
