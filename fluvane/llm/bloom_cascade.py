@@ -47,7 +47,8 @@ class BloomLevel:
 
     def _bits(self, key: Column) -> Column:
         hashes = (F.xxhash64(F.lit(self.number), F.lit(each), key) for each in range(self.hashes))
-        return F.array(*(F.pmod(value, F.lit(64 * len(self.words))).cast("int") for value in hashes))
+        size = F.lit(64 * len(self.words))
+        return F.array(*(F.pmod(value, size).cast("int") for value in hashes))
 
 
 @dataclass(frozen=True)

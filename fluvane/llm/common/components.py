@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    """Replace the edges in each bounded stretch of a partition by stars with the same components."""
+    """Replace each bounded stretch of a partition's edges by stars with the same components."""
 
     def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in batched(batches, _BATCHES_AT_ONCE):
@@ -79,4 +79,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Let each edge skip its target, if that points on to a smaller node."""
     ends = edges.selectExpr("stack(2, node, root, root, root) AS (root, least)")
     smallest = ends.groupBy("root").agg(F.min("least").alias("least"), F.count("*").alias("edges"))
-    return join_skewed(edges, smallest, "root", "edges").select("node", F.col("least").alias("root"))
+    onward = join_skewed(edges, smallest, "root", "edges")
+    return onward.select("node", F.col("least").alias("root"))

@@ -18,7 +18,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluvane.llm.common.frames import boxed, unboxed
@@ -242,7 +242,8 @@ class _Prefixes:
     def _overlap(self, numbers: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """How many of each window's shingles the stretch at its start has, word for word."""
         expected = self.windows.words[windows]
-        equal = numbers.take(starts[:, None] + np.arange(expected.shape[1]), mode="clip") == expected
+        places = starts[:, None] + np.arange(expected.shape[1])
+        equal = numbers.take(places, mode="clip") == expected
         whole = equal & (self.windows.sets[windows] >= 0)
         for offset in range(1, _SHINGLE_WORDS):
             whole[:, :-offset] &= equal[:, offset:] | (expected[:, offset:] == 0)
@@ -257,6 +258,6 @@ def _with_hits(rows: DataFrame, prefixes: _Prefixes) -> DataFrame:
         return shared.value.hits(texts)
 
     fields = "n_words long, hit_words array<int>, item_ids array<string>"
-    found: Column = per_text(join_prefixes, fields, F.col("row.text").cast("binary"))
+    found = per_text(join_prefixes, fields, F.col("row.text").cast("binary"))
     merged = {name: F.array_union(name, found[name]) for name in ("hit_words", "item_ids")}
     return rows.withColumns(merged | {"n_words": found["n_words"]})

@@ -1,6 +1,6 @@
 """One HTML page as a tree of containers with blocks of text, and how much each looks like content.
 
-The reader is lenient as browsers are, and takes time in proportion to the page however it is nested.
+The reader is lenient as browsers are, and takes linear time however a page is nested.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ _RAW_TEXT = _names("script style title textarea noscript iframe noembed noframes
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _CONTAINERS = _names("article center div main section td")
 _BLOCKS = _CONTAINERS | _names(
-    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer form"
-    " h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th"
-    " thead tr ul"
+    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer"
+    " form h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody tfoot"
+    " th thead tr ul"
 )
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _NEVER_CONTENT = _names(
-    "aside audio button canvas datalist dialog footer label menu nav object select svg template video"
+    "aside audio button canvas datalist dialog footer label menu nav object select svg template"
+    " video"
 )
 # The open elements that a start tag ends when their end tags are left out.
 _IMPLIED_ENDS = {

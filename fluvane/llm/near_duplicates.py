@@ -37,7 +37,7 @@ from fluvane.llm.common.frames import (
 )
 from fluvane.llm.common.scratch import Keep, scratch_tables
 from fluvane.llm.common.words import LOWER_CASE, Words, scramble, shingle_hashes
-from fluvane.llm.common.workers import map_texts, per_text
+from fluvane.llm.common.workers import per_text
 from fluvane.session import materialize
 
 _SHINGLES_AT_ONCE = 256
@@ -313,12 +313,13 @@ class _Linker:
         anyone = placed.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).alias("b")
         above, below = self.threshold.as_integer_ratio()
         words = (f"bit_count(a.bitmap[{it}] ^ b.bitmap[{it}])" for it in range(_BITMAP_WORDS))
-        least_difference = " + ".join(words)
+        least_difference = F.expr(" + ".join(words)).cast("long")
+        sizes = F.expr("a.size + b.size").cast("long")
         return (
             outsiders.join(anyone, ["bucket", "part"])
             .where("a.root < b.root OR b.root = b.largest")
             .where("a.size <= b.reach AND b.size <= a.reach")
-            .where(f"({least_difference}) * {below + above}L <= (a.size + b.size) * {below - above}L")
+            .where(least_difference * (below + above) <= sizes * (below - above))
             .selectExpr("a.node", "b.node AS other")
         )
 

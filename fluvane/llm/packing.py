@@ -152,15 +152,9 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: its `ids` without padding, and its pieces' `doc_ids`, `offsets`."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts)
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.offset").alias("offsets"),
-        )
+    """Each sequence's `ids` without padding, with the `doc_ids` and `offsets` of its pieces."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate(parts["ids"], F.lit(b""), lambda before, more: F.concat(before, more))
+    return packed.groupBy("sequence_id").agg(
+        ids.alias("ids"), parts["doc_id"].alias("doc_ids"), parts["offset"].alias("offsets")
     )

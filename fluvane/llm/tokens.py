@@ -73,7 +73,7 @@ class TokenEncoder:
             for text in texts
             for encoding in self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ]
-        return np.concatenate([self._ids[:0], *ids]), np.array([len(part) for part in ids], np.int64)
+        return np.concatenate([self._ids[:0], *ids]), np.fromiter(map(len, ids), np.int64)
 
     def _encode_together(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for chunks that begin words, many to a call; token lengths tell them apart."""

@@ -68,7 +68,7 @@ def fit_toxicity(
     """Learn from `text` and `toxic` (1 or 0). Rows with a null are left out; equal ones count once.
 
     The strongest `max_insults` that are learnt join those of the `prior`, and the threshold is the
-    one that makes the fewest errors on these texts. Unless both labels occur, the prior is returned.
+    one that makes the fewest errors on these texts. Unless both labels occur, the prior stays.
     """
     text, toxic = F.make_valid_utf8("text").alias("text"), (F.col("toxic") == 1).alias("toxic")
     with scratch_tables(labelled.sparkSession) as keep:

@@ -21,9 +21,7 @@ from fluvane.llm.common.scratch import scratch_tables
 from fluvane.session import materialize
 
 # Words in host names that mark gambling, adult, pill-selling, spam and advertising sites.
-UNWANTED_HOST_WORDS = (
-    "ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "xxx",
-)
+UNWANTED_HOST_WORDS = "ads adult bets betting casino escort pills poker porn spam xxx".split()
 
 # A key is one of these tags, all of one length, followed by a host and a path.
 _ALLOW, _BLOCK, _LISTED = "allow", "block", "list:"
@@ -87,13 +85,14 @@ def judge_urls(
         for part in range(parts):
             own = universe.where(_part_of(F.col("key"), parts) == part)
             found = _listed_keys(keys, BloomCascade.of(own, bits_per_key, keep), part, parts)
-            rows = (materialize(rows) if part else rows).withColumn("found", F.concat("found", found))
+            earlier = materialize(rows) if part else rows
+            rows = earlier.withColumn("found", F.concat("found", found))
 
     fitting = F.filter("found", lambda key: ~key.startswith(_LISTED))
-    winner = F.array_max(F.transform(fitting, lambda key: F.struct(F.length(key), key.alias("key"))))
+    by_length = F.transform(fitting, lambda key: F.struct(F.length(key), key.alias("key")))
     by_list = F.when(F.size("found") > 0, _BLOCK).otherwise(_ALLOW)
     return unboxed(
-        rows.withColumn("winner", winner["key"]),
+        rows.withColumn("winner", F.array_max(by_length)["key"]),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.substr("winner", F.lit(len(_ALLOW) + 1)),
