@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,27 +16,28 @@ _STRICT = {
 }
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
+# A name that no document can know, and so none can imitate.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 # Everything up to the next number outside a string, and then that number.
 _NEXT_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.eE0-9]*+)'
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """JSON text as a value of the declared type; null unless the whole text is valid JSON.
+    """A JSON object as the declared struct; null unless the whole text is valid JSON.
 
     A part that has another type than declared is cast or becomes null, and its neighbours stay.
     Only documents with such a part take the slower way through a variant.
     """
-    # Spark stops reading after the first value. Enclosed, trailing junk is a syntax error.
-    enclosed = F.concat(F.lit('{"enclosed":[{"document":'), text, F.lit("}]}"))
-    direct = F.from_json(
-        enclosed, f"enclosed array<struct<document:{schema}>>, misfit string", _STRICT
-    )
-    tolerant = F.try_variant_get(F.try_parse_json(enclosed), "$.enclosed[0].document", schema)
+    # Spark stops reading after the first value, so the text is parsed as the first element of an
+    # array. Only if it is exactly one value does the seal come second.
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    elements = f"array<{schema.strip().removesuffix('>')}, {_SEAL}:boolean>>"
+    direct = F.from_json(enclosed, f"{_SEAL} {elements}, misfit string", _STRICT)
+    tolerant = F.try_variant_get(F.try_parse_json(enclosed), f"$.{_SEAL}", elements)
     return bind(
-        direct,
-        lambda parsed: F.when(parsed.misfit.isNull(), parsed.enclosed[0].document).otherwise(
-            tolerant
-        ),
+        bind(direct, lambda it: F.when(it.misfit.isNull(), it[_SEAL]).otherwise(tolerant)),
+        lambda parsed: F.when(F.get(parsed, 1)[_SEAL], F.get(parsed, 0).dropFields(_SEAL)),
     )
 
 

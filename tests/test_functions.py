@@ -163,6 +163,9 @@ def test_json_must_be_valid_as_a_whole_but_may_have_odd_parts(check):
         "{}": {"a": None},
     }
     invalid = ['{"a": []} x', '{"a": []}}', '{"a": [', "{'a': []}", '{"a": NaN}', "[]", "", None]
+    invalid += [
+        '{"a": []}}]} junk', '{"a": []}]}', '{"a": []},"x":1', '{"a": []},{}', '{}],"x":[{}'
+    ]
     schema = "struct<a:array<struct<b:int>>>"
     check(lambda value: documents.parse_json(value, schema), cases | dict.fromkeys(invalid))
 
