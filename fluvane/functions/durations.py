@@ -46,8 +46,12 @@ def legacy_duration(text: Column) -> Column:
 
 
 def wait_after_code(text: Column, code: Column) -> Column:
-    """The first wait written directly after the code, as in `code02 Hour(s) and 15 Minute(s)`."""
-    return _read(text, F.concat(F.lit(".*?"), literal_pattern(code), F.lit(_CODED_WAIT)), "$1:$2")
+    """The first wait written directly after the code, as in `code02 Hour(s) and 15 Minute(s)`.
+
+    The code alone is compared exactly. To ignore its case, pass both it and the text `folded`.
+    """
+    forms = F.concat(F.lit(".*?(?-i:"), literal_pattern(code), F.lit(f"){_CODED_WAIT}"))
+    return _read(text, forms, "$1:$2")
 
 
 def wait_in_sentence(text: Column) -> Column:

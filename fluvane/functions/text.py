@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from fluvane.functions.logic import any_of, bind, is_true
 
 
+def folded(text: Column) -> Column:
+    """The text in a form in which all cases of a letter are equal, wherever it stands in a word."""
+    return F.replace(F.lower(F.upper(text)), F.lit("ς"), F.lit("σ"))
+
+
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether the text contains one of the words, ignoring case; false for null."""
     lowered = F.lower(text)

@@ -18,7 +18,7 @@ from fluvane.functions.documents import json_count, json_text, parse_json
 from fluvane.functions.logic import bind
 from fluvane.functions.markup import page_text, text_blocks
 from fluvane.functions.numbers import quotient
-from fluvane.functions.text import non_empty, text_after, text_before_any
+from fluvane.functions.text import folded, non_empty, text_after, text_before_any
 
 # What a reading holds besides its wait, with a null for where a layout does not tell.
 _LISTED_FIELDS = ("hospital_code", "hospital_name", "city", "region")
@@ -38,30 +38,30 @@ _FEED_PAYLOAD = """struct<updated:string, hospitals:array<struct<
 
 
 class Page:
-    """A column of HTML, and the lower-case views of it in which readers search."""
+    """A column of HTML, and the case-folded views of it in which readers search."""
 
     def __init__(self, html: Column) -> None:
         self.html = html
 
     @cached_property
     def text(self) -> Column:
-        return F.lower(page_text(self.html))
+        return folded(page_text(self.html))
 
     @cached_property
     def blocks(self) -> Column:
-        return F.transform(text_blocks(self.html), F.lower)
+        return F.transform(text_blocks(self.html), folded)
 
 
 def roster_entry() -> Column:
-    """A row of the hospital list as readers get it, with the lower-case terms to search for."""
-    name = F.lower("hospital_name")
+    """A row of the hospital list as readers get it, with the folded terms to search for."""
+    name = folded(F.col("hospital_name"))
     return F.struct(
         *_LISTED_FIELDS,
         "layout",
-        F.lower("hospital_code").alias("code"),
+        folded(F.col("hospital_code")).alias("code"),
         name.alias("full_name"),
         F.replace(name, F.lit(" hospital"), F.lit("")).alias("short_name"),
-        F.lower(non_empty(F.col("city"))).alias("town"),
+        folded(non_empty(F.col("city"))).alias("town"),
     )
 
 

@@ -2,7 +2,8 @@
 
 An ordinary network has a handful of hospitals, and each of its pages gets them all. For a network
 with very many, that would pair every page with every hospital. Its pages get only the hospitals
-that an index of names finds in them, which gives the same readings.
+that an index of names finds in them. Readers and the index both look for the same folded terms in
+the same folded text, letter for letter, so the readings are the same.
 """
 
 from __future__ import annotations

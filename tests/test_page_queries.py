@@ -4,14 +4,16 @@ import json
 import random
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
 from fluvane.plans.scraping import pages as parsing
 from fluvane.plans.scraping import queries
+from fluvane.plans.scraping.rosters import LONGEST_ROSTER
 from fluvane.sources.tables import read_table
 from tests import plain_pages
-from tests.support import assert_same_rows, at, dicts, table_rows, write_tables
+from tests.support import assert_same_rows, at, dicts, frame, table_rows, values, write_tables
 
 # Made up for the test: names that trouble patterns, and scraps of broken markup.
 _NAMES = ("St. Ann's (East) Hospital", "Hôpital Île-Verte", "A+B & Co Hospital", r"Mill\E Hospital")
@@ -142,6 +144,25 @@ def test_large_networks_give_the_same_readings_through_the_name_index(spark, dat
     assert_gives(indexed, dicts(parsing.readings(parsing.parse(*inputs))))
 
 
+def test_case_is_ignored_alike_in_every_layout_and_at_any_network_size(spark):
+    # Made up for the test: letters whose upper and lower case do not map one to one.
+    names = ("kırık", "οδος", "straße", "ſmith", "µhof", "île")
+    wording = {"coded": "{}02 Hour(s) and 15 Minute(s)"}
+    hospitals, pages = [], []
+    for layout, name in product(plain_pages.LAYOUTS[:-1], names):
+        hospitals.append((name, name, layout, layout))
+        html = "<p>" + wording.get(layout, "{}X 2 hours 15 minutes").format(name.upper())
+        pages.append((len(pages), layout, "https://waits.example", at("2025-12-28"), 200, html))
+    for size in (LONGEST_ROSTER, LONGEST_ROSTER + 1):
+        others = [
+            (f"other{it}", f"Other {it}", layout, layout)
+            for layout, it in product(plain_pages.LAYOUTS[:-1], range(size - len(names)))
+        ]
+        inputs = frame(spark, "wait_pages", pages), frame(spark, "hospitals", hospitals + others)
+        found = values(parsing.readings(parsing.parse(*inputs)), "page_id", "wait_total_minutes")
+        assert found == [(page_id, 135) for page_id, *_ in pages]
+
+
 def test_visible_text(spark, data_dir):
     def visible(html):
         if html is None:
