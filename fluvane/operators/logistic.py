@@ -18,7 +18,7 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def logistic_trend(points: Column) -> Column:
+def logistic_trend(points: Column, max_steps: int = _MAX_STEPS) -> Column:
     """The most likely line of log-odds, as a struct of `intercept` and `slope`.
 
     `points` is a short array of (`t`, `trials`, `successes`), of which at least two with
@@ -27,16 +27,19 @@ def logistic_trend(points: Column) -> Column:
     Each row runs Newton's method by itself, so the fit adds no shuffle and no further job. A step
     that would move some point's log-odds by d is shortened by the factor ln(1 + d) / d, which
     never lowers the likelihood (Bach 2010, "Self-concordant analysis for logistic regression").
+    A fit that has not settled after `max_steps` fails the job rather than pass for an answer.
     """
     successes, trials = (
         F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
         for counts in (points.successes, points.trials)
     )
     start = _fit(F.log(F.try_divide(successes, trials - successes)), F.lit(0.0), F.lit(1.0))
+    unsettled = F.raise_error(F.lit(f"a logistic trend has not converged in {max_steps} steps"))
     return F.aggregate(
-        F.sequence(F.lit(1), F.lit(_MAX_STEPS)),
+        F.sequence(F.lit(1), F.lit(max_steps)),
         start,
         lambda fit, _: F.when(fit.moved < _TOLERANCE, fit).otherwise(_improved(fit, points)),
+        lambda fit: F.when(fit.moved < _TOLERANCE, fit).otherwise(unsettled),
     )
 
 
@@ -59,14 +62,17 @@ def _newton_step(fit: Column, points: Column) -> Column:
     names = ("g0", "g1", "h0", "h1", "h2")
 
     def add_point(sums: Column, point: Column) -> Column:
-        def add(chance: Column) -> Column:
-            surplus = point.successes - point.trials * chance
-            weight = point.trials * chance * (1 - chance)
+        def add(chances: Column) -> Column:
+            success, failure = chances[0], chances[1]
+            surplus = point.successes * failure - (point.trials - point.successes) * success
+            weight = point.trials * success * failure
             t = point.t
             terms = (surplus, surplus * t, weight, weight * t, weight * t * t)
             return F.struct(*((sums[name] + term).alias(name) for name, term in zip(names, terms)))
 
-        return bind(sigmoid(fit.intercept + fit.slope * point.t), add)
+        # Taking one chance from 1 to get the other would lose the digits that convergence needs.
+        log_odds = fit.intercept + fit.slope * point.t
+        return bind(F.array(sigmoid(log_odds), sigmoid(-log_odds)), add)
 
     def solve(sums: Column) -> Column:
         g0, g1, h0, h1, h2 = (sums[name] for name in names)

@@ -10,6 +10,7 @@ from fluvane.functions.logic import filled
 from fluvane.operators.joins import lookup, values_as_of
 from fluvane.plans.units.reports import daily_reports
 from fluvane.plans.wastewater.signals import influenza_loads
+from fluvane.session import materialize
 
 _READING = ("id", "hospital_code", "scraped_at", "wait_total_minutes")
 _CONTEXT = ("city", "phu_id", "signal_week", "flu_load", "interest_date", "search_interest")
@@ -25,7 +26,8 @@ def demand_features(
     """
     dated = readings.select(*_READING, day_of("scraped_at").alias("day"))
     places = hospitals.select("hospital_code", "city", "phu_id")
-    days = dated.select("hospital_code", "day").distinct().join(places, "hospital_code")
+    days_read = dated.select("hospital_code", "day").distinct()
+    days = materialize(days_read.join(places, "hospital_code"))
 
     signals = (
         influenza_loads(wastewater)

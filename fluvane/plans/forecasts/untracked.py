@@ -1,116 +1,168 @@
-"""Estimating the waits of hospitals that publish none."""
+"""Estimating the waits of hospitals that publish none.
+
+On a logarithmic scale, a hospital's mean wait on a day is the sum of three parts: the day's level
+over all hospitals, the hospital's *habit* of lying above or below that, and a local *swing*.
+Habits and swings are each learnt from the whole history, with a hospital's own network hidden.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.functions.bands import wait_severity
-from fluvane.functions.dates import instant
+from fluvane.functions.dates import instant, seconds_between
 from fluvane.functions.logic import filled
 from fluvane.operators.joins import lookup
 from fluvane.plans.emergency.service import wait_totals
-from fluvane.plans.forecasts.models import fit_predictor
+from fluvane.plans.forecasts.models import fit_predictor, lagged_means
 from fluvane.plans.forecasts.waits import log_wait, minutes_from_log
 from fluvane.plans.units.reports import daily_reports
-from fluvane.session import materialize
+from fluvane.session import materialize, side_by_side
 from fluvane.settings import DEFAULTS, Settings
 
-_LIVE_SPAN = timedelta(hours=24)
-_SEARCH_DAYS = 7
+_SECONDS_PER_DAY = 86_400
+_SEARCH_LAGS = range(1, 8)
 
 # Where neighbours are looked for, nearest first, and the column that places a hospital there.
 _AREAS = {"city": "city", "unit": "phu_id"}
 
+# With about this many hospitals to learn from, a fitted effect is believed by half.
+_HOSPITALS_FOR_HALF_TRUST = 200
+
 
 def estimate_untracked(
     readings: DataFrame, hospitals: DataFrame, metrics: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The likely mean wait of the last 24 hours at each hospital that showed none in that time.
 
-    The estimate rests on other networks' hospitals in the same city and health unit, and on the
-    unit's searches for flu. Their weights are learnt from the hospitals that do show waits, each
-    with its own network hidden. `basis` names the nearest evidence there was.
+    The estimate rests on the hospital's own past, if it has one, on other networks' hospitals in
+    the same city and health unit, and on the unit's searches for flu. Where these tell little, it
+    stays near the mean of all hospitals. `basis` names the nearest evidence there was.
     """
-    known = materialize(_current_state(hospitals, readings, metrics, settings))
-    examples, level = _fit_levels(known)
+    days = materialize(_hospital_days(readings, hospitals, settings))
+    known = materialize(hospitals.join(_habits(days), "hospital_code", "left"))
+    is_live = (F.col("age") == 0) & filled("level")
+    base, tracked = (
+        days.join(known, "hospital_code")
+        .agg(
+            F.avg(F.when(is_live, F.col("level") - F.col("habit"))),
+            F.count_distinct("hospital_code"),
+        )
+        .first()
+    )
+    trust = tracked / (tracked + _HOSPITALS_FOR_HALF_TRUST)
+    habits, swings = side_by_side(
+        readings.sparkSession,
+        [
+            lambda: _likely_habits(known, trust),
+            lambda: _likely_swings(known, days, _search_surplus(metrics, settings), trust),
+        ],
+    )
+
+    level = F.lit(base) + F.col("likely_habit") + F.col("likely_swing")
+    neighbour_counts = [f"{area}_neighbours" for area in _AREAS]
     basis = F.coalesce(
         F.when(level.isNull(), "none"),
+        F.when(filled("own_days"), "own_past"),
         *(F.when(F.col(f"{area}_neighbours") > 0, area) for area in _AREAS),
         F.when(filled("search_interest"), "searches").otherwise("all_hospitals"),
     )
-    neighbour_counts = [f"{area}_neighbours" for area in _AREAS]
     return (
-        examples.where(~filled("level"))
+        swings.join(habits, "hospital_code")
         .select(
             "hospital_code",
             "hospital_name",
             "network",
             *_AREAS.values(),
             basis.alias("basis"),
+            "own_days",
             *neighbour_counts,
             "search_interest",
             F.when(level.isNotNull(), minutes_from_log(level)).alias("estimated_minutes"),
         )
-        .fillna(0, neighbour_counts)
+        .fillna(0, ["own_days", *neighbour_counts])
         .withColumn("estimated_severity", wait_severity(F.col("estimated_minutes"), unknown=None))
     )
 
 
-def _fit_levels(known: DataFrame) -> tuple[DataFrame, Column]:
-    """The hospitals with what their neighbours show, and the level that this suggests for each."""
-    usual = known.agg(F.count("level"), F.avg("level"), F.avg("search_interest"))
-    live, usual_level, usual_interest = usual.first()
-    surplus = F.col("level") - F.lit(usual_level)
-    examples = known
-    for area, column in _AREAS.items():
-        neighbours = _neighbours(known, surplus, area, column)
-        examples = lookup(examples, neighbours, [column, "network"])
-    examples = materialize(examples)
+def _hospital_days(readings: DataFrame, hospitals: DataFrame, settings: Settings) -> DataFrame:
+    """Each listed hospital's `level` by `age`, in periods of 24 hours back from now."""
+    seconds = seconds_between(F.col("scraped_at"), instant(settings.now))
+    age = F.greatest(F.ceil(seconds / _SECONDS_PER_DAY) - 1, F.lit(0)).alias("age")
+    return (
+        wait_totals(readings.where(F.col("scraped_at") <= instant(settings.now)), age)
+        .join(hospitals, "hospital_code", "left_semi")
+        .withColumn("level", log_wait(F.col("total_wait") / F.col("readings")))
+        .select("hospital_code", "age", "level")
+    )
 
-    features = [
-        # Dividing by one more than their number trusts a lone neighbour only halfway.
-        *(F.col(f"{area}_surplus") / (F.col(f"{area}_neighbours") + 1) for area in _AREAS),
-        (F.col("search_interest") - F.lit(usual_interest)) / 100,
-    ]
-    # The fewer hospitals there are to learn from, the closer the estimate stays to their mean.
-    expected_surplus = fit_predictor(examples, features, surplus, ridge=1 / (live + 1))
-    return examples, F.lit(usual_level) + expected_surplus
 
+def _centred(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add `name`: the value less its mean over the rows of the same age."""
+    means = rows.groupBy("age").agg(F.avg(value).alias("mean"))
+    return lookup(rows, means, ["age"]).withColumn(name, value - F.col("mean")).drop("mean")
 
-def _current_state(
-    hospitals: DataFrame, readings: DataFrame, metrics: DataFrame, settings: Settings
-) -> DataFrame:
-    """Every hospital with its unit's recent `search_interest` and, if it is live, its `level`."""
-    is_live = F.col("scraped_at").between(instant(settings.now - _LIVE_SPAN), instant(settings.now))
-    levels = wait_totals(readings.where(is_live)).select(
-        "hospital_code", log_wait(F.col("total_wait") / F.col("readings")).alias("level")
-    )
-    searches = (
-        daily_reports(metrics, "search_interest")
-        .where(F.datediff(F.lit(settings.today), "report_date").between(1, _SEARCH_DAYS))
-        .groupBy("phu_id")
-        .agg(F.avg("search_interest").alias("search_interest"))
-    )
-    return lookup(hospitals.join(levels, "hospital_code", "left"), searches, ["phu_id"])
+
+def _habits(days: DataFrame) -> DataFrame:
+    surpluses = _centred(days, F.col("level"), "surplus").groupBy("hospital_code")
+    return surpluses.agg(F.avg("surplus").alias("habit"), F.count("*").alias("own_days"))
+
+
+def _search_surplus(metrics: DataFrame, settings: Settings) -> DataFrame:
+    """By unit and age, the last week's `search_interest` and how far it exceeds other units'."""
+    interest = {"search_interest": (F.col("search_interest"), _SEARCH_LAGS)}
+    weeks = lagged_means(daily_reports(metrics, "search_interest"), interest)
+    aged = weeks.withColumn("age", F.datediff(F.lit(settings.today), "day").cast("bigint"))
+    return _centred(aged.drop("day"), F.col("search_interest") / 100, "search_surplus")
 
 
-def _neighbours(known: DataFrame, surplus: Column, area: str, column: str) -> DataFrame:
-    """Per area and network, the count and summed surplus of the other networks' live hospitals.
+def _likely_habits(known: DataFrame, trust: float) -> DataFrame:
+    """A hospital's own habit, with what its neighbours suggest counting as one more day."""
+    examples, features = _with_neighbours(known, "habit")
+    suggested = trust * fit_predictor(examples, features, F.col("habit"), ridge=1e-3)
+    own_days, habit = (F.coalesce(name, F.lit(0)) for name in ("own_days", "habit"))
+    likely = (own_days * habit + suggested) / (own_days + 1)
+    return examples.select("hospital_code", likely.alias("likely_habit"))
 
-    These are the area's totals less the network's own, so hospitals are never paired.
+
+def _likely_swings(
+    known: DataFrame, days: DataFrame, searches: DataFrame, trust: float
+) -> DataFrame:
+    """Today's `likely_swing` at the hospitals that have no level today."""
+    today = known.select("hospital_code", F.lit(0).cast("bigint").alias("age"))
+    panel = days.join(today, ["hospital_code", "age"], "full").join(known, "hospital_code")
+    panel = _centred(panel, F.col("level") - F.col("habit"), "swing")
+    panel = materialize(lookup(panel, searches, ["phu_id", "age"]))
+    examples, features = _with_neighbours(panel, "swing", ["age"])
+    features.append(F.col("search_surplus"))
+    likely = trust * fit_predictor(examples, features, F.col("swing"), ridge=1e-3)
+    return examples.where(~filled("level")).withColumn("likely_swing", likely)
+
+
+def _with_neighbours(
+    rows: DataFrame, value: str, within: Sequence[str] = ()
+) -> tuple[DataFrame, list[Column]]:
+    """The rows with their neighbours in other networks counted, and those neighbours' mean values.
+
+    These come from each area's totals less the network's own, so hospitals are never paired.
     """
-    own = known.groupBy(column, "network").agg(
-        F.count(surplus).alias("live"), F.coalesce(F.sum(surplus), F.lit(0.0)).alias("surplus")
-    )
-    whole = own.groupBy(column).agg(
-        F.sum("live").alias("all_live"), F.sum("surplus").alias("all_surplus")
-    )
-    return lookup(own, whole, [column], "inner").select(
-        column,
-        "network",
-        (F.col("all_live") - F.col("live")).alias(f"{area}_neighbours"),
-        (F.col("all_surplus") - F.col("surplus")).alias(f"{area}_surplus"),
-    )
+    examples, features = rows, []
+    for area, column in _AREAS.items():
+        place, neighbours, total = [column, *within], f"{area}_neighbours", f"{area}_total"
+        own = rows.groupBy(*place, "network").agg(
+            F.count(value).alias("count"), F.coalesce(F.sum(value), F.lit(0.0)).alias("sum")
+        )
+        whole = own.groupBy(*place).agg(F.sum("count").alias("counts"), F.sum("sum").alias("sums"))
+        others = lookup(own, whole, place, "inner").select(
+            *place,
+            "network",
+            (F.col("counts") - F.col("count")).alias(neighbours),
+            (F.col("sums") - F.col("sum")).alias(total),
+        )
+        examples = lookup(examples, others, [*place, "network"])
+        # Dividing by one more than their number trusts a lone neighbour only halfway.
+        features.append(F.col(total) / (F.col(neighbours) + 1))
+    return materialize(examples), features

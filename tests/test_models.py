@@ -3,14 +3,20 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fluvane.operators.logistic import logistic_trend
+from fluvane.operators.shapes import stack
 from fluvane.plans.emergency import service
 from fluvane.plans.forecasts import beds, queries, surges, untracked, waits
 from fluvane.plans.units import positivity
+from fluvane.session import side_by_side
 from fluvane.sources.sql import unit_days
 from fluvane.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, at, day, dicts, frame, run_sql, stored, values
@@ -112,6 +118,14 @@ def test_surge_warnings(spark, request, tables):
         assert np.greater.outer(surging, calm).mean() > 0.95
 
 
+def test_the_forecasts_beat_their_baselines_at_an_earlier_cutoff_too(spark, medium_dir):
+    readings, hospitals, metrics = inputs(spark, medium_dir)
+    hours = waits.learned_forecast(readings, hospitals, metrics, at("2025-12-05"))
+    days = beds.forecast_beds(metrics, day("2025-11-23"))
+    assert error_ratio(hours, "forecast_minutes", "baseline_minutes", "actual_minutes") < 0.9
+    assert error_ratio(days, "forecast_beds", "baseline_beds", "actual_beds") < 0.8
+
+
 def test_later_data_does_not_change_the_wait_forecast(spark, small_dir):
     readings, hospitals, metrics = inputs(spark, small_dir)
     cutoff = at("2025-12-26 13:00")
@@ -172,25 +186,52 @@ def test_forecasts_from_a_single_observation_repeat_it(spark):
     assert values(warnings, "probability") == pytest.approx([0.5])
 
 
-def test_hidden_networks_are_estimated_better_than_by_the_overall_mean(spark, data_root):
-    readings, hospitals, metrics = inputs(spark, str(data_root / "sf0.1"))
-    hidden = hospitals.where("pmod(xxhash64(network), 4) = 0").select("hospital_code")
+@pytest.mark.parametrize(
+    ("scale", "hidden_quarters", "bar"), [
+        ("sf0.001", 4, 1.0), ("sf0.01", 4, 1.0), ("sf0.1", 1, 0.95)
+    ]
+)
+def test_hidden_networks_are_estimated_better_than_by_the_overall_mean(
+    spark, data_root, scale, hidden_quarters, bar
+):
+    readings, hospitals, metrics = inputs(spark, str(data_root / scale))
     actual = (
         service.plausible_readings(readings.where("scraped_at >= '2025-12-27'"))
         .groupBy("hospital_code")
         .agg(F.avg("wait_total_minutes").alias("actual"))
     )
-    shown = actual.join(hidden, "hospital_code", "left_anti")
+
+    def scored(quarter):
+        hidden = hospitals.where(f"pmod(xxhash64(network), 4) = {quarter}").select("hospital_code")
+        shown = actual.join(hidden, "hospital_code", "left_anti")
+        estimates = untracked.estimate_untracked(
+            readings.join(hidden, "hospital_code", "left_anti"), hospitals, metrics
+        )
+        not_shown = hospitals.join(shown, "hospital_code", "left_anti")
+        assert values(estimates, "hospital_code") == values(not_shown, "hospital_code")
+        assert None not in values(estimates, "estimated_minutes")
+        overall = F.lit(float(np.mean(values(shown, "actual"))))
+        return estimates.join(actual, "hospital_code").withColumn("overall", overall)
+
+    # A quarter of a small sample is a handful of hospitals, so there each is hidden in turn.
+    folds = side_by_side(spark, (partial(scored, it) for it in range(hidden_quarters)))
+    assert error_ratio(stack(folds), "estimated_minutes", "overall", "actual") < bar
+
+
+def test_a_hospital_whose_clock_stopped_long_ago_keeps_its_habit(spark):
+    clocks = [("slow", "2025-09-01", 185), ("quick", "2025-09-01", 35), ("quick", "2025-12-28", 85)]
+    rows = [
+        {"hospital_code": code, "scraped_at": at(date) - timedelta(it), "wait_total_minutes": wait}
+        for code, date, wait in clocks
+        for it in range(30)
+    ]
+    hospitals = frame(spark, "hospitals", [(it, it, it) for it in ("slow", "quick", "unknown")])
     estimates = untracked.estimate_untracked(
-        readings.join(hidden, "hospital_code", "left_anti"), hospitals, metrics
-    )
-    not_shown = hospitals.join(shown, "hospital_code", "left_anti")
-    assert values(estimates, "hospital_code") == values(not_shown, "hospital_code")
-    assert None not in values(estimates, "estimated_minutes")
-    scored = estimates.join(actual, "hospital_code").withColumn(
-        "overall", F.lit(float(np.mean(values(shown, "actual"))))
+        frame(spark, "ed_wait_times", stored(rows)), hospitals, frame(spark, "unit_metrics", [])
     )
-    assert error_ratio(scored, "estimated_minutes", "overall", "actual") < 0.95
+    (unknown, usual), (own, longer) = values(estimates, "basis", "estimated_minutes")
+    assert (unknown, own) == ("all_hospitals", "own_past")
+    assert longer > 1.8 * usual
 
 
 def test_without_any_live_hospital_nothing_is_estimated(spark, small_dir):
@@ -248,6 +289,13 @@ def test_growth_fits_converge_on_extreme_counts(spark):
         assert_most_likely(fit, units[fit["phu_id"]])
 
 
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    points = [{"t": 0, "trials": 999, "successes": 1}, {"t": 1, "trials": 999, "successes": 998}]
+    series = frame(spark, "points array<struct<t:int, trials:int, successes:int>>", [(points,)])
+    with pytest.raises(PySparkException, match="not converged in 2 steps"):
+        series.select(logistic_trend(F.col("points"), max_steps=2)).collect()
+
+
 def test_percentiles_are_within_their_rank_error(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     exact = """
