@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluvane.functions.logic import filled
-from fluvane.operators.newest import overall
 
 # Shards land on tasks by hash, so several small ones balance better than one large one.
 _SHARDS_PER_TASK = 8
@@ -35,18 +35,19 @@ def lookup(
 def shards_for(facts: DataFrame, key: str) -> Column:
     """Into how many shards a row's key should be split: 1, unless it outweighs a whole task.
 
-    This counts the facts by key. Fewer keys than there are tasks can each hold more than a task's
-    share of the rows, which bounds what is collected.
+    This counts the facts by key in one scan. Fewer keys than there are tasks can each hold more
+    than a task's share of the rows, which bounds what is collected.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task_loads = F.col("count") * tasks / overall(facts, F.count("*"))
-    hot = (
-        facts.groupBy(F.xxhash64(key).alias("key_hash"))
-        .count()
-        .where(task_loads > 1)
-        .select("key_hash", F.ceil(task_loads * _SHARDS_PER_TASK))
-        .collect()
-    )
+    # The row without a key holds the total, and no other is larger.
+    counts = facts.select(F.xxhash64(key).alias("key_hash")).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(tasks + 1))
+    per_task = largest.pop(None, 0) / tasks
+    hot = [
+        (key_hash, math.ceil(rows / per_task * _SHARDS_PER_TASK))
+        for key_hash, rows in largest.items()
+        if rows > per_task
+    ]
     if not hot:
         return F.lit(1)
     key_hashes, shards = (F.lit(list(column)).cast("array<bigint>") for column in zip(*hot))
