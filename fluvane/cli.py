@@ -16,8 +16,8 @@ from fluvane.plans.catalogue import packages
 from fluvane.plans.emergency import migration
 from fluvane.plans.loading import FAILED
 from fluvane.plans.operations import analyses, build, ingestion, reports, upkeep
-from fluvane.plans.quality import quarantine, suites
-from fluvane.plans.serving import exports, sync, weekly
+from fluvane.plans.quality import quarantine, runs
+from fluvane.plans.serving import cards, exports, sync, waits, weekly
 from fluvane.plans.wastewater.loads import latest_download
 from fluvane.plans.wastewater.refresh import refresh_weekly_mart
 from fluvane.registry import QUERIES
@@ -127,15 +127,16 @@ def _analyse(run: Run) -> None:
 
 def _refresh(run: Run) -> None:
     """Bring the weekly virus mart up to date, recomputing only the weeks that have changed."""
-    weeks = refresh_weekly_mart(run.warehouse, run.read("wastewater_surveillance"), run.settings)
+    weeks = refresh_weekly_mart(run.warehouse, run.settings)
     print(f"{len(weeks)} weeks recomputed")
 
 
 def _check(run: Run) -> bool:
     """Run the data tests; warnings pass, errors fail."""
-    tables = {name: run.read(name) for name in suites.TESTED_TABLES}
-    report = suites.run_suites(*suites.every_suite(tables, run.read("hospitals"), run.settings))
-    run.show(report.results)
+    models = runs.build_models(run.warehouse, run.read("hospitals"), run.settings)
+    report = runs.run_all_tests(run.warehouse, models, run.settings)
+    wanted = run.options.failing
+    run.show(runs.failing_rows(models, *wanted) if wanted else report.results)
     print(f"verdict: {report.verdict}")
     return report.passed
 
@@ -162,6 +163,25 @@ def _weekly(run: Run) -> None:
     print(f"{report.records_inserted} measurements added")
 
 
+def _waits(run: Run) -> None:
+    """Run the three-hourly cycle from all networks' pages to the served waits."""
+    delivered = run.read("wait_pages"), run.read("hospitals")
+    report = waits.refresh_waits(run.warehouse, *delivered, run.settings)
+    print(f"{report.records_inserted} readings added")
+
+
+def _cards(run: Run) -> None:
+    """Show the synced tables as the dashboard words and orders them."""
+    sections = ("current_week", "ed_current", "data_freshness")
+    served = {name: run.warehouse.table("serving", name).read() for name in sections}
+    run.show(cards.cards(served).orderBy("section", "position"))
+
+
+def _changes(run: Run) -> None:
+    """Show the rows that loads and upkeep have inserted, updated and deleted in a raw table."""
+    run.show(run.warehouse.raw(run.options.table).read_changes(run.options.after))
+
+
 def _dedupe(run: Run) -> None:
     """Keep only the newest row per natural key in the raw tables."""
     for done in upkeep.deduplicate_all(run.warehouse, run.settings):
@@ -211,7 +231,8 @@ def _tables(run: Run) -> None:
     """List the warehouse's tables, or the folders of older versions that may be expired."""
     for layer, name in run.warehouse.contents():
         table = run.warehouse.table(layer, name)
-        summary = f"{layer}.{name}  version {table.version}  {table.folders[-1]}"
+        place = table.folders[0] if len(table.folders) == 1 else table.path
+        summary = f"{layer}.{name}  version {table.version}  {place}"
         for line in table.unused_folders() if run.options.unused else [summary]:
             print(line)
 
@@ -263,10 +284,17 @@ def build_parser() -> argparse.ArgumentParser:
     command("build", _build).add_argument("names", nargs="*", metavar="mart")
     command("analyse", _analyse).add_argument("names", nargs="*", metavar="table")
     command("refresh", _refresh)
-    command("check", _check)
+    command("check", _check).add_argument(
+        "--failing", nargs=3, metavar=("MODEL", "COLUMN", "TEST"), help="show one test's rows"
+    )
     command("quarantine", _quarantine)
     command("sync", _sync)
     command("weekly", _weekly)
+    command("waits", _waits)
+    command("cards", _cards)
+    changed = command("changes", _changes)
+    changed.add_argument("table", choices=RAW)
+    changed.add_argument("--after", type=int, default=0, help="the last version already seen")
     command("dedupe", _dedupe)
     command("compact", _compact).add_argument("table", choices=RAW)
     command("migrate", _migrate)

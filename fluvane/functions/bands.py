@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fluvane.functions.numbers import quotient
+from fluvane.functions.numbers import quotient, rounded
 
 WAIT_SEVERITIES = ("Low", "Moderate", "High", "Critical")
 
@@ -51,3 +51,13 @@ def wait_label(minutes: Column) -> Column:
     """A wait as `2h 5m`, or as `45m` below an hour."""
     long_form = F.format_string("%dh %dm", quotient(minutes, 60), minutes % 60)
     return F.when(minutes >= 60, long_form).when(minutes < 60, F.format_string("%dm", minutes))
+
+
+def clock_label(hours: Column, minutes: Column) -> Column:
+    """A wait with both of its parts, as in `0h 45m`; null if one is unknown."""
+    return F.concat(hours.cast("string"), F.lit("h "), minutes.cast("string"), F.lit("m"))
+
+
+def load_label(load: Column) -> Column:
+    """A viral load with exactly two decimals, as in `1204.50`. Zero has no sign."""
+    return F.when(load.isNotNull(), F.format_string("%.2f", rounded(load, 2) + 0.0))

@@ -1,14 +1,16 @@
-"""Comparing two keyed snapshots."""
+"""Comparing two snapshots of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.functions.logic import all_of
 
+INSERT, UPDATE, DELETE, SAME = "insert", "update", "delete", "same"
+
 
 def compare(
     old: DataFrame, new: DataFrame, keys: Sequence[str], watched: Sequence[str]
@@ -21,13 +23,46 @@ def compare(
     before, after = F.col("old"), F.col("new")
     unchanged = all_of(before[column].eqNullSafe(after[column]) for column in watched)
     change = (
-        F.when(before.isNull(), "insert")
-        .when(after.isNull(), "delete")
-        .when(unchanged, "same")
-        .otherwise("update")
+        F.when(before.isNull(), INSERT)
+        .when(after.isNull(), DELETE)
+        .when(unchanged, SAME)
+        .otherwise(UPDATE)
     )
     return (
         old.select(*keys, F.struct("*").alias("old"))
         .join(new.select(*keys, F.struct("*").alias("new")), list(keys), "full")
         .withColumn("change", change)
     )
+
+
+def changed_rows(old: DataFrame, new: DataFrame, replaced_id: Column) -> DataFrame:
+    """Each `change` between snapshots in which a row keeps its `id` until it is replaced.
+
+    A change has the row's new columns, which are null if it was deleted, and its old ones in the
+    struct `before`. A new row with a `replaced_id` is an update of that row.
+    """
+    before = old.select(F.col("id").alias("origin"), F.struct("*").alias("before"))
+    after = new.withColumn("origin", F.coalesce(replaced_id, "id"))
+    change = (
+        F.when(F.col("before").isNull(), INSERT)
+        .when(F.col("id").isNull(), DELETE)
+        .when(F.col("id") != F.col("origin"), UPDATE)
+    )
+    paired = after.join(before, "origin", "full").withColumn("change", change)
+    return paired.where(F.col("change").isNotNull()).drop("origin")
+
+
+def deleted_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The `changed_rows` where rows were only removed. Of the new snapshot, only ids are read."""
+    gone = old.join(new.select("id"), "id", "left_anti")
+    return gone.select(F.lit(DELETE).alias("change"), F.struct(*old.columns).alias("before"))
+
+
+def signed_rows(changes: DataFrame) -> DataFrame:
+    """Changes as plain rows with `copies`: 1 for each new version, and -1 for each old one."""
+    change, columns = F.col("change"), changes.schema["before"].dataType.names
+    versions = F.array(
+        F.when(change != DELETE, F.struct(*columns).withField("copies", F.lit(1))),
+        F.when(change != INSERT, F.col("before").withField("copies", F.lit(-1))),
+    )
+    return changes.select(F.inline(versions)).where(F.col("copies").isNotNull())

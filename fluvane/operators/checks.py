@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.functions.dates import instant
-from fluvane.functions.logic import is_true
-from fluvane.operators.joins import lookup
-from fluvane.operators.newest import overall, rows_at_max
+from fluvane.functions.logic import filled, is_true
+from fluvane.operators.joins import lookup, salted_lookup, shards_for
+from fluvane.operators.newest import overall
+from fluvane.operators.shapes import stack
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -31,9 +32,13 @@ class Check(ABC):
     column: str
     severity: str = field(default=ERROR, kw_only=True)
 
-    @abstractmethod
+    def marks(self, rows: DataFrame) -> Column | None:
+        """Whether one of the rows is among the `failing_rows`; None if only a join can tell."""
+        return None
+
     def failing_rows(self, rows: DataFrame) -> DataFrame:
         """The rows to look at when the test fails."""
+        return rows.where(self.marks(rows))
 
 
 class RowCheck(Check):
@@ -46,8 +51,8 @@ class RowCheck(Check):
     def failures(self) -> Column:
         return F.count_if(self.offends())
 
-    def failing_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.offends())
+    def marks(self, rows: DataFrame) -> Column:
+        return self.offends()
 
 
 class ValueCheck(Check):
@@ -61,9 +66,6 @@ class ValueCheck(Check):
         values = rows.where(F.col(self.column).isNotNull()).groupBy(self.column)
         return self.offending_values(values.agg(F.count("*").alias("_copies")))
 
-    def failing_rows(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.offenders(rows), [self.column], "left_semi").select(*rows.columns)
-
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
@@ -100,8 +102,8 @@ class Recency(RowCheck):
     def failures(self) -> Column:
         return (~is_true(F.bool_or(~self.offends()))).cast("bigint")
 
-    def failing_rows(self, rows: DataFrame) -> DataFrame:
-        return rows_at_max(rows, self.column).where(self.offends())
+    def marks(self, rows: DataFrame) -> Column:
+        return self.offends() & (F.col(self.column) == overall(rows, F.max(self.column)))
 
 
 @dataclass(frozen=True)
@@ -113,6 +115,13 @@ class Unique(ValueCheck):
     def offending_values(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("_copies") > 1)
 
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        if rows.columns == [self.column]:
+            # The rows are nothing but their values, so the counts alone restore them.
+            repeats = F.array_repeat(self.column, F.col("_copies").cast("int"))
+            return self.offenders(rows).select(F.explode(repeats).alias(self.column))
+        return lookup(rows, self.offenders(rows), [self.column], "left_semi").select(*rows.columns)
+
 
 @dataclass(frozen=True)
 class AcceptedValues(ValueCheck):
@@ -122,7 +131,10 @@ class AcceptedValues(ValueCheck):
     values: Sequence[object]
 
     def offending_values(self, counts: DataFrame) -> DataFrame:
-        return counts.where(~F.col(self.column).isin(*self.values))
+        return counts.where(self.marks(counts))
+
+    def marks(self, rows: DataFrame) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
@@ -135,6 +147,12 @@ class ListedIn(ValueCheck):
     def offending_values(self, counts: DataFrame) -> DataFrame:
         return counts.join(self.table.select(self.column), self.column, "left_anti")
 
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        valued, listed = rows.where(filled(self.column)), self.table.select(self.column)
+        shards = shards_for(valued, self.column)
+        unlisted = salted_lookup(valued, listed, self.column, shards, rows.columns[0], "left_anti")
+        return unlisted.select(*rows.columns)
+
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per test, passed ones too, with its counts and its status."""
@@ -162,6 +180,25 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def failing_ids(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per test and `id` of a row that fails it. Tests that need no join share one pass."""
+
+    def name(check: Check) -> list[Column]:
+        return [F.lit(check.column).alias("column_name"), F.lit(check.test).alias("test")]
+
+    marked, apart = [], []
+    for check in checks:
+        if (mark := check.marks(rows)) is not None:
+            marked.append(F.when(mark, F.struct(*name(check))))
+        else:
+            narrow = rows.select(*dict.fromkeys(["id", check.column]))
+            apart.append(check.failing_rows(narrow).select(*name(check), "id"))
+    if marked:
+        failed = rows.select(F.array(*marked).alias("tests"), "id")
+        apart.append(failed.select(F.inline_outer("tests"), "id").where(filled("test")))
+    return stack(apart)
+
+
 def worst(statuses: Collection[str]) -> str:
     """The gravest of the statuses: `error`, `warn` or `pass`."""
     return next((status for status in (ERROR, WARN) if status in statuses), PASS)

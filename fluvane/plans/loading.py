@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -62,8 +63,22 @@ class LoadReport:
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """The rows, and a function that tells how many there were once a job has run over them."""
     observation = Observation()
-    observed = rows.observe(observation, F.count("*").alias("rows"))
-    return observed, lambda: observation.get.get("rows", 0)
+
+    def count() -> int:
+        try:
+            return observation.get["rows"]
+        except (KeyError, Py4JJavaError):
+            # When no row reaches a shuffle, Spark drops all that fed it, the observation included.
+            return rows.count()
+
+    return rows.observe(observation, F.count("*").alias("rows")), count
+
+
+def last_id(table: Table) -> int:
+    """The highest id that the table has used."""
+    if "last_id" in table.notes:
+        return table.notes["last_id"]
+    return table.read().agg(F.max("id")).first()[0] or 0
 
 
 def new_ids(table: Table, serial: Column | None = None) -> Column:
@@ -73,10 +88,10 @@ def new_ids(table: Table, serial: Column | None = None) -> Column:
     given, which must be unique among the rows and not negative.
     """
     if "last_id" in table.notes or not table.exists:
-        last_id = F.lit(table.notes.get("last_id", 0)).cast("bigint")
+        highest = F.lit(table.notes.get("last_id", 0)).cast("bigint")
     else:
-        last_id = F.coalesce(overall(table.read(), F.max("id")), F.lit(0))
-    return last_id + 1 + (F.monotonically_increasing_id() if serial is None else serial)
+        highest = F.coalesce(overall(table.read(), F.max("id")), F.lit(0))
+    return highest + 1 + (F.monotonically_increasing_id() if serial is None else serial)
 
 
 def append_with_ids(table: Table, rows: DataFrame, serial: Column | None = None) -> int:

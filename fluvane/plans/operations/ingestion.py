@@ -8,6 +8,7 @@ from fluvane.plans.archive.loads import load_outbreaks, load_school_cases
 from fluvane.plans.loading import LoadReport, run_logged
 from fluvane.plans.scraping.loads import load_coded_pages, load_networks
 from fluvane.plans.units.reports import snapshot_region
+from fluvane.plans.wastewater.files import load_files
 from fluvane.plans.wastewater.loads import latest_download, load_new_weeks, merge_revisions
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources.tables import read_table
@@ -15,7 +16,7 @@ from fluvane.sources.warehouse import Warehouse
 
 # What `all` runs, in this order, and the loads that run only by name.
 REGULAR_LOADS = ("school_cases", "outbreaks", "wastewater_surveillance", "ed_wait_times")
-FURTHER_LOADS = ("wastewater_revisions", "ed_all_networks", "region_metrics")
+FURTHER_LOADS = ("wastewater_revisions", "wastewater_files", "ed_all_networks", "region_metrics")
 
 
 def run_loads(
@@ -45,6 +46,8 @@ def _load(warehouse: Warehouse, data_dir: str, dataset: str, settings: Settings)
             return load_new_weeks(warehouse, latest_download(read("wastewater_feed")), settings)
         case "wastewater_revisions":
             return merge_revisions(warehouse, latest_download(read("wastewater_feed")), settings)
+        case "wastewater_files":
+            return load_files(warehouse, read("wastewater_feed"), settings)
         case "ed_wait_times":
             return load_coded_pages(warehouse, read("wait_pages"), read("hospitals"), settings)
         case "ed_all_networks":

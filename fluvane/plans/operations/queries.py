@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fluvane.operators.shapes import stack
 from fluvane.plans.loading import LoadReport
 from fluvane.plans.operations import build, ingestion, reports, upkeep
-from fluvane.schemas import NATURAL_KEYS
+from fluvane.schemas import MEASUREMENT_KEY, NATURAL_KEYS
 from fluvane.sources.tables import read_table, read_tables
 from fluvane.sources.warehouse import Warehouse
 
@@ -52,6 +52,27 @@ def deduplicate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def capture_raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wastewater row that a cleaning, a merge and a load insert, update or delete."""
+    name = "wastewater_surveillance"
+    warehouse = Warehouse.working_copy(spark, data_dir, name)
+    versions = upkeep.revise_wastewater(warehouse, read_table(spark, data_dir, "wastewater_feed"))
+    before = F.col("before")
+    return (
+        warehouse.raw(name)
+        .read_changes()
+        .select(
+            F.array_position(F.lit(versions), F.col("version")).cast("int").alias("commit_no"),
+            "change",
+            before.id.alias("stored_id"),
+            "line_id",
+            *(F.coalesce(part, before[part]).alias(part) for part in MEASUREMENT_KEY),
+            before.viral_load_avg.alias("old_load"),
+            F.col("viral_load_avg").alias("new_load"),
+        )
+    )
+
+
 def run_all_ingestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the regular loads twice on a warehouse without school cases; report on both runs."""
     stored = ("outbreaks", "wastewater_surveillance", "ed_wait_times")

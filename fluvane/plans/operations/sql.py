@@ -105,3 +105,16 @@ DEDUPLICATE_RAW_TABLES = f"""
 UNION ALL {_survivors("school_cases", "school_name, reported_date")}
 UNION ALL {_survivors("outbreaks", "outbreak_id")}
 """
+
+CAPTURE_RAW_CHANGES = f"""
+WITH {wastewater.THREE_COMMITS}
+SELECT 1 AS commit_no, 'delete' AS change, id AS stored_id, NULL::BIGINT AS line_id,
+       {wastewater.KEY}, viral_load_avg AS old_load, NULL::DOUBLE AS new_load
+FROM wastewater_surveillance ANTI JOIN cleaned USING (id)
+UNION ALL
+SELECT 2, if(stored_id IS NULL, 'insert', 'update'), stored_id, line_id, {wastewater.KEY}, old_load,
+       viral_load_avg
+FROM revisions
+UNION ALL
+SELECT 3, 'insert', NULL, line_id, {wastewater.KEY}, NULL, viral_load_avg FROM appended
+"""

@@ -9,14 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluvane.functions.logic import filled
+from fluvane.operators.changes import INSERT, deleted_rows
 from fluvane.operators.newest import newest_per_key
 from fluvane.plans.operations.build import build_marts
-from fluvane.schemas import LOAD_ORDER, NATURAL_KEYS, RAW, WEEK
+from fluvane.plans.wastewater import loads
+from fluvane.schemas import LOAD_ORDER, NATURAL_KEYS, RAW
 from fluvane.session import side_by_side
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources.tables import has_table, table_path
-from fluvane.sources.warehouse import Warehouse, periods_of
+from fluvane.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +63,11 @@ def deduplicate(warehouse: Warehouse, name: str) -> Deduplication:
     cleaned = newest_per_key(stored, NATURAL_KEYS[name], LOAD_ORDER, copies_removed=other_copies)
     notes = {
         "copies_removed": F.coalesce(F.sum("copies_removed"), F.lit(0)),
-        "clean_until_id": highest_id,
+        "clean_version": table.version + 1,
         # So that later loads never give out the id of a removed row again.
         "last_id": table.notes.get("last_id", highest_id),
     }
-    written = table.replace(cleaned, notes, only_if=adds_up)
+    written = table.replace(cleaned, notes, adds_up, changes=partial(deleted_rows, stored))
     if not adds_up(written):
         raise RuntimeError(f"{name} has {rows_before} rows, but cleaning it gave {written}")
     log.info("%s: %d rows before, %d after", name, rows_before, written["rows"])
@@ -77,15 +78,39 @@ def deduplicate(warehouse: Warehouse, name: str) -> Deduplication:
 
 def deduplicate_new_weeks(warehouse: Warehouse) -> None:
     """Clean the wastewater weeks that have had rows added since the table was last cleaned."""
-    name = "wastewater_surveillance"
-    table = warehouse.raw(name)
-    if "clean_until_id" not in table.notes:
-        deduplicate(warehouse, name)
+    table = warehouse.raw(loads.TABLE)
+    if "clean_version" not in table.notes:
+        deduplicate(warehouse, loads.TABLE)
         return
-    added = table.read().where((F.col("id") > table.notes["clean_until_id"]) & filled(*WEEK))
-    if weeks := periods_of(added, WEEK):
-        cleaned = newest_per_key(table.read_periods(WEEK, weeks), NATURAL_KEYS[name], LOAD_ORDER)
-        table.replace_periods(cleaned, WEEK, weeks, {"clean_until_id": table.notes["last_id"]})
+    added = table.read_changes(after=table.notes["clean_version"]).where(F.col("change") == INSERT)
+    if weeks := table.periods_of(added):
+        stored = table.read(weeks)
+        table.replace(
+            newest_per_key(stored, NATURAL_KEYS[loads.TABLE], LOAD_ORDER),
+            {"clean_version": table.version + 1},
+            periods=weeks,
+            changes=partial(deleted_rows, stored),
+        )
+
+
+def revise_wastewater(
+    warehouse: Warehouse, lines: DataFrame, settings: Settings = DEFAULTS
+) -> list[int]:
+    """Catch up on two downloads: clean the raw table, merge the first, append the latest's weeks.
+
+    Returns the table's version after each of the three steps.
+    """
+    first, latest = loads.first_download(lines), loads.latest_download(lines)
+    steps = (
+        partial(deduplicate, warehouse, loads.TABLE),
+        partial(loads.merge_revisions, warehouse, first, settings, keep_unkeyed=True),
+        partial(loads.load_new_weeks, warehouse, latest, settings),
+    )
+    versions = []
+    for step in steps:
+        step()
+        versions.append(warehouse.raw(loads.TABLE).version)
+    return versions
 
 
 def deduplicate_all(warehouse: Warehouse, settings: Settings = DEFAULTS) -> list[Deduplication]:

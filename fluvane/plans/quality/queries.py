@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluvane.operators.shapes import stack
-from fluvane.plans.quality import quarantine, suites, targets
+from fluvane.plans.quality import quarantine, runs, suites, targets
 from fluvane.sources.tables import read_table, read_tables
 from fluvane.sources.warehouse import Warehouse
 
@@ -34,6 +34,14 @@ def check_staging_ed(spark: SparkSession, data_dir: str) -> DataFrame:
     return suites.run_suites(suite).results.select(*_STAGING_RESULTS)
 
 
+def run_all_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of all data tests on the raw, staging and mart layers, with one verdict."""
+    warehouse = Warehouse.working_copy(spark, data_dir, *suites.TESTED_TABLES)
+    models = runs.build_models(warehouse, read_table(spark, data_dir, "hospitals"))
+    results = runs.run_all_tests(warehouse, models).results
+    return results.select("layer", "model", *_STAGING_RESULTS, "run_passed")
+
+
 def staging_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every row behind a failing test of the two staging models."""
     measurements, readings, hospitals = read_tables(

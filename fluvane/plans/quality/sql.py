@@ -1,5 +1,6 @@
 """What the quality queries return, stated in DuckDB's SQL for the tests."""
 
+from fluvane.plans.emergency.sql import ED_CURRENT
 from fluvane.sources.sql import SEVERITY
 
 _LISTED = "SELECT hospital_code FROM hospitals"
@@ -46,8 +47,8 @@ def _recency(column: str, since: str, severity: str = "error") -> str:
     return _test("staging", column, "recency", stale, severity)
 
 
-CHECK_RAW_SOURCES = f"""
-SELECT * EXCLUDE (severity, rows_tested) FROM (
+_RAW_TESTS = f"""
+FROM (
     {_not_null(_WASTEWATER, "id", "epi_year", "epi_week", "virus_code", "viral_load_avg")}
     UNION ALL {_not_null(_READINGS, "id", "hospital_code", "wait_total_minutes")}
     UNION ALL {_not_null("school_cases", "id", "reported_date")}
@@ -62,6 +63,8 @@ SELECT * EXCLUDE (severity, rows_tested) FROM (
 )
 """
 
+CHECK_RAW_SOURCES = f"SELECT * EXCLUDE (severity, rows_tested) {_RAW_TESTS}"
+
 CHECK_STAGING_WASTEWATER = f"""
 WITH staging AS (FROM wastewater_surveillance WHERE province = 'Lakemark' AND epi_year >= 2024)
 SELECT * EXCLUDE (table_name, failing_rows) FROM (
@@ -88,6 +91,23 @@ SELECT * EXCLUDE (table_name, failing_rows) FROM (
 )
 """
 
+RUN_ALL_DATA_TESTS = f"""
+WITH ed_current AS ({ED_CURRENT}),
+results AS (
+    SELECT 'raw' AS layer, * {_RAW_TESTS}
+    UNION ALL BY NAME
+    SELECT 'staging' AS layer, 'stg_wastewater' AS table_name, * FROM ({CHECK_STAGING_WASTEWATER})
+    UNION ALL BY NAME
+    SELECT 'staging' AS layer, 'stg_ed_wait_times' AS table_name, * FROM ({CHECK_STAGING_ED})
+    UNION ALL BY NAME
+    SELECT 'mart' AS layer, *
+    FROM ({_values("ed_current", "wait_severity", "'Low', 'Moderate', 'High', 'Critical'")})
+)
+SELECT layer, table_name AS model, column_name, test, severity, failures, rows_tested, status,
+       bool_and(status <> 'error') OVER () AS run_passed
+FROM results
+"""
+
 
 def _failing(table: str, test: str, **conditions: str) -> str:
     return " UNION ALL ".join(

@@ -1,4 +1,4 @@
-"""The data tests of the raw tables and of the staging models."""
+"""The data tests of the raw tables, the staging models and the marts."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from fluvane.operators.checks import (
     NotNull,
     Recency,
     Unique,
+    failing_ids,
     run_checks,
     worst,
 )
@@ -56,15 +57,7 @@ class Suite:
 
     def failing_ids(self) -> DataFrame:
         """One row per test and `id` of a row that fails it."""
-        return stack(
-            check.failing_rows(self.rows).select(
-                F.lit(self.name).alias("table_name"),
-                F.lit(check.column).alias("column_name"),
-                F.lit(check.test).alias("test"),
-                "id",
-            )
-            for check in self.checks
-        )
+        return failing_ids(self.rows, self.checks).select(F.lit(self.name).alias("table_name"), "*")
 
 
 @dataclass(frozen=True)
@@ -89,17 +82,6 @@ def run_suites(*suites: Suite) -> CheckReport:
     return CheckReport(summary_frame(results.sparkSession, lines, ddl_of(results)), verdict)
 
 
-def every_suite(
-    tables: Mapping[str, DataFrame], hospitals: DataFrame, settings: Settings = DEFAULTS
-) -> list[Suite]:
-    """The suites of the raw tables and of the staging models built from them."""
-    return [
-        *raw_suites(tables, hospitals, settings),
-        wastewater_suite(tables["wastewater_surveillance"], settings),
-        readings_suite(tables["ed_wait_times"], hospitals, settings),
-    ]
-
-
 def raw_suites(
     tables: Mapping[str, DataFrame], hospitals: DataFrame, settings: Settings = DEFAULTS
 ) -> list[Suite]:
@@ -147,3 +129,8 @@ def readings_suite(raw: DataFrame, hospitals: DataFrame, settings: Settings = DE
         Recency("scraped_at", settings.now - timedelta(hours=6)),
     )
     return Suite("staging_ed_wait_times", emergency.staging(raw), checks)
+
+
+def current_waits_suite(mart: DataFrame) -> Suite:
+    """What must hold for the built mart of current waits."""
+    return Suite("ed_current", mart, [AcceptedValues("wait_severity", WAIT_SEVERITIES)])

@@ -78,6 +78,10 @@ def _load(
     readings, fetched = counted(to_readings(parsed))
     if earlier is not None:
         readings = readings.join(earlier, ["page_id", "hospital_name"], "left_anti")
+    # Ids are given in this order, so of two copies of a reading the later page's is the newer.
+    readings = readings.repartition("hospital_name", "scraped_at").sortWithinPartitions(
+        "page_id", "hospital_name", "hospital_code"
+    )
     lineage = {
         "source_file": F.lit(f"{tag}{settings.now:%Y%m%d_%H%M%S}"),
         "raw_json": to_json_object(F.struct(*_SOURCE_FIELDS)),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.functions.documents import to_json_object
+from fluvane.operators.ordering import with_position
 from fluvane.plans.emergency.marts import longest_wait_first
 from fluvane.plans.serving.sync import ed_status
 from fluvane.session import side_by_side
@@ -24,6 +25,13 @@ def export_json(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
     return export
 
 
+def in_file_order(export: Table) -> DataFrame:
+    """Each `payload` of an export with its `position` from 1, as a reader of the files meets it."""
+    order = ("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = export.read().withColumn("place", F.struct(*order))
+    return with_position(lines, "position", ["place"]).drop("place")
+
+
 def export_ed_status(warehouse: Warehouse) -> Table:
     """Export the current emergency status straight from the raw readings, longest wait first."""
     status = ed_status(warehouse.raw("ed_wait_times").read())

@@ -8,11 +8,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluvane.functions.logic import filled
 from fluvane.operators.shapes import add_missing_columns, stack
-from fluvane.plans.serving import exports, sync, weekly
+from fluvane.plans.emergency.marts import WAIT_COLUMNS
+from fluvane.plans.serving import cards, exports, sync, waits, weekly
 from fluvane.plans.wastewater.loads import latest_download
+from fluvane.plans.wastewater.marts import staging
+from fluvane.schemas import WEEK
 from fluvane.settings import DEFAULTS
-from fluvane.sources.tables import read_table
+from fluvane.sources.tables import read_table, read_tables
 from fluvane.sources.warehouse import Warehouse
 
 # What each serving table lists, and its headline figure.
@@ -56,19 +60,48 @@ def export_ed_status_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the five serving tables, export them as JSON, and return every exported object."""
+    """Sync the five serving tables, export them as JSON, and return each object with its place."""
     warehouse = Warehouse.working_copy(spark, data_dir, *sync.SOURCE_TABLES)
     sync.sync_tables(warehouse)
     sync.sync_history(warehouse)
     return stack(
-        export.read().select(F.lit(name).alias("table_name"), "payload")
+        exports.in_file_order(export).select(F.lit(name).alias("table_name"), "position", "payload")
         for name, export in exports.export_dashboard(warehouse).items()
     )
 
 
+def dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The virus cards, hospital cards and freshness rows, worded and ordered for the page."""
+    sources = read_tables(spark, data_dir, *sync.SOURCE_TABLES)
+    return cards.cards(sync.served_rows(*sources.values()))
+
+
 def refresh_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the weekly cycle on the latest download, and return the trends that it publishes."""
+    """Run the weekly cycle, and return the rebuilt trends from the chart's first week on."""
     warehouse = Warehouse.working_copy(spark, data_dir, "wastewater_surveillance")
     download = latest_download(read_table(spark, data_dir, "wastewater_feed"))
     weekly.refresh_dashboard(warehouse, download)
-    return warehouse.table("serving", weekly.TRENDS_TABLE).read().drop("prev_week_avg", "synced_at")
+
+    key = [*WEEK, "virus_name"]
+    year, season = F.col("epi_year"), DEFAULTS.season_year
+    has_begun = (year > season) | (F.col("epi_week") >= DEFAULTS.chart_first_week)
+    is_shown = filled(*key) & (year >= season) & has_begun
+    measurements = staging(warehouse.raw("wastewater_surveillance").read()).where(is_shown)
+    sites = measurements.groupBy(*key).agg(F.count_distinct("location").alias("sites_reporting"))
+    mart = warehouse.table("surveillance", "viral_trends").read()
+    served = warehouse.table("serving", "viral_trends").read()
+    flags = served.select(*key, F.lit(True).alias("served"))
+    return sites.join(mart, key).join(flags, key, "left").fillna(False, "served")
+
+
+def refresh_pages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the emergency cycle as of the newest fetch, and return the rows that it serves."""
+    warehouse = Warehouse.working_copy(spark, data_dir, "ed_wait_times")
+    pages, hospitals = read_tables(spark, data_dir, "wait_pages", "hospitals").values()
+    now = pages.agg(F.max("fetched_at")).first()[0] or DEFAULTS.now
+    waits.refresh_waits(warehouse, pages, hospitals, replace(DEFAULTS, now=now))
+    shown = ("hospital_name", "scraped_at", *WAIT_COLUMNS, "wait_severity")
+    return stack(
+        warehouse.table("serving", name).read().select(F.lit(name).alias("table_name"), *shown)
+        for name in ("ed_current", "ed_history")
+    )

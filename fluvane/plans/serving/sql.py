@@ -54,7 +54,37 @@ WITH cleaned AS (
     )
     {first_by(wastewater.KEY, "line_id DESC NULLS LAST, ingested_at DESC, id DESC")}
 )
-SELECT * EXCLUDE (prev_week_avg)
-FROM ({wastewater.trends_of("cleaned", "epi_week BETWEEN 1 AND 53 AND virus_name IS NOT NULL")})
-WHERE epi_year * 100 + epi_week >= 202548
+SELECT *, epi_year = 2025 AS served
+FROM ({wastewater.trends_of("cleaned")})
+WHERE epi_week IS NOT NULL AND virus_name IS NOT NULL
+  AND (epi_year > 2025 OR epi_year = 2025 AND epi_week >= 48)
+"""
+
+DASHBOARD_CARDS = f"""
+WITH freshness AS (
+    SELECT 'WASTEWATER_SURVEILLANCE' AS dataset, count(*) AS records, max(week_start) AS latest
+    FROM wastewater_surveillance
+    UNION ALL
+    SELECT 'ED_WAIT_TIMES', count(*), max(scraped_at)::DATE FROM ed_wait_times
+),
+cards AS (
+    SELECT 'current_week' AS section, virus_name AS title,
+           printf('%.2f', avg_viral_load) AS value_label,
+           load_band || ' | ' || sites_reporting || ' sites' AS status_label, load_band AS band,
+           NULL AS wait
+    FROM ({wastewater.CURRENT_WEEK_SUMMARY})
+    WHERE virus_name IS NOT NULL
+    UNION ALL
+    SELECT 'ed_current', hospital_name, wait_hours || 'h ' || wait_minutes || 'm', wait_severity,
+           wait_severity, wait_total_minutes
+    FROM ({_ED_STATUS})
+    UNION ALL
+    SELECT 'data_freshness', dataset, format('{{:,}}', records), coalesce(latest::VARCHAR, 'N/A'),
+           NULL, NULL
+    FROM freshness
+)
+SELECT section,
+       row_number() OVER (PARTITION BY section ORDER BY wait DESC NULLS LAST, title) AS position,
+       title, value_label, status_label, 'status-' || replace(lower(band), ' ', '-') AS status_class
+FROM cards
 """

@@ -15,6 +15,7 @@ from fluvane.plans.operations.reports import data_freshness
 from fluvane.plans.wastewater import marts as wastewater
 from fluvane.session import side_by_side
 from fluvane.settings import DEFAULTS, Settings
+from fluvane.sources.periods import day_number
 from fluvane.sources.warehouse import Table, Warehouse
 
 SOURCE_TABLES = ("wastewater_surveillance", "ed_wait_times")
@@ -33,20 +34,21 @@ def ed_status(readings: DataFrame) -> DataFrame:
     return newest_per_key(named, ["hospital_name"], ["id"])
 
 
+def charted_trends(trends: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The trends that are served. Filtering after the comparison keeps the first week's change."""
+    in_season = F.col("epi_year") == settings.season_year
+    is_charted = in_season & (F.col("epi_week") >= settings.chart_first_week)
+    return trends.where(filled("virus_name") & is_charted)
+
+
 def served_rows(
     measurements: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
 ) -> dict[str, DataFrame]:
     """What each of the four serving tables should hold now."""
-    trends = wastewater.viral_trends(measurements, settings)
-    # Filtering after the comparison lets the chart's first week keep its change.
-    is_charted = (F.col("epi_year") == settings.season_year) & (
-        F.col("epi_week") >= settings.chart_first_week
-    )
-    is_named = filled("virus_name")
     return {
-        "current_week": wastewater.current_week(measurements, settings).where(is_named),
+        "current_week": wastewater.current_week(measurements, settings).where(filled("virus_name")),
         "ed_current": ed_status(readings),
-        "viral_trends": trends.where(is_named & is_charted),
+        "viral_trends": charted_trends(wastewater.viral_trends(measurements, settings), settings),
         "data_freshness": data_freshness(dict(zip(SOURCE_TABLES, (measurements, readings)))),
     }
 
@@ -71,7 +73,20 @@ def history_table(warehouse: Warehouse) -> Table:
     return warehouse.table("serving", "ed_history", _HISTORY_SCHEMA)
 
 
+def last_day_of_readings(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+    """The raw readings from the day on which the served history begins; older days stay shut."""
+    first_day = (settings.now - emergency.HISTORY_SPAN).date()
+    return warehouse.raw("ed_wait_times").read_since(day_number(first_day))
+
+
 def sync_history(warehouse: Warehouse, settings: Settings = DEFAULTS) -> int:
+    """`merge_history` with the readings that had been loaded by now."""
+    is_loaded = F.col("ingested_at") <= instant(settings.now)
+    readings = last_day_of_readings(warehouse, settings).where(is_loaded)
+    return merge_history(warehouse, readings, settings)
+
+
+def merge_history(warehouse: Warehouse, readings: DataFrame, settings: Settings = DEFAULTS) -> int:
     """Drop expired readings from the served history and add missing ones; return its new size.
 
     A reading that has been shown never changes, even if a corrected copy is loaded later.
@@ -79,8 +94,7 @@ def sync_history(warehouse: Warehouse, settings: Settings = DEFAULTS) -> int:
     history, now = history_table(warehouse), instant(settings.now)
     horizon = instant(settings.now - emergency.HISTORY_SPAN)
     kept = history.read().where(F.col("scraped_at") >= horizon)
-    loaded = warehouse.raw("ed_wait_times").read().where(F.col("ingested_at") <= now)
-    recent = emergency.recent_readings(loaded, emergency.WAIT_COLUMNS, settings.now)
+    recent = emergency.recent_readings(readings, emergency.WAIT_COLUMNS, settings.now)
     missing = recent.join(kept, ["hospital_name", "scraped_at"], "left_anti")
     added = emergency.with_severity(missing).withColumn("synced_at", now)
     return history.replace(kept.unionByName(added))["rows"]

@@ -3,38 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fluvane.functions.logic import filled
 from fluvane.plans.loading import LoadReport
 from fluvane.plans.operations.upkeep import deduplicate_new_weeks
 from fluvane.plans.quality.suites import run_suites, wastewater_suite
-from fluvane.plans.serving.sync import publish
+from fluvane.plans.serving.sync import charted_trends, publish
 from fluvane.plans.wastewater import loads, marts
-from fluvane.schemas import PLAUSIBLE_WEEKS
-from fluvane.session import side_by_side
+from fluvane.session import cached, side_by_side
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources.warehouse import Warehouse
 
-TRENDS_TABLE = "weekly_trends"
-
-
-def dashboard_trends(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Trends of real weeks and named viruses, from the chart's first week into the new year."""
-    year, week = F.col("epi_year"), F.col("epi_week")
-    is_usable = week.between(*PLAUSIBLE_WEEKS) & filled("virus_name")
-    usable = marts.staging(raw, settings).where(is_usable)
-    means = marts.weekly_means(usable, F.count_distinct("location").alias("sites_reporting"))
-    is_charted = (year > settings.season_year) | (
-        (year == settings.season_year) & (week >= settings.chart_first_week)
-    )
-    return marts.week_over_week(means).where(is_charted)
-
 
 def refresh_dashboard(
     warehouse: Warehouse, download: DataFrame, settings: Settings = DEFAULTS
 ) -> LoadReport:
-    """Load new weeks, drop duplicates, record the data tests and publish the trends.
+    """Load new weeks, drop duplicates, record the data tests, and rebuild and serve the trends.
 
     Each step is atomic and changes nothing when repeated, so after a stop the cycle is simply run
     again. Failing tests are recorded in `ops.wastewater_checks` and do not hold the trends back.
@@ -48,7 +31,10 @@ def refresh_dashboard(
         warehouse.table("ops", "wastewater_checks").replace(checks.results)
 
     def publish_trends() -> None:
-        publish(warehouse, TRENDS_TABLE, dashboard_trends(raw, settings), settings)
+        trends = marts.viral_trends(raw, settings)
+        with cached(trends):
+            warehouse.table("surveillance", "viral_trends").replace(trends)
+            publish(warehouse, "viral_trends", charted_trends(trends, settings), settings)
 
     side_by_side(warehouse.spark, [record_checks, publish_trends])
     return report

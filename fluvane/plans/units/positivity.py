@@ -13,6 +13,8 @@ from fluvane.operators.logistic import logistic_trend, sigmoid
 from fluvane.plans.units.reports import daily_reports
 from fluvane.settings import DEFAULTS, Settings
 
+MOVING_REPORTS = 7
+
 _TEST_COLUMNS = ("total_tests", "positive_tests", "positivity")
 
 
@@ -109,4 +111,4 @@ def _by_date(unit: str) -> WindowSpec:
 
 
 def _moving_mean(unit: str) -> Column:
-    return F.avg("positivity").over(_by_date(unit).rowsBetween(-6, 0))
+    return F.avg("positivity").over(_by_date(unit).rowsBetween(1 - MOVING_REPORTS, 0))

@@ -1,7 +1,8 @@
 """Getting wastewater downloads into the raw table.
 
 A download repeats the last weeks, with late and corrected measurements. `load_new_weeks` takes
-only the weeks after the newest stored one; `merge_revisions` brings in the rest as well.
+only the weeks after the newest stored one; `merge_revisions` brings in the rest as well. These
+loads read fields by their place, and fail if a file's header shows other columns than usual.
 """
 
 from __future__ import annotations
@@ -12,16 +13,16 @@ from pyspark.sql import functions as F
 from fluvane.functions.dates import instant
 from fluvane.functions.logic import filled
 from fluvane.functions.text import display_name
-from fluvane.operators.changes import compare
+from fluvane.operators.changes import INSERT, SAME, UPDATE, changed_rows, compare
 from fluvane.operators.newest import newest_per_key, overall, rows_at_max, rows_at_min
 from fluvane.operators.shapes import conform
-from fluvane.plans.loading import LoadReport, append_raw, counted, new_ids, set_aside
+from fluvane.plans.loading import LoadReport, append_raw, counted, last_id, new_ids, set_aside
 from fluvane.plans.wastewater.marts import LOADS
 from fluvane.schemas import LOAD_ORDER, MEASUREMENT_KEY, WEEK
 from fluvane.session import side_by_side
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources import feed
-from fluvane.sources.warehouse import Warehouse, periods_of
+from fluvane.sources.warehouse import Warehouse
 
 TABLE = "wastewater_surveillance"
 
@@ -63,43 +64,51 @@ def load_new_weeks(
 
 
 def merge_revisions(
-    warehouse: Warehouse, download: DataFrame, settings: Settings = DEFAULTS
+    warehouse: Warehouse,
+    download: DataFrame,
+    settings: Settings = DEFAULTS,
+    keep_unkeyed: bool = False,
 ) -> LoadReport:
     """Merge a download into the raw table, leaving one row per measurement and deleting none.
 
-    The first merge goes through the whole table, to drop superseded versions and set rows without
-    a full key aside. Later merges rewrite only the download's weeks. `merge_action` tells what
-    the last rewrite did to a row; a download that changes no load changes nothing.
+    The first merge goes through the whole table, to drop superseded versions and, unless told to
+    keep them, set rows without a full key aside. Where that is done, only the download's weeks are
+    rewritten. `merge_action` tells what the last rewrite did to a row; a download that changes no
+    load changes nothing. The changed rows are published with the table, so streams follow them.
     """
+    feed.require_known_layout(download)
     table = warehouse.raw(TABLE)
     lines, fetched = counted(feed.measurements(download))
     stamps = {"id": new_ids(table, _line_serial(download)), "ingested_at": instant(settings.now)}
     incoming = conform(_last_line_per_key(lines).withColumns(stamps), table.schema)
 
-    is_first = not table.notes.get("merged")
-    weeks = None if is_first else periods_of(_keyed(feed.measurements(download)), WEEK)
-    stored = table.read() if is_first else table.read_periods(WEEK, weeks)
-    rejected = side_by_side(
-        warehouse.spark,
-        [
-            lambda: set_malformed_aside(warehouse, download),
-            lambda: set_aside(warehouse, TABLE, stored.where(~filled(*MEASUREMENT_KEY)), "id"),
-        ],
-    )
-
+    is_clean = keep_unkeyed and table.notes.get("clean_version") == table.version
+    is_first = not (table.notes.get("merged") or is_clean)
+    weeks = None if is_first else table.periods_of(_keyed(feed.measurements(download)))
+    stored = table.read(weeks)
+    unkeyed = stored.where(~filled(*MEASUREMENT_KEY))
     merged = _merged(newest_per_key(_keyed(stored), MEASUREMENT_KEY, LOAD_ORDER), incoming)
+    rejections = [lambda: set_malformed_aside(warehouse, download)]
+    if keep_unkeyed:
+        merged = merged.unionByName(unkeyed, allowMissingColumns=True)
+    else:
+        rejections.append(lambda: set_aside(warehouse, TABLE, unkeyed, "id"))
+    rejected = side_by_side(warehouse.spark, rejections)
+
     notes = {
-        "merged": True,
-        "last_id": F.greatest(F.max("id"), F.lit(table.notes.get("last_id"))),
+        "merged": table.notes.get("merged") or not keep_unkeyed,
+        # The stored ids count too, so that the id of a removed row is never given out again.
+        "last_id": F.greatest(F.max("id"), F.lit(last_id(table))),
         "inserted": F.count_if(F.col("merge_action") == "inserted"),
         "updated": F.count_if(F.col("merge_action") == "updated"),
     }
-    if is_first:
-        written = table.replace(merged, notes)
-    else:
-        written = table.replace_periods(
-            merged, WEEK, weeks, notes, only_if=lambda new: new["inserted"] + new["updated"] > 0
-        )
+    written = table.replace(
+        merged,
+        notes,
+        only_if=lambda new: is_first or new["inserted"] + new["updated"] > 0,
+        periods=weeks,
+        changes=lambda new: changed_rows(stored, new, F.col("replaced_id")),
+    )
     return LoadReport(
         TABLE,
         records_fetched=fetched(),
@@ -118,7 +127,7 @@ def download_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     return (
         compare(loads(old), loads(new), MEASUREMENT_KEY, ["viral_load_avg"])
-        .where(F.col("change") != "same")
+        .where(F.col("change") != SAME)
         .select(
             *MEASUREMENT_KEY,
             "change",
@@ -137,6 +146,7 @@ def set_malformed_aside(warehouse: Warehouse, lines: DataFrame) -> int:
 def _append(
     warehouse: Warehouse, download: DataFrame, wanted: Column, settings: Settings
 ) -> LoadReport:
+    feed.require_known_layout(download)
     lines, fetched = counted(feed.measurements(download))
     table, serial = warehouse.raw(TABLE), _line_serial(download)
     rejected = set_malformed_aside(warehouse, download)
@@ -160,10 +170,15 @@ def _last_line_per_key(lines: DataFrame) -> DataFrame:
 
 
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    change = F.col("change")
-    row = F.when(change.isin("insert", "update"), F.col("new")).otherwise(F.col("old"))
+    change, old, new = F.col("change"), F.col("old"), F.col("new")
+    # Even under a clock that was set back, a correction must not look older than what it corrects.
+    correction = new.withField("ingested_at", F.greatest(new.ingested_at, old.ingested_at))
+    row = F.when(change.isin(INSERT, UPDATE), correction).otherwise(old)
     return (
         compare(stored, incoming, MEASUREMENT_KEY, LOADS)
-        .select(row.withField("merge_action", display_name(change, _ACTIONS)).alias("row"))
-        .select("row.*")
+        .select(
+            row.withField("merge_action", display_name(change, _ACTIONS)).alias("row"),
+            F.when(change == UPDATE, old.id).alias("replaced_id"),
+        )
+        .select("row.*", "replaced_id")
     )

@@ -110,16 +110,7 @@ def site_trends(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def season_sites(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per week, virus and site of the season: the long form of the summary's site list."""
-    return (
-        _in_season_year(raw, settings)
-        .where(F.col("epi_week") >= settings.season_first_week)
-        .groupBy("epi_week", "virus_name", "location")
-        .agg(
-            F.count("viral_load_avg").alias("loads"),
-            F.sum("viral_load_avg").alias("total_load"),
-            F.max("viral_load_avg").alias("max_load"),
-        )
-    )
+    return _season_by_site(raw, settings).where(F.col("location").isNotNull())
 
 
 def season_summary(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -129,7 +120,7 @@ def season_summary(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """
     names = F.sort_array(F.collect_list("location"))
     return (
-        season_sites(raw, settings)
+        _season_by_site(raw, settings)
         .groupBy("epi_week", "virus_name")
         .agg(
             F.count("location").alias("sites_reporting"),
@@ -155,6 +146,20 @@ def trend_chart(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def _season_by_site(raw: DataFrame, settings: Settings) -> DataFrame:
+    """Measurements without a site form a group too, since they count towards the week's mean."""
+    return (
+        _in_season_year(raw, settings)
+        .where(F.col("epi_week") >= settings.season_first_week)
+        .groupBy("epi_week", "virus_name", "location")
+        .agg(
+            F.count("viral_load_avg").alias("loads"),
+            F.sum("viral_load_avg").alias("total_load"),
+            F.max("viral_load_avg").alias("max_load"),
+        )
+    )
+
+
 def _at_home(raw: DataFrame, settings: Settings) -> DataFrame:
     return raw.where(F.col("province") == settings.province)
 

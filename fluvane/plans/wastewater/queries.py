@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluvane.functions.dates import instant
-from fluvane.plans.wastewater import coverage, loads, marts, refresh, signals
-from fluvane.schemas import MEASUREMENT_KEY
+from fluvane.plans.wastewater import coverage, files, loads, marts, refresh, signals
+from fluvane.schemas import LOAD_ORDER, MEASUREMENT_KEY
+from fluvane.sources.feed import LOADED
 from fluvane.sources.tables import read_table
 from fluvane.sources.warehouse import Warehouse
 
@@ -115,6 +116,16 @@ def ingest_wastewater_incremental(spark: SparkSession, data_dir: str) -> DataFra
     return warehouse.raw(loads.TABLE).read_written().select("line_id", *_MEASUREMENT)
 
 
+def ingest_feed_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed files by their header names, and return what became of each line."""
+    warehouse = Warehouse.working_copy(spark)
+    files.load_files(warehouse, _feed(spark, data_dir))
+    line = ("line_id", "file_name", "outcome")
+    loaded = warehouse.raw(loads.TABLE).read().withColumn("outcome", F.lit(LOADED))
+    others = files.rejected_lines(warehouse).read().select(*line)
+    return loaded.select(*line, *_MEASUREMENT).unionByName(others, allowMissingColumns=True)
+
+
 def upsert_wastewater_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest download into the stored table, and return what became of each key."""
     warehouse = Warehouse.working_copy(spark, data_dir, loads.TABLE)
@@ -127,10 +138,11 @@ def refresh_weekly_mart_incremental(
     spark: SparkSession, data_dir: str, first_built_at: datetime = datetime(2025, 12, 1)
 ) -> DataFrame:
     """Build the weekly mart as of an earlier time, catch up, and show which rows were touched."""
-    warehouse, raw = Warehouse.working_copy(spark), _stored(spark, data_dir)
-    cutoff = instant(first_built_at)
-    refresh.refresh_weekly_mart(warehouse, raw.where(F.col("ingested_at") < cutoff))
-    refresh.refresh_weekly_mart(warehouse, raw)
+    warehouse, cutoff = Warehouse.working_copy(spark), instant(first_built_at)
+    needed = (*MEASUREMENT_KEY, *LOAD_ORDER, "province", "viral_load_avg")
+    for is_loaded in (F.col("ingested_at") < cutoff, F.col("ingested_at") >= cutoff):
+        warehouse.raw(loads.TABLE).append(_stored(spark, data_dir).where(is_loaded).select(*needed))
+        refresh.refresh_weekly_mart(warehouse)
     return (
         refresh.weekly_mart(warehouse)
         .read()

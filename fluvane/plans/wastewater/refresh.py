@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluvane.functions.dates import instant
 from fluvane.functions.logic import filled
+from fluvane.operators.changes import signed_rows
+from fluvane.plans.wastewater.loads import TABLE
 from fluvane.plans.wastewater.signals import current_measurements
 from fluvane.schemas import MEASUREMENT_KEY, WEEK
 from fluvane.settings import DEFAULTS, Settings
-from fluvane.sources.warehouse import Periods, Table, Warehouse, in_periods
+from fluvane.sources import periods
+from fluvane.sources.warehouse import Table, Warehouse
 
 _SCHEMA = """
     epi_year int, epi_week int, virus_code string, sites_reporting bigint, avg_viral_load double,
@@ -19,27 +21,26 @@ _SCHEMA = """
 
 def weekly_mart(warehouse: Warehouse) -> Table:
     """The mart: sites and loads per week and virus, from the newest version of each measurement."""
-    return warehouse.table("surveillance", "weekly_virus_loads", _SCHEMA)
+    return warehouse.table("surveillance", "weekly_virus_loads", _SCHEMA, periods.epi_week)
 
 
-def refresh_weekly_mart(
-    warehouse: Warehouse, raw: DataFrame, settings: Settings = DEFAULTS
-) -> Periods:
-    """Recompute the weeks that rows loaded since the last refresh belong to, and return them.
+def refresh_weekly_mart(warehouse: Warehouse, settings: Settings = DEFAULTS) -> list[int]:
+    """Recompute the weeks in which the raw table has changed since the last refresh; return them.
 
-    How far the mart has read is published with its rows, so a stopped refresh leaves no trace.
+    The mart notes the raw table's version, so load times play no part in what it takes as new. The
+    note is published with its rows, so a stopped refresh leaves no trace.
     """
-    mart = weekly_mart(warehouse)
-    keyed = raw.where((F.col("province") == settings.province) & filled(*MEASUREMENT_KEY))
-    read_until = mart.notes.get("read_until")
-    unread = keyed.where(F.col("ingested_at") > instant(read_until)) if read_until else keyed
-
-    touched = unread.groupBy(*WEEK).agg(F.max("ingested_at").alias("loaded_at")).collect()
-    weeks = sorted([week.epi_year, week.epi_week] for week in touched)
-    if weeks:
-        notes = {"read_until": str(max(week.loaded_at for week in touched))}
-        mart.replace_periods(_summary(keyed.where(in_periods(WEEK, weeks))), WEEK, weeks, notes)
-    return weeks
+    mart, raw = weekly_mart(warehouse), warehouse.raw(TABLE)
+    is_counted = (F.col("province") == settings.province) & filled(*MEASUREMENT_KEY)
+    weeks = None
+    if mart.exists:
+        changes = raw.read_changes(after=mart.notes["raw_version"])
+        weeks = mart.periods_of(signed_rows(changes).where(is_counted))
+        if not weeks:
+            return []
+    summary = _summary(raw.read(weeks).where(is_counted))
+    mart.replace(summary, {"raw_version": raw.version}, periods=weeks)
+    return weeks or sorted(mart.periods)
 
 
 def _summary(versions: DataFrame) -> DataFrame:

@@ -34,14 +34,14 @@ GROUP BY epi_year, epi_week, virus_name
 """
 
 
-def trends_of(rows: str, condition: str = "true") -> str:
+def trends_of(rows: str, condition: str = "true", counts: str = "") -> str:
     """Week-over-week trends, with `sites_reporting`, of the home province's recent rows."""
     return f"""
-SELECT epi_year, epi_week, virus_name, sites_reporting, {rounded("mean", 2)} AS avg_viral_load,
+SELECT * EXCLUDE (mean, previous), {rounded("mean", 2)} AS avg_viral_load,
        {rounded("previous", 2)} AS prev_week_avg,
        {rounded("100 * (mean - previous) / nullif(previous, 0)", 1)} AS week_over_week_pct
 FROM (
-    SELECT epi_year, epi_week, virus_name, count(DISTINCT location) AS sites_reporting,
+    SELECT epi_year, epi_week, virus_name, {counts} count(DISTINCT location) AS sites_reporting,
            avg(viral_load_avg) AS mean,
            lag(mean) OVER (PARTITION BY virus_name ORDER BY epi_year, epi_week NULLS LAST)
                AS previous
@@ -81,7 +81,7 @@ SEASON_SITES = """
 SELECT epi_week, virus_name, location, count(viral_load_avg) AS loads,
        sum(viral_load_avg) AS total_load, max(viral_load_avg) AS max_load
 FROM wastewater_surveillance
-WHERE province = 'Lakemark' AND epi_year = 2025 AND epi_week >= 35
+WHERE province = 'Lakemark' AND epi_year = 2025 AND epi_week >= 35 AND location IS NOT NULL
 GROUP BY ALL
 """
 
@@ -180,7 +180,7 @@ GROUP BY province, week_start
 """
 
 
-def _download(end: str) -> str:
+def download(end: str) -> str:
     return f"""(
     SELECT * FROM measurements
     WHERE fetched_at = (SELECT {end}(fetched_at) FROM wastewater_feed) AND {HAS_KEY}
@@ -194,7 +194,7 @@ SELECT {KEY},
        CASE WHEN a.line_id IS NULL THEN 'insert' WHEN b.line_id IS NULL THEN 'delete'
             WHEN a.viral_load_avg IS DISTINCT FROM b.viral_load_avg THEN 'update' END AS change,
        a.viral_load_avg AS old_load, b.viral_load_avg AS new_load
-FROM {_download("min")} a FULL JOIN {_download("max")} b USING ({KEY})
+FROM {download("min")} a FULL JOIN {download("max")} b USING ({KEY})
 WHERE change IS NOT NULL
 """
 
@@ -207,6 +207,9 @@ FROM measurements
 WHERE fetched_at = (SELECT min(fetched_at) FROM wastewater_feed)
 """
 
+# What loading by header gives where every file has the usual one.
+ALL_DOWNLOAD_ROWS = f"WITH {FEED} SELECT * EXCLUDE (fetched_at) FROM measurements"
+
 INGEST_WASTEWATER_INCREMENTAL = f"""
 WITH {FEED}
 SELECT * EXCLUDE (fetched_at)
@@ -229,7 +232,7 @@ paired AS (
            CASE WHEN d.line_id IS NOT NULL
                 THEN [d.viral_load_avg, d.viral_load_min, d.viral_load_max] END AS new_loads,
            coalesce(new_loads, stored_loads) AS loads
-    FROM (FROM {_CURRENT} WHERE {HAS_KEY}) s FULL JOIN {_download("max")} d USING ({KEY})
+    FROM (FROM {_CURRENT} WHERE {HAS_KEY}) s FULL JOIN {download("max")} d USING ({KEY})
 )
 SELECT {KEY}, loads[1] AS viral_load_avg, loads[2] AS viral_load_min, loads[3] AS viral_load_max,
        CASE WHEN stored_loads IS NULL THEN 'inserted' WHEN new_loads IS NULL THEN 'kept'
@@ -245,3 +248,28 @@ SELECT epi_year, epi_week, virus_code, count(*) AS sites_reporting,
 FROM (FROM wastewater_surveillance WHERE province = 'Lakemark' AND {HAS_KEY} {first_by(KEY)})
 GROUP BY epi_year, epi_week, virus_code
 """
+
+# The raw table through three commits: `cleaned`, `merged` with the `revisions`, and `appended` to.
+THREE_COMMITS = f"""{FEED},
+cleaned AS {_CURRENT},
+revisions AS (
+    SELECT d.*, s.id AS stored_id, s.viral_load_avg AS old_load
+    FROM {download("min")} d LEFT JOIN cleaned s USING ({KEY})
+    WHERE s.id IS NULL OR [s.viral_load_avg, s.viral_load_min, s.viral_load_max]
+        IS DISTINCT FROM [d.viral_load_avg, d.viral_load_min, d.viral_load_max]
+),
+merged AS (
+    FROM cleaned ANTI JOIN revisions ON id = stored_id
+    UNION ALL BY NAME
+    FROM revisions
+),
+appended AS (
+    FROM measurements m
+    WHERE fetched_at = (SELECT max(fetched_at) FROM wastewater_feed)
+      AND province = 'Lakemark' AND epi_year IS NOT NULL AND epi_week IS NOT NULL
+      AND NOT EXISTS (
+          FROM merged s
+          WHERE s.epi_week IS NOT NULL
+            AND (s.epi_year > m.epi_year OR s.epi_year = m.epi_year AND s.epi_week >= m.epi_week)
+      )
+)"""

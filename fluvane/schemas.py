@@ -56,7 +56,7 @@ STORED = {
 # Nullable columns that newer loads fill. Files written without them read as null.
 _ADDED = {
     "ed_wait_times": "region_name string, page_id bigint, patients_total int, patients_waiting int",
-    "wastewater_surveillance": "line_id bigint, merge_action string",
+    "wastewater_surveillance": "line_id bigint, file_name string, merge_action string",
     "school_cases": "page_id bigint, position int",
     "outbreaks": "page_id bigint, position int",
 }

@@ -25,6 +25,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing a few hundred folders of days or weeks takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # A build or a set of streams cycles through more plans than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression makes large plans slow to build.
@@ -77,6 +79,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several jobs of a block read. A lost part is simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs together and return their results in order.
 

@@ -16,6 +16,7 @@ class Settings:
     """
 
     province: str = "Lakemark"
+    country: str = "Borealia"
     region: str = "Wrenmoor"
     network: str = "Wrenmoor Healthcare"
     towns: tuple[str, ...] = ("Aldermoss", "Brindlemere", "Corvale")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.functions.dates import iso_date
 from fluvane.functions.documents import to_json_object
-from fluvane.functions.logic import is_true
+from fluvane.functions.logic import all_of, is_true
 from fluvane.functions.numbers import finite_number
-from fluvane.functions.text import display_name
+from fluvane.functions.text import display_name, non_empty
+from fluvane.operators.joins import lookup
 from fluvane.schemas import VIRUS_NAMES
 
 # The feed's columns, in file order.
@@ -30,6 +33,12 @@ HEADER = (
     "pruid",
 )
 
+FILE_KEY = ("file_name", "fetched_at")
+LOADED, MALFORMED, REFUSED = "loaded", "malformed", "refused"
+
+_REQUIRED = ("province", "EpiYear", "EpiWeek")
+_QUOTED = '"(?:[^"]++|"")*+"'
+
 # Every field is read as text, so that only a wrong number of fields makes a line malformed.
 _LINE_SCHEMA = ", ".join(f"`{name}` string" for name in (*HEADER, "malformed"))
 _LINE_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
@@ -37,34 +46,75 @@ _LINE_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
 
 def measurements(lines: DataFrame) -> DataFrame:
     """One row per data line, in the columns of the raw table. Unreadable values are null."""
-    field = F.col("fields")
-    year, week = field["EpiYear"].try_cast("int"), field["EpiWeek"].try_cast("int")
-    stamp = F.translate(F.substring(F.col("fetched_at").cast("string"), 1, 19), " -:", "_")
+    fields = F.col("fields")
+    source = to_json_object(fields.dropFields("malformed"))
+    data_lines = _split(lines).where(~_is_malformed() & ~_is_header())
+    return data_lines.select(*_typed(fields.getField), source.alias("raw_json"))
+
+
+def headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line as `header`, its `names`, and the first of the `places` of each.
+
+    A header `is_usable` if it has the province, the year and the week.
+    """
+    distinct = F.array_distinct("names")
+    places = F.transform(distinct, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    return (
+        lines.groupBy(*FILE_KEY)
+        .agg(F.min_by("line", "line_id").alias("header"))
+        .withColumn("names", _csv_fields(F.col("header")))
+        .withColumn("places", F.map_from_arrays(distinct, places))
+        .withColumn("is_usable", all_of(F.array_contains("names", name) for name in _REQUIRED))
+    )
+
+
+def require_known_layout(lines: DataFrame) -> None:
+    """Raise if a file's first line has two of the usual names, yet is not `HEADER`."""
+    usual = F.lit([name.lower() for name in HEADER])
+    spelt_plainly = F.transform("names", lambda name: F.lower(F.trim(name)))
+    is_header = F.size(F.array_intersect(spelt_plainly, usual)) >= 2
+    if odd := headers(lines).where(is_header & (F.col("names") != F.lit(list(HEADER)))).first():
+        raise ValueError(f"{odd.file_name} has other columns than usual: {odd.header}")
+
+
+def by_header(lines: DataFrame) -> DataFrame:
+    """Each line but the headers, with its `values`, its file's `names`, and its `outcome`.
+
+    It is refused under an unusable header, and malformed if it has more or fewer fields than that.
+    """
+    outcome = (
+        F.when(~F.col("is_usable"), REFUSED)
+        .when(F.size("values") != F.size("names"), MALFORMED)
+        .otherwise(LOADED)
+    )
     return (
-        _split(lines)
-        .where(~_is_malformed() & ~_is_header())
-        .select(
-            "line_id",
-            "fetched_at",
-            F.concat(F.lit("wastewater_"), stamp).alias("source_file"),
-            field["Location"].alias("location"),
-            *(field[name].alias(name) for name in ("site", "city", "province", "country")),
-            year.alias("epi_year"),
-            week.alias("epi_week"),
-            F.when(year.isNotNull() & week.isNotNull(), iso_date(field["weekstart"])).alias(
-                "week_start"
-            ),
-            field["measureid"].alias("virus_code"),
-            display_name(field["measureid"], VIRUS_NAMES).alias("virus_name"),
-            finite_number(field["w_avg"]).alias("viral_load_avg"),
-            finite_number(field["min"]).alias("viral_load_min"),
-            finite_number(field["max"]).alias("viral_load_max"),
-            finite_number(field["populationcoverage"]).alias("population_coverage"),
-            to_json_object(field.dropFields("malformed")).alias("raw_json"),
-        )
+        lookup(lines, headers(lines), FILE_KEY, "inner")
+        .where(F.col("line") != F.col("header"))
+        .withColumn("values", F.explode_outer(F.array(_csv_fields(F.col("line")))))
+        .withColumn("outcome", outcome)
     )
 
 
+def named_measurements(split_lines: DataFrame, country: str) -> DataFrame:
+    """The loadable lines of `by_header` in the columns of the raw table.
+
+    Of repeated names the first counts. A column that a file lacks is null, except that the country
+    is the given one and the measure is empty. Unknown columns are kept in `raw_json`.
+    """
+    defaults = {"country": country, "measureid": ""}
+
+    def value(place: Column) -> Column:
+        return non_empty(F.get("values", place))
+
+    def field(name: str) -> Column:
+        place = F.col("places")[name]
+        return F.when(place.isNotNull(), value(place)).otherwise(defaults.get(name))
+
+    source = to_json_object(F.transform_values("places", lambda _, place: value(place)))
+    loadable = split_lines.where(F.col("outcome") == LOADED)
+    return loadable.select(*_typed(field), source.alias("raw_json"))
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not have the feed's number of fields, blank ones included."""
     # Most lines are plainly right: they have no quotes and one comma fewer than fields.
@@ -72,6 +122,40 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return _split(lines.where(~is_plain)).where(_is_malformed()).drop("fields")
 
 
+def _typed(field: Callable[[str], Column]) -> list[Column | str]:
+    """A line's lineage and measurement, given the text of each of the feed's fields by name."""
+    year, week = field("EpiYear").try_cast("int"), field("EpiWeek").try_cast("int")
+    week_start = F.when(year.isNotNull() & week.isNotNull(), iso_date(field("weekstart")))
+    stamp = F.translate(F.substring(F.col("fetched_at").cast("string"), 1, 19), " -:", "_")
+    return [
+        "line_id",
+        *FILE_KEY,
+        F.concat(F.lit("wastewater_"), stamp).alias("source_file"),
+        field("Location").alias("location"),
+        *(field(name).alias(name) for name in ("site", "city", "province", "country")),
+        year.alias("epi_year"),
+        week.alias("epi_week"),
+        week_start.alias("week_start"),
+        field("measureid").alias("virus_code"),
+        display_name(field("measureid"), VIRUS_NAMES).alias("virus_name"),
+        finite_number(field("w_avg")).alias("viral_load_avg"),
+        finite_number(field("min")).alias("viral_load_min"),
+        finite_number(field("max")).alias("viral_load_max"),
+        finite_number(field("populationcoverage")).alias("population_coverage"),
+    ]
+
+
+def _csv_fields(line: Column) -> Column:
+    """Any number of fields, which `from_csv` with its fixed schema cannot give."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
+
 def _split(lines: DataFrame) -> DataFrame:
     # Behind a generator, the line is parsed once rather than once more for every filter on it.
     fields = F.from_csv("line", _LINE_SCHEMA, _LINE_OPTIONS)

@@ -3,72 +3,38 @@
 Plain Parquet has no transactions, and overwriting a folder destroys it if the job stops. So each
 write goes to a pending folder, which is renamed to the next version number once it is complete:
 
-    raw/ed_wait_times/00000007/appended/part-*.parquet
+    raw/ed_wait_times/00000007/appended/period=20251228/part-*.parquet
     raw/ed_wait_times/00000007/version.json
 
 `version.json` lists the folders that make up the table, and the job's notes, such as how far it
-has read. Data and notes thus appear together or not at all, and readers are never disturbed.
+has read. A rewrite may publish the rows that it `changed` beside its own. Data, changes and notes
+thus appear together or not at all, and readers are never disturbed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fluvane.functions.logic import all_of, any_of, is_true
+from fluvane.operators.changes import DELETE, INSERT
 from fluvane.operators.shapes import conform, ddl_of, stack
 from fluvane.schemas import RAW
 from fluvane.session import scratch_folder
 from fluvane.sources.files import Files
+from fluvane.sources.periods import RAW_PERIODS
 from fluvane.sources.tables import as_glob, table_path
 
 Notes = Mapping[str, object]
-Periods = list[list[int]]
+Period = Callable[[], Column]
 
 _VERSIONS = "[0-9]*"
-
-
-def periods_of(rows: DataFrame, columns: Sequence[str]) -> Periods:
-    """The distinct days or weeks of the rows. The calendar bounds how many there are."""
-    return sorted(list(row) for row in rows.select(*columns).distinct().collect())
-
-
-def in_periods(columns: Sequence[str], periods: Periods) -> Column:
-    """A filter for the periods that Parquet can answer from its statistics."""
-    grouped = defaultdict(list)
-    for *leading, last in periods:
-        grouped[tuple(leading)].append(last)
-    return any_of(
-        all_of(F.col(column) == value for column, value in zip(columns, leading))
-        & F.col(columns[-1]).isin(values)
-        for leading, values in grouped.items()
-    )
-
-
-@dataclass(frozen=True)
-class _Folder:
-    """Written files, the periods they hold if that is known, and those rewritten since."""
-
-    path: str
-    holds: Periods | None = None
-    outdated: Periods = field(default_factory=list)
-
-    def serves(self, periods: Periods | None = None) -> bool:
-        """Whether the folder may have current rows, of one of the periods if any are given."""
-        if self.holds is None:
-            return True
-        current = [period for period in self.holds if period not in self.outdated]
-        return any(periods is None or period in periods for period in current)
-
-    def without(self, periods: Periods) -> _Folder:
-        newly = [it for it in periods if it not in self.outdated and self.serves([it])]
-        return replace(self, outdated=self.outdated + newly)
+_CHANGES = f"{_VERSIONS}/{{appended,changed}}"
 
 
 @dataclass(frozen=True)
@@ -78,15 +44,9 @@ class _Version:
     number: int = 0
     schema: str | None = None
     file_format: str = "parquet"
-    period_columns: list[str] = field(default_factory=list)
-    folders: list[_Folder] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     notes: dict[str, object] = field(default_factory=dict)
 
-    @classmethod
-    def from_json(cls, text: str) -> _Version:
-        stored = json.loads(text)
-        return cls(**stored | {"folders": [_Folder(**folder) for folder in stored["folders"]]})
-
 
 class Table:
     """One table, as it stood when it was opened or last written through this object.
@@ -96,19 +56,28 @@ class Table:
     Writes take `notes` to keep with the table. A note may be an aggregate of the written rows,
     which is measured in the same pass. Writes return their notes along with `rows`, the number
     written, and can be called off by `only_if`, a condition on these figures.
+
+    With a `period`, Spark writes a partition folder for each day, week or month, and jobs can read
+    and replace some of them alone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, dry_run: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        period: Period | None = None,
+        dry_run: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.dry_run = dry_run
         self._declared_schema = schema
+        self._period = period
         self._files = Files(spark, path)
         self._current = _Version()
         if newest := self._files.last_matching(f"{path}/{_VERSIONS}"):
-            self._current = _Version.from_json(self._files.read_text(f"{newest}/version.json"))
+            self._current = _Version(**json.loads(self._files.read_text(f"{newest}/version.json")))
 
     @property
     def version(self) -> int:
@@ -130,32 +99,64 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """Where the table's files lie. A table that is replaced as a whole has one folder."""
+        """Where the table's files lie. Without periods, a replaced table has one folder."""
         return [self._locate(folder) for folder in self._current.folders]
 
+    @property
+    def periods(self) -> Counter[int]:
+        """The periods that have folders, and how many each has."""
+        found = map(self._period_in, self._current.folders)
+        return Counter(period for period in found if period is not None)
+
+    def periods_of(self, rows: DataFrame) -> list[int]:
+        """The periods that rows would lie in. The calendar bounds how many there are."""
+        return sorted(row[0] for row in rows.select(self._period()).distinct().collect())
+
     def has_rows(self) -> bool:
         return self.exists and not self.read().isEmpty()
 
-    def read(self) -> DataFrame:
-        """The table's rows. Later writes do not affect the DataFrame."""
-        return self._read(self._current.folders)
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some periods. Later writes do not affect the DataFrame."""
+        if periods is None:
+            return self._scan(self._current.folders)
+        return self._scan(self._folders_of(periods)).where(self._period().isin(list(periods)))
 
-    def read_periods(self, columns: Sequence[str], periods: Periods) -> DataFrame:
-        """The rows of some days or weeks, from only the folders that may hold them."""
-        folders = [folder for folder in self._current.folders if folder.serves(periods)]
-        return self._read(folders).where(in_periods(columns, periods))
+    def read_since(self, first: int) -> DataFrame:
+        """The rows of one period and all later ones."""
+        later = [period for period in self.periods if period >= first]
+        return self._scan(self._folders_of(later)).where(self._period() >= first)
 
     def read_written(self) -> DataFrame:
         """The rows that jobs have written, as opposed to adopted ones."""
-        return self._read([it for it in self._current.folders if not self._is_adopted(it)])
-
-    def read_stream(self, **options: object) -> DataFrame:
-        """The adopted rows and every append, as a stream. Rewrites are not followed."""
-        patterns = [f"{self.path}/{_VERSIONS}/appended"]
+        return self._scan([it for it in self._current.folders if not self._is_adopted(it)])
+
+    def read_changes(self, after: int = 0) -> DataFrame:
+        """The `stream_changes` of each `version` after the given one. Adopting is no change."""
+        published = self._files.matching(f"{self.path}/{_CHANGES}")
+        wanted = [path for path in published if after < int(path.split("/")[-2]) <= self.version]
+        if not wanted:
+            return self._no_rows(f"{self._change_schema}, version int")
+        reader = self.spark.read.schema(self._change_schema).option("recursiveFileLookup", True)
+        version = F.regexp_extract("_metadata.file_path", r".*/(\d+)/(?:appended|changed)/", 1)
+        return _with_inserts(reader.parquet(*wanted).withColumn("version", version.cast("int")))
+
+    def stream_changes(self, **options: object) -> DataFrame:
+        """Every `change` as a stream: the row's new columns, and its old ones in `before`.
+
+        Adopted and appended rows are inserts. A rewrite that published no changes, such as a
+        compaction, is not seen.
+        """
+        patterns = [f"{self.path}/{_CHANGES}"]
         if "adopted" in self.notes:
             patterns.append(as_glob(self.notes["adopted"]))
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        return stack(reader.parquet(pattern) for pattern in patterns)
+        reader = self.spark.readStream.schema(self._change_schema)
+        reader = reader.options(recursiveFileLookup=True, **options)
+        return _with_inserts(stack(reader.parquet(pattern) for pattern in patterns))
+
+    def read_stream(self, **options: object) -> DataFrame:
+        """Every inserted row and the new version of every updated one, as a stream."""
+        changes = self.stream_changes(**options)
+        return changes.where(F.col("change") != DELETE).drop("change", "before")
 
     def adopt(self, path: str) -> None:
         """Start a new table from existing Parquet files, which are neither copied nor changed."""
@@ -166,7 +167,7 @@ class Table:
             raise FileNotFoundError(path)
         if not self.dry_run:
             source = elsewhere.qualified(path)
-            first = _Version(1, self.schema, folders=[_Folder(source)], notes={"adopted": source})
+            first = _Version(1, self.schema, folders=[source], notes={"adopted": source})
             self._publish(self._new_pending_folder(), first)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> dict:
@@ -175,80 +176,92 @@ class Table:
         def changes_table(written: dict) -> bool:
             return written["rows"] > 0 or not self.exists
 
-        return self._write(rows, _Folder("appended"), self._current, notes, changes_table)
+        return self._write(rows, "appended", self._current, notes, changes_table)
 
     def replace(
         self,
         rows: DataFrame,
         notes: Notes | None = None,
         only_if: Callable[[dict], bool] | None = None,
+        *,
+        periods: Collection[int] | None = None,
+        changes: Callable[[DataFrame], DataFrame] | None = None,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
     ) -> dict:
-        """Make the rows the table's whole content. They may be computed from the table itself."""
-        emptied = replace(self._current, folders=[], file_format=file_format)
-        return self._write(rows, _Folder("rewritten"), emptied, notes, only_if, partition_by)
-
-    def replace_periods(
-        self,
-        rows: DataFrame,
-        columns: Sequence[str],
-        periods: Periods,
-        notes: Notes | None = None,
-        only_if: Callable[[dict], bool] | None = None,
-    ) -> dict:
-        """Make the rows the content of some days or weeks, and write nothing of the others."""
-        if self._current.period_columns not in ([], list(columns)):
-            raise ValueError(f"{self.path} is divided by {self._current.period_columns}")
-        remainders = (folder.without(periods) for folder in self._current.folders)
-        kept = [folder for folder in remainders if folder.serves()]
-        rest = replace(self._current, folders=kept, period_columns=list(columns))
-        # Sorted files let a later read of a few periods skip the row groups and pages of the rest.
-        clustered = rows.sortWithinPartitions(*columns)
-        return self._write(clustered, _Folder("rewritten", periods), rest, notes, only_if)
+        """Put rows, which may be computed from the table, in the place of it or of some periods.
+
+        Rows of other periods are added to those. Adopted files have no folders for periods, so a
+        table must be replaced whole before a part of it can be. `changes` is given the written
+        rows, and tells which rows were inserted, updated and deleted.
+        """
+        replaced = set(self._current.folders if periods is None else self._folders_of(periods))
+        if periods is not None and any(self._period_in(folder) is None for folder in replaced):
+            raise ValueError(f"{self.path} is not divided into periods yet")
+        kept = [folder for folder in self._current.folders if folder not in replaced]
+        base = replace(self._current, folders=kept, file_format=file_format)
+        return self._write(rows, "rewritten", base, notes, only_if, changes, partition_by)
 
     def unused_folders(self) -> list[str]:
         """Data of older versions, for a retention policy to expire. Jobs never delete it."""
-        used = {folder.path for folder in self._current.folders}
-        written = self._files.matching(f"{self.path}/{_VERSIONS}/{{appended,rewritten}}")
-
-        def is_unused(path: str) -> bool:
+        used = set(self._current.folders)
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for path in self._files.matching(f"{self.path}/{_VERSIONS}/{{appended,changed,rewritten}}"):
             *_, version, kind = path.split("/")
-            return int(version) < self.version and f"{version}/{kind}" not in used
+            if f"{version}/{kind}" in partly_used:
+                names = self._period_folders(path)
+                unused += [f"{path}/{it}" for it in names if f"{version}/{kind}/{it}" not in used]
+            elif int(version) < self.version and f"{version}/{kind}" not in used:
+                unused.append(path)
+        return unused
+
+    @property
+    def _change_schema(self) -> str:
+        return f"{self.schema}, change string, before struct<{self.schema}>"
+
+    def _is_adopted(self, folder: str) -> bool:
+        return folder == self.notes.get("adopted")
 
-        return list(filter(is_unused, written))
+    def _locate(self, folder: str) -> str:
+        return folder if self._is_adopted(folder) else f"{self.path}/{folder}"
 
-    def _is_adopted(self, folder: _Folder) -> bool:
-        return folder.path == self.notes.get("adopted")
+    def _period_in(self, folder: str) -> int | None:
+        _, divided, period = folder.rpartition("/period=")
+        return int(period) if divided and not self._is_adopted(folder) else None
 
-    def _locate(self, folder: _Folder) -> str:
-        return folder.path if self._is_adopted(folder) else f"{self.path}/{folder.path}"
+    def _period_folders(self, path: str) -> list[str]:
+        return [found.rpartition("/")[2] for found in self._files.matching(f"{path}/period=*")]
 
-    def _read(self, folders: list[_Folder]) -> DataFrame:
-        def current_rows(folder: _Folder) -> DataFrame:
-            is_outdated = is_true(in_periods(self._current.period_columns, folder.outdated))
-            return self._scan([folder]).where(~is_outdated)
+    def _folders_of(self, periods: Collection[int]) -> list[str]:
+        wanted = {None, *periods}
+        return [folder for folder in self._current.folders if self._period_in(folder) in wanted]
 
-        whole = self._scan([folder for folder in folders if not folder.outdated])
-        return stack([whole, *(current_rows(folder) for folder in folders if folder.outdated)])
+    def _no_rows(self, schema: str) -> DataFrame:
+        return conform(self.spark.range(0).limit(0).select(), schema)
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return conform(self.spark.range(0).limit(0).select(), self.schema)
+            return self._no_rows(self.schema)
         reader = self.spark.read.schema(self.schema).format(self._current.file_format)
         return reader.load([self._locate(folder) for folder in folders])
 
     def _write(
         self,
         rows: DataFrame,
-        folder: _Folder,
+        kind: str,
         base: _Version,
         notes: Notes | None,
         only_if: Callable[[dict], bool] | None,
+        changes: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
     ) -> dict:
-        """Write the rows to a new folder, and publish `base` with that folder added."""
-        notes = notes or {}
+        """Write the rows to new folders, and publish `base` with those added."""
+        notes, schema = notes or {}, ddl_of(rows)
+        if self._period:
+            # Rebalancing gives a small period one file, and splits a large one over many tasks.
+            rows = rows.withColumn("period", self._period()).hint("rebalance", "period")
+            partition_by = ["period"]
         measures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("rows"), *measures).write
@@ -257,17 +270,22 @@ class Table:
             return {**notes, **observation.get}
 
         pending = self._new_pending_folder()
-        writer.format(base.file_format).partitionBy(*partition_by).save(f"{pending}/{folder.path}")
+        writer.format(base.file_format).partitionBy(*partition_by).save(f"{pending}/{kind}")
         figures = {**notes, **observation.get}
         if only_if and not only_if(figures):
             self._files.discard_temporary(pending)
             return figures
+        if changes:
+            written = self.spark.read.schema(schema).parquet(f"{pending}/{kind}").drop("period")
+            conform(changes(written), self._change_schema).write.parquet(f"{pending}/changed")
 
         number = base.number + 1
-        folders = [*base.folders, replace(folder, path=f"{number:08d}/{folder.path}")]
+        added = [f"{number:08d}/{kind}"]
+        if self._period:
+            added = [f"{added[0]}/{name}" for name in self._period_folders(f"{pending}/{kind}")]
         known = base.notes | {name: figures[name] for name in notes if figures[name] is not None}
-        version = replace(base, number=number, schema=ddl_of(rows), folders=folders, notes=known)
-        self._publish(pending, version)
+        folders = [*base.folders, *added]
+        self._publish(pending, _Version(number, schema, base.file_format, folders, known))
         return figures
 
     def _new_pending_folder(self) -> str:
@@ -281,6 +299,11 @@ class Table:
         self._current = version
 
 
+def _with_inserts(changes: DataFrame) -> DataFrame:
+    """Adopted and appended files have no column `change`."""
+    return changes.withColumn("change", F.coalesce("change", F.lit(INSERT)))
+
+
 class Warehouse:
     """Tables by layer and name under one root. In a dry run, jobs compute but write nothing."""
 
@@ -297,13 +320,15 @@ class Warehouse:
             warehouse.raw(name).adopt(table_path(data_dir, name))
         return warehouse
 
-    def table(self, layer: str, name: str, schema: str | None = None) -> Table:
+    def table(
+        self, layer: str, name: str, schema: str | None = None, period: Period | None = None
+    ) -> Table:
         """Open a table. With a declared schema, one that is not written yet reads as empty."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", schema, self.dry_run)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", schema, period, self.dry_run)
 
     def raw(self, name: str) -> Table:
         """Open a table of the raw layer with its declared schema."""
-        return self.table("raw", name, RAW[name])
+        return self.table("raw", name, RAW[name], RAW_PERIODS.get(name))
 
     def contents(self) -> list[tuple[str, str]]:
         """The layer and name of every table that has been written."""

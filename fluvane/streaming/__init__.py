@@ -2,6 +2,6 @@
 
 No job drops a row for being late, and none depends on arrival order, batch sizes or restarts.
 Where there are few keys, Spark's state store holds the running aggregates. Where keys grow with
-the data, state could never be expired, so the written table is the state and each batch rewrites
+the data, state could never be expired, so the written table is the state and each batch opens
 only the days or weeks that it touches.
 """

@@ -7,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluvane.functions.dates import day_of, instant, minutes_between, slot_of
+from fluvane.functions.dates import instant, minutes_between, slot_of
 from fluvane.functions.logic import filled
 from fluvane.operators.newest import newest_per_key, overall
 from fluvane.operators.shapes import conform
 from fluvane.plans.emergency.marts import HISTORY_SPAN, READING_ORDER, with_severity
 from fluvane.plans.quality.targets import READING_LIMIT_HOURS
 from fluvane.schemas import LOAD_ORDER
+from fluvane.sources import periods
 from fluvane.sources.warehouse import Notes, Warehouse
 from fluvane.streaming.refresh import Refresh, merge_batch
 
@@ -22,7 +23,7 @@ TARGET_LAG = timedelta(minutes=30)
 _WAIT = "wait_total_minutes int, wait_severity string"
 _BANDED = f"""
     hospital_code string, scraped_at timestamp_ntz, id bigint, hospital_name string, {_WAIT},
-    ingested_at timestamp_ntz, scrape_day int"""
+    ingested_at timestamp_ntz"""
 _RECENT = f"hospital_name string, scraped_at timestamp_ntz, {_WAIT}"
 _BOARD = f"""
     hospital_code string, {_RECENT}, ingested_at timestamp_ntz, id bigint, readings_seen bigint"""
@@ -36,16 +37,15 @@ def banded_history(
     warehouse: Warehouse, readings: DataFrame, target_lag: timedelta = TARGET_LAG
 ) -> Refresh:
     """Every reading once, in its newest version, with its severity band."""
-    table = warehouse.table("live", "ed_wait_history", _BANDED)
-    stream = with_severity(readings.where(filled("hospital_code"))).withColumn(
-        "scrape_day", F.unix_date(day_of("scraped_at"))
-    )
+    table = warehouse.table("live", "ed_wait_history", _BANDED, periods.scrape_day)
+    stream = with_severity(readings.where(filled("hospital_code")))
+    key = ("scraped_at", "hospital_code")
 
     def newest(rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, ["scraped_at", "hospital_code"], LOAD_ORDER)
+        return newest_per_key(rows, key, LOAD_ORDER)
 
     def apply(batch: DataFrame, notes: Notes) -> None:
-        merge_batch(table, batch, ["scrape_day"], newest, notes)
+        merge_batch(table, batch, key, newest, notes)
 
     return Refresh(conform(stream, _BANDED), table, apply, target_lag)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources.warehouse import Warehouse
-from fluvane.streaming import emergency, monitors, wastewater
+from fluvane.streaming import emergency, marts, monitors, wastewater
 from fluvane.streaming.refresh import Refresh
 
 _MEASUREMENTS, _READINGS = "wastewater_surveillance", "ed_wait_times"
@@ -23,6 +23,7 @@ def _jobs(settings: Settings) -> dict[str, tuple]:
         ),
         "wastewater_fact": (partial(wastewater.weekly_fact, settings=settings), _MEASUREMENTS),
         "viral_trends": (partial(wastewater.viral_trends, settings=settings), _MEASUREMENTS),
+        "wastewater_marts": (partial(marts.following_marts, settings=settings),),
         "sites_reporting": (wastewater.sites_reporting, _MEASUREMENTS),
         "ed_severity": (emergency.banded_history, _READINGS),
         "ed_history_24h": (emergency.rolling_history, _READINGS),
@@ -42,6 +43,9 @@ def define(
     open_stream: Callable[[str], DataFrame],
     settings: Settings = DEFAULTS,
 ) -> Refresh:
-    """The named job, writing to the warehouse. `open_stream` gives a table's stream by name."""
+    """The named job, writing to the warehouse. `open_stream` gives a table's stream by name.
+
+    `wastewater_marts` needs deletions too, and so reads the warehouse's own record of changes.
+    """
     job, *tables = _jobs(settings)[name]
     return job(warehouse, *map(open_stream, tables))

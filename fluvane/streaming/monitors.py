@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.functions.dates import day_of
+from fluvane.functions.logic import is_true
 from fluvane.operators.newest import newest_per_key
-from fluvane.operators.shapes import conform
+from fluvane.operators.shapes import conform, stack
 from fluvane.plans.quality.targets import READING_LIMIT_HOURS, WASTEWATER_LIMIT_HOURS
-from fluvane.plans.units.positivity import with_alerts
+from fluvane.plans.units.positivity import MOVING_REPORTS, with_alerts
 from fluvane.plans.units.reports import typed_reports
-from fluvane.sources.warehouse import Notes, Warehouse
+from fluvane.session import cached
+from fluvane.sources import periods
+from fluvane.sources.warehouse import Notes, Table, Warehouse
 from fluvane.streaming.refresh import Refresh, merge_batch
 
 TARGET_LAG = timedelta(hours=1)
@@ -21,7 +24,7 @@ TARGET_LAG = timedelta(hours=1)
 _ARRIVALS = """
     dataset string, load_date date, records bigint, late_records bigint, latest_data_date date,
     latest_ingestion timestamp_ntz"""
-_REPORTS = "phu_id string, report_date date, positivity double, record_id bigint, report_day int"
+_REPORTS = "phu_id string, report_date date, positivity double, record_id bigint"
 _ALERTS = "phu_id string, report_date date, moving_avg_7d double"
 
 
@@ -45,7 +48,7 @@ def arrivals(
         F.max("data_date").alias("latest_data_date"),
         F.max("ingested_at").alias("latest_ingestion"),
     )
-    return Refresh(daily, table, table.replace, target_lag, is_aggregate=True)
+    return Refresh(daily, table, table.replace, target_lag, "complete")
 
 
 def positivity_alerts(
@@ -53,24 +56,54 @@ def positivity_alerts(
 ) -> Refresh:
     """The days on which a unit's moving positivity rose above the surge trigger.
 
-    A late report or a correction shifts the means after it, so the alerts of every unit in a
-    batch are worked out anew from its stored days. Storing a report twice changes nothing.
+    A late report or a correction shifts the means after it, so each unit's alerts are worked out
+    anew from its earliest changed day on. Storing a report twice changes nothing.
     """
-    table = warehouse.table("live", "positivity_alerts", _ALERTS)
-    days = warehouse.table("live", "daily_positivity", _REPORTS)
-    stream = typed_reports(metrics).withColumn("report_day", F.unix_date("report_date"))
+    table = warehouse.table("live", "positivity_alerts", _ALERTS, periods.report_month)
+    days = warehouse.table("live", "daily_positivity", _REPORTS, periods.report_month)
+    key = ("phu_id", "report_date")
 
     def last_correction(reports: DataFrame) -> DataFrame:
-        return newest_per_key(reports, ["phu_id", "report_date"], ["record_id"])
+        return newest_per_key(reports, key, ["record_id"])
 
     def apply(batch: DataFrame, notes: Notes) -> None:
-        merge_batch(days, batch, ["report_day"], last_correction)
-        units = batch.select("phu_id").distinct()
-        renewed = with_alerts(days.read().join(units, "phu_id", "left_semi")).where("is_new")
-        standing = table.read().join(units, "phu_id", "left_anti")
-        table.replace(standing.unionByName(conform(renewed, _ALERTS)), notes)
+        merge_batch(days, batch, key, last_correction)
+        with cached(batch.groupBy("phu_id").agg(F.min("report_date").alias("since"))) as changed:
+            if months := days.periods_of(changed.withColumnRenamed("since", "report_date")):
+                _renew_alerts(table, days, changed, months[0], notes)
 
-    return Refresh(conform(stream, _REPORTS), table, apply, target_lag)
+    return Refresh(conform(typed_reports(metrics), _REPORTS), table, apply, target_lag)
+
+
+def _renew_alerts(
+    alerts: Table, days: Table, changed: DataFrame, first_month: int, notes: Notes
+) -> None:
+    """Replace the alerts of each changed unit `since` a day, which lies in or after a month."""
+    is_affected = F.col("report_date") >= F.col("since")
+    renewed = with_alerts(_history(days, changed, first_month)).where(is_affected & F.col("is_new"))
+    months = [month for month in alerts.periods if month >= first_month]
+    standing = alerts.read(months).join(changed, "phu_id", "left").where(~is_true(is_affected))
+    both = stack(conform(rows, _ALERTS) for rows in (standing, renewed))
+    alerts.replace(both, notes, periods=months)
+
+
+def _history(days: Table, changed: DataFrame, first_month: int) -> DataFrame:
+    """The changed units' reports, back to at least as many before `since` as a mean covers.
+
+    The stored month before the first changed one nearly always has those. Older months are read
+    only for units that have too few there.
+    """
+    earlier = sorted(month for month in days.periods if month < first_month)
+    recent = days.read_since(max(earlier, default=first_month)).join(changed, "phu_id")
+    lacking = (
+        recent.groupBy("phu_id", "since")
+        .agg(F.count_if(F.col("report_date") < F.col("since")).alias("known"))
+        .where(F.col("known") < MOVING_REPORTS)
+        .drop("known")
+    )
+    if len(earlier) < 2 or lacking.isEmpty():
+        return recent
+    return recent.unionByName(days.read(earlier[:-1]).join(lacking, "phu_id"))
 
 
 def _due(

@@ -6,9 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluvane.sources.tables import stream_table
+from fluvane.plans.operations.upkeep import revise_wastewater
+from fluvane.sources.tables import read_table, stream_table
 from fluvane.sources.warehouse import Warehouse
-from fluvane.streaming import jobs
+from fluvane.streaming import jobs, marts
 
 
 def stream_wastewater_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,14 @@ def stream_viral_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, "viral_trends")
 
 
+def stream_marts_follow_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live viral trends that have followed a cleaning, a merge and a load of the raw table."""
+    warehouse = Warehouse.working_copy(spark, data_dir, "wastewater_surveillance")
+    marts.following_marts(warehouse).catch_up()
+    revise_wastewater(warehouse, read_table(spark, data_dir, "wastewater_feed"))
+    return marts.following_marts(warehouse).catch_up().drop("exact_mean")
+
+
 def stream_sites_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running estimate of how many sites report each virus and week."""
     return _caught_up(spark, data_dir, "sites_reporting")
@@ -33,7 +42,7 @@ def stream_sites_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ed_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of wait readings, each once and with its severity band."""
-    return _caught_up(spark, data_dir, "ed_severity").drop("ingested_at", "scrape_day")
+    return _caught_up(spark, data_dir, "ed_severity").drop("ingested_at")
 
 
 def stream_ed_history_24h(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -10,16 +9,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fluvane.session import configured
-from fluvane.sources.warehouse import Notes, Table, periods_of
+from fluvane.session import cached
+from fluvane.sources.warehouse import Notes, Table
 
 _MILLISECOND = timedelta(milliseconds=1)
 
-# Totals per day or week are few however large the input, and every store costs files per batch.
-_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
-
-# Two streams that start at once must not restore each other's changed setting.
-_STARTING = threading.Lock()
+# A period that batches have added this many folders to is rewritten as one.
+_MOST_FOLDERS_PER_PERIOD = 16
 
 
 @dataclass(frozen=True)
@@ -29,15 +25,15 @@ class Refresh:
     `apply` must pass the notes it is given to its write of `table`, and make that write last. The
     notes hold the batch's number, so a batch that Spark replays after a stop is recognised.
 
-    A stream that `is_aggregate` keeps running totals per day or week in the state store, and each
-    of its batches holds all of them.
+    A stream that keeps running totals in the state store needs another `output_mode`: with `update`
+    a batch holds the totals that changed, and with `complete` all of them.
     """
 
     stream: DataFrame
     table: Table
     apply: Callable[[DataFrame, Notes], object]
     target_lag: timedelta
-    is_aggregate: bool = False
+    output_mode: str = "append"
 
     def start(self) -> StreamingQuery:
         """Keep running. Batches start twice per target lag, leaving half of it for their work."""
@@ -51,34 +47,47 @@ class Refresh:
     def _start(self, **trigger: object) -> StreamingQuery:
         if self.table.dry_run:
             raise ValueError("a stream has no dry run: its checkpoint would skip unwritten rows")
-        writer = (
+        return (
             self.stream.writeStream.option("checkpointLocation", f"{self.table.path}/checkpoint")
+            .outputMode(self.output_mode)
             .foreachBatch(self._apply_once)
             .trigger(**trigger)
+            .start()
         )
-        if not self.is_aggregate:
-            return writer.start()
-        # A query copies the session's settings as it starts, so the change need last no longer.
-        with _STARTING, configured(self.stream.sparkSession, _FEW_STATE_STORES):
-            return writer.outputMode("complete").start()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.table.notes.get("batch_id", -1):
-            self.apply(batch, {"batch_id": batch_id})
+        notes = {"batch_id": batch_id}
+        if lacks_batch(self.table, notes):
+            self.apply(batch, notes)
         else:
             # The table has this batch, but the state store learns of it only if it is run.
             batch.write.format("noop").mode("append").save()
 
 
+def lacks_batch(table: Table, notes: Notes) -> bool:
+    """Whether the batch with these notes has yet to be written to a table."""
+    return notes["batch_id"] > table.notes.get("batch_id", -1)
+
+
 def merge_batch(
     table: Table,
     batch: DataFrame,
-    period: Sequence[str],
+    key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     notes: Notes | None = None,
 ) -> None:
-    """Rewrite the periods that the batch touches, combining their stored rows with its own."""
-    touched = periods_of(batch, period)
-    if touched:
-        stored_and_new = batch.unionByName(table.read_periods(period, touched))
-        table.replace_periods(combine(stored_and_new), period, touched, notes)
+    """Merge a batch into a table with periods, where `combine` reduces the rows of each key.
+
+    Rows with new keys are just added. Only a period in which the batch meets a stored key is
+    rewritten, and no period that the batch does not touch is opened.
+    """
+    if not table.exists:
+        table.replace(combine(batch), notes, only_if=lambda written: written["rows"] > 0)
+        return
+    with cached(batch):
+        if touched := table.periods_of(batch):
+            met = table.periods_of(table.read(touched).join(batch, list(key), "left_semi"))
+            folders = table.periods
+            rewritten = {*met, *(it for it in touched if folders[it] >= _MOST_FOLDERS_PER_PERIOD)}
+            merged = combine(batch.unionByName(table.read(rewritten)))
+            table.replace(merged, notes, periods=rewritten)

@@ -1,7 +1,7 @@
 """What the streaming queries hold once they have caught up, in DuckDB's SQL for the tests."""
 
 from fluvane.plans.units.sql import ALERT_DAYS
-from fluvane.plans.wastewater.sql import KEY, trends_of
+from fluvane.plans.wastewater.sql import KEY, THREE_COMMITS, trends_of
 from fluvane.sources.sql import FEED, HAS_KEY, SEVERITY, first_by
 
 STREAM_WASTEWATER_INGEST = f"""
@@ -26,6 +26,11 @@ SELECT * EXCLUDE (sites_reporting)
 FROM ({trends_of("wastewater_surveillance", "epi_week IS NOT NULL AND virus_name IS NOT NULL")})
 """
 
+STREAM_MARTS_FOLLOW_CHANGES = f"""
+WITH {THREE_COMMITS}
+{trends_of("(FROM merged UNION ALL BY NAME FROM appended)", counts="count(*) AS fact_rows,")}
+"""
+
 # The exact figures that the running count of sites estimates.
 EXACT_SITES_REPORTING = """
 SELECT province, epi_year, epi_week, virus_code, count(*) AS measurements,

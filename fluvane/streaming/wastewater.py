@@ -14,7 +14,7 @@ from fluvane.plans.wastewater import marts
 from fluvane.plans.wastewater.loads import set_malformed_aside
 from fluvane.schemas import LOAD_ORDER, MEASUREMENT_KEY, WEEK
 from fluvane.settings import DEFAULTS, Settings
-from fluvane.sources import feed
+from fluvane.sources import feed, periods
 from fluvane.sources.warehouse import Notes, Warehouse
 from fluvane.streaming.refresh import Refresh, merge_batch
 
@@ -45,15 +45,16 @@ def landed_measurements(
     target_lag: timedelta = TARGET_LAG,
 ) -> Refresh:
     """The newest value of each of the home province's measurements, from a stream of feed lines."""
-    table = warehouse.table("live", "wastewater_measurements", _LANDED)
+    table = warehouse.table("live", "wastewater_measurements", _LANDED, periods.epi_week)
 
     def newest(rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, MEASUREMENT_KEY, ["fetched_at", "line_id"])
 
     def apply(batch: DataFrame, notes: Notes) -> None:
+        feed.require_known_layout(batch)
         set_malformed_aside(warehouse, batch)
         wanted = _keyed_at_home(feed.measurements(batch), settings)
-        merge_batch(table, conform(wanted, _LANDED), WEEK, newest, notes)
+        merge_batch(table, conform(wanted, _LANDED), MEASUREMENT_KEY, newest, notes)
 
     return Refresh(lines, table, apply, target_lag)
 
@@ -65,7 +66,7 @@ def weekly_fact(
     target_lag: timedelta = TARGET_LAG,
 ) -> Refresh:
     """The newest version of each stored measurement, with how many versions it has had."""
-    table = warehouse.table("live", "fct_wastewater_weekly", _FACT)
+    table = warehouse.table("live", "fct_wastewater_weekly", _FACT, periods.epi_week)
     as_only_version = {"first_ingested_at": F.col("ingested_at"), "versions": F.lit(1)}
     stream = conform(_keyed_at_home(measurements, settings).withColumns(as_only_version), _FACT)
 
@@ -74,7 +75,7 @@ def weekly_fact(
         return newest_per_key(rows, MEASUREMENT_KEY, LOAD_ORDER, **totals)
 
     def apply(batch: DataFrame, notes: Notes) -> None:
-        merge_batch(table, batch, WEEK, newest, notes)
+        merge_batch(table, batch, MEASUREMENT_KEY, newest, notes)
 
     return Refresh(stream, table, apply, target_lag)
 
@@ -92,7 +93,7 @@ def viral_trends(
     def apply(means: DataFrame, notes: Notes) -> None:
         table.replace(marts.week_over_week(means), notes)
 
-    return Refresh(marts.weekly_means(recent), table, apply, target_lag, is_aggregate=True)
+    return Refresh(marts.weekly_means(recent), table, apply, target_lag, "complete")
 
 
 def sites_reporting(
@@ -100,9 +101,10 @@ def sites_reporting(
 ) -> Refresh:
     """Measurements and distinct sites per province, week and virus.
 
-    Sites are counted by a theta sketch, so a group's state has a fixed greatest size.
+    Sites are counted by a theta sketch, so a group's state has a fixed greatest size. Groups grow
+    with the provinces, so a batch holds and writes only those that it changed.
     """
-    table = warehouse.table("live", "sites_reporting", _SITES)
+    table = warehouse.table("live", "sites_reporting", _SITES, periods.epi_week)
     group = ("province", *WEEK, "virus_code")
     # The sketch would skip an empty name, but not its hash.
     site = F.when(filled("location"), F.xxhash64("location"))
@@ -112,7 +114,14 @@ def sites_reporting(
         .groupBy(*group)
         .agg(F.count("*").alias("measurements"), sites.alias("sites_reporting"))
     )
-    return Refresh(counts, table, table.replace, target_lag, is_aggregate=True)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, group, ["measurements"])
+
+    def apply(changed: DataFrame, notes: Notes) -> None:
+        merge_batch(table, changed, group, latest, notes)
+
+    return Refresh(counts, table, apply, target_lag, "update")
 
 
 def _keyed_at_home(rows: DataFrame, settings: Settings) -> DataFrame:

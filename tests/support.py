@@ -132,6 +132,12 @@ def fill_raw(warehouse, name, rows, **shared):
     warehouse.raw(name).append(frame(warehouse.spark, name, stored(rows, **shared)))
 
 
+def last_written(table):
+    """The rows that the table's newest version wrote."""
+    folders = [folder for folder in table.folders if f"/{table.version:08d}/" in folder]
+    return table.spark.read.parquet(*folders)
+
+
 def final_plan(rows):
     """Run a DataFrame and return the physical plan that was used, as text."""
     rows.collect()

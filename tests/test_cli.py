@@ -17,7 +17,7 @@ def run(spark, warehouse, small_dir, monkeypatch):
 
 def test_from_an_empty_warehouse_to_the_dashboard(run, warehouse, capsys):
     assert run("init", "--data", "") == 0
-    for command in ("ingest", "stage", "weekly", "refresh", "sync", "status", "freshness"):
+    for command in "ingest stage weekly waits refresh sync cards status freshness".split():
         assert run(command) == 0
     printed = capsys.readouterr().out
     assert printed.count(": SUCCESS") == 4
@@ -44,7 +44,10 @@ def test_upkeep_of_adopted_tables(run, capsys):
         assert run(*command.split()) == 0
     assert "raw.outbreaks  version 3" in capsys.readouterr().out
     assert run("tables", "--unused") == 0
-    assert capsys.readouterr().out.strip().endswith("raw/outbreaks/00000002/rewritten")
+    unused = [line for line in capsys.readouterr().out.splitlines() if "/changed" not in line]
+    assert [line.rpartition("/raw/")[2] for line in unused] == ["outbreaks/00000002/rewritten"]
+    assert run("changes", "wastewater_surveillance", "--after", "1") == 0
+    assert "delete" in capsys.readouterr().out
 
 
 def test_analyses_are_written_and_forecasts_look_ahead_from_now(run, warehouse, small_dir):
@@ -66,6 +69,8 @@ def test_failures_give_a_non_zero_exit_code(run, tmp_path, capsys):
     assert "ed_wait_times: FAILED" in capsys.readouterr().out
     assert run("check") == 1
     assert "verdict: error" in capsys.readouterr().out
+    assert run("check", "--failing", "stg_ed_wait_times", "wait_total_minutes", "not_null") == 1
+    assert "Critical" in capsys.readouterr().out
     with failing_publish("serving/", OSError):
         assert run("sync") == 1
     assert run("stream", "ed_current", "--once", "--dry-run") == 1

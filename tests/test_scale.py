@@ -90,3 +90,11 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir, name, pushed
 def test_the_optimizer_repeats_no_costly_expression(spark, small_dir, name, costly, times):
     plan = QUERIES[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(costly) == times
+
+
+def test_failing_rows_take_at_most_four_scans_of_each_table(spark, small_dir):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        rows = QUERIES["staging_failing_rows"](spark, small_dir)
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    scans = re.findall(r"Relation \[id#\d+L,ingested_at#\d+,source_file#\d+,(\w+)#", plan)
+    assert Counter(scans) == {"location": 3, "scraped_at": 4}

@@ -2,21 +2,29 @@
 
 import json
 from dataclasses import replace
+from datetime import timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
-from fluvane.plans.serving import exports, queries, sync
+from fluvane.plans.emergency.marts import WAIT_COLUMNS
+from fluvane.plans.serving import cards, exports, queries, sync, waits
 from fluvane.session import configured
 from fluvane.settings import DEFAULTS
 from fluvane.sources.warehouse import Warehouse
+from tests.plain_pages import read_all_layouts
 from tests.support import (
     Stopped,
     at,
+    dicts,
     failing_publish,
     fill_raw,
+    frame,
     run_sql,
     statement_of,
+    stored,
+    table_rows,
     values,
 )
 
@@ -81,27 +89,105 @@ def test_the_status_export_is_in_order_across_its_files_and_is_replaced(spark, m
     first = exported(exports.export_ed_status(warehouse))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert exported(exports.export_ed_status(warehouse)) == first
-    waits = [row["wait_total_minutes"] for row in first]
-    assert waits == sorted(waits, key=lambda wait: (wait is None, -(wait or 0)))
-
-
-def test_the_dashboard_export_holds_the_served_rows(spark, odd_dir):
-    found = {}
-    for name, payload in values(queries.export_dashboard_json(spark, odd_dir)):
-        found.setdefault(name, []).append(json.loads(payload))
-
-    def stated(name):
-        return run_sql(odd_dir, statement_of(name)).to_pylist()
-
-    def same(objects, rows):
-        return sorted(map(json.dumps, objects)) == sorted(map(json.dumps, rows))
-
-    named = [row for row in stated("viral_trends") if row["virus_name"]]
-    charted = [row for row in named if row["epi_year"] == 2025 and (row["epi_week"] or 0) >= 48]
-    assert same(found["viral_trends"], charted)
-    viruses = [row for row in stated("current_week_summary") if row["virus_name"]]
-    assert same(found["current_week"], viruses)
-    hospitals = [json.loads(row["payload"]) for row in stated("export_ed_status_json")]
-    assert same(found["ed_current"], hospitals)
-    assert len(found["ed_history"]) == len(stated("sync_ed_history"))
-    assert [row["total_records"] for row in found["data_freshness"]] == [1200, 2000]
+    minutes = [row["wait_total_minutes"] for row in first]
+    assert minutes == sorted(minutes, key=lambda wait: (wait is None, -(wait or 0)))
+
+
+def test_the_dashboard_export_holds_the_served_rows_in_order(spark, odd_dir):
+    warehouse = Warehouse.working_copy(spark, odd_dir, *sync.SOURCE_TABLES)
+    sync.sync_tables(warehouse)
+    sync.sync_history(warehouse)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = {name: exported(it) for name, it in exports.export_dashboard(warehouse).items()}
+
+    def stated(name, rest, columns="*"):
+        rows = run_sql(odd_dir, f"SELECT {columns} FROM ({statement_of(name)}) {rest}").to_pylist()
+        assert len(rows) > 1
+        return json.loads(json.dumps(rows, default=lambda moment: moment.isoformat()[:19]))
+
+    assert found == {
+        "current_week": stated(
+            "current_week_summary", "WHERE virus_name NOT NULL ORDER BY virus_name"
+        ),
+        "ed_current": stated(
+            "ed_current",
+            """WHERE hospital_name NOT NULL QUALIFY id = max(id) OVER (PARTITION BY hospital_name)
+            ORDER BY wait_total_minutes DESC NULLS LAST, id""",
+            "* EXCLUDE (id)",
+        ),
+        "ed_history": stated(
+            "stg_ed_wait_times",
+            """WHERE hospital_name NOT NULL AND scraped_at >= '2025-12-27'
+            AND ingested_at <= '2025-12-28'
+            QUALIFY id = min(id) OVER (PARTITION BY hospital_name, scraped_at)
+            ORDER BY scraped_at, hospital_name""",
+            f"hospital_name, scraped_at, {', '.join(WAIT_COLUMNS)}, wait_severity",
+        ),
+        "viral_trends": stated(
+            "viral_trends",
+            """WHERE virus_name NOT NULL AND epi_year = 2025 AND epi_week >= 48
+            ORDER BY epi_week DESC, virus_name""",
+        ),
+        "data_freshness": stated(
+            "data_freshness", "WHERE category = 'surveillance' ORDER BY dataset"
+        ),
+    }
+    returned = dicts(queries.export_dashboard_json(spark, odd_dir).orderBy("position"))
+    for name, objects in found.items():
+        assert [json.loads(it["payload"]) for it in returned if it["table_name"] == name] == objects
+
+
+def test_cards_are_worded_and_ordered_for_the_page(spark):
+    week = {"province": "Lakemark", "epi_year": 2025, "epi_week": 50, "location": "North"}
+    loads = {"RSV": 1204.5, "Influenza A": -0.001, "COVID-19": None}
+    measurements = [{"virus_name": name, "viral_load_avg": load} for name, load in loads.items()]
+    clocks = [("b", 0, 45, 45), ("C", 0, 45, 45), ("A", 2, None, None), ("d", 2, 0, 120)] * 300
+    readings = [dict(zip(("hospital_name", *WAIT_COLUMNS), clock)) for clock in clocks]
+    served = sync.served_rows(
+        frame(spark, "wastewater_surveillance", stored(measurements, **week)),
+        frame(spark, "ed_wait_times", stored(readings, scraped_at=at("2025-12-27 21:00"))),
+    )
+    assert [row[1:] for row in values(cards.cards(served))] == [
+        (1, "COVID-19", None, "Low | 1 sites", "status-low"),
+        (2, "Influenza A", "0.00", "Low | 1 sites", "status-low"),
+        (3, "RSV", "1204.50", "Very High | 1 sites", "status-very-high"),
+        (1, "ED_WAIT_TIMES", "1,200", "2025-12-27", None),
+        (2, "WASTEWATER_SURVEILLANCE", "3", "N/A", None),
+        (1, "d", "2h 0m", "Moderate", "status-moderate"),
+        (2, "C", "0h 45m", "Low", "status-low"),
+        (3, "b", "0h 45m", "Low", "status-low"),
+        (4, "A", None, "Critical", "status-critical"),
+    ]
+
+
+def test_the_emergency_cycle_serves_stored_and_newly_read_waits(spark, medium_dir):
+    hospitals = table_rows(medium_dir, "hospitals")
+    pages = {page["page_id"]: page for page in table_rows(medium_dir, "wait_pages")}
+    copies = sorted(table_rows(medium_dir, "ed_wait_times"), key=itemgetter("id"))
+    copies += [row for it in sorted(pages) for row in read_all_layouts(pages[it], hospitals)]
+    newest = max(row["scraped_at"] for row in copies)
+    horizon = max(page["fetched_at"] for page in pages.values()) - timedelta(hours=24)
+    served = {}
+    for row in filter(itemgetter("hospital_name"), copies):
+        key, wait = (row["hospital_name"], row["scraped_at"]), row["wait_total_minutes"]
+        if row["scraped_at"] == newest:
+            served["ed_current", *key] = wait
+        if row["scraped_at"] >= horizon:
+            served.setdefault(("ed_history", *key), wait)
+    found = queries.refresh_pages_to_dashboard(spark, medium_dir)
+    shown = values(found, "table_name", "hospital_name", "scraped_at", "wait_total_minutes")
+    assert shown == sorted((*key, wait) for key, wait in served.items())
+
+
+def test_the_emergency_cycle_orders_copies_by_page_and_resumes(spark, warehouse):
+    hospitals = frame(spark, "hospitals", [("a", "Ann", "North", "inline")])
+    fetch = "North", "https://waits.example", DEFAULTS.now, 200
+    bodies = [(it, *fetch, f"<li>Ann {it} min") for it in (5, 9, 1, 7, 3)] + [(4, *fetch, "{")]
+    pages = frame(spark, "wait_pages", bodies)
+    with pytest.raises(Stopped), failing_publish("serving/ed_history"):
+        waits.refresh_waits(warehouse, pages, hospitals)
+    waits.refresh_waits(warehouse, pages, hospitals)
+    for name, wait in (("ed_current", 9), ("ed_history", 1)):
+        assert values(warehouse.table("serving", name).read(), "wait_total_minutes") == [wait]
+    assert values(warehouse.raw("ingestion_log").read(), "records_inserted") == [0, 5]
+    assert warehouse.table("ops", "ed_checks").read().count() == 10

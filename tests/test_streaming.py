@@ -11,13 +11,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fluvane.sources.tables import stream_table
-from fluvane.streaming import emergency, jobs, sql, wastewater
+from fluvane.sources.warehouse import Table
+from fluvane.streaming import emergency, jobs, monitors, sql, wastewater
 from tests.support import (
     TABLES,
     assert_matches_sql,
     at,
+    day,
     failing_publish,
     frame,
+    last_written,
     run_sql,
     statement_of,
     stored,
@@ -43,7 +46,7 @@ def stopping_after_its_write(job):
     return replace(job, apply=apply)
 
 
-@pytest.mark.parametrize("name", jobs.NAMES)
+@pytest.mark.parametrize("name", [name for name in jobs.NAMES if name != "wastewater_marts"])
 def test_any_order_and_stops_give_the_batch_answer(spark, warehouse, odd_dir, tmp_path, name):
     landing = tmp_path / "landing"
     restart = partial(jobs.define, name, warehouse, partial(stream_table, spark, str(landing)))
@@ -124,13 +127,58 @@ def test_a_running_board_follows_appends_but_not_rewrites(warehouse, arrive):
         query.stop()
 
 
-def test_a_batch_rewrites_only_its_own_days(spark, warehouse, arrive):
-    for hours in ((0, 24, 48), (25,)):
+@pytest.fixture
+def opened(monkeypatch):
+    """The period folders of the files that reads of tables open."""
+    found, scan = set(), Table._scan
+
+    def watched(table, folders):
+        rows = scan(table, folders)
+        found.update(path.split("/")[-2] for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    return found
+
+
+def test_a_batch_opens_only_its_day_and_rewrites_it_only_for_a_known_key(warehouse, arrive, opened):
+    for hours, written in (((0, 24, 48), [0, 24, 48]), ((25,), [25]), ((24,), [24, 25])):
         arrive(*hours)
-        job = follow(warehouse, emergency.banded_history)
-        job.catch_up()
+        job = follow(warehouse, emergency.banded_history, target_lag=timedelta(milliseconds=200))
+        opened.clear()
+        query = job.start()
+        query.processAllAvailable()
+        query.stop()
+        assert opened <= {"period=20251202"}
+        assert values(last_written(job.table), "wait_total_minutes") == written
     assert values(job.table.read(), "wait_total_minutes") == [0, 24, 25, 48]
-    assert values(spark.read.parquet(job.table.folders[-1]), "wait_total_minutes") == [24, 25]
+
+
+def test_one_new_measurement_writes_one_site_count(spark, warehouse):
+    raw, group = warehouse.raw("wastewater_surveillance"), {"province": "P", "virus_code": "rsv"}
+    for weeks in ((1, 2, 3), (2,)):
+        rows = stored([{"epi_week": week} for week in weeks], epi_year=2025, **group)
+        raw.append(frame(spark, "wastewater_surveillance", rows))
+        job = wastewater.sites_reporting(warehouse, raw.read_stream())
+        counts = job.catch_up()
+    assert values(counts, "epi_week", "measurements") == [(1, 1), (2, 2), (3, 1)]
+    assert values(last_written(job.table), "epi_week") == [2]
+
+
+def test_a_report_renews_only_later_alerts_yet_sees_across_a_long_gap(spark, warehouse):
+    metrics = warehouse.table("landed", "metrics", TABLES["unit_metrics"])
+
+    def report(*results):
+        rows = [(1, date, unit, unit, "100", str(positives)) for unit, date, positives in results]
+        metrics.append(frame(spark, "unit_metrics", rows))
+        job = monitors.positivity_alerts(warehouse, metrics.read_stream())
+        return values(job.catch_up(), "phu_id", "report_date"), last_written(job.table).count()
+
+    steady = [("steady", f"2025-{month:02d}-01", 0) for month in range(1, 9)]
+    january = ("gappy", day("2025-01-05"))
+    assert report(("gappy", "2025-01-05", 30), *steady) == ([january], 1)
+    later = report(("gappy", "2025-09-02", 30), ("new", "2025-09-02", 30))
+    assert later == ([january, ("new", day("2025-09-02"))], 1)
 
 
 def test_the_site_estimate_is_close_for_many_sites_and_unmoved_by_repeats(spark, warehouse):

@@ -1,5 +1,6 @@
 """Publishing tables, and the scratch space that jobs use."""
 
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,13 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fluvane.operators.changes import deleted_rows
 from fluvane.session import configured, materialize, scratch_folder, side_by_side
+from fluvane.sources import periods
 from fluvane.sources.files import Files
 from fluvane.sources.warehouse import Warehouse
 from tests.support import Stopped, failing_publish, frame, values
 
 SCHEMA = "year int, week int, value string"
-WEEK = ("year", "week")
 
 
 @pytest.fixture
@@ -26,6 +28,14 @@ def reopen(warehouse):
     return lambda: warehouse.table("layer", "name")
 
 
+@pytest.fixture
+def weekly(warehouse):
+    def week():
+        return F.coalesce(F.col("year") * 100 + F.col("week"), F.lit(0))
+
+    return lambda: warehouse.table("layer", "name", SCHEMA, week)
+
+
 def test_an_absent_table_reads_as_empty_only_with_a_schema(warehouse, reopen):
     assert warehouse.table("layer", "name", SCHEMA).read().collect() == []
     with pytest.raises(FileNotFoundError):
@@ -71,20 +81,56 @@ def test_the_second_of_two_writers_is_refused(rows, reopen):
     assert values(reopen().read(), "value") == ["first"]
 
 
-def test_replacing_periods_writes_only_those(rows, reopen):
+def test_replacing_periods_writes_and_opens_only_those(rows, weekly):
     untouched = (2024, 1, "old year"), (None, 1, "undated")
-    reopen().append(rows(*untouched, (2025, 1, "a"), (2025, 2, "b")))
-    reopen().replace_periods(rows((2025, 2, "b2"), (2025, 3, "c")), WEEK, [[2025, 2], [2025, 3]])
-    written = reopen().replace_periods(rows((2025, 3, "c2")), WEEK, [[2025, 1], [2025, 3]])
+    weekly().append(rows(*untouched, (2025, 1, "a"), (2025, 2, "b")))
+    weekly().replace(rows((2025, 2, "b2"), (2025, 3, "c")), periods=[202502])
+    written = weekly().replace(rows((2025, 3, "c2")), periods=[202501, 202503])
     assert written["rows"] == 1
-    assert values(reopen().read(), "value") == ["b2", "c2", "old year", "undated"]
-    assert values(reopen().read_periods(WEEK, [[2025, 3]]), "value") == ["c2"]
-    assert reopen().unused_folders() == []
-
-    reopen().replace_periods(rows((2025, 2, "b3")), WEEK, [[2025, 2]])
-    assert [path.split("/")[-2] for path in reopen().unused_folders()] == ["00000002"]
+    assert values(weekly().read(), "value") == ["b2", "c2", "old year", "undated"]
+    assert values(weekly().read_since(202502), "value") == ["b2", "c2"]
+    assert values(weekly().read([202503]), "value") == ["c2"]
+    (opened,) = weekly().read([202503]).inputFiles()
+    assert "/00000003/rewritten/period=202503/" in opened
+    assert [path.partition("/name/")[2] for path in weekly().unused_folders()] == [
+        "00000001/appended/period=202501",
+        "00000001/appended/period=202502",
+        "00000002/rewritten/period=202503",
+    ]
+
+
+def test_adopted_files_are_filtered_by_period_but_never_replaced_in_part(rows, weekly, tmp_path):
+    rows((2025, 1, "a"), (2025, 2, "b")).write.parquet(str(tmp_path / "stored"))
+    weekly().adopt(str(tmp_path / "stored"))
+    assert values(weekly().read([202502]), "value") == ["b"]
     with pytest.raises(ValueError):
-        reopen().replace_periods(rows(), ["year"], [[2025]])
+        weekly().replace(rows(), periods=[202502])
+
+
+def test_absurd_weeks_share_a_few_periods(spark):
+    absurd = spark.range(-5000, 5000).selectExpr("int(id * 9999) epi_year", "int(id * 99) epi_week")
+    assert values(absurd.select(periods.epi_week()).distinct()) == [(200000,), (209954,)]
+
+
+def test_changes_can_be_read_from_any_version_and_a_stopped_write_has_none(spark, warehouse):
+    def table():
+        return warehouse.table("layer", "name", "id bigint")
+
+    def keep_only(condition):
+        stored = table().read()
+        table().replace(stored.where(condition), changes=partial(deleted_rows, stored))
+
+    table().append(spark.range(2))
+    with pytest.raises(Stopped), failing_publish("name"):
+        keep_only("false")
+    keep_only("id = 1")
+    table().replace(table().read())
+    table().append(spark.range(5, 6))
+    shown = ("version", "change", "id", "before.id AS old_id")
+    later = [(2, "delete", None, 0), (4, "insert", 5, None)]
+    assert values(table().read_changes().selectExpr(*shown))[2:] == later
+    assert values(table().read_changes(after=1).selectExpr(*shown)) == later
+    assert values(table().read_changes(after=4).selectExpr(*shown)) == []
 
 
 def test_newer_data_is_never_listed_as_unused(rows, reopen):

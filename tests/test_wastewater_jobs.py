@@ -4,19 +4,24 @@ import csv
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fluvane.plans.operations import upkeep
-from fluvane.plans.serving import weekly
-from fluvane.plans.wastewater import loads, queries, refresh, sql
+from fluvane.plans.serving import sync, weekly
+from fluvane.plans.wastewater import files, loads, marts, queries, refresh, sql
 from fluvane.sources.feed import HEADER
+from fluvane.streaming import jobs
+from fluvane.streaming import marts as live
 from tests.support import (
     Stopped,
     assert_matches_sql,
+    assert_same_rows,
     at,
+    dicts,
     failing_publish,
     fill_raw,
     frame,
-    stored,
+    last_written,
     table_rows,
     values,
 )
@@ -34,8 +39,8 @@ def line(week, load, province="Lakemark", year=2025):
     return f"North,Plant,Corvale,{province},Borealia,{year},{week},2025-12-14,fluA,{load},,,1200,71"
 
 
-def download(spark, *lines, fetched_at="2026-01-14"):
-    numbered = enumerate([",".join(HEADER), *lines])
+def download(spark, *lines, fetched_at="2026-01-14", header=HEADER):
+    numbered = enumerate([",".join(header), *lines])
     return frame(spark, "wastewater_feed", [(n, "a.csv", at(fetched_at), it) for n, it in numbered])
 
 
@@ -81,7 +86,7 @@ def test_only_later_weeks_are_appended_and_only_once(spark, filled):
         loads.load_new_weeks(filled, lines)
     first, second = (loads.load_new_weeks(filled, lines) for _ in range(2))
     assert (first.records_fetched, first.records_inserted) == (4, 2)
-    assert (second.status, second.records_inserted) == ("SUCCESS", 0)
+    assert (second.status, second.records_fetched, second.records_inserted) == ("SUCCESS", 4, 0)
     assert loads_by_week(filled) == [(1, 3.0), (50, 10.0), (51, 20.0), (52, 2.0)]
     assert len(set(values(filled.raw(loads.TABLE).read(), "id"))) == 4
     assert filled.table("rejects", "wastewater_feed").read().count() == 1
@@ -114,32 +119,124 @@ def test_revisions_are_merged_once_and_later_merges_touch_only_their_weeks(spark
     loads.merge_revisions(warehouse, download(spark, line(50, ""), fetched_at="2026-01-21"))
     table = warehouse.raw(loads.TABLE)
     assert loads_by_week(warehouse) == [(49, 5.0), (50, None), (51, 21.0)]
-    assert values(spark.read.parquet(table.folders[-1]), "epi_week") == [50]
+    assert values(last_written(table), "epi_week") == [50]
     assert len(set(values(table.read(), "id"))) == 3
 
 
-def test_the_weekly_mart_recomputes_only_touched_weeks(spark, warehouse):
-    rows = stored(
-        [
-            {"epi_week": 50, "viral_load_avg": 10.0},
-            {"epi_week": 51, "viral_load_avg": 20.0},
-            {"epi_week": 51, "viral_load_avg": 30.0, "ingested_at": at("2025-12-20 00:00:00.5")},
-        ],
-        **SITE,
-    )
-    earlier, everything = (frame(spark, loads.TABLE, part) for part in (rows[:2], rows))
-    assert refresh.refresh_weekly_mart(warehouse, earlier) == [[2025, 50], [2025, 51]]
+def test_the_weekly_mart_recomputes_only_touched_weeks_whatever_the_clock(filled):
+    assert refresh.refresh_weekly_mart(filled) == [202550, 202551]
+    fill_raw(filled, loads.TABLE, [{"id": 3, "epi_week": 51, "viral_load_avg": 30.0}], **SITE)
     with pytest.raises(Stopped), failing_publish("weekly_virus_loads"):
-        refresh.refresh_weekly_mart(warehouse, everything)
-    assert refresh.refresh_weekly_mart(warehouse, everything) == [[2025, 51]]
-    assert refresh.refresh_weekly_mart(warehouse, everything) == []
+        refresh.refresh_weekly_mart(filled)
+    assert refresh.refresh_weekly_mart(filled) == [202551]
+    assert refresh.refresh_weekly_mart(filled) == []
 
-    mart = refresh.weekly_mart(warehouse)
+    mart = refresh.weekly_mart(filled)
     assert values(mart.read(), "epi_week", "sites_reporting", "avg_viral_load") == [
         (50, 1, 10.0),
         (51, 1, 30.0),
     ]
-    assert (mart.version, spark.read.parquet(mart.folders[-1]).count()) == (2, 1)
+    assert (mart.version, last_written(mart).count()) == (2, 1)
+
+
+def test_streams_and_the_weekly_mart_see_merged_rows_once_under_one_clock(spark, filled):
+    def caught_up(name):
+        return jobs.define(name, filled, lambda table: filled.raw(table).read_stream()).catch_up()
+
+    loads.load_new_weeks(filled, download(spark, line(52, 1)))
+    caught_up("wastewater_fact")
+    refresh.refresh_weekly_mart(filled)
+    lines = download(spark, line(49, 5), line(52, 2), line(53, 3))
+    loads.merge_revisions(filled, lines)
+    loads.load_new_weeks(filled, lines)
+    upkeep.compact(filled, loads.TABLE)
+    refresh.refresh_weekly_mart(filled)
+
+    rebuilt = loads_by_week(filled)
+    assert rebuilt == [(49, 5.0), (50, 10.0), (51, 20.0), (52, 2.0), (53, 3.0)]
+    assert values(caught_up("wastewater_fact"), "epi_week", "viral_load_avg") == rebuilt
+    assert values(refresh.weekly_mart(filled).read(), "epi_week", "avg_viral_load") == rebuilt
+    assert values(caught_up("sites_reporting"), "measurements") == [1, 1, 1, 1, 2]
+    assert (52, 1.5) in values(caught_up("viral_trends"), "epi_week", "avg_viral_load")
+    assert values(caught_up("freshness_monitor"), "records") == [2, 4]
+
+
+def assert_live_marts_equal_a_rebuild(warehouse, **options):
+    trends = live.following_marts(warehouse, **options).catch_up()
+    raw, fact = warehouse.raw(loads.TABLE).read(), live.fact_table(warehouse).read()
+    for found, rebuilt in ((trends, marts.viral_trends(raw)), (fact, marts.weekly_fact(raw))):
+        assert_same_rows(dicts(found.select(*rebuilt.columns)), dicts(rebuilt))
+
+
+def test_live_marts_follow_deletes_corrections_and_moves_through_stops(spark, filled):
+    loads.load_new_weeks(filled, download(spark, line(52, 99), line(52, 30)))
+    assert_live_marts_equal_a_rebuild(filled)
+    upkeep.deduplicate(filled, loads.TABLE)
+    loads.merge_revisions(filled, download(spark, line(50, 11, "Saltreach"), line(51, 21)))
+    with pytest.raises(StreamingQueryException), failing_publish("mart_viral_trends", OSError):
+        live.following_marts(filled).catch_up()
+    for _ in range(2):
+        assert_live_marts_equal_a_rebuild(filled)
+    assert live.following_marts(filled).table.version == 2
+    history = live.refresh_history(filled).read()
+    assert values(history, "inserts", "updates", "deletes") == [(0, 2, 1), (4, 0, 0)]
+
+
+def test_live_marts_take_a_deletion_that_arrives_before_its_row(spark, warehouse, tmp_path):
+    for number in (3, 2, 1):
+        row = {**SITE, "id": number, "epi_week": 50, "viral_load_avg": float(number)}
+        frame(spark, loads.TABLE, [row]).write.mode("append").parquet(str(tmp_path / "stored"))
+    warehouse.raw(loads.TABLE).adopt(str(tmp_path / "stored"))
+    upkeep.deduplicate(warehouse, loads.TABLE)
+    assert_live_marts_equal_a_rebuild(warehouse, maxFilesPerTrigger=1)
+
+
+@pytest.mark.parametrize("load", [loads.load_first, loads.load_new_weeks, loads.merge_revisions])
+def test_loads_by_place_fail_on_reordered_or_added_columns(spark, warehouse, load):
+    for header in (HEADER[::-1], (*HEADER, "lab")):
+        with pytest.raises(ValueError, match="a.csv has other columns"):
+            load(warehouse, download(spark, line(52, 1), header=header))
+    assert warehouse.contents() == []
+
+
+def test_each_file_is_loaded_by_its_own_header_and_only_once(spark, warehouse):
+    landed = {
+        "moved.csv": [
+            'max,"EpiWeek",lab,w_avg,province,EpiYear,w_avg,Location',
+            '75.0,52,L1,62.4,Lakemark,2025,1,"North, ""B"""',
+            'max,"EpiWeek",lab,w_avg,province,EpiYear,w_avg,Location',
+            "75.0,52,L1",
+        ],
+        "usual.csv": [",".join(HEADER), line(51, 5).replace("Borealia", ""), ""],
+        "weekless.csv": ["province,EpiYear", "Lakemark,2025"],
+        "bare.csv": ["province"],
+    }
+    named = [(name, at("2026-01-14"), text) for name, texts in landed.items() for text in texts]
+    lines = frame(spark, "wastewater_feed", [(n, *row) for n, row in enumerate(named)])
+    first, second = (files.load_files(warehouse, lines) for _ in range(2))
+    assert (first.status, first.records_inserted, first.records_rejected) == ("FAILED", 2, 3)
+    assert (second.records_fetched, second.records_inserted, second.records_rejected) == (2, 0, 0)
+
+    raw = warehouse.raw(loads.TABLE).read()
+    assert values(raw, "location", "viral_load_avg", "viral_load_max", "country", "virus_code") == [
+        ("North", 5.0, None, None, "fluA"),
+        ('North, "B"', 62.4, 75.0, "Borealia", ""),
+    ]
+    (copy,) = map(json.loads, values(raw.where("epi_week = 52"), "raw_json"))
+    assert (copy["lab"], copy["w_avg"], len(copy)) == ("L1", "62.4", 7)
+    rejected = values(files.rejected_lines(warehouse).read(), "line_id", "outcome")
+    assert rejected == [(3, "malformed"), (6, "malformed"), (8, "refused")]
+    assert values(files.file_reports(warehouse).read().drop("fetched_at")) == [
+        ("bare.csv", "FAILED", 0, 0, 0),
+        ("moved.csv", "SUCCESS", 1, 1, 0),
+        ("usual.csv", "SUCCESS", 1, 1, 0),
+        ("weekless.csv", "FAILED", 0, 0, 1),
+    ]
+
+
+def test_under_the_usual_header_names_and_places_give_the_same_values(spark, medium_dir):
+    loaded = queries.ingest_feed_by_header(spark, medium_dir).where("outcome = 'loaded'")
+    assert_matches_sql(loaded.drop("file_name", "outcome"), medium_dir, sql.ALL_DOWNLOAD_ROWS)
 
 
 @pytest.mark.parametrize("stopped_at", ["raw/wastewater_surveillance/00000003", "serving/"])
@@ -148,8 +245,11 @@ def test_the_weekly_cycle_resumes_and_publishes_despite_failing_tests(spark, fil
     with pytest.raises(Stopped), failing_publish(stopped_at):
         weekly.refresh_dashboard(filled, lines)
     weekly.refresh_dashboard(filled, lines)
-    trends = filled.table("serving", weekly.TRENDS_TABLE).read()
-    assert values(trends, "epi_week", "week_over_week_pct") == [(50, None), (51, 100.0), (52, 50.0)]
+    trends = filled.table("serving", "viral_trends").read()
+    changes = [(50, None), (51, 100.0), (52, 50.0), (54, -96.7)]
+    assert values(trends, "epi_week", "week_over_week_pct") == changes
+    sync.sync_tables(filled)
+    assert values(filled.table("serving", "viral_trends").read()) == values(trends)
     failed = filled.table("ops", "wastewater_checks").read().where("status = 'error'")
     assert values(failed, "column_name", "test") == [("epi_week", "accepted_range")]
 
@@ -161,4 +261,4 @@ def test_after_the_first_cleaning_only_weeks_with_new_rows_are_cleaned(spark, fi
         upkeep.deduplicate_new_weeks(filled)
     table = filled.raw(loads.TABLE)
     assert loads_by_week(filled) == [(50, 10.0), (51, 20.0), (52, 30.0)]
-    assert (table.version, values(spark.read.parquet(table.folders[-1]), "epi_week")) == (4, [52])
+    assert (table.version, values(last_written(table), "epi_week")) == (4, [52])
