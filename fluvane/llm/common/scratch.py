@@ -22,6 +22,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a function that writes rows under `spark.checkpoint.dir` and reads them back.
 
     The tables last until the block ends. What must outlive it is written by `materialize`.
+    Meanwhile every query of the session frees its shuffle files as it ends.
     """
     folder = f"{scratch_folder(spark)}/steps"
     files = Files(spark, folder)

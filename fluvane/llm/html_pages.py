@@ -285,7 +285,9 @@ class _Reader:
                 self._end(self._open[-1].tag)
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attribute_text.endswith("/")):
             return
-        parent, traits = self._open[-1], _traits(tag, attribute_text)
+        # In highlighted code, a class such as `comment` says nothing about the page.
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        parent, traits = self._open[-1], _traits(tag, "" if in_code else attribute_text)
         element = Element(
             tag,
             traits,

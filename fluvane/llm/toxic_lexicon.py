@@ -23,6 +23,8 @@ from fluvane.llm.common.workers import map_texts
 from fluvane.llm.toxic_grammar import ROLE_OF_WORD
 
 _STEM_LENGTHS = range(3, 8)
+# Longer words are known by their stems alone, which bounds the size of a model.
+_LONGEST_TERM = 64
 _MOST_TIMES = 4
 _MIN_TEXTS, _MIN_PRECISION = 2, 0.9
 _MIN_VOTES, _MIN_COMPANIONS = 2, 6
@@ -133,7 +135,7 @@ def _candidates(texts: DataFrame, toxic_share: float) -> DataFrame:
         .groupBy("term")
         .agg(levels.alias("levels"), F.sum("toxic").alias("toxic"))
         .where((F.col("toxic") >= _MIN_TEXTS) & best["telling"])
-        .where(~F.col("term").isin(*ROLE_OF_WORD))
+        .where(~F.col("term").isin(*ROLE_OF_WORD) & (F.length("term") <= _LONGEST_TERM))
         .select(
             "term",
             (-best["minus_times"]).alias("needed"),
