@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,7 +17,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
-def add_missing_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def add_missing_columns(rows: DataFrame, types: Mapping[str, DataType | str]) -> DataFrame:
     """Add those of the named columns that are absent, as nulls of their type."""
     present = set(rows.columns)
     return rows.withColumns(

@@ -21,9 +21,10 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fluvane.operators.changes import DELETE, INSERT
-from fluvane.operators.shapes import conform, ddl_of, stack
+from fluvane.operators.shapes import add_missing_columns, conform, ddl_of, stack
 from fluvane.schemas import RAW
 from fluvane.session import scratch_folder
 from fluvane.sources.files import Files
@@ -259,9 +260,7 @@ class Table:
         """Write the rows to new folders, and publish `base` with those added."""
         notes, schema = notes or {}, ddl_of(rows)
         if self._period:
-            # Rebalancing gives a small period one file, and splits a large one over many tasks.
-            rows = rows.withColumn("period", self._period()).hint("rebalance", "period")
-            partition_by = ["period"]
+            rows, partition_by = self._dealt_by_period(rows), ["period"]
         measures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("rows"), *measures).write
@@ -288,6 +287,12 @@ class Table:
         self._publish(pending, _Version(number, schema, base.file_format, folders, known))
         return figures
 
+    def _dealt_by_period(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small period one file, and splits a large one over many tasks."""
+        declared = {column.name: column.dataType for column in StructType.fromDDL(self.schema)}
+        rows = add_missing_columns(rows, declared).withColumn("period", self._period())
+        return rows.hint("rebalance", "period")
+
     def _new_pending_folder(self) -> str:
         pending = f"{self.path}/pending-{uuid.uuid4().hex}"
         self._files.make_temporary(pending)
