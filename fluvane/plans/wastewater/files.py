@@ -32,12 +32,14 @@ def rejected_lines(warehouse: Warehouse) -> Table:
 
 
 def load_files(warehouse: Warehouse, lines: DataFrame, settings: Settings = DEFAULTS) -> LoadReport:
-    """Append every loadable line that the raw table lacks, whatever its province or week.
+    """Append every loadable line that was never loaded, whatever its province or week.
 
     The load counts as failed if a file was refused, although the other files are loaded.
     """
     table, split = warehouse.raw(TABLE), feed.by_header(lines)
-    known = table.read().where(filled("line_id")).select("line_id")
+    # A line whose row was since removed or corrected must not come back as its newest version.
+    superseded = table.read_changes().select("before.line_id")
+    known = table.read().select("line_id").union(superseded).where(filled("line_id"))
     new = feed.named_measurements(split, settings.country).join(known, "line_id", "left_anti")
     serial = F.col("line_id") - overall(lines, F.min("line_id"))
     unloaded = split.where(F.col("outcome") != feed.LOADED).select(*lines.columns, "outcome")

@@ -33,8 +33,8 @@ def refresh_weekly_mart(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
     mart, raw = weekly_mart(warehouse), warehouse.raw(TABLE)
     is_counted = (F.col("province") == settings.province) & filled(*MEASUREMENT_KEY)
     weeks = None
-    if mart.exists:
-        changes = raw.read_changes(after=mart.notes["raw_version"])
+    if seen := mart.notes.get("raw_version"):
+        changes = raw.read_changes(after=seen)
         weeks = mart.periods_of(signed_rows(changes).where(is_counted))
         if not weeks:
             return []

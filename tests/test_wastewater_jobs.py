@@ -234,6 +234,14 @@ def test_each_file_is_loaded_by_its_own_header_and_only_once(spark, warehouse):
     ]
 
 
+def test_a_line_that_cleaning_removed_is_not_loaded_again(spark, warehouse):
+    lines = download(spark, line(52, 99), line(52, 30))
+    files.load_files(warehouse, lines)
+    upkeep.deduplicate(warehouse, loads.TABLE)
+    files.load_files(warehouse, lines)
+    assert loads_by_week(warehouse) == [(52, 30.0)]
+
+
 def test_under_the_usual_header_names_and_places_give_the_same_values(spark, medium_dir):
     loaded = queries.ingest_feed_by_header(spark, medium_dir).where("outcome = 'loaded'")
     assert_matches_sql(loaded.drop("file_name", "outcome"), medium_dir, sql.ALL_DOWNLOAD_ROWS)
