@@ -45,11 +45,13 @@ _IMPLIED_ENDS = {
 
 # Words in class names, ids and ARIA roles that mark the parts around an article, and the article.
 _CLUTTER_WORDS = _names(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus"
-    " footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo recommended related replies reply respond search share sharing sidebar"
-    " signup social sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner"
+    " breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
+    " copyright crumbs dialog disclaimer disqus foot footer gdpr login masthead menu menubar modal"
+    " nav navbar navigation newsletter notice notification overlay pager pagination paywall popup"
+    " promo rail recommended related replies reply respond search share sharing side sidebar"
+    " sidenav signup social sponsor sponsored subscribe subscription teasers toolbar topbar topnav"
+    " trending widget widgets"
 )
 _CONTENT_WORDS = _names("article body content entry main post story text")
 # A class that begins with one of these describes the layout or a topic, not the element.
