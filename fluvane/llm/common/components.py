@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fluvane.llm.common.frames import join_skewed
 from fluvane.llm.common.scratch import Keep
-from fluvane.llm.common.workers import ship_package
+from fluvane.llm.common.workers import prepare_workers
 
 _BATCHES_AT_ONCE = 100
 
@@ -40,7 +40,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
             ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(stretch)])
             yield pa.record_batch(list(_stars(ends)), names=["node", "root"])
 
-    ship_package(edges.sparkSession)
+    prepare_workers(edges.sparkSession)
     return edges.hint("rebalance", "root").mapInArrow(contract_edges, "node long, root long")
 
 

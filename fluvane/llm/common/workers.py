@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -22,11 +24,17 @@ from fluvane.sources.files import Files
 # Work arrays are many times the size of their text; at this size they stay in the CPU's caches.
 SLICE_BYTES = 1 << 18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _ARCHIVE = f"fluvane-{fluvane.__version__}.zip"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import the package without an installation there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let executors import the package without an installation, and hand them small batches.
+
+    The size of batches is a setting of the session. It is left alone if the session has its own.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if any(path.endswith(_ARCHIVE) for path in context.listFiles):
         return
@@ -49,25 +57,35 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def per_text(
-    function: Callable[..., tuple], schema: str, *columns: Column, max_bytes: int = SLICE_BYTES
-) -> Column:
-    """A struct column from a function of Arrow arrays, the first of which holds the texts.
+    rows: DataFrame,
+    function: Callable[..., tuple],
+    schema: str,
+    *more: str,
+    max_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Add the struct `found`, from a function of the Arrow arrays of `text` and `more` columns.
 
     The function gets `slices` of the rows, and returns one sequence for each field of `schema`.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
-    def in_slices(*arrays: pa.Array) -> pa.Array:
-        parts = [
-            _batch(function(*(array[rows] for array in arrays)), arrow_schema).to_struct_array()
-            for rows in slices(arrays[0], max_bytes)
-        ]
-        return pa.chunked_array(parts, pa.struct(arrow_schema)).combine_chunks()
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch.field(0), max_bytes):
+                yield _batch(function(*batch[part].flatten()), arrow_schema).to_struct_array()
+        _return_free_memory()
 
     in_slices.__name__ = function.__name__
-    return F.arrow_udf(in_slices, result_type)(*columns)
+    found = F.arrow_udf(in_slices, result_type)(F.struct("text", *more))
+    # Behind a generator, the function does not run again in a second worker for a filter on it.
+    return rows.withColumn("found", F.explode_outer(F.array(found)))
+
+
+def found_fields(*names: str) -> dict[str, Column]:
+    """Fields of what `per_text` found, by name."""
+    return {name: F.col("found")[name] for name in names}
 
 
 def map_texts(
@@ -80,7 +98,7 @@ def map_texts(
 
     The function returns one sequence for each field of `schema`.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
@@ -88,6 +106,7 @@ def map_texts(
         for batch in batches:
             for part in slices(batch["text"], max_bytes):
                 yield _batch(function(batch[part]), arrow_schema)
+        _return_free_memory()
 
     in_slices.__name__ = function.__name__
     return rows.mapInArrow(in_slices, result_type)
@@ -96,3 +115,10 @@ def map_texts(
 def _batch(columns: tuple, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.record_batch(arrays, schema=schema)
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and allocators would hold on to the most that any task used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -258,6 +258,6 @@ def _with_hits(rows: DataFrame, prefixes: _Prefixes) -> DataFrame:
         return shared.value.hits(texts)
 
     fields = "n_words long, hit_words array<int>, item_ids array<string>"
-    found = per_text(join_prefixes, fields, F.col("row.text").cast("binary"))
-    merged = {name: F.array_union(name, found[name]) for name in ("hit_words", "item_ids")}
-    return rows.withColumns(merged | {"n_words": found["n_words"]})
+    texts = rows.withColumn("text", F.col("row.text").cast("binary"))
+    merged = (F.array_union(it, f"found.{it}").alias(it) for it in ("hit_words", "item_ids"))
+    return per_text(texts, join_prefixes, fields).select("row", "found.n_words", *merged)

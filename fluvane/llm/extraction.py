@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluvane.llm.common.frames import boxed, join_skewed, named, unboxed
-from fluvane.llm.common.workers import map_texts, per_text
+from fluvane.llm.common.frames import boxed, join_skewed, unboxed
+from fluvane.llm.common.workers import found_fields, map_texts, per_text
 from fluvane.llm.html_pages import Page
 from fluvane.llm.urls import url_host
 from fluvane.session import materialize
@@ -27,7 +27,7 @@ def elect_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 8) -
     that have text there. So a host can have a winner for each of up to `paths_per_host` templates.
     Votes are summed before they are shuffled, so a large host costs no more than a small one.
     """
-    ballots = pages.select(*named(_working_columns())).where(F.col("host").isNotNull())
+    ballots = pages.select(_host().alias("host"), _readable("html").alias("text")).dropna()
     standing = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "path")))["path"]
     return (
@@ -54,18 +54,20 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     """
     winners = materialize(elect_paths(pages, min_votes))
     # Pages without a host would all meet under one null key.
-    rows = boxed(pages, **_working_columns()).withColumn(
-        "host", F.coalesce("host", F.xxhash64("text"))
-    )
+    rows = boxed(pages, host=F.coalesce(_host(), F.xxhash64("url", "html")))
     rows = join_skewed(rows, winners, "host", "votes", "left")
-    found = per_text(_extract, "text string, agreed boolean", F.col("text"), F.col("paths"))
-    return unboxed(rows, text=found["text"], by_consensus=found["agreed"])
+    rows = rows.withColumn("text", _readable("row.html"))
+    extracted = per_text(rows, _extract, "text string, by_consensus boolean", "paths")
+    return unboxed(extracted, **found_fields("text", "by_consensus"))
 
 
-def _working_columns() -> dict[str, Column]:
+def _host() -> Column:
     host = url_host(F.col("url"))
-    html = F.coalesce(F.make_valid_utf8("html"), F.lit(""))
-    return {"host": F.when(host != "", F.xxhash64(host)), "text": html}
+    return F.when(host != "", F.xxhash64(host))
+
+
+def _readable(html: str) -> Column:
+    return F.coalesce(F.make_valid_utf8(html), F.lit(""))
 
 
 def _cast_votes(batch: pa.RecordBatch) -> tuple:

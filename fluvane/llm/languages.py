@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fluvane.llm.common.frames import boxed, join_skewed, unboxed
 from fluvane.llm.common.scratch import scratch_tables
-from fluvane.llm.common.workers import map_texts, per_text
+from fluvane.llm.common.workers import found_fields, map_texts, per_text
 from fluvane.llm.kneser_ney import CharacterModel, character_ngrams, probes
 
 UNDETERMINED = "und"
@@ -101,9 +101,9 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     def predict_languages(texts: pa.Array) -> tuple:
         return shared.value.predict(texts.to_pylist())
 
-    found = per_text(predict_languages, _FIELDS, F.col("text"), max_bytes=_SLICE_BYTES)
-    names = ("lang_pred", "score", "cross_entropy", "rejected")
-    return unboxed(boxed(docs, text=_readable("text")), **{name: found[name] for name in names})
+    rows = boxed(docs, text=_readable("text"))
+    predicted = per_text(rows, predict_languages, _FIELDS, max_bytes=_SLICE_BYTES)
+    return unboxed(predicted, **found_fields("lang_pred", "score", "cross_entropy", "rejected"))
 
 
 def _readable(text: str) -> Column:
@@ -131,7 +131,7 @@ def _frequent_ngrams(texts: DataFrame, max_ngrams: int) -> pa.Table:
     not_spare = F.when(~F.col("spare"), F.col("occurrences")).otherwise(0)
     with scratch_tables(texts.sparkSession) as keep:
         counts = keep(
-            map_texts(texts, _count_ngrams, fields, 2 * _SLICE_BYTES)
+            map_texts(texts, _count_ngrams, fields, _SLICE_BYTES)
             .groupBy("lang", "ngram")
             .agg(F.sum("occurrences").alias("occurrences"), F.sum(not_spare).alias("without_spare"))
         )

@@ -142,11 +142,10 @@ def _groups(
 
     text = F.col("text").cast("binary")
     rows = docs.select("doc_id", *named(row_key()), text.alias("text"))
-    sketch = per_text(sketch_texts, "size long, buckets array<long>", text)
-    sketched = {name: sketch[name] for name in ("size", "buckets")}
+    sketched = per_text(rows, sketch_texts, "size long, buckets array<long>")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
     with scratch_tables(docs.sparkSession) as keep:
-        sketches = rows.withColumns(sketched | {"digest": F.unhex(F.sha2(text, 256))})
-        sketches = keep(sketches.drop("text")).where("size > 0")
+        sketches = keep(sketched.select("doc_id", *ROW_KEY, digest, "found.*")).where("size > 0")
         nodes = keep(
             sketches.groupBy("digest")
             .agg(
@@ -267,9 +266,9 @@ class _Linker:
             sets = _hashed_sets(texts, shingle_words)
             return [hashes.view(np.int64) for hashes in sets], list(map(_bitmap, sets))
 
-        hashed = per_text(hash_shingles, "shingles array<long>, bitmap array<long>", F.col("text"))
         nodes = undecided.select("node", "root").distinct().join(self.texts, "node")
-        sets = self.keep(nodes.withColumn("set", hashed).select("node", "root", "set.*"))
+        hashed = per_text(nodes, hash_shingles, "shingles array<long>, bitmap array<long>")
+        sets = self.keep(hashed.select("node", "root", "found.*"))
         shingles = sets.select(
             "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
         )
@@ -338,5 +337,5 @@ class _Linker:
         pairs = self.keep(pairs.select("node", "other").distinct())
         other_texts = self.texts.toDF("other", "other_text")
         both = join_salted(pairs, other_texts, "other", "node").join(self.texts, "node")
-        verdict = per_text(confirm_links, "linked boolean", F.col("text"), F.col("other_text"))
-        return both.where(verdict["linked"]).select("node", "other")
+        judged = per_text(both, confirm_links, "linked boolean", "other_text")
+        return judged.where("found.linked").select("node", "other")

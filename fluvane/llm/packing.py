@@ -16,11 +16,11 @@ from pyspark.sql.types import LongType, StructType
 
 from fluvane.llm.common.frames import boxed, unboxed
 from fluvane.llm.common.words import ranges
-from fluvane.llm.common.workers import map_texts, ship_package
+from fluvane.llm.common.workers import map_texts, prepare_workers
 from fluvane.llm.tokens import TokenEncoder
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _BYTES_PER_TOKEN = 3
 _WAVES_PER_LANE = 16
 _LANE_BITS = 32
@@ -143,7 +143,7 @@ def pack_pieces(
             placed = batch.select(["row"]).append_column("offset", pa.array(offsets))
             yield placed.append_column("sequence_id", pa.array((lanes << _LANE_BITS) + numbers))
 
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     schema = StructType([arrivals.schema["row"]])
     placed = arrivals.mapInArrow(
         fill_bins, schema.add("offset", LongType()).add("sequence_id", LongType())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fluvane.llm.common.frames import ROW_KEY, boxed, join_skewed, named, row_key, unboxed
 from fluvane.llm.common.scratch import Keep, scratch_tables
 from fluvane.llm.common.words import AS_WRITTEN, Words, run_starts, scramble, shingle_hashes
-from fluvane.llm.common.workers import map_texts, per_text
+from fluvane.llm.common.workers import found_fields, map_texts, per_text
 from fluvane.llm.suffix_automaton import RepeatAutomaton
 from fluvane.session import materialize
 
@@ -68,8 +68,8 @@ def remove_repeated_spans(
     `min_words` is never changed. Repeated rows are occurrences like any others, so they lose all
     their windows. Null and repeated ids make no difference.
     """
-    keyed = row_key() | {"text": F.col("text").cast("binary")}
-    whole_texts = docs.select(*named(keyed), F.lit(0).alias("start"))
+    whole = {"start": F.lit(0), "text": F.col("text").cast("binary")}
+    whole_texts = docs.select(*named(row_key() | whole))
     with scratch_tables(docs.sparkSession) as keep:
         coarse = _route(whole_texts, min_words, math.ceil(min_words / 3), keep)
         crowded = coarse.where(F.col("group").isNull()).drop("group")
@@ -84,11 +84,12 @@ def remove_repeated_spans(
         )
 
     fields = f"text binary, n_words long, n_removed long, removed_{_SPANS}"
-    cut = per_text(_without_spans, fields, F.col("text"), F.col("spans"))
+    with_spans = boxed(docs, **row_key()).join(spans, ROW_KEY, "left")
+    with_spans = with_spans.withColumn("text", F.col("row.text").cast("binary"))
     return unboxed(
-        boxed(docs, **keyed).join(spans, ROW_KEY, "left"),
-        text=F.coalesce(cut["text"], "text").cast("string"),
-        **{name: cut[name] for name in ("n_words", "n_removed", "removed_spans")},
+        per_text(with_spans, _without_spans, fields, "spans"),
+        text=F.coalesce("found.text", "text").cast("string"),
+        **found_fields("n_words", "n_removed", "removed_spans"),
     )
 
 

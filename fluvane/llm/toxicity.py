@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fluvane.llm.common.frames import boxed, unboxed
 from fluvane.llm.common.scratch import scratch_tables
-from fluvane.llm.common.workers import per_text
+from fluvane.llm.common.workers import found_fields, per_text
 from fluvane.llm.toxic_grammar import ROLE_OF_WORD, Role, clause_grammar
 from fluvane.llm.toxic_lexicon import clause_words, learn_insults, terms_of
 
@@ -97,13 +97,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             matched[owner][clause] = weight
         return [list(own.items()) for own in matched], [sum(own.values()) for own in matched]
 
-    fields = "clauses array<struct<words: string, weight: double>>, evidence double"
-    found = per_text(match_clauses, fields, F.col("text"), max_bytes=_SLICE_BYTES)
-    score = found["evidence"] / (found["evidence"] + model.threshold)
+    rows = boxed(docs, text=F.make_valid_utf8("text"))
+    fields = "toxic_clauses array<struct<words: string, weight: double>>, evidence double"
+    score = F.col("found.evidence") / (F.col("found.evidence") + model.threshold)
     return unboxed(
-        boxed(docs, text=F.make_valid_utf8("text")),
-        toxic_clauses=found["clauses"],
-        evidence=found["evidence"],
+        per_text(rows, match_clauses, fields, max_bytes=_SLICE_BYTES),
+        **found_fields("toxic_clauses", "evidence"),
         score=score,
         predicted=(score >= 0.5).cast("int"),
     )

@@ -57,12 +57,13 @@ def test_the_article_is_found_in_any_layout(html):
     ("html", "text"),
     [
         ("<p>1 &lt; 2 &amp;amp; &#x41;&#66; &copy; 3 < 4", "1 < 2 &amp; AB © 3 < 4"),
-        ("<ul><li>one<li>two</ul><pre> a\n  b </pre>c<br> <br>d", "one\n\ntwo\n\na b\n\nc\n\nd"),
+        ("<ul><li>one<li>two</ul>c<br> <br>d", "one\n\ntwo\n\nc\n\nd"),
+        ("<pre> a\n <i class=comment>b </pre>", "a b"),
         ("<p>cut <a href='never closed", "cut"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=["references", "blocks", "cut tag", "huge reference", "no article"],
+    ids=["references", "blocks", "code", "cut tag", "huge reference", "no article"],
 )
 def test_text_is_decoded_and_cut_into_blocks(html, text):
     assert own_text(html) == text
