@@ -9,17 +9,20 @@ stays. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluvane.llm.common.frames import boxed, labelled_sample, unboxed
+from fluvane.llm.common.scratch import scratch_tables
 from fluvane.llm.corpus import default_tokenizer, read_corpus_table, read_spread
 from fluvane.llm.decontamination import mark_contamination
 from fluvane.llm.near_duplicates import drop_near_duplicates
-from fluvane.llm.packing import cut_pieces, estimate_pieces, pack_pieces
+from fluvane.llm.packing import assemble_sequences, cut_pieces, estimate_pieces, pack_pieces
 from fluvane.llm.substrings import remove_repeated_spans
 from fluvane.llm.toxicity import fit_toxicity, score_toxicity
-from fluvane.session import materialize
+from fluvane.session import build_session, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeated passage of 35 words or more. A document that was nothing else goes."""
-    cut = remove_repeated_spans(_set_aside(docs), min_words=35)
+    # The text is replaced anyway, so it need not be shuffled a second time inside the row.
+    rows = _set_aside(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cut = remove_repeated_spans(rows, min_words=35)
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -67,11 +72,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, writing each result as Parquet for the next."""
     docs = read_spread(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last) = STAGES
+    with scratch_tables(spark) as keep:
+        for _, stage in cleaning:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write one row for each training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), options.data)
+    assemble_sequences(pieces).write.parquet(options.output)
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """What operators read, with all columns kept safe from the ones that they add."""
     return boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+
+
+if __name__ == "__main__":
+    main()
