@@ -22,7 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluvane.llm.common.frames import ROW_KEY, boxed, join_skewed, named, row_key, unboxed
+from fluvane.llm.common.frames import (
+    HEAVIEST_KEYS,
+    ROW_KEY,
+    boxed,
+    join_skewed,
+    named,
+    row_key,
+    unboxed,
+)
 from fluvane.llm.common.scratch import Keep, scratch_tables
 from fluvane.llm.common.words import AS_WRITTEN, Words, run_starts, scramble, shingle_hashes
 from fluvane.llm.common.workers import found_fields, map_texts, per_text
@@ -59,10 +67,11 @@ def remove_repeated_spans(
     within one document. The rest of a text keeps its white space. Adds `n_words` (of the input),
     `n_removed`, and `removed_spans`: the removed word ranges `(first, end)` in order.
 
-    A reference shard holds about `shard_bytes` of distinct passages. The automata of the shards
-    that most text is routed to are broadcast, up to `broadcast_bytes` of passages; an automaton
-    takes up to a hundred times the memory of its text. Each other shard's automaton stays in the
-    task that builds it, and its passages stream through it there. Results depend on neither bound.
+    A reference shard holds about `shard_bytes` of distinct passages. The most copied passages, up
+    to `broadcast_bytes` of them, form shards whose automata are broadcast, so that their many
+    copies are never shuffled to one place; an automaton takes up to a hundred times the memory of
+    its text. Each other shard's automaton stays in the task that builds it, and its passages
+    stream through it there. Results depend on neither bound.
 
     Every row is returned. A null text stays null and has no words, and a text shorter than
     `min_words` is never changed. Repeated rows are occurrences like any others, so they lose all
@@ -169,25 +178,31 @@ def _match(
 ) -> DataFrame:
     """The `spans` of each passage that repeat within its shard."""
     reference = keep(passages.groupBy("group", "text").agg(F.count("*").alias("copies")))
-    reference_bytes = reference.agg(F.sum(F.length("text"))).first()[0] or 1
-    shard = F.pmod(F.xxhash64("group"), F.lit(math.ceil(reference_bytes / shard_bytes)))
-    reference, passages = (rows.withColumn("shard", shard) for rows in (reference, passages))
-    busy = F.col("shard").isin(_busiest_shards(reference, shard_bytes, broadcast_bytes))
-    in_place = _match_in_place(passages.where(busy), reference.where(busy), min_words)
-    at_shards = _match_at_shards(passages.where(~busy), reference.where(~busy), min_words, keep)
-    return in_place.unionByName(at_shards)
+    groups = _most_copied_groups(reference, broadcast_bytes)
+    is_hot = F.expr(f"group IN ({', '.join(map(str, groups))})") if groups else F.lit(False)
+    hot_bytes = sum(groups.values())
+    other_bytes = (reference.agg(F.sum(F.length("text"))).first()[0] or 0) - hot_bytes
 
+    def sharded(condition: Column, size: int) -> Iterator[DataFrame]:
+        shard = F.pmod(F.xxhash64("group"), F.lit(size // shard_bytes + 1))
+        return (rows.where(condition).withColumn("shard", shard) for rows in (passages, reference))
 
-def _busiest_shards(reference: DataFrame, shard_bytes: int, max_bytes: int) -> list[int]:
-    """The shards that most text is routed to, as many as hold `max_bytes` together."""
+    matches = _match_in_place(*sharded(is_hot, hot_bytes), min_words)
+    if other_bytes:
+        return matches.union(_match_at_shards(*sharded(~is_hot, other_bytes), min_words, keep))
+    return matches
+
+
+def _most_copied_groups(reference: DataFrame, max_bytes: int) -> dict[int, int]:
+    """The bytes of the groups whose text is copied most, as many as hold `max_bytes` together."""
     size = F.length("text")
-    shards = reference.groupBy("shard").agg(
-        F.sum(size).alias("bytes"), F.sum(size * F.col("copies")).alias("traffic")
+    groups = reference.groupBy("group").agg(
+        F.sum(size).alias("bytes"), (F.sum(size * F.col("copies")) / F.sum(size)).alias("copies")
     )
-    chosen = []
-    for row in shards.orderBy(F.desc("traffic"), "shard").take(max_bytes // shard_bytes + 1):
+    chosen = {}
+    for row in groups.orderBy(F.desc("copies"), "group").take(HEAVIEST_KEYS):
         if row.bytes <= max_bytes:
-            chosen.append(row.shard)
+            chosen[row.group] = row.bytes
             max_bytes -= row.bytes
     return chosen
 
