@@ -118,10 +118,14 @@ def drop_near_duplicates(
     threshold: float = 0.8,
     minhash: CirculantMinHash = CirculantMinHash(),
 ) -> DataFrame:
-    """The rows that `group_near_duplicates` keeps; of those with equal id and text, only one."""
+    """One row of each component of `group_near_duplicates`, also if several have its id.
+
+    Texts without words all stay, unless their rows are repeated.
+    """
     groups = _groups(docs, shingle_words, threshold, minhash)
     rows = boxed(docs, **row_key()).join(groups, ROW_KEY, "left")
-    kept = rows.where(_component_id().eqNullSafe(F.col("row.doc_id")))
+    has_first_text = F.coalesce("is_first", F.lit(True))
+    kept = rows.where(has_first_text & _component_id().eqNullSafe(F.col("row.doc_id")))
     return unboxed(kept.dropDuplicates(ROW_KEY))
 
 
@@ -132,7 +136,7 @@ def _component_id() -> Column:
 def _groups(
     docs: DataFrame, shingle_words: int, threshold: float, minhash: CirculantMinHash
 ) -> DataFrame:
-    """The set `size` and `component_id` for the key of every row that has words."""
+    """For the key of every row that has words, its `_labels`."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
 
@@ -161,7 +165,7 @@ def _groups(
         linker = _Linker(texts, shingle_words, Fraction(str(threshold)), keep)
         labels = keep(_labels(nodes, linker.components(members)))
         by_row = join_skewed(sketches.select(*ROW_KEY, "digest"), labels, "digest", "copies")
-        return materialize(by_row.select(*ROW_KEY, "size", "component_id").distinct())
+        return materialize(by_row.drop("digest", "copies").distinct())
 
 
 def _hashed_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -198,13 +202,13 @@ def _bucket_members(nodes: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _labels(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each distinct text with the smallest `doc_id` of its component."""
-    placed = _with_root(nodes.select("node", "doc_id", "digest", "copies", "size"), roots)
-    smallest = placed.groupBy("root").agg(
-        F.min("doc_id").alias("component_id"), F.count("*").alias("nodes")
+    """Each distinct text with its `component_id`, and whether it `is_first` in its component."""
+    placed = _with_root(nodes.select("node", "doc_id", "body", "digest", "copies", "size"), roots)
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "body"))
+    firsts = placed.groupBy("root").agg(first.alias("first"), F.count("*").alias("nodes"))
+    return join_skewed(placed, firsts, "root", "nodes").selectExpr(
+        "digest", "copies", "size", "first.doc_id AS component_id", "first.body = body AS is_first"
     )
-    labelled = join_skewed(placed, smallest, "root", "nodes")
-    return labelled.select("digest", "copies", "size", "component_id")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
