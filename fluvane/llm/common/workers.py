@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import io
 import sys
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -26,6 +27,7 @@ SLICE_BYTES = 1 << 18
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _ARCHIVE = f"fluvane-{fluvane.__version__}.zip"
+_SHIPPING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -35,9 +37,12 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     package, content = Path(fluvane.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
@@ -45,7 +50,7 @@ def prepare_workers(spark: SparkSession) -> None:
     path = f"{scratch_folder(spark)}/{_ARCHIVE}"
     files = Files(spark, path)
     files.write_bytes(path, content.getvalue())
-    context.addPyFile(files.qualified(path))
+    spark.sparkContext.addPyFile(files.qualified(path))
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

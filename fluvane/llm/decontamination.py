@@ -95,7 +95,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
     before = F.sum(size).over(Window.partitionBy(share).orderBy("item_id", "text")) - size
     block = F.concat_ws("-", share, F.floor(before / block_bytes))
     items = materialize(items.distinct().withColumn("block", block))
-    for row in items.select("block").distinct().toLocalIterator():
+    for row in items.select("block").distinct().collect():
         yield items.where(F.col("block") == row.block).drop("block").collect()
 
 
