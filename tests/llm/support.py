@@ -5,6 +5,7 @@ import re
 from hashlib import sha256
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -46,6 +47,14 @@ def write_corpus(folder, **tables):
     return str(folder)
 
 
+def run_sql(data_dir, statement):
+    """The result of DuckDB SQL over a data folder's corpus tables, as an Arrow table."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return database.sql(statement).to_arrow_table()
+
+
 def with_clashing_columns(rows, *more):
     return rows.select("*", *(F.lit("mine").alias(name) for name in (*CLASHING, *more)))
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from fluvane.llm.common import frames
 from fluvane.llm.common.scratch import scratch_tables
 from fluvane.llm.common.words import AS_WRITTEN, Words
-from fluvane.llm.common.workers import slices
+from fluvane.llm.common.workers import per_text, slices
 from fluvane.session import configured
 from tests.llm.support import documents, words_of
-from tests.support import frame, values
+from tests.support import final_plan, frame, values
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,6 +61,16 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, skewed, monkeypatch, join, col
     assert max(Counter(task for *_, task in found).values()) < 9000 / 8
 
 
+def test_a_filter_on_what_python_found_does_not_run_it_twice(spark):
+    def measure(texts):
+        return (list(map(len, texts.to_pylist())),)
+
+    texts = spark.range(12).selectExpr("string(id) AS text")
+    long_ones = per_text(texts, measure, "length int").where("found.length > 1").select("found.*")
+    assert values(long_ones) == [(2,), (2,)]
+    assert final_plan(long_ones).count("ArrowEvalPython") == 1
+
+
 def test_the_labelled_sample_is_bounded(spark):
     docs = documents(spark, [(it, "text") for it in range(50)])
     labels = frame(spark, "doc_id long, toxic int", [(it % 40, 0) for it in range(80)])

@@ -6,10 +6,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fluvane.llm import queries
 from fluvane.llm.common.components import connected_components
 from fluvane.llm.common.scratch import scratch_tables
-from fluvane.llm.near_duplicates import CirculantMinHash, group_near_duplicates
+from fluvane.llm.near_duplicates import (
+    CirculantMinHash,
+    drop_near_duplicates,
+    group_near_duplicates,
+)
 from tests.llm.support import (
     CLASHING,
     ODD_DOCUMENTS,
@@ -19,9 +22,8 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
     words_of,
-    write_corpus,
 )
-from tests.support import assert_same_rows, dicts, frame, table_rows, values
+from tests.support import assert_same_rows, dicts, frame, values
 
 
 def brute_force(rows, size):
@@ -91,10 +93,9 @@ def test_no_borderline_link_is_lost_or_made_up(spark):
     assert_same_rows(results, brute_force(rows, 4))
 
 
-def test_the_report_on_sample_documents(spark, small_dir, tmp_path):
-    rows = [(row["doc_id"], row["text"]) for row in table_rows(small_dir, "documents")]
-    report = queries.near_duplicate_groups(spark, write_corpus(tmp_path, documents=rows))
-    assert_same_rows(dicts(report), brute_force(rows, 4))
+def test_one_row_stays_of_near_copies_that_have_the_same_id_or_none(spark):
+    rows = [(it, " ".join(prose(it or 0, 50 + more))) for it in (7, None) for more in (0, 0, 1, 2)]
+    assert values(drop_near_duplicates(documents(spark, rows)), "doc_id") == [7, None]
 
 
 def test_a_threshold_of_zero_is_refused(spark):

@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fluvane.llm import queries
 from fluvane.llm.substrings import remove_repeated_spans
 from fluvane.llm.suffix_automaton import RepeatAutomaton
 from tests.llm.support import (
@@ -18,9 +17,8 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
     words_of,
-    write_corpus,
 )
-from tests.support import assert_same_rows, dicts, table_rows
+from tests.support import assert_same_rows, dicts
 
 
 def removed_places(word_lists, size):
@@ -77,7 +75,7 @@ def test_the_automaton_finds_exactly_the_repeats(passages, size):
         assert [at for span in automaton.spans(text, size) for at in range(*span)] == sorted(gone)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 20_000])
+@pytest.mark.parametrize("broadcast_bytes", [0, 20_000, 10**7])
 def test_small_shards_give_the_exact_result_broadcast_or_not(spark, broadcast_bytes):
     rows = tangled_corpus()
     docs = documents(spark, rows).repartition(3)
@@ -96,10 +94,3 @@ def test_the_rest_of_a_text_and_other_columns_stay_as_they_are(spark):
     assert [row["n_words"] for row in found] == [6, 4, 2, 0]
     assert found[0]["removed_spans"] == [{"first": 2, "end": 5}]
     assert_clashing_columns_survive(found)
-
-
-def test_the_report_on_sample_and_odd_documents(spark, medium_dir, tmp_path):
-    rows = [(row["doc_id"], row["text"]) for row in table_rows(medium_dir, "documents")]
-    rows += [*ODD_DOCUMENTS, rows[5]]
-    report = queries.substring_dedup(spark, write_corpus(tmp_path, documents=rows))
-    assert_same_rows(dicts(report), brute_force(rows, 35))
