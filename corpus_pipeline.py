@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function `(spark, docs, sf_dir) -> DataFrame`, where `sf_dir` is the data folder
-with the `labels` and `benchmark` tables. All but the last return the columns they were given.
+with `documents`, `labels` and `benchmark`. All but the last return the columns they were given.
 
 Null and empty texts pass every filter, and are packed as a lone end token. Of repeated rows one
 stays. An empty table stays empty.
@@ -26,9 +26,9 @@ from fluvane.session import build_session, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that are predicted to be toxic."""
+    """Learn toxicity from the folder's labelled documents, and drop what it predicts as toxic."""
     labels = read_corpus_table(spark, sf_dir, "labels").select("doc_id", "toxic").dropna()
-    model = fit_toxicity(labelled_sample(docs, labels))
+    model = fit_toxicity(labelled_sample(read_corpus_table(spark, sf_dir, "documents"), labels))
     return unboxed(score_toxicity(_set_aside(docs), model).where("predicted = 0"))
 
 
