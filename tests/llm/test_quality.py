@@ -6,9 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fluvane.llm import queries
+from fluvane.llm.corpus import read_corpus_table
 from fluvane.llm.quality import QualityModel, fit_quality, judge_quality
 from tests.llm.support import (
     ODD_DOCUMENTS,
@@ -55,13 +55,19 @@ def test_counts_of_scrambled_odd_and_long_texts(spark):
         assert row["kept"] != row["base_failed"]
 
 
+def test_a_filter_on_the_verdict_does_not_split_the_text_again(spark, small_dir):
+    docs = read_corpus_table(spark, small_dir, "documents")
+    kept = judge_quality(docs, QualityModel([0.0], 0.0)).where("kept").select("doc_id")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("array_remove(") == 1
+
+
 def test_the_ratio_is_that_of_the_two_multinomials(spark):
     corpus = documents(spark, [(1, "a"), (2, "b"), (3, "b"), (4, None)])
-    model = fit_quality(corpus, corpus.where("doc_id = 1"), buckets=1000, prior_per_bucket=0.001)
+    model = fit_quality(corpus, corpus.where("doc_id = 1"), bucket_bits=10, prior_per_bucket=2**-10)
     # A text of one token has two n-grams, and the corpus's counts are smoothed by one each.
-    raw_a, raw_b = 2 / 1006, 3 / 1006
+    raw_a, raw_b = 2 / 1030, 3 / 1030
     a, b = math.log((1 + raw_a) / 3 / raw_a), math.log(raw_b / 3 / raw_b)
-    ratios = values(corpus, "doc_id", model.log_ratio(F.col("text")))
+    ratios = values(judge_quality(corpus, model), "doc_id", "log_ratio")
     assert [ratio for _, ratio in ratios] == pytest.approx([a, b, b, 0], abs=1e-4)
 
 
