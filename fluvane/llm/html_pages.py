@@ -53,7 +53,8 @@ _CLUTTER_WORDS = _names(
     " sidenav signup social sponsor sponsored subscribe subscription teasers toolbar topbar topnav"
     " trending widget widgets"
 )
-_CONTENT_WORDS = _names("article body content entry main post story text")
+_STORY_WORDS = _names("article content entry post story")
+_CONTENT_WORDS = _STORY_WORDS | _names("body main text")
 # A class that begins with one of these describes the layout or a topic, not the element.
 _MODIFIERS = _names("category has no tag with without")
 
@@ -66,7 +67,7 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NUMBER = re.compile(r"\d+")
+_NUMBER = re.compile(r"\d{2,}")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*")
 
 # A container outscores its best child only if the child has less than this share of its text.
@@ -74,6 +75,8 @@ _DECAY = 0.7
 _ARTICLE_BONUS, _TITLE_BONUS, _NAME_BONUS = 3.0, 1.8, 1.25
 # A list or box that has more than this share of its text in links is a menu.
 _MENU_SHARE = 0.8
+# A site's name and slogan take no more characters than this.
+_LONGEST_MASTHEAD = 60
 
 
 class _Traits(NamedTuple):
@@ -83,6 +86,7 @@ class _Traits(NamedTuple):
     dropped: bool
     suspect: bool
     header: bool
+    story: bool
     bonus: float
 
 
@@ -102,13 +106,14 @@ def _traits(tag: str, attribute_text: str) -> _Traits:
         or _INVISIBLE.search(attributes.get("style", "")) is not None
     )
     named_content = tag == "main" or not words.isdisjoint(_CONTENT_WORDS)
-    # Numbers differ from page to page, as in post-123, so paths leave them out.
+    # Paths leave out numbers, which differ by page as in post-123, but keep digits as in col-8.
     general = sorted({_NUMBER.sub("", name) for name in classes or [identifier]} - {""})
     return _Traits(
         step=".".join([tag, *general]),
         dropped=hidden or tag in _NEVER_CONTENT,
         suspect=tag == "form" or not words.isdisjoint(_CLUTTER_WORDS),
         header=tag == "header" or "header" in words,
+        story=tag == "main" or not words.isdisjoint(_STORY_WORDS),
         bonus=_ARTICLE_BONUS if tag == "article" else _NAME_BONUS if named_content else 1.0,
     )
 
@@ -164,20 +169,15 @@ class Page:
         ]
         return sorted(holders, key=lambda element: -element.score)
 
-    def text_of(self, chosen: Element) -> str:
-        """A container's blocks without clutter, an empty line between them.
-
-        If it has a class, the others with its path are further parts of the same article.
-        """
-        namesakes = [element for element in self.elements if element.path == chosen.path]
+    def text_of(self, container: Element) -> str:
+        """A container's blocks without clutter, an empty line between them."""
         blocks, parts = [], []
-        for container in namesakes if chosen.traits.step != chosen.tag else [chosen]:
-            for piece in (*self.pieces[container.first : container.end], None):
-                if piece is None:
-                    blocks.append(" ".join("".join(parts).split()))
-                    parts.clear()
-                elif _is_shown(piece[0]):
-                    parts.append(_decoded(piece[1]))
+        for piece in (*self.pieces[container.first : container.end], None):
+            if piece is None:
+                blocks.append(" ".join("".join(parts).split()))
+                parts.clear()
+            elif _is_shown(piece[0]):
+                parts.append(_decoded(piece[1]))
         return "\n\n".join(filter(None, blocks))
 
     def _mark_clutter(self) -> None:
@@ -193,7 +193,8 @@ class Page:
         for element in self.elements[1:]:
             traits, parent = element.traits, element.parent
             # Whatever its name, what holds the title and most of the text is a frame around it.
-            frame = element.has_title and 2 * element.characters > root.characters
+            holds_most = element.characters > max(root.characters / 2, _LONGEST_MASTHEAD)
+            frame = element.has_title and holds_most and element.tag != "header"
             menu = (
                 element.tag in ("div", "ol", "section", "table", "td", "ul")
                 and element.links > 1
@@ -201,13 +202,14 @@ class Page:
                 and not element.has_title
             )
             header = traits.header and not frame
+            heads_story = element.in_article or traits.story or parent.traits.story
             element.in_header = parent.in_header or header
             element.dropped = (
                 parent.dropped
                 or traits.dropped
                 or menu
                 or (traits.suspect and not frame)
-                or (header and not element.in_article)
+                or (header and not heads_story)
             )
 
     def _score(self) -> None:
@@ -298,7 +300,7 @@ class _Reader:
             first=len(pieces),
             in_link=parent.in_link or tag == "a",
             in_heading=parent.in_heading or tag in _HEADINGS,
-            in_article=parent.in_article or traits.bonus > 1,
+            in_article=parent.in_article or tag == "article",
             has_title=tag in ("h1", "main"),
             links=tag == "a",
         )

@@ -41,6 +41,8 @@ def own_text(html):
         f'<div class="sidebar-layout"><main>{STORY}</main>{CLUTTER}</div>',
         f'<article class="post tag-social comments-open">{STORY}</article>{CLUTTER}',
         f"{CLUTTER}{STORY}",
+        f"<div class=row><div class=col-8>{STORY}</div><div class=col-4>A word from us</div></div>",
+        f"<div id=main><div class=main-header><h1>Site</h1></div><div>{STORY.replace('h1', 'h2')}",
         "<article><header><h1>The title</h1><span>By someone</span></header>"
         "<div class=entry-content><P>The first paragraph,\n which is <a href=x>long</a> en<b>ough."
         "<p>And<br>the&nbsp;second.",
@@ -87,7 +89,7 @@ def test_any_soup_gives_trimmed_blocks(scraps):
 
 def test_a_host_outvotes_a_misleading_page_for_each_of_its_templates(spark):
     def page(number, story):
-        return f'<div class="c p{number}">{story}</div><div class="box">A box of some length</div>'
+        return f'<div class="c p10{number}">{story}</div><div class="box">A box of some length</div>'
 
     rows = [(it, f"http://a.example/{it}", page(it, STORY)) for it in range(3)]
     rows += [
