@@ -89,7 +89,7 @@ def test_any_soup_gives_trimmed_blocks(scraps):
 
 def test_a_host_outvotes_a_misleading_page_for_each_of_its_templates(spark):
     def page(number, story):
-        return f'<div class="c p10{number}">{story}</div><div class="box">A box of some length</div>'
+        return f'<div class="c p10{number}">{story}</div><div class="box">A box of some length'
 
     rows = [(it, f"http://a.example/{it}", page(it, STORY)) for it in range(3)]
     rows += [
