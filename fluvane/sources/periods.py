@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from fluvane.functions.numbers import clamp
 
 _FIRST_DAY, _LAST_DAY = date(2000, 1, 1), date(2099, 12, 31)
+_LAST_WEEK = 54
 
 
 def epi_week() -> Column:
     """A measurement's year and week, as in 202551."""
-    year = clamp(F.col("epi_year"), _FIRST_DAY.year, _LAST_DAY.year)
-    return year * 100 + clamp(F.col("epi_week"), 0, 54)
+    number = F.col("epi_year").cast("bigint") * 100 + clamp(F.col("epi_week"), 0, _LAST_WEEK)
+    return clamp(number, _FIRST_DAY.year * 100, _LAST_DAY.year * 100 + _LAST_WEEK).cast("int")
 
 
 def scrape_day() -> Column:

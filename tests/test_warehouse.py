@@ -108,7 +108,7 @@ def test_adopted_files_are_filtered_by_period_but_never_replaced_in_part(rows, w
 
 
 def test_absurd_weeks_share_a_few_periods(spark):
-    absurd = spark.range(-5000, 5000).selectExpr("int(id * 9999) epi_year", "int(id * 99) epi_week")
+    absurd = spark.range(-5000, 5000).selectExpr("int(id * 9999) epi_year", "int(id % 99) epi_week")
     assert values(absurd.select(periods.epi_week()).distinct()) == [(200000,), (209954,)]
 
 
