@@ -9,10 +9,14 @@ from __future__ import annotations
 import sys
 import unicodedata
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from fluvane.llm.common.scratch import Keep
 from fluvane.llm.common.words import scramble
 
 ORDER = 4
@@ -86,6 +90,8 @@ class HashArray:
         return cls(hashes[order], values[order].astype(np.float32))
 
     def get(self, probe: Probe, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(probe.places), default)
         at = np.searchsorted(self.hashes[:-1], probe.hashes)
         return np.where(self.hashes[at] == probe.hashes, self.values[at], default)[probe.places]
 
@@ -131,6 +137,78 @@ class CharacterModel:
         return -np.log2(probability)
 
 
+@dataclass(frozen=True)
+class ModelPart:
+    """Some of a model's `estimate_terms`: for each order from 1, those of n-grams and of contexts.
+
+    However the terms are dealt into parts, the bits of all parts add up to those of the model.
+    """
+
+    orders: tuple[tuple[HashArray, HashArray], ...]
+
+    @classmethod
+    def of(cls, terms: pa.Table) -> ModelPart:
+        orders, of_context, keys, bits = (
+            terms[name].to_numpy() for name in ("order", "of_context", "key", "bits")
+        )
+
+        def table(order: int, contexts: bool) -> HashArray:
+            own = (orders == order) & (of_context == contexts)
+            return HashArray.of(keys[own].view(np.uint64), bits[own])
+
+        return cls(tuple((table(it, False), table(it, True)) for it in range(1, ORDER + 1)))
+
+    def bits(self, sought: list[tuple[Probe, Probe]]) -> np.ndarray:
+        """What this part adds to the surprise at each n-gram, given the n-grams' `probes`."""
+        bits = np.float64(0)
+        for (ngrams, contexts), (ngram, context) in zip(self.orders, sought):
+            bits = bits + ngrams.get(ngram, 0.0) + contexts.get(context, 0.0)
+        return bits
+
+
+def estimate_terms(counts: DataFrame, keep: Keep) -> DataFrame:
+    """`CharacterModel.fit` in Spark, from the positive `count` of each `lang` and `ngram`.
+
+    The surprise at a symbol is written as a sum: every known context costs the bits of backing off
+    from it, and every known n-gram gives back what its own share saves. A row is one such term,
+    with its `lang`, `order`, `key`, `bits`, and whether it is that `of_context` or of an n-gram.
+    """
+    levels = {ORDER: counts}
+    for order in reversed(range(ORDER)):
+        shorter = _ending_column(order).alias("ngram")
+        levels[order] = keep(levels[order + 1].groupBy("lang", shorter).count())
+
+    count, discount = F.col("count"), F.col("discount")
+    peers = Window.partitionBy("lang", "context")
+    once, twice = (F.count_if(count == times) + 1 for times in (1, 2))
+    total, backed_off = F.sum(count).over(peers), F.col("left") * F.col("lower")
+    level, terms = levels[0].withColumn("probability", F.lit(2.0**-_SYMBOL_BITS)), []
+    for order in range(1, ORDER + 1):
+        lower = level.selectExpr("lang", "ngram AS ending", "probability AS lower")
+        discounts = levels[order].groupBy("lang").agg((once / (once + 2 * twice)).alias("discount"))
+        level = keep(
+            levels[order]
+            .withColumn("ending", _ending_column(order - 1))
+            .withColumn("context", F.shiftrightunsigned("ngram", _SYMBOL_BITS))
+            .join(F.broadcast(discounts), "lang")
+            .join(lower, ["lang", "ending"])
+            .withColumn("left", discount * F.count("*").over(peers) / total)
+            .withColumn("probability", (count - discount) / total + backed_off)
+        )
+        # All symbols have the empty context, so it also carries the uniform choice below it.
+        cost = (_SYMBOL_BITS if order == 1 else 0) - F.log2(F.max("left"))
+        contexts = level.groupBy("lang", "context").agg(cost)
+        ngrams = level.select("lang", "ngram", F.log2(backed_off / F.col("probability")))
+        for rows, of_context in ((ngrams, False), (contexts, True)):
+            kind = {"order": F.lit(order), "of_context": F.lit(of_context)}
+            terms.append(rows.toDF("lang", "key", "bits").withColumns(kind))
+    return reduce(DataFrame.unionByName, terms)
+
+
+def _ending_column(order: int) -> Column:
+    return F.col("ngram").bitwiseAND((1 << _SYMBOL_BITS * order) - 1)
+
+
 def _ending(ngrams: np.ndarray, order: int) -> np.ndarray:
     return ngrams & np.uint64((1 << _SYMBOL_BITS * order) - 1)
 

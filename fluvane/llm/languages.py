@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluvane.llm.common.frames import boxed, join_skewed, unboxed
-from fluvane.llm.common.scratch import scratch_tables
+from fluvane.llm.common.scratch import Keep, scratch_tables
 from fluvane.llm.common.workers import found_fields, map_texts, per_text
-from fluvane.llm.kneser_ney import CharacterModel, character_ngrams, probes
+from fluvane.llm.kneser_ney import (
+    CharacterModel,
+    ModelPart,
+    character_ngrams,
+    estimate_terms,
+    probes,
+)
+from fluvane.session import materialize
 
 UNDETERMINED = "und"
 
@@ -21,40 +31,35 @@ _FIELDS = "lang_pred string, score double, cross_entropy double, rejected boolea
 # Models are consulted once for each distinct n-gram of a slice, which pays more in larger ones.
 _SLICE_BYTES = 2 << 20
 _CALIBRATE_ONE_IN = 10
+# Hashes do not deal quite evenly, and a part that overflows costs one more scan of the texts.
+_PART_FILL = 0.9
+
+Models = dict[str, CharacterModel | ModelPart]
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model for each language, and the cross-entropy above which a text is not taken for it."""
+    """A model for each language, and the cross-entropy above which a text is not taken for it.
+
+    Of models too large for one broadcast, `models` has the first part. The terms of all other
+    parts are in the table `rest`, which lasts as long as the session.
+    """
 
-    models: dict[str, CharacterModel]
+    models: Models
     limits: dict[str, float] = field(default_factory=dict)
+    rest: DataFrame | None = None
+
+    def parts(self) -> Iterator[Models]:
+        """All parts of the models, loaded one at a time."""
+        yield self.models
+        if self.rest is not None:
+            for row in sorted(self.rest.select("part").distinct().collect()):
+                yield _load_part(self.rest, row.part, self.models)
 
     def predict(self, texts: list[str]) -> tuple:
         """For each text: the language, its score, its cross-entropy, and whether it is rejected."""
-        languages = np.full(len(texts), UNDETERMINED, object)
-        scores, lowest = np.zeros(len(texts)), np.ma.masked_all(len(texts))
-        rejected = np.ones(len(texts), bool)
-        ngrams, bounds = character_ngrams(texts)
-        scored = np.flatnonzero(np.diff(bounds))
-        if self.models and len(scored):
-            lengths = np.diff(bounds)[scored]
-            entropies = self._total_bits(ngrams, bounds[scored]) / lengths
-            best = entropies.min(0)
-            languages[scored] = np.array(list(self.models), object)[entropies.argmin(0)]
-            # Neighbouring characters are far from independent, so evidence grows slowly.
-            scores[scored] = 1 / np.exp2((best - entropies) * np.sqrt(lengths)).sum(0)
-            lowest[scored] = best
-            rejected[scored] = best > [self.limits.get(name, np.inf) for name in languages[scored]]
-        return languages, scores, lowest, rejected
-
-    def _total_bits(self, ngrams: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """The bits that each model (rows) needs for each text (columns)."""
-        encoded = pa.array(ngrams).dictionary_encode()
-        sought = probes(encoded.dictionary.to_numpy())
-        places = encoded.indices.to_numpy().astype(np.intp)
-        bits = (model.bits(sought).take(places) for model in self.models.values())
-        return np.stack([np.add.reduceat(surprises, firsts) for surprises in bits])
+        lengths, bits = zip(*(_measure(texts, models) for models in self.parts()))
+        return _decide(list(self.models), self.limits, lengths[0], sum(bits))
 
 
 def fit_language_identifier(
@@ -62,9 +67,9 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the `text` and `lang` of all documents that have a letter and a language.
 
-    N-grams are counted over all of them. To bound the broadcast, each language has an equal part
-    of `max_ngrams`, and its model keeps the n-grams that make up at least one part in that many of
-    its text; for rarer ones it backs off.
+    The models hold every n-gram of those texts. Up to `max_ngrams` distinct ones are broadcast at
+    once. With more, the models are estimated in Spark and dealt into parts of at most that many
+    entries; this changes what they cost to use, and their results only by rounding.
 
     Rejection is calibrated on a tenth of the texts with models that have not seen them: a
     language's limit is the cross-entropy that all but `reject_rate` of its own texts stay under.
@@ -74,9 +79,14 @@ def fit_language_identifier(
     texts = docs.select(F.col("lang").cast("string").alias("lang"), _readable("text").alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & (F.col("text") != ""))
     texts = texts.withColumn("spare", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATE_ONE_IN)) == 0)
-    counts = _frequent_ngrams(texts, max_ngrams)
+    with scratch_tables(docs.sparkSession) as keep:
+        counts, columns = keep(_ngram_counts(texts)), ("occurrences", "without_spare")
+        if counts.count() <= max_ngrams:
+            collected = counts.toArrow()
+            whole, unspoilt = (LanguageIdentifier(_models(collected, it)) for it in columns)
+        else:
+            whole, unspoilt = (_fit_in_parts(counts, it, max_ngrams, keep) for it in columns)
 
-    unspoilt = LanguageIdentifier(_models(counts, "without_spare"))
     limits = (
         identify_languages(texts.where("spare"), unspoilt)
         .where("lang_pred = lang")
@@ -85,25 +95,100 @@ def fit_language_identifier(
         .where(F.col("texts") * reject_rate >= 1)
         .drop("texts")
     )
-    return replace(unspoilt, models=_models(counts, "occurrences"), limits=dict(limits.collect()))
+    return replace(whole, limits=dict(limits.collect()))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Add the language of every whole `text`, without a shuffle.
+    """Add the language of every whole `text`.
 
     `lang_pred` has the lowest `cross_entropy` in bits per character (ties: the first by name), and
     `score`, from 0 to 1, is its share of the evidence. `rejected` marks texts that are too unlike
     even that language. A text that is null or has no letter is `und` with score 0 and rejected, as
     is every text if no language is known. Every row is returned.
+
+    Models of one part need no shuffle. Otherwise the texts are scanned once for each part, and the
+    sums of their bits are joined back to the rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    predict = _predict_in_place if identifier.rest is None else _predict_in_parts
+    predicted = predict(boxed(docs, text=_readable("text")), identifier)
+    return unboxed(predicted, **found_fields("lang_pred", "score", "cross_entropy", "rejected"))
+
+
+def _predict_in_place(rows: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(identifier)
 
     def predict_languages(texts: pa.Array) -> tuple:
         return shared.value.predict(texts.to_pylist())
 
-    rows = boxed(docs, text=_readable("text"))
-    predicted = per_text(rows, predict_languages, _FIELDS, max_bytes=_SLICE_BYTES)
-    return unboxed(predicted, **found_fields("lang_pred", "score", "cross_entropy", "rejected"))
+    return per_text(rows, predict_languages, _FIELDS, max_bytes=_SLICE_BYTES)
+
+
+def _predict_in_parts(rows: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """A task holds one part of the models, and only digests and bits of the texts are shuffled."""
+    names, limits = list(identifier.models), identifier.limits
+
+    def decide_languages(_: pa.Array, lengths: pa.Array, bits: pa.Array) -> tuple:
+        by_text = bits.flatten().to_numpy().reshape(len(lengths), len(names))
+        return _decide(names, limits, lengths.to_numpy(), by_text.T)
+
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    scans = [_scan(rows.select("digest", "text"), models) for models in identifier.parts()]
+    # Each copy of a text has a row from each scan.
+    bits = F.array(*(F.avg(F.col("bits")[at]) * len(scans) for at in range(len(names))))
+    sums = (
+        reduce(DataFrame.unionByName, scans)
+        .groupBy("digest", "length")
+        .agg(bits.alias("bits"), F.count("*").alias("weight"))
+        .withColumn("text", F.col("digest"))
+    )
+    decided = per_text(sums, decide_languages, _FIELDS, "length", "bits")
+    decided = materialize(decided.select("digest", "weight", "found"))
+    return join_skewed(rows.drop("text"), decided, "digest", "weight", "left")
+
+
+def _scan(texts: DataFrame, models: Models) -> DataFrame:
+    """Each text's `digest`, its `length` in symbols, and its `bits` in one part of each model."""
+    shared = texts.sparkSession.sparkContext.broadcast(models)
+
+    def measure_texts(batch: pa.RecordBatch) -> tuple:
+        lengths, bits = _measure(batch["text"].to_pylist(), shared.value)
+        return batch["digest"], lengths, bits.T.tolist()
+
+    fields = "digest binary, length long, bits array<double>"
+    return map_texts(texts, measure_texts, fields, _SLICE_BYTES)
+
+
+def _measure(texts: list[str], models: Models) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols in each text, and the bits that each model (rows) needs for each (columns)."""
+    ngrams, bounds = character_ngrams(texts)
+    lengths, bits = np.diff(bounds), np.zeros((len(models), len(texts)))
+    scored = np.flatnonzero(lengths)
+    if models and len(scored):
+        encoded = pa.array(ngrams).dictionary_encode()
+        sought = probes(encoded.dictionary.to_numpy())
+        places = encoded.indices.to_numpy().astype(np.intp)
+        for own, model in zip(bits, models.values()):
+            own[scored] = np.add.reduceat(model.bits(sought).take(places), bounds[scored])
+    return lengths, bits
+
+
+def _decide(
+    names: list[str], limits: dict[str, float], lengths: np.ndarray, bits: np.ndarray
+) -> tuple:
+    """The predictions for texts that whole models have measured."""
+    languages = np.full(len(lengths), UNDETERMINED, object)
+    scores, lowest = np.zeros(len(lengths)), np.ma.masked_all(len(lengths))
+    rejected = np.ones(len(lengths), bool)
+    scored = np.flatnonzero(lengths)
+    if names and len(scored):
+        entropies = bits[:, scored] / lengths[scored]
+        best = entropies.min(0)
+        languages[scored] = np.array(names, object)[entropies.argmin(0)]
+        # Neighbouring characters are far from independent, so evidence grows slowly.
+        scores[scored] = 1 / np.exp2((best - entropies) * np.sqrt(lengths[scored])).sum(0)
+        lowest[scored] = best
+        rejected[scored] = best > [limits.get(name, np.inf) for name in languages[scored]]
+    return languages, scores, lowest, rejected
 
 
 def _readable(text: str) -> Column:
@@ -125,22 +210,15 @@ def _count_ngrams(batch: pa.RecordBatch) -> tuple:
     return groups["lang"].take(group), groups["spare"].take(group), ngrams.view(np.int64), counts
 
 
-def _frequent_ngrams(texts: DataFrame, max_ngrams: int) -> pa.Table:
-    """At most `max_ngrams` rows of a language, an n-gram and its two counts."""
+def _ngram_counts(texts: DataFrame) -> DataFrame:
+    """Every n-gram of every language, with its counts in all texts and in those not spare."""
     fields = "lang string, spare boolean, ngram long, occurrences long"
     not_spare = F.when(~F.col("spare"), F.col("occurrences")).otherwise(0)
-    with scratch_tables(texts.sparkSession) as keep:
-        counts = keep(
-            map_texts(texts, _count_ngrams, fields, _SLICE_BYTES)
-            .groupBy("lang", "ngram")
-            .agg(F.sum("occurrences").alias("occurrences"), F.sum(not_spare).alias("without_spare"))
-        )
-        totals = keep(counts.groupBy("lang").agg(F.sum("occurrences").alias("total")))
-        part = max_ngrams // max(totals.count(), 1)
-        frequent = join_skewed(counts, totals, "lang", "total").where(
-            F.col("occurrences").cast("double") * part >= F.col("total")
-        )
-        return frequent.drop("total").toArrow()
+    return (
+        map_texts(texts, _count_ngrams, fields, _SLICE_BYTES)
+        .groupBy("lang", "ngram")
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum(not_spare).alias("without_spare"))
+    )
 
 
 def _models(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
@@ -151,3 +229,21 @@ def _models(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
         ngrams = own["ngram"].to_numpy().view(np.uint64)
         models[language] = CharacterModel.fit(ngrams, own[column].to_numpy())
     return models
+
+
+def _fit_in_parts(counts: DataFrame, column: str, max_terms: int, keep: Keep) -> LanguageIdentifier:
+    counts = counts.select("lang", "ngram", F.col(column).alias("count")).where("count > 0")
+    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    if not languages:
+        return LanguageIdentifier({})
+    terms = estimate_terms(counts, keep)
+    shares = math.ceil(terms.count() / (_PART_FILL * max_terms))
+    share = F.pmod(F.xxhash64("key"), F.lit(shares))
+    place = F.row_number().over(Window.partitionBy(share).orderBy("key", "order", "lang")) - 1
+    terms = materialize(terms.withColumn("part", share + shares * F.floor(place / max_terms)))
+    return LanguageIdentifier(_load_part(terms, 0, languages), rest=terms.where("part > 0"))
+
+
+def _load_part(terms: DataFrame, part: int, languages: Iterable[str]) -> Models:
+    loaded = terms.where(F.col("part") == part).drop("part").toArrow()
+    return {name: ModelPart.of(loaded.filter(pc.field("lang") == name)) for name in languages}

@@ -18,7 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import dicts, table_rows, values
+from tests.support import dicts, frame, table_rows, values
 
 
 def spelt(ngram):
@@ -95,6 +95,35 @@ def test_odd_rows_and_a_bounded_model(spark, small_dir):
         assert (row["lang_pred"] != "und") == (row["score"] > 0) == has_letter
 
 
+@pytest.mark.parametrize("max_ngrams", [1000, 50], ids=["one broadcast", "in parts"])
+def test_rare_ngrams_count_however_long_the_texts_and_small_the_broadcast(spark, max_ngrams):
+    # Two made-up languages, each with one very common word and a few rare ones.
+    taught = {
+        "one": "the " * 2000 + "quick zebras vex jumpy owls",
+        "two": "und " * 2000 + "한국어 größe zwölf",
+    }
+    training = frame(spark, "lang string, text string", list(taught.items()))
+    identifier = fit_language_identifier(training, max_ngrams=max_ngrams)
+    rows = [(1, "the quick owls"), (2, "한국어 größe"), (2, "한국어 größe"), (3, "unseen"), (4, None)]
+    found = dicts(identify_languages(documents(spark, rows), identifier).orderBy("doc_id"))
+    assert [(row["doc_id"], row["text"]) for row in found] == rows
+    assert found.pop()["lang_pred"] == "und"
+    seen = {name: Counter(map(spelt, character_ngrams([it])[0])) for name, it in taught.items()}
+    for row in found:
+        asked = list(map(spelt, character_ngrams([row["text"]])[0]))
+        entropy, language = min(
+            (np.mean([-math.log2(kneser_ney(it, counts)) for it in asked]), name)
+            for name, counts in seen.items()
+        )
+        assert row["lang_pred"] == language
+        assert row["cross_entropy"] == pytest.approx(entropy, rel=1e-5)
+    parts = [part.values() for part in identifier.parts()]
+    held = [sum(len(it.orders[-1][0].hashes) for it in part) for part in parts]
+    assert sum(held) == sum(map(len, seen.values()))
+    assert max(held) <= max_ngrams
+    assert (len(held) > 1) == (max_ngrams == 50)
+
+
 def test_without_training_texts_nothing_is_determined(spark, tmp_path):
     report = queries.language_id(spark, write_corpus(tmp_path, documents=[(1, "some words")]))
     assert values(report, "lang_pred", "score") == [("und", 0.0)]
