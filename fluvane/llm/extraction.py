@@ -10,35 +10,34 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.llm.common.frames import boxed, join_skewed, unboxed
+from fluvane.llm.common.scratch import Keep, scratch_tables
 from fluvane.llm.common.workers import found_fields, map_texts, per_text
 from fluvane.llm.html_pages import Page
 from fluvane.llm.urls import url_host
 from fluvane.session import materialize
 
+# A list of winners is copied to each page of its host. A host with more is *varied*: its pages look
+# their own paths up by a join, so that the work does not grow as its pages times its winners.
+_LONGEST_LIST = 8
 
-def elect_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 8) -> DataFrame:
-    """For each `host` (a hash) with a consensus: its winning `paths` in order, and their `votes`.
 
-    A path wins if it is the best container of `min_votes` pages, and of most of the host's pages
-    that have text there. So a host can have a winner for each of up to `paths_per_host` templates.
+def elect_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
+    """One row for each winning `path` of each `host` (both are hashes), with its `votes`.
+
+    A path wins if it is the best container of `min_votes` pages, and of most of the host's `pages`
+    that have text there. So a host can have a winner for each of its templates, however many.
     Votes are summed before they are shuffled, so a large host costs no more than a small one.
     """
     ballots = pages.select(_host().alias("host"), _readable("html").alias("text")).dropna()
-    standing = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "path")))["path"]
     return (
         map_texts(ballots, _cast_votes, "host long, path long, pages long, votes long")
         .groupBy("host", "path")
         .agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes"))
         .where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-        .withColumn("rank", F.row_number().over(standing))
-        .where(F.col("rank") <= paths_per_host)
-        .groupBy("host")
-        .agg(in_order.alias("paths"), F.sum("votes").alias("votes"))
     )
 
 
@@ -52,15 +51,48 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
 
     Every row is returned, and repeated rows each vote. A null or empty page has an empty text.
     """
-    winners = materialize(elect_paths(pages, min_votes))
     # Pages without a host would all meet under one null key.
     rows = boxed(pages, host=F.coalesce(_host(), F.xxhash64("url", "html")))
-    rows = join_skewed(rows, winners, "host", "votes", "left")
+    with scratch_tables(pages.sparkSession) as keep:
+        winners = keep(elect_paths(pages, min_votes))
+        hosts = materialize(_by_host(winners))
+        rows = join_skewed(rows, hosts, "host", "votes", "left")
+        varied = F.col("varied").eqNullSafe(True)
+        if not hosts.where(varied).isEmpty():
+            looked_up = _with_own_winner(rows.where(varied).select("row", "host"), winners, keep)
+            rows = rows.where(~varied).select("row", "paths").unionByName(looked_up)
     rows = rows.withColumn("text", _readable("row.html"))
     extracted = per_text(rows, _extract, "text string, by_consensus boolean", "paths")
     return unboxed(extracted, **found_fields("text", "by_consensus"))
 
 
+def _by_host(winners: DataFrame) -> DataFrame:
+    """For each `host` with winners: its `votes`, whether it is `varied`, or else its `paths`."""
+    varied = (F.count("*") > _LONGEST_LIST).alias("varied")
+    hosts = winners.groupBy("host").agg(F.sum("votes").alias("votes"), varied)
+    listed = winners.join(hosts.where("NOT varied"), "host", "left_semi")
+    return hosts.join(
+        listed.groupBy("host").agg(F.collect_list("path").alias("paths")), "host", "left"
+    )
+
+
+def _with_own_winner(rows: DataFrame, winners: DataFrame, keep: Keep) -> DataFrame:
+    """Boxed pages with `paths`: of the winners of its host, the best that a page has, if any."""
+    html, entry = _readable("row.html"), F.struct("host", "path").alias("entry")
+    rows = rows.withColumn("page", F.struct("host", F.unhex(F.sha2(html, 256)).alias("digest")))
+    read = per_text(rows.select("page", html.alias("text")), _ranked_paths, "paths array<long>")
+    ranked = keep(read.groupBy("page", F.col("found.paths").alias("paths")).count())
+    candidates = ranked.select(
+        "page", "count", "page.host", F.posexplode("paths").alias("rank", "path")
+    ).withColumn("entry", entry)
+    chosen = (
+        join_skewed(candidates, winners.select(entry, "pages"), "entry", "pages")
+        .groupBy("page", "count")
+        .agg(F.array(F.min_by("path", "rank")).alias("paths"))
+    )
+    return join_skewed(rows, materialize(chosen), "page", "count", "left").select("row", "paths")
+
+
 def _host() -> Column:
     host = url_host(F.col("url"))
     return F.when(host != "", F.xxhash64(host))
@@ -81,6 +113,11 @@ def _cast_votes(batch: pa.RecordBatch) -> tuple:
     return hosts, paths, list(pages.values()), [votes[key] for key in pages]
 
 
+def _ranked_paths(htmls: pa.Array) -> tuple:
+    """For each page: the paths of its containers, the best first."""
+    return ([[it.path for it in Page.read(html).containers()] for html in htmls.to_pylist()],)
+
+
 def _extract(htmls: pa.Array, winners: pa.Array) -> tuple:
     texts, agreed = [], []
     for html, paths in zip(htmls.to_pylist(), winners.to_pylist()):

@@ -111,6 +111,31 @@ def test_a_host_outvotes_a_misleading_page_for_each_of_its_templates(spark):
     }
 
 
+def test_every_template_of_a_host_wins_however_many_it_has(spark):
+    def page(template, story):
+        name = f"c category-{'x' * template}"
+        return f'<div class="{name}">{story}</div><div class="box">A box of some length</div>'
+
+    cases = []
+    for host, templates in (("a", 8), ("b", 9), ("c", 40)):
+        for template in range(templates):
+            cases += [(host, page(template, STORY), TEXT, True)] * 3
+            cases += [(host, page(template, "Brief"), "Brief", True)]
+    cases += [
+        ("b", page(20, "Brief"), "A box of some length", False),
+        ("c", page(30, "Brief") + page(31, "Less brief"), "Less brief", True),
+        ("c", None, "", False),
+        ("d", page(0, "Brief"), "A box of some length", False),
+    ]
+    rows = [(it, f"http://{host}.example/{it}", html) for it, (host, html, *_) in enumerate(cases)]
+    pages = with_clashing_columns(frame(spark, SCHEMAS["pages"], rows), "page", "varied", "count")
+    found = dicts(extract_main_text(pages))
+    assert_clashing_columns_survive(found)
+    assert sorted((row["page_id"], row["text"], row["by_consensus"]) for row in found) == [
+        (it, text, agreed) for it, (_, _, text, agreed) in enumerate(cases)
+    ]
+
+
 def test_the_report_has_the_articles_of_the_sample_pages(spark, medium_dir):
     expected = []
     for page in table_rows(medium_dir, "pages"):
