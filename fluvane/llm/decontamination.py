@@ -9,7 +9,6 @@ and positional bounds are verified word by word.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,10 +17,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluvane.llm.common.frames import boxed, unboxed
+from fluvane.llm.common.frames import boxed, join_skewed, unboxed
+from fluvane.llm.common.scratch import scratch_tables
 from fluvane.llm.common.words import (
     LOWER_CASE_WITHOUT_PUNCTUATION,
     Words,
@@ -34,6 +34,7 @@ from fluvane.session import materialize
 _ALPHABET = LOWER_CASE_WITHOUT_PUNCTUATION
 _SHINGLE_WORDS = 3
 _CANDIDATES_AT_ONCE = 100_000
+_SIEVE_CELLS = 1 << 21
 
 
 def mark_contamination(
@@ -54,21 +55,26 @@ def mark_contamination(
     places of the words inside occurrences, from 0), `item_ids` (of the items that occur, as sorted
     strings) and `contaminated` (some words are hit, and at least `min_share` of all).
 
-    The benchmark is broadcast in blocks of at most `block_bytes` and one item. Each block takes
-    two scans of the corpus, one to count shingles and one to join, and the corpus is not shuffled.
+    A benchmark of at most `block_bytes` is indexed in memory and broadcast, and the corpus is not
+    shuffled. A larger one stays in Spark, where its prefixes are joined with the documents'
+    shingles. Either way the corpus is shingled twice, once to count and once to join.
 
     Every row is returned, and repeated rows get equal results. A null or empty text has no words,
     in either table. Items with one id count as one; one without an id hits words but is not listed.
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
-    rows = boxed(
-        docs, hit_words=F.array().cast("array<int>"), item_ids=F.array().cast("array<string>")
-    )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        windows = _Windows.of(items, window_words)
-        prefixes = _Prefixes.of(windows, _frequencies(docs, windows), Fraction(str(containment)))
-        rows = _with_hits(materialize(rows) if number else rows, prefixes)
+    rows = boxed(docs, text=F.col("text").cast("binary"))
+    items = benchmark.select(
+        F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")
+    ).where(F.length("text") > 0)
+    size = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
+    share = Fraction(str(containment))
+    if (items.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
+        windows = _Windows.of(items.collect(), window_words)
+        rows = _with_hits(rows, _Prefixes.of(windows, _frequencies(docs, windows), share))
+    else:
+        rows = _with_joined_hits(rows, items, window_words, share)
 
     above, below = Fraction(str(min_share)).as_integer_ratio()
     hits = F.size("hit_words").cast("long")
@@ -81,24 +87,6 @@ def mark_contamination(
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
-    """The items in one or more lists, each of at most `block_bytes` besides its last item."""
-    items = benchmark.select(
-        F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")
-    ).where(F.length("text") > 0)
-    size = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= block_bytes:
-        yield items.collect()
-        return
-    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(total / (16 * block_bytes))))
-    before = F.sum(size).over(Window.partitionBy(share).orderBy("item_id", "text")) - size
-    block = F.concat_ws("-", share, F.floor(before / block_bytes))
-    items = materialize(items.distinct().withColumn("block", block))
-    for row in items.select("block").distinct().collect():
-        yield items.where(F.col("block") == row.block).drop("block").collect()
-
-
 @dataclass(frozen=True)
 class _Windows:
     """The distinct windows of a block of items. Words are numbered from 1 by the vocabulary."""
@@ -199,7 +187,7 @@ class _Prefixes:
     @classmethod
     def of(cls, windows: _Windows, frequencies: np.ndarray, containment: Fraction) -> _Prefixes:
         sizes = (windows.sets >= 0).sum(1)
-        needed = -(-sizes * containment.numerator // containment.denominator)
+        needed = _needed(sizes, containment)
         frequency = np.where(windows.sets >= 0, frequencies[windows.sets], np.iinfo(np.int64).max)
         rarity = frequency.argsort(1, kind="stable").argsort(1)
         window, place = np.nonzero((rarity <= (sizes - needed)[:, None]) & (frequency > 0))
@@ -251,13 +239,175 @@ class _Prefixes:
 
 
 def _with_hits(rows: DataFrame, prefixes: _Prefixes) -> DataFrame:
-    """Add one block's hits to those that the boxed rows have."""
+    """The boxed rows with their words and hits, from a broadcast index."""
     shared = rows.sparkSession.sparkContext.broadcast(prefixes)
 
     def join_prefixes(texts: pa.Array) -> tuple:
         return shared.value.hits(texts)
 
     fields = "n_words long, hit_words array<int>, item_ids array<string>"
-    texts = rows.withColumn("text", F.col("row.text").cast("binary"))
-    merged = (F.array_union(it, f"found.{it}").alias(it) for it in ("hit_words", "item_ids"))
-    return per_text(texts, join_prefixes, fields).select("row", "found.n_words", *merged)
+    return per_text(rows, join_prefixes, fields).select("row", "found.*")
+
+
+def _with_joined_hits(
+    rows: DataFrame, items: DataFrame, window_words: int, containment: Fraction
+) -> DataFrame:
+    """The boxed rows with their words and hits, from a benchmark of any size."""
+
+    def count_words(texts: pa.Array) -> tuple:
+        return (Words.of(texts, _ALPHABET).counts,)
+
+    rows = rows.withColumn("digest", _digest(F.col("text")))
+    texts = rows.select("digest", "text")
+    with scratch_tables(rows.sparkSession) as keep:
+        sources = keep(_window_rows(items, window_words, containment))
+        windows = keep(sources.drop("item_id").distinct())
+        spans = [row.span for row in windows.select("span").distinct().collect()]
+        prefixes = keep(_prefix_rows(texts, windows, spans))
+        hits = keep(_hit_rows(texts, prefixes, spans, window_words))
+        places = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
+        hit_words = (
+            hits.select("digest", places.alias("word"))
+            .groupBy("digest")
+            .agg(F.collect_set("word").alias("hit_words"))
+        )
+        item_ids = (
+            hits.join(sources.select("window", "item_id").distinct(), "window")
+            .groupBy("digest")
+            .agg(F.collect_set("item_id").alias("item_ids"))
+        )
+        # A text without hits can be a hot key too.
+        copies = texts.groupBy("digest").agg(F.count("*").alias("copies"))
+        by_text = materialize(copies.join(hit_words.join(item_ids, "digest"), "digest", "left"))
+    joined = join_skewed(rows, by_text, "digest", "copies", "left")
+    lists = (F.coalesce(it, F.array()).alias(it) for it in ("hit_words", "item_ids"))
+    return per_text(joined, count_words, "n_words long").select("row", "found.n_words", *lists)
+
+
+def _window_rows(items: DataFrame, window_words: int, containment: Fraction) -> DataFrame:
+    """Each item's windows: a digest, the words, the shingles, and how many of those are needed."""
+
+    def cut_windows(batch: pa.RecordBatch) -> tuple:
+        words = Words.of(batch["text"], _ALPHABET)
+        lengths = np.minimum(words.counts, window_words)[words.owners]
+        spans = np.minimum(lengths, _SHINGLE_WORDS)
+        hashes = np.zeros(len(spans), np.uint64)
+        for span in np.unique(spans):
+            hashes[spans == span] = _shingles(words.hashes, span)[spans == span]
+        starts = np.flatnonzero(words.remaining >= lengths)
+        sizes = (lengths - spans + 1)[starts]
+        return (
+            batch["item_id"].take(words.owners[starts]),
+            _spelt(words, starts, lengths[starts]),
+            _lists(hashes.view(np.int64)[ranges(starts, sizes)], sizes),
+            spans[starts],
+            _needed(sizes, containment),
+        )
+
+    fields = "item_id string, words array<binary>, shingles array<long>, span int, needed int"
+    spread = items.repartition(items.sparkSession.sparkContext.defaultParallelism)
+    window = _digest(F.array_join(F.col("words").cast("array<string>"), " ").cast("binary"))
+    return map_texts(spread, cut_windows, fields).withColumn("window", window)
+
+
+def _prefix_rows(texts: DataFrame, windows: DataFrame, spans: list[int]) -> DataFrame:
+    """Each window with each `shingle` of its prefix that the corpus has, and its `place`."""
+    spare = (F.size("shingles") - F.col("needed")).alias("spare")
+    entries = windows.select("window", spare, F.posexplode("shingles").alias("place", "shingle"))
+    shared = texts.sparkSession.sparkContext.broadcast(_Sieve.of(entries, spans))
+
+    def count_shingles(batch: pa.RecordBatch) -> tuple:
+        _, shingles = shared.value.passing(Words.of(batch["text"], _ALPHABET))
+        return np.unique(shingles, return_counts=True)
+
+    counts = map_texts(texts.select("text"), count_shingles, "shingle long, occurrences long")
+    totals = counts.groupBy("shingle").agg(F.sum("occurrences").alias("frequency"))
+    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "place")
+    return (
+        entries.join(totals, "shingle", "left")
+        .withColumn("rarity", F.row_number().over(rarest_first) - 1)
+        .where("rarity <= spare AND frequency > 0")
+        .select("window", "shingle", "place")
+        .join(windows.drop("shingles"), "window")
+    )
+
+
+def _hit_rows(
+    texts: DataFrame, prefixes: DataFrame, spans: list[int], window_words: int
+) -> DataFrame:
+    """The `start` and `length` of every occurrence of a `window` in the text with a `digest`."""
+    shared = texts.sparkSession.sparkContext.broadcast(_Sieve.of(prefixes, spans))
+
+    def find_shingles(batch: pa.RecordBatch) -> tuple:
+        words = Words.of(batch["text"], _ALPHABET)
+        places, shingles = shared.value.passing(words)
+        owners = words.owners[places]
+        at = places - words.bounds[owners]
+        before = np.minimum(at, window_words - 1)
+        reach = before + np.minimum(words.remaining[places], window_words)
+        around = _spelt(words, places - before, reach)
+        return batch["digest"].take(owners), shingles, at, before, around
+
+    def in_place(place: Column) -> Column:
+        return F.slice("stretch", place, "span") == F.slice("words", place, "span")
+
+    fields = "digest binary, shingle long, at int, before int, around array<binary>"
+    first, length = F.col("before") - F.col("place") + 1, F.size("words")
+    overlap = F.size(F.filter(F.sequence(F.lit(1), length - F.col("span") + 1), in_place))
+    start = F.col("at") - F.col("place")
+    return (
+        map_texts(texts, find_shingles, fields)
+        .join(prefixes, "shingle")
+        .withColumn("stretch", F.when(first > 0, F.slice("around", first, length)))
+        .where((F.size("stretch") == length) & (overlap >= F.col("needed")))
+        .select("digest", "window", start.alias("start"), length.alias("length"))
+        .distinct()
+    )
+
+
+@dataclass(frozen=True)
+class _Sieve:
+    """A bitmap of fixed size that spares a join most document shingles without a partner.
+
+    Every shingle that it was made of passes. The fuller it is, the more others pass as well.
+    """
+
+    cells: np.ndarray
+    spans: list[int]
+
+    @classmethod
+    def of(cls, entries: DataFrame, spans: list[int]) -> _Sieve:
+        cells = np.zeros(_SIEVE_CELLS, np.int64)
+        cell = F.shiftright("shingle", 6).bitwiseAND(len(cells) - 1).alias("cell")
+        bits = F.expr("bit_or(shiftleft(1L, int(shingle & 63)))").alias("bits")
+        filled = entries.groupBy(cell).agg(bits).toArrow()
+        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(cells, spans)
+
+    def passing(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The places where documents have a shingle that passes, and its hash."""
+        places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for span in self.spans:
+            shingles = _shingles(words.hashes, span).view(np.int64)
+            bits = self.cells[(shingles >> 6) & (len(self.cells) - 1)] >> (shingles & 63)
+            places.append(np.flatnonzero(bits & (words.remaining >= span)))
+            found.append(shingles[places[-1]])
+        return np.concatenate(places), np.concatenate(found)
+
+
+def _needed(sizes: np.ndarray, containment: Fraction) -> np.ndarray:
+    return -(-sizes * containment.numerator // containment.denominator)
+
+
+def _digest(content: Column) -> Column:
+    return F.unhex(F.sha2(F.coalesce(content, F.lit(b"")), 256))
+
+
+def _spelt(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The words of each range `start : start + length`, as a list."""
+    spellings = words.vocabulary.cast(pa.binary())
+    return _lists(spellings.take(words.codes[ranges(starts, lengths)]), lengths)
+
+
+def _lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)

@@ -48,7 +48,9 @@ def brute_force(text, windows, share=1.0):
     return len(words), sorted(hit), sorted(map(str, item_ids - {None}))
 
 
-@pytest.mark.parametrize(("share", "block_bytes"), [(1.0, 10_000), (1.0, 250), (0.5, 10_000)])
+@pytest.mark.parametrize(
+    ("share", "block_bytes"), [(1.0, 10_000), (1.0, 250), (0.5, 10_000), (0.5, 250)]
+)
 def test_hits_over_a_tiny_vocabulary(spark, share, block_bytes):
     lengths = [1, 2, 3, 5, 6, 7, 12, 12, 30, 30, 30]
     items = [(it, " ".join(prose(it, length, 4))) for it, length in enumerate(lengths)][1:]
@@ -72,6 +74,24 @@ def test_hits_over_a_tiny_vocabulary(spark, share, block_bytes):
         assert (row["n_words"], row["hit_words"], row["item_ids"]) == expected
 
 
+def test_a_benchmark_too_large_to_broadcast_is_never_collected(spark, monkeypatch):
+    items = [(it, " ".join(prose(it, 20))) for it in range(6)] + [(6, "?!")]
+    benchmark = frame(spark, SCHEMAS["benchmark"], items)
+    docs = documents(spark, [(1, f"{items[0][1]} and {items[5][1]}"), (2, "clean"), (3, None)])
+    collect, collected = type(benchmark).collect, []
+
+    def watched(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(benchmark), "collect", watched)
+    marked = mark_contamination(docs, benchmark, block_bytes=400)
+    assert not any(text in repr(collected) for _, text in items)
+    assert values(marked, "doc_id", "hit_words", "item_ids") == [
+        (1, [*range(20), *range(21, 41)], ["0", "5"]), (2, [], []), (3, [], [])
+    ]
+
+
 def test_a_twentieth_of_the_words_contaminates_however_long_the_text(spark):
     item = prose(1, 13)
     rows = [(count, " ".join(prose(2, count) + item)) for count in (247, 248, 100_000)]
