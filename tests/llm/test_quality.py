@@ -85,6 +85,20 @@ def test_junk_goes_and_good_documents_stay_that_were_not_trusted(spark, medium_d
     assert np.mean(bad) <= 0.2
 
 
+def test_every_good_document_is_trusted_once_however_many_there_are(spark, tmp_path):
+    good = 60_000
+    rows = [(it, " ".join(prose(it, 2))) for it in range(good + 200)]
+    rows += [(0, "the same id with another text"), (1, None), (None, "a text without an id")]
+    labels = [(it, int(it < good), 0) for it in range(good + 100)]
+    labels += [(2, 1, 0), (3, 0, 0), (None, 1, 0), (-1, 1, 0), (good, None, 0)]
+    data_dir = write_corpus(tmp_path, documents=rows, labels=labels)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    expected = judge_quality(docs, fit_quality(docs, docs.where(f"doc_id < {good}")))
+    report = queries.quality_verdicts(spark, data_dir)
+    found, wanted = (Counter(it.select(report.columns).collect()) for it in (report, expected))
+    assert ((found - wanted).total(), (wanted - found).total()) == (0, 0)
+
+
 def test_without_trusted_texts_only_the_rules_decide(spark, tmp_path):
     rows = [(1, " ".join(prose(1, 60))), (2, "short")]
     report = queries.quality_verdicts(spark, write_corpus(tmp_path, documents=rows))
