Shuffle whole rows once when cleaning raw tables

Symptom: deduplicate_raw_tables shuffled about eleven times what it read.
Evidence: On 0.05 GB it wrote and read 567 MB of shuffle. Whole rows, raw_json included, were moved to group them by key, again to fill the week folders, and again to find the few deleted ones.
Fix: Choose each key's newest row from its key, load time and id alone. Whole rows then meet that choice in one shuffle, dealt evenly by week and id, whose write also sets the removed rows apart for the change log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 774 -> 823 s, shuffle 6.14 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.37 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 2782 -> 2440 s, shuffle 38.29 -> 15.13 GB, spill 7.46 -> 7.89 GB, read 9.44 -> 7.03 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 1141 -> 973 MB; with hot keys, at 1 GB of input CPU 765 -> 859 s, shuffle 6.16 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.38 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluvane.operators.changes import INSERT, deleted_rows
 from fluvane.operators.newest import newest_per_key
+from fluvane.operators.sifting import has_unique_ids, remaining_rows, removed_rows, sift
 from fluvane.plans.operations.build import build_marts
 from fluvane.plans.wastewater import loads
 from fluvane.schemas import LOAD_ORDER, NATURAL_KEYS, RAW
 from fluvane.session import side_by_side
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources.tables import has_table, table_path
-from fluvane.sources.warehouse import Warehouse
+from fluvane.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -60,19 +62,19 @@ def deduplicate(warehouse: Warehouse, name: str) -> Deduplication:
         return written["rows"] + written["copies_removed"] == rows_before
 
     other_copies = F.count("*") - 1
-    cleaned = newest_per_key(stored, NATURAL_KEYS[name], LOAD_ORDER, copies_removed=other_copies)
+    sifted, deletions = _sift_newest(table, stored, NATURAL_KEYS[name], copies_removed=other_copies)
     notes = {
         "copies_removed": F.coalesce(F.sum("copies_removed"), F.lit(0)),
         "clean_version": table.version + 1,
         # So that later loads never give out the id of a removed row again.
         "last_id": table.notes.get("last_id", highest_id),
     }
-    written = table.replace(cleaned, notes, adds_up, changes=partial(deleted_rows, stored))
+    written = table.replace(sifted, notes, adds_up, changes=deletions)
     if not adds_up(written):
         raise RuntimeError(f"{name} has {rows_before} rows, but cleaning it gave {written}")
     log.info("%s: %d rows before, %d after", name, rows_before, written["rows"])
     # Opened without the declared schema, the table also shows the column added here.
-    survivors = cleaned if warehouse.dry_run else warehouse.table("raw", name).read()
+    survivors = remaining_rows(sifted) if warehouse.dry_run else warehouse.table("raw", name).read()
     return Deduplication(name, rows_before, written["rows"], survivors)
 
 
@@ -119,3 +121,17 @@ def deduplicate_all(warehouse: Warehouse, settings: Settings = DEFAULTS) -> list
     outcomes = side_by_side(warehouse.spark, jobs)
     build_marts(warehouse, ("fct_wastewater_weekly", "viral_trends"), settings)
     return outcomes
+
+
+def _sift_newest(
+    table: Table, stored: DataFrame, key: Sequence[str], **totals: Column
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The rows with all but each key's newest marked as removed, and how to list the deletions."""
+    versions, unique_ids = stored.select(*key, *LOAD_ORDER), has_unique_ids(stored)
+    newest = newest_per_key(versions, key, LOAD_ORDER, **totals)
+
+    def deletions(written: DataFrame) -> DataFrame:
+        candidates = removed_rows(written) if unique_ids else stored
+        return deleted_rows(candidates, remaining_rows(written))
+
+    return sift(stored, newest, versions.columns, table.period, unique_ids), deletions

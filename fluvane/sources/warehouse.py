@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from fluvane.operators.changes import DELETE, INSERT
 from fluvane.operators.shapes import add_missing_columns, conform, ddl_of, stack
+from fluvane.operators.sifting import REMOVED
 from fluvane.schemas import RAW
 from fluvane.session import scratch_folder
 from fluvane.sources.files import Files
@@ -109,6 +110,11 @@ class Table:
         found = map(self._period_in, self._current.folders)
         return Counter(period for period in found if period is not None)
 
+    @property
+    def period(self) -> Column | None:
+        """The period that a row lies in; None if the table is not divided."""
+        return self._period() if self._period else None
+
     def periods_of(self, rows: DataFrame) -> list[int]:
         """The periods that rows would lie in. The calendar bounds how many there are."""
         return sorted(row[0] for row in rows.select(self._period()).distinct().collect())
@@ -195,6 +201,9 @@ class Table:
         Rows of other periods are added to those. Adopted files have no folders for periods, so a
         table must be replaced whole before a part of it can be. `changes` is given the written
         rows, and tells which rows were inserted, updated and deleted.
+
+        Rows that come from `sift` are written as it has dealt them. The removed ones among them
+        are seen by `notes` and `changes`, but are neither counted nor kept.
         """
         replaced = set(self._current.folders if periods is None else self._folders_of(periods))
         if periods is not None and any(self._period_in(folder) is None for folder in replaced):
@@ -258,25 +267,37 @@ class Table:
         partition_by: Sequence[str] = (),
     ) -> dict:
         """Write the rows to new folders, and publish `base` with those added."""
-        notes, schema = notes or {}, ddl_of(rows)
+        notes, schema, given_schema = notes or {}, ddl_of(rows.drop(REMOVED)), ddl_of(rows)
+        is_sifted = REMOVED in rows.columns
         if self._period:
             rows, partition_by = self._dealt_by_period(rows), ["period"]
+        count = F.count_if(~F.col(REMOVED)) if is_sifted else F.count("*")
         measures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
         observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows"), *measures).write
+        writer = rows.observe(observation, count.alias("rows"), *measures).write
         if self.dry_run:
             writer.format("noop").mode("append").save()
             return {**notes, **observation.get}
 
         pending = self._new_pending_folder()
-        writer.format(base.file_format).partitionBy(*partition_by).save(f"{pending}/{kind}")
+        target = f"{pending}/{kind}"
+        if is_sifted:
+            target, partition_by = f"{pending}/sifted", [REMOVED, *partition_by]
+            remaining = f"{target}/{REMOVED}=false"
+            for folder in (target, remaining):
+                self._files.make_temporary(folder)
+            writer = writer.mode("append")
+        writer.format(base.file_format).partitionBy(*partition_by).save(target)
         figures = {**notes, **observation.get}
         if only_if and not only_if(figures):
             self._files.discard_temporary(pending)
             return figures
         if changes:
-            written = self.spark.read.schema(schema).parquet(f"{pending}/{kind}").drop("period")
+            written = self.spark.read.schema(given_schema).parquet(target).drop("period")
             conform(changes(written), self._change_schema).write.parquet(f"{pending}/changed")
+        if is_sifted:
+            self._files.keep_temporary(remaining, f"{pending}/{kind}")
+            self._files.discard_temporary(target)
 
         number = base.number + 1
         added = [f"{number:08d}/{kind}"]
@@ -291,6 +312,9 @@ class Table:
         """Rebalancing gives a small period one file, and splits a large one over many tasks."""
         declared = {column.name: column.dataType for column in StructType.fromDDL(self.schema)}
         rows = add_missing_columns(rows, declared).withColumn("period", self._period())
+        if REMOVED in rows.columns:
+            # Sifted rows are dealt already. The removed ones share a folder, to need few files.
+            return rows.withColumn("period", F.when(F.col(REMOVED), 0).otherwise(F.col("period")))
         return rows.hint("rebalance", "period")
 
     def _new_pending_folder(self) -> str:

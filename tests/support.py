@@ -11,11 +11,13 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fluvane.registry import QUERIES
 from fluvane.schemas import DELIVERED, RAW, STORED
+from fluvane.session import configured
 from fluvane.sources.files import Files
 
 TABLES = DELIVERED | STORED
@@ -144,6 +146,29 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffles_carrying(spark, column):
+    """List how many values of a column, nested or not, each shuffle of a block's writes moves."""
+    counts = []
+
+    def visit(plan):
+        if plan.nodeName() == "Exchange":
+            for place, field in enumerate(plan.schema().fields()):
+                if column in field.toDDL():
+                    moved = plan.child().executeCollect()
+                    counts.append(sum(not row.isNullAt(place) for row in moved))
+        for number in range(plan.children().size()):
+            visit(plan.children().apply(number))
+
+    def writer(rows):
+        visit(rows._jdf.queryExecution().executedPlan())
+        return DataFrameWriter(rows)
+
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, fixed), patch.object(type(spark.range(0)), "write", property(writer)):
+        yield counts
+
+
 def _same(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-8, abs_tol=1e-9)

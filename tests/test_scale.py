@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from fluvane.operators.joins import lookup, salted_lookup, shards_for
 from fluvane.operators.ordering import with_previous
+from fluvane.operators.sifting import sift
+from fluvane.plans.operations import upkeep
 from fluvane.registry import QUERIES
+from fluvane.schemas import NATURAL_KEYS
 from fluvane.session import configured
-from tests.support import final_plan, values
+from tests.support import final_plan, shuffles_carrying, values
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,6 +61,25 @@ def test_a_hot_series_finds_its_previous_values_in_many_tasks(spark, skewed):
     assert max(sizes) < 90_000 / 10
 
 
+def test_sifting_splits_a_hot_period_and_keeps_small_ones_together(skewed):
+    rows = skewed.withColumn("week", F.col("key") % 50)
+    chosen = rows.where("id % 2 = 0")
+    sifted = sift(rows, chosen, rows.columns, F.col("week"))
+    found = values(sifted, "week", F.spark_partition_id())
+    assert max(Counter(task for _, task in found).values()) < 90_000 / 4
+    tasks_per_week = Counter(week for week, _ in set(found))
+    assert tasks_per_week.pop(-1) > 1
+    assert sum(tasks_per_week.values()) < 1.1 * len(tasks_per_week)
+
+
+@pytest.mark.parametrize("name", NATURAL_KEYS)
+def test_cleaning_shuffles_whole_rows_once_and_only_removed_ones_again(warehouse, small_dir, name):
+    upkeep.create_raw_tables(warehouse, small_dir)
+    with shuffles_carrying(warehouse.spark, "source_file") as shuffled:
+        done = upkeep.deduplicate(warehouse, name)
+    assert shuffled == [done.rows_before, done.rows_before - done.rows_after]
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "columns"),
     [

@@ -1,5 +1,7 @@
 """Jobs that rewrite or derive warehouse tables: staging, cleaning, migration, marts, quality."""
 
+from pathlib import Path
+
 import pytest
 
 from fluvane.operators.checks import WARN, AcceptedRange, NotNull
@@ -8,12 +10,15 @@ from fluvane.plans.emergency import migration
 from fluvane.plans.operations import build, upkeep
 from fluvane.plans.quality import quarantine, suites
 from fluvane.sources.tables import read_table
+from fluvane.sources.warehouse import Warehouse
 from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    at,
     dicts,
     failing_publish,
+    fill_raw,
     frame,
     statement_of,
     table_rows,
@@ -69,6 +74,47 @@ def test_deduplication_survives_a_stop_refreshes_marts_and_is_final(adopted, odd
     assert adopted.table("surveillance", "viral_trends").has_rows()
 
 
+def test_deduplication_takes_null_keys_and_repeated_ids(warehouse):
+    name, early, late = "wastewater_surveillance", at("2025-12-01"), at("2025-12-02")
+    versions = [
+        # Null keys equal each other, and the load time counts before the id.
+        (1, None, None, late),
+        (2, None, None, early),
+        # Of exact copies one remains, so their id is not deleted.
+        (3, 50, "North", early),
+        (3, 50, "North", early),
+        # An id that loses under one key lives on under another.
+        (4, 50, "South", early),
+        (5, 50, "South", early),
+        (4, 51, "South", early),
+        (6, 52, "", None),
+        (7, 52, "", None),
+    ]
+    columns = ("id", "epi_week", "location", "ingested_at")
+    fill_raw(warehouse, name, [dict(zip(columns, it)) for it in versions], epi_year=2025)
+    before = warehouse.raw(name).read()
+    expected = [(1, None, 1), (3, 50, 1), (4, 51, 0), (5, 50, 1), (7, 52, 1)]
+    for dry_run in (True, False):
+        done = upkeep.deduplicate(Warehouse(warehouse.spark, warehouse.root, dry_run), name)
+        assert (done.rows_before, done.rows_after) == (9, 5)
+        assert done.survivors.columns == [*before.columns, "copies_removed"]
+        assert values(done.survivors, "id", "epi_week", "copies_removed") == expected
+
+    table = warehouse.raw(name)
+    deleted = table.read_changes(after=1).select("before.*")
+    assert_same_rows(dicts(deleted), dicts(before.where("id IN (2, 6)")))
+    assert sorted(table.periods) == [202500, 202550, 202551, 202552]
+    published = {path.name for path in Path(table.path, "00000002").glob("[a-z]*")}
+    assert published == {"rewritten", "changed", "version.json"}
+
+
+def test_deduplication_takes_empty_tables(warehouse):
+    for _ in range(2):
+        for done in upkeep.deduplicate_all(warehouse):
+            assert (done.rows_before, done.rows_after, done.survivors.count()) == (0, 0, 0)
+            assert warehouse.raw(done.table_name).read_changes().isEmpty()
+
+
 def test_migration_changes_only_places_and_only_once(adopted, odd_dir):
     migration.migrate(adopted)
     once = adopted.raw("ed_wait_times").read()
