Shuffle the stored table once when merging revisions

Symptom: upsert_wastewater_revisions shuffled about eighteen times what it read.
Evidence: On 0.03 GB it wrote and read 553 MB of shuffle. The whole table was moved four times: by key, by week, and as both sides of the join that lists the changed rows.
Fix: Compare the download with the stored keys and loads alone, then apply the outcome to whole rows in the one shuffle that fills the week folders. Where ids are unique, the change log pairs only the removed and the newly taken rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 935 -> 767 s, shuffle 5.85 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.29 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 3584 -> 2170 s, shuffle 35.18 -> 11.51 GB, spill 5.40 -> 5.34 GB, read 12.40 -> 7.37 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 835 -> 776 s, shuffle 5.87 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.29 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -7,6 +7,8 @@ loads read fields by their place, and fail if a file's header shows other column
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ from fluvane.functions.text import display_name
 from fluvane.operators.changes import INSERT, SAME, UPDATE, changed_rows, compare
 from fluvane.operators.newest import newest_per_key, overall, rows_at_max, rows_at_min
 from fluvane.operators.shapes import conform
+from fluvane.operators.sifting import REMOVED, has_unique_ids, remaining_rows, removed_rows, sift
 from fluvane.plans.loading import LoadReport, append_raw, counted, last_id, new_ids, set_aside
 from fluvane.plans.wastewater.marts import LOADS
 from fluvane.schemas import LOAD_ORDER, MEASUREMENT_KEY, WEEK
-from fluvane.session import side_by_side
+from fluvane.session import materialize, side_by_side
 from fluvane.settings import DEFAULTS, Settings
 from fluvane.sources import feed
-from fluvane.sources.warehouse import Warehouse
+from fluvane.sources.warehouse import Table, Warehouse
 
 TABLE = "wastewater_surveillance"
 
@@ -87,27 +90,28 @@ def merge_revisions(
     weeks = None if is_first else table.periods_of(_keyed(feed.measurements(download)))
     stored = table.read(weeks)
     unkeyed = stored.where(~filled(*MEASUREMENT_KEY))
-    merged = _merged(newest_per_key(_keyed(stored), MEASUREMENT_KEY, LOAD_ORDER), incoming)
+    merged, changes = _sift_merged(table, stored, incoming)
     rejections = [lambda: set_malformed_aside(warehouse, download)]
     if keep_unkeyed:
-        merged = merged.unionByName(unkeyed, allowMissingColumns=True)
+        merged = merged.withColumn(REMOVED, F.col(REMOVED) & filled(*MEASUREMENT_KEY))
     else:
         rejections.append(lambda: set_aside(warehouse, TABLE, unkeyed, "id"))
     rejected = side_by_side(warehouse.spark, rejections)
 
+    remains = ~F.col(REMOVED)
     notes = {
         "merged": table.notes.get("merged") or not keep_unkeyed,
         # The stored ids count too, so that the id of a removed row is never given out again.
-        "last_id": F.greatest(F.max("id"), F.lit(last_id(table))),
-        "inserted": F.count_if(F.col("merge_action") == "inserted"),
-        "updated": F.count_if(F.col("merge_action") == "updated"),
+        "last_id": F.greatest(F.max(F.when(remains, F.col("id"))), F.lit(last_id(table))),
+        "inserted": F.count_if(remains & (F.col("merge_action") == "inserted")),
+        "updated": F.count_if(remains & (F.col("merge_action") == "updated")),
     }
     written = table.replace(
         merged,
         notes,
         only_if=lambda new: is_first or new["inserted"] + new["updated"] > 0,
         periods=weeks,
-        changes=lambda new: changed_rows(stored, new, F.col("replaced_id")),
+        changes=changes,
     )
     return LoadReport(
         TABLE,
@@ -170,15 +174,36 @@ def _last_line_per_key(lines: DataFrame) -> DataFrame:
 
 
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per key, which row counts and why. One that comes from the download is whole in `taken`."""
     change, old, new = F.col("change"), F.col("old"), F.col("new")
+    is_taken = change.isin(INSERT, UPDATE)
     # Even under a clock that was set back, a correction must not look older than what it corrects.
     correction = new.withField("ingested_at", F.greatest(new.ingested_at, old.ingested_at))
-    row = F.when(change.isin(INSERT, UPDATE), correction).otherwise(old)
-    return (
-        compare(stored, incoming, MEASUREMENT_KEY, LOADS)
-        .select(
-            row.withField("merge_action", display_name(change, _ACTIONS)).alias("row"),
-            F.when(change == UPDATE, old.id).alias("replaced_id"),
-        )
-        .select("row.*", "replaced_id")
+    return compare(stored, incoming, MEASUREMENT_KEY, LOADS).select(
+        *MEASUREMENT_KEY,
+        *(F.when(is_taken, correction[it]).otherwise(old[it]).alias(it) for it in LOAD_ORDER),
+        display_name(change, _ACTIONS).alias("merge_action"),
+        F.when(change == UPDATE, old.id).alias("replaced_id"),
+        F.when(is_taken, correction).alias("taken"),
     )
+
+
+def _sift_merged(
+    table: Table, stored: DataFrame, incoming: DataFrame
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Stored and taken rows, all but one per key marked as removed, and how to list the changes."""
+    identity = (*MEASUREMENT_KEY, *LOAD_ORDER)
+    current = newest_per_key(_keyed(stored).select(*identity, *LOADS), MEASUREMENT_KEY, LOAD_ORDER)
+    outcomes = materialize(_merged(current, incoming))
+    rows = stored.unionByName(outcomes.where(filled("taken")).select("taken.*"))
+    unique_ids = has_unique_ids(rows)
+
+    def changes(written: DataFrame) -> DataFrame:
+        old, new = stored, remaining_rows(written)
+        if unique_ids:
+            # A row that stays as it was would only be paired with itself.
+            old = removed_rows(written).select(*stored.columns)
+            new = _keyed(new).where(F.col("merge_action").isin("inserted", "updated"))
+        return changed_rows(old, new, F.col("replaced_id"))
+
+    return sift(rows, outcomes.drop("taken"), identity, table.period, unique_ids), changes

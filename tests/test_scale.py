@@ -10,9 +10,11 @@ from fluvane.operators.joins import lookup, salted_lookup, shards_for
 from fluvane.operators.ordering import with_previous
 from fluvane.operators.sifting import sift
 from fluvane.plans.operations import upkeep
+from fluvane.plans.wastewater import loads
 from fluvane.registry import QUERIES
 from fluvane.schemas import NATURAL_KEYS
 from fluvane.session import configured
+from fluvane.sources.tables import read_table
 from tests.support import final_plan, shuffles_carrying, values
 
 AS_IF_LARGE = {
@@ -80,6 +82,15 @@ def test_cleaning_shuffles_whole_rows_once_and_only_removed_ones_again(warehouse
     assert shuffled == [done.rows_before, done.rows_before - done.rows_after]
 
 
+def test_a_merge_shuffles_the_whole_table_once(spark, warehouse, small_dir):
+    upkeep.create_raw_tables(warehouse, small_dir)
+    size = warehouse.raw(loads.TABLE).read().count()
+    download = loads.latest_download(read_table(spark, small_dir, "wastewater_feed"))
+    with shuffles_carrying(spark, "source_file") as shuffled:
+        loads.merge_revisions(warehouse, download)
+    assert sum(rows > size / 2 for rows in shuffled) == 1
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "columns"),
     [

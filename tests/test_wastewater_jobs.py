@@ -123,6 +123,47 @@ def test_revisions_are_merged_once_and_later_merges_touch_only_their_weeks(spark
     assert len(set(values(table.read(), "id"))) == 3
 
 
+def changes_after(warehouse, version):
+    changes = warehouse.raw(loads.TABLE).read_changes(version)
+    return values(changes.selectExpr("change", "before.viral_load_avg AS old", "viral_load_avg"))
+
+
+@pytest.mark.parametrize(
+    ("ids", "keep_unkeyed", "deleted"),
+    [
+        ((1, 2, 3, 4, 5, 6), False, [1.0, 9.0, 20.0]),
+        ((1, 2, 3, 4, 5, 6), True, [9.0, 20.0]),
+        # A removed row is not deleted while its id lives on.
+        ((1, 2, 3, 3, 1, None), False, [1.0]),
+    ],
+)
+def test_a_merge_takes_null_keys_and_repeated_ids(spark, warehouse, ids, keep_unkeyed, deleted):
+    versions = [(50, 9.0), (50, 10.0), (51, 20.0), (51, 20.0), (52, None), (None, 1.0)]
+    columns = ("id", "epi_week", "viral_load_avg")
+    rows = [dict(zip(columns, (number, *it))) for number, it in zip(ids, versions)]
+    fill_raw(warehouse, loads.TABLE, rows, **SITE)
+    lines = download(spark, line(49, 5), line(50, 11), line(52, ""), line("", 7))
+    report = loads.merge_revisions(warehouse, lines, keep_unkeyed=keep_unkeyed)
+
+    assert (report.records_fetched, report.records_inserted, report.records_updated) == (4, 1, 1)
+    actions = [(49, "inserted"), (50, "updated"), (51, "kept"), (52, "unchanged")]
+    merged = warehouse.raw(loads.TABLE).read()
+    assert values(merged, "epi_week", "merge_action") == actions + [(None, None)] * keep_unkeyed
+    assert changes_after(warehouse, 1) == [
+        *(("delete", load, None) for load in deleted),
+        ("insert", None, 5.0),
+        ("update", 10.0, 11.0),
+    ]
+
+
+def test_a_merge_starts_from_nothing_and_counts_a_replaced_insert_only_once(spark, warehouse):
+    downloads = (download(spark, *lines) for lines in ([], [line(50, 1)], [line(50, 2)]))
+    reports = [loads.merge_revisions(warehouse, lines) for lines in downloads]
+    assert [(it.records_inserted, it.records_updated) for it in reports] == [(0, 0), (1, 0), (0, 1)]
+    assert changes_after(warehouse, 0) == [("insert", None, 1.0), ("update", 1.0, 2.0)]
+    assert values(warehouse.raw(loads.TABLE).read_changes(2), "before.merge_action") == ["inserted"]
+
+
 def test_the_weekly_mart_recomputes_only_touched_weeks_whatever_the_clock(filled):
     assert refresh.refresh_weekly_mart(filled) == [202550, 202551]
     fill_raw(filled, loads.TABLE, [{"id": 3, "epi_week": 51, "viral_load_avg": 30.0}], **SITE)
