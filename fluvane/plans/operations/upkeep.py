Shuffle whole rows once in every weekly cleaning

Symptom: refresh_feed_to_dashboard shuffled about thirteen times what it read.
Evidence: On 0.03 GB it wrote and read 407 MB of shuffle, 399 MB of it to remove duplicates: whole rows were moved by key, by week and by id.
Fix: A first cycle cleans the whole table, which now takes one shuffle of whole rows. Later cycles clean only the weeks with new rows and still took three; they now take the same path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 803 s, shuffle 4.34 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.21 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 2404 -> 2026 s, shuffle 26.05 -> 9.63 GB, spill 5.85 -> 5.76 GB, read 6.81 -> 5.39 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 711 -> 806 s, shuffle 4.36 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.22 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -86,13 +86,9 @@ def deduplicate_new_weeks(warehouse: Warehouse) -> None:
         return
     added = table.read_changes(after=table.notes["clean_version"]).where(F.col("change") == INSERT)
     if weeks := table.periods_of(added):
-        stored = table.read(weeks)
-        table.replace(
-            newest_per_key(stored, NATURAL_KEYS[loads.TABLE], LOAD_ORDER),
-            {"clean_version": table.version + 1},
-            periods=weeks,
-            changes=partial(deleted_rows, stored),
-        )
+        sifted, deletions = _sift_newest(table, table.read(weeks), NATURAL_KEYS[loads.TABLE])
+        notes = {"clean_version": table.version + 1}
+        table.replace(sifted, notes, periods=weeks, changes=deletions)
 
 
 def revise_wastewater(

@@ -149,6 +149,7 @@ def final_plan(rows):
 @contextmanager
 def shuffles_carrying(spark, column):
     """List how many values of a column, nested or not, each shuffle of a block's writes moves."""
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     counts = []
 
     def visit(plan):
@@ -161,11 +162,11 @@ def shuffles_carrying(spark, column):
             visit(plan.children().apply(number))
 
     def writer(rows):
-        visit(rows._jdf.queryExecution().executedPlan())
+        with configured(spark, fixed):
+            visit(rows._jdf.queryExecution().executedPlan())
         return DataFrameWriter(rows)
 
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(spark, fixed), patch.object(type(spark.range(0)), "write", property(writer)):
+    with patch.object(type(spark.range(0)), "write", property(writer)):
         yield counts
 
 

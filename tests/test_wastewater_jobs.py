@@ -22,6 +22,7 @@ from tests.support import (
     fill_raw,
     frame,
     last_written,
+    shuffles_carrying,
     table_rows,
     values,
 )
@@ -311,3 +312,22 @@ def test_after_the_first_cleaning_only_weeks_with_new_rows_are_cleaned(spark, fi
     table = filled.raw(loads.TABLE)
     assert loads_by_week(filled) == [(50, 10.0), (51, 20.0), (52, 30.0)]
     assert (table.version, values(last_written(table), "epi_week")) == (4, [52])
+
+
+def test_a_later_weekly_cycle_shuffles_whole_rows_once_to_load_and_once_to_clean(spark, filled):
+    upkeep.deduplicate_new_weeks(filled)
+    lines = download(spark, line(52, 99), line(52, 30), line(53, 1))
+    with shuffles_carrying(spark, "source_file") as shuffled:
+        weekly.refresh_dashboard(filled, lines)
+    # The last is the removed row, on its way to the change log.
+    assert shuffled == [3, 3, 1]
+
+
+def test_cleaning_new_weeks_takes_null_keys_and_repeated_ids(filled):
+    upkeep.deduplicate_new_weeks(filled)
+    versions = [(3, 51, 21.0), (3, 51, 21.0), (4, None, 1.0), (5, None, 2.0)]
+    rows = [dict(zip(("id", "epi_week", "viral_load_avg"), it)) for it in versions]
+    fill_raw(filled, loads.TABLE, rows, **SITE)
+    upkeep.deduplicate_new_weeks(filled)
+    assert loads_by_week(filled) == [(50, 10.0), (51, 21.0), (None, 2.0)]
+    assert changes_after(filled, 3) == [("delete", 1.0, None), ("delete", 20.0, None)]
